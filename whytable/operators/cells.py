@@ -44,6 +44,19 @@ class Cells:
     def keys(self) -> list[str]:
         return [*self.by, *self.features]
 
+    def totals(self) -> tuple[int, int]:
+        """The number of rows, and of those whose outcome is 1."""
+        rows, positives = self.frame.selectExpr("sum(support)", "sum(sum_p)").first()
+        return rows or 0, positives or 0
+
+    def where(self, condition: str) -> Cells:
+        """The cells that meet a condition."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def combine(self, function: BlockFunction) -> DataFrame:
+        """Add up the partial sums that a function yields for each block."""
+        return add_up(self.map_blocks(function), self.keys, self.measures)
+
     def map_blocks(self, function: BlockFunction, extra: Sequence[str] = ()) -> DataFrame:
         """Run a function on each block. It yields keys, measures and ``extra`` long columns."""
         schema = fields_of(self.frame, self.keys)
@@ -61,10 +74,9 @@ class Cells:
     def short_patterns(self, max_constants: int | None = None) -> DataFrame:
         """Every pattern that matches a cell and has at most so many constants, the root included."""
         features, measures, by = self.features, self.measures, self.by
-        partial = self.map_blocks(
+        return self.combine(
             lambda block: partial_cube(block, features, measures, by, max_constants=max_constants)
         )
-        return add_up(partial, self.keys, measures)
 
     def ancestors_of(self, probes: DataFrame) -> DataFrame:
         """Every pattern that matches a cell and some of any number of ``probes``, and how many."""
@@ -178,10 +190,6 @@ class Cells:
         cells = self.map_blocks(lambda block: [block]) if self.complete else self.frame
         return roll_up(cells, self.features, self.measures, self.by, only=patterns)
 
-    def where(self, condition: str) -> Cells:
-        """The cells that meet a condition."""
-        return replace(self, frame=self.frame.where(condition))
-
 
 def _with(table: pa.Table, **constants: int) -> pa.Table:
     for name, value in constants.items():

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from whytable.cluster import cut_lineage
 from whytable.columns import RUN, fields_of
 from whytable.functions.sql_text import array_literal, quoted_all, struct_of
 from whytable.operators.fitting import MAX_STEPS, THRESHOLD, Fit, fit_table
@@ -123,12 +124,14 @@ def explain_outcomes(
 
 def explain_groups(
     rows: DataFrame, features: Sequence[str], by: Sequence[str], learner: Learner = Learner()
-) -> Iterator[DataFrame]:
-    """One table for each group of prepared rows, yielded ``GROUPS_PER_PASS`` groups at a time."""
-    key_fields = fields_of(rows, by)
+) -> DataFrame:
+    """One table for each group of prepared rows, learned ``GROUPS_PER_PASS`` groups at a time."""
+    spark, key_fields = rows.sparkSession, fields_of(rows, by)
+    learned = stack_tables(spark, [((), PatternTable(fields_of(rows, features), ()))], key_fields)
     groups = rows.select(*quoted_all(by)).distinct().toLocalIterator()
     while keys := list(islice(groups, GROUPS_PER_PASS)):
         run = f"int(array_position({array_literal(keys, key_fields)}, {struct_of(by)})) - 1"
         numbered = rows.selectExpr("*", f"{run} AS {RUN}").where(f"{RUN} >= 0")
         tables = learner.learn(numbered, features, len(keys))
-        yield stack_tables(rows.sparkSession, list(zip(keys, tables)), key_fields)
+        learned = learned.union(cut_lineage(stack_tables(spark, [*zip(keys, tables)], key_fields)))
+    return learned

@@ -21,6 +21,7 @@ from whytable.functions.sql_text import array_literal, computed_once, quoted_all
 from whytable.operators.bitmap import Signature
 from whytable.operators.fitting import Fit
 from whytable.operators.relational import first_rows, top_k
+from whytable.operators.scoring import estimate
 from whytable.operators.training import TrainingData
 
 SAMPLE_SIZE = 100
@@ -35,6 +36,18 @@ def residual_sample(
     return top_k(scored.selectExpr("*", f"{key} AS sample_key"), _order(prefer), size)
 
 
+def both_samples(
+    rows: DataFrame, patterns: DataFrame, features: Sequence[str], size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """The residual sample under stored patterns in each ``direction``."""
+    scored = estimate(rows, patterns, features)
+    low, high = (
+        residual_sample(scored, size, prefer=side).selectExpr("*", f"'{side}' AS direction")
+        for side in DIRECTIONS
+    )
+    return low.union(high)
+
+
 class ResidualSampler:
     """Draws every run's ``residual_sample`` again and again, without sorting all rows each time.
 

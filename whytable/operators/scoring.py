@@ -162,7 +162,8 @@ def ranking_quality(
         "sum_p AS positives",
         "support - sum_p AS negatives",
     )
-    levels = add_up(scores, [*by, "score"], ["positives", "negatives"])
+    unranked = patterns.selectExpr(*quoted_all(by), "0D", "0L", "0L")
+    levels = add_up(scores.union(unranked), [*by, "score"], ["positives", "negatives"])
     won_pairs = "sum(positives * (before + negatives / 2D))"
     return aggregate(
         running_total(levels, by, "score", "negatives"),

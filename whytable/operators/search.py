@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Optional, Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -25,7 +25,7 @@ from whytable.operators.training import TrainingData
 Proposer = Callable[[Sequence[Fit]], list[Optional[Row]]]
 
 # Gains closer than this might be ties.
-_TIE_MARGIN = 1e-5
+TIE_MARGIN = 1e-5
 
 
 class Search(Protocol):
@@ -102,7 +102,7 @@ class BeamSearch:
             scored = score_candidates(measured)
             leaders = first_rows(scored, gain_order(features), self.width + len(known)).collect()
             found = _first_unused(leaders, features, known)
-            if not leaders or best and not (found and found["gain"] > best["gain"] + _TIE_MARGIN):
+            if not leaders or best and not (found and found["gain"] > best["gain"] + TIE_MARGIN):
                 return best
             best = found
             parents = leaders[: self.width] if found else leaders
@@ -129,8 +129,7 @@ def best_patterns(
     """The ``k`` best of all patterns that the stored ones lack, with their ``position``."""
     cells = scored_cells(rows, patterns, features)
     with persisted(cells.frame) as frame:
-        total = frame.selectExpr("sum(support)").first()[0] or 0
-        leaders = _branch_and_bound(replace(cells, frame=frame), total, patterns, k)
+        leaders = _branch_and_bound(cells, cells.totals()[0], patterns, k)
     schema = fields_of(score_candidates(frame), [*features, "support", "observation", "gain"])
     ranked = [(*(row[name] for name in schema.names), i + 1) for i, row in enumerate(leaders)]
     return small_frame(rows.sparkSession, ranked, schema.add("position", "integer"))
@@ -157,14 +156,14 @@ def _branch_and_bound(
         bounded = score_candidates(cells.promising_patterns(guess / rows)).selectExpr(
             "*",
             f"CASE WHEN _covered = {rows}L THEN gain WHEN {certain} THEN double('inf')"
-            f" ELSE gain + {unseen} + {number(_TIE_MARGIN)} END AS _bound",
+            f" ELSE gain + {unseen} + {number(TIE_MARGIN)} END AS _bound",
         )
         best = leaders(bounded, "_bound")
         if any(row["_covered"] < rows and row["_bound"] >= guess for row in best):
             contenders = bounded.where(f"_bound >= {number(guess)}")
             best = leaders(score_candidates(cells.measure(contenders)), "gain")
         reached = min(row["gain"] for row in best) if len(best) == k else 0
-        if reached >= guess + _TIE_MARGIN:
+        if reached >= guess + TIE_MARGIN:
             return best
         guess = max(0.9 * reached, guess / 16) - 1
     return leaders(score_candidates(cells.short_patterns()), "gain")

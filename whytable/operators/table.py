@@ -19,7 +19,7 @@ MAX_TABLE_PATTERNS = 2000
 
 REPORTED = ("support", "observation", "multiplier", "gain", "kl")
 
-_COLUMN_TYPES = {"support": LongType(), "updates": IntegerType()}
+_COLUMN_TYPES = {"pattern_id": LongType(), "support": LongType(), "updates": IntegerType()}
 
 
 @dataclass(frozen=True)
@@ -96,8 +96,9 @@ class PatternTable:
         added = Pattern(pattern_id, values, candidate["multiplier"], gain=candidate["gain"])
         return self.with_patterns([*self.patterns, added])
 
-    def to_frame(self, spark: SparkSession, columns: Sequence[str] = REPORTED) -> DataFrame:
+    def to_frame(self, spark: SparkSession, attributes: Sequence[str] = REPORTED) -> DataFrame:
         """``pattern_id``, the features and the given attributes of the patterns."""
+        columns = ["pattern_id", *self.fields.names, *attributes]
         return stack_tables(spark, [((), self)], StructType(), columns)
 
 
@@ -105,20 +106,19 @@ def stack_tables(
     spark: SparkSession,
     keyed_tables: Sequence[tuple[Sequence[Any], PatternTable]],
     key_fields: StructType,
-    columns: Sequence[str] = REPORTED,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Several tables over the same features as one frame, each led by its key."""
+    """Several tables over the same features as one frame: each one's key, then the columns."""
+    fields = keyed_tables[0][1].fields
+    columns = columns or ["pattern_id", *fields.names, *REPORTED]
+    types = _COLUMN_TYPES | {field.name: field.dataType for field in fields}
     schema = StructType(
-        [
-            *key_fields,
-            StructField("pattern_id", LongType()),
-            *keyed_tables[0][1].fields,
-            *(StructField(name, _COLUMN_TYPES.get(name, DoubleType())) for name in columns),
-        ]
-    )
-    rows = (
-        (*key, pattern.pattern_id, *pattern.values, *(getattr(pattern, name) for name in columns))
-        for key, table in keyed_tables
-        for pattern in table.patterns
+        [*key_fields, *(StructField(name, types.get(name, DoubleType())) for name in columns)]
     )
+
+    def line(pattern: Pattern) -> list[Any]:
+        named = vars(pattern) | dict(zip(fields.names, pattern.values))
+        return [named[name] for name in columns]
+
+    rows = ((*key, *line(pattern)) for key, table in keyed_tables for pattern in table.patterns)
     return small_frame(spark, rows, schema)

@@ -19,8 +19,10 @@ from whytable.operators.combiner import membership
 from whytable.operators.relational import count_outcomes
 from whytable.operators.table import PatternTable
 
-# Fewer cells than this are not worth a task of their own, once every core has one.
-_CELLS_PER_TASK = 250_000
+# Starting a task takes about as long as searching the smaller number of cells. Once every core has
+# a task, tasks grow to the larger number.
+MIN_CELLS_PER_TASK = 10_000
+MAX_CELLS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,9 @@ def training_data(rows: DataFrame, features: Sequence[str], runs: int = 1) -> It
     with ExitStack() as caches:
         keys = features if shared else [RUN, *features]
         cells = caches.enter_context(persisted(count_outcomes(rows, keys)))
-        count = cells.count()
+        work = cells.count() * (runs if shared else 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        cells = cells.coalesce(max(cores, count // _CELLS_PER_TASK))
+        tasks = max(min(cores, 1 + work // MIN_CELLS_PER_TASK), work // MAX_CELLS_PER_TASK)
+        cells = cells.coalesce(tasks)
         fields = fields_of(rows, features)
         yield TrainingData(fields, runs, per_run(rows), per_run(cells), caches)
