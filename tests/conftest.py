@@ -29,6 +29,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.ui.retainedStages", "20")
+        .config("spark.ui.retainedJobs", "20")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()

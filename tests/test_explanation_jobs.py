@@ -11,7 +11,7 @@ from tests.brute_force import Rows
 from tests.support import as_dicts, assert_same_rows, run_sql
 from whytable.plans import explanations, yardsticks
 from whytable.plans.loading_sql import READ_OBSERVATION_CSV
-from whytable.plans.shared_sql import COLUMNS, LABELLED
+from whytable.plans.shared_sql import LABELLED
 from whytable.sources.pattern_store import load_named_table, load_patterns
 from whytable.sources.tables import FEATURES
 

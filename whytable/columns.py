@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 # Columns of an input table that describe the row or an outcome, and are never features.
 NOT_FEATURES = ("id", "p", "fp", "fn", "pred", "target")
@@ -31,8 +31,8 @@ RESERVED = frozenset(
 )
 
 
-def check_features(features: Sequence[str]) -> None:
-    """Raise ``ValueError`` unless the names can serve as feature columns."""
+def check_features(frame: DataFrame, features: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless the named columns can serve as features."""
     if not features:
         raise ValueError("the input has no feature columns")
     clashing = [name for name in features if name.lower() in RESERVED or name.startswith("_")]
@@ -40,6 +40,9 @@ def check_features(features: Sequence[str]) -> None:
         raise ValueError(f"rename these features, whose names are reserved: {clashing}")
     if len({name.lower() for name in features}) < len(features):
         raise ValueError(f"a feature is listed twice in {list(features)}")
+    nested = [f.name for f in fields_of(frame, features) if not isinstance(f.dataType, AtomicType)]
+    if nested:
+        raise ValueError(f"features must hold single values, unlike {nested}")
 
 
 def fields_of(frame: DataFrame, names: Sequence[str]) -> StructType:

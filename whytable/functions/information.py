@@ -77,4 +77,5 @@ def _surprise(probability: str) -> str:
 
 
 def _weighted_log_ratio(a: str, b: str) -> str:
-    return f"{a} * coalesce(log2({a}) - log2({b}), {_CAP})"
+    # Spark takes two natural logarithms for each log2, and this runs once per candidate.
+    return f"{a} * coalesce((ln({a}) - ln({b})) / ln(2), {_CAP})"

@@ -33,7 +33,11 @@ def constants(pattern: Sequence[str]) -> str:
     return combine("+", (f"int({value} IS NOT NULL)" for value in pattern))
 
 
+def nulls_last(pattern: Sequence[str]) -> list[str]:
+    """Ascending sort keys for the values, feature by feature, with wildcards last."""
+    return [key for value in pattern for key in (f"{value} IS NULL", value)]
+
+
 def best_first(gain: str, pattern: Sequence[str]) -> list[str]:
-    """Ascending sort keys: largest gain, fewest constants, then values with wildcards last."""
-    values = [key for value in pattern for key in (f"{value} IS NULL", value)]
-    return [largest_first(gain), constants(pattern), *values]
+    """Ascending sort keys: largest gain, fewest constants, then ``nulls_last``."""
+    return [largest_first(gain), constants(pattern), *nulls_last(pattern)]

@@ -1,28 +1,41 @@
 """One weight per feature value: what can be explained without combining features.
 
-This is ridge logistic regression, fitted by backfitting: each feature's weights are corrected in
-turn by one aggregation. The weights are frames, so a feature may have any number of values.
+This is ridge logistic regression. The objective is the log loss in bits plus half the squared
+weights, the intercept's apart.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from whytable.cluster import cut_lineage, persisted, small_frame
+from whytable.cluster import cut_lineage, small_frame
 from whytable.columns import COUNTS, MEASURES
+from whytable.functions import vectors
 from whytable.functions.information import group_loss, logistic2, rescale
-from whytable.functions.sql_text import array_literal, combine, number, text
-from whytable.operators.relational import add_up, count_outcomes, value_array
-
-# Weights are looked up in a constant array up to the first size, broadcast up to the second, and
-# joined by a shuffle beyond it.
-MAX_INLINED_CODES = 256
-MAX_BROADCAST_CODES = 1_000_000
+from whytable.functions.sql_text import combine, number
+from whytable.operators.blocks import Blocks, positions_in, with_columns
+from whytable.operators.relational import (
+    add_up,
+    count_outcomes,
+    feature_name,
+    join_on_values,
+    unpivot,
+    value_array,
+)
+
+# Up to this many weights travel with every task. More stay in a frame and are joined.
+MAX_SHIPPED_WEIGHTS = 1_000_000
+
+# At some weights: the objective, its gradient, and the diagonal of its Hessian.
+_Evaluation = tuple[float, np.ndarray, np.ndarray]
 
 # The step that would be best if all rows of a code shared its mean estimate, found by bisection.
 # Unequal estimates respond less than that, so the step never overshoots.
@@ -30,90 +43,125 @@ _SLOPE = "sum_p - sum_q * support / (sum_q + (support - sum_q) * pow(2, -step))
 _STEP = f"aggregate(sequence(3, -24, -1), 0D, (step, i) -> step + signum({_SLOPE}) * pow(2, i))"
 
 
-class _Weights:
-    """One feature's ``code``, ``support`` and ``multiplier``, held as their number allows."""
-
-    def __init__(self, frame: DataFrame, size: int | None):
-        if size is None or size > MAX_INLINED_CODES:
-            frame = cut_lineage(frame)
-        self.size = frame.count() if size is None else size
-        self.rows = frame.collect() if self.size <= MAX_INLINED_CODES else None
-        if self.rows is not None:
-            frame = small_frame(frame.sparkSession, self.rows, frame.schema)
-        self.frame = frame
-
-    def attach(self, cells: DataFrame, position: int) -> DataFrame:
-        """Add ``_weight<position>``, which is 0 for an unknown value."""
-        if self.rows is not None:
-            table = array_literal(self.rows, self.frame.schema)
-            weight = f"get({table}.multiplier, array_position({table}.code, _code{position}) - 1)"
-            return cells.selectExpr("*", f"coalesce({weight}, 0D) AS _weight{position}")
-        side = self.frame.selectExpr(f"code AS _code{position}", "multiplier")
-        side = F.broadcast(side) if self.size <= MAX_BROADCAST_CODES else side.hint("merge")
-        return cells.join(side, f"_code{position}", "left").selectExpr(
-            *cells.columns, f"coalesce(multiplier, 0D) AS _weight{position}"
-        )
-
-
 def additive_model(rows: DataFrame, features: Sequence[str], tolerance: float = 1e-4) -> DataFrame:
-    """The ``multiplier`` and ``support`` of each ``feature`` and ``code``, and of ``all`` rows.
+    """The ``support`` and ``multiplier`` of each ``feature`` and ``code``, and of ``all`` rows.
 
-    The objective is the log loss in bits plus half the squared weights, the intercept's apart.
-    Sweeps end when the last one, and what its rate of progress leaves to gain, are both below the
-    share ``tolerance`` of the objective.
+    Fitting ends when what is left to gain is well below the share ``tolerance`` of the objective.
     """
+    spark = rows.sparkSession
+    total, positives = rows.selectExpr("count(*)", "coalesce(sum(p), 0)").first()
+    intercept = math.log2((positives + 0.01) / (total - positives + 0.01))
+    codes = count_outcomes(unpivot(rows, features).where("_code IS NOT NULL"), ["_feature", "_code"])
+    listed = codes.limit(MAX_SHIPPED_WEIGHTS + 1).toArrow()
+    if len(listed) <= MAX_SHIPPED_WEIGHTS:
+        intercept, weights = _fit_shipped(rows, features, listed, intercept, tolerance)
+    else:
+        intercept, weights = _fit_joined(rows, features, intercept, tolerance)
+    model = weights.selectExpr(
+        f"{feature_name(features)} AS feature", "_code AS code", "support", "multiplier"
+    )
+    return model.union(small_frame(spark, [("all", None, total, intercept)], model.schema))
+
+
+def _fit_shipped(
+    rows: DataFrame, features: Sequence[str], codes: pa.Table, intercept: float, tolerance: float
+) -> tuple[float, DataFrame]:
+    """Move all weights at once; every evaluation is one aggregation of the cells."""
+    codes = codes.sort_by([("_feature", "ascending"), ("_code", "ascending")])
+    known = [codes.filter(pc.field("_feature") == i)["_code"] for i in range(len(features))]
+    starts = np.cumsum([1, *map(len, known)])
+    cells = Blocks(count_outcomes(rows, features)).stored()
+    sums = ("loss", "gradient", "curvature")
+    schema = reduce(lambda s, name: s.add(name, "double"), sums, StructType().add("slot", "long"))
+    penalised = np.arange(starts[-1]) > 0
+
+    def evaluate(weights: np.ndarray) -> _Evaluation:
+        def partial_sums(block: pa.Table) -> Iterator[pa.Table]:
+            # Slot 0 is the intercept's. Unknown values share a last slot that weighs nothing.
+            slots = [np.zeros(len(block), dtype=int)]
+            for name, values, start in zip(features, known, starts):
+                found = positions_in(block[name], values)
+                slots.append(np.where(found < len(values), start + found, len(weights)))
+            padded = np.append(weights, 0)
+            q = vectors.logistic2(sum(padded[slot] for slot in slots))
+            n, ones = (block[name].to_numpy() for name in COUNTS)
+            loss = ones * vectors.surprise(q) + (n - ones) * vectors.surprise(1 - q)
+            terms = (n, loss, n * q - ones, math.log(2) * n * q * (1 - q))
+            seen, *totals = (sum(np.bincount(s, term, len(padded)) for s in slots) for term in terms)
+            used = np.flatnonzero(seen[:-1])
+            yield pa.table([used, *(total[used] for total in totals)], names=schema.names)
+
+        fetched = add_up(cells.map(partial_sums, schema), ["slot"], sums).toArrow()
+        loss, gradient, curvature = (
+            np.bincount(fetched["slot"].to_numpy(), fetched[name], len(weights)) for name in sums
+        )
+        objective = loss[0] + penalised @ weights**2 / 2
+        return objective, gradient + penalised * weights, curvature + np.maximum(penalised, 1e-9)
+
+    weights = _minimise(evaluate, np.where(penalised, 0, intercept), tolerance)
+    fitted = rows.sparkSession.createDataFrame(with_columns(codes, multiplier=weights[1:]))
+    return float(weights[0]), fitted
+
+
+def _minimise(
+    evaluate: Callable[[np.ndarray], _Evaluation], point: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """L-BFGS, scaled by the Hessian's diagonal so that rare and common codes converge alike."""
+    objective, gradient, diagonal = evaluate(point)
+    history: list[tuple[np.ndarray, np.ndarray]] = []
+    while gradient @ (gradient / diagonal) > _allowance(objective, tolerance) / 30:
+        step, shares = -gradient, []
+        for moved, change in reversed(history):
+            shares.append(moved @ step / (moved @ change))
+            step = step - shares[-1] * change
+        step = step / diagonal
+        for moved, change in history:
+            step = step + (shares.pop() - change @ step / (moved @ change)) * moved
+        while (trial := evaluate(point + step))[0] > objective + 1e-4 * (gradient @ step):
+            step = step / 2
+        history = [*history[-9:], (step, trial[1] - gradient)]
+        point, (objective, gradient, diagonal) = point + step, trial
+    return point
+
+
+def _fit_joined(
+    rows: DataFrame, features: Sequence[str], intercept: float, tolerance: float
+) -> tuple[float, DataFrame]:
+    """Backfitting: cells carry their weights, and each feature's are corrected in turn."""
     positions = range(len(features))
-    codes = [f"_code{position}" for position in positions]
+    values, carried = [f"_code{i}" for i in positions], [f"_weight{i}" for i in positions]
     coded = rows.selectExpr("p", f"{value_array(rows, features)} AS _codes").selectExpr(
-        "p", *(f"_codes[{position}] AS {code}" for position, code in enumerate(codes))
-    )
-    weights: dict[int, _Weights] = {}
-    with persisted(count_outcomes(coded, codes)) as cells:
-        total, _, intercept = _fit_intercept(cells, weights, 0.0)
-        objective = progress = math.inf
-        while True:
-            for position in positions:
-                size = weights[position].size if position in weights else None
-                weights[position] = _Weights(_step(cells, weights, intercept, position), size)
-            _, loss, intercept = _fit_intercept(cells, weights, intercept)
-            model = reduce(
-                DataFrame.union,
-                (weights[i].frame.selectExpr(f"{text(features[i])} AS feature", "*") for i in positions),
-            )
-            reached = loss + (model.selectExpr("sum(multiplier * multiplier) / 2").first()[0] or 0)
-            gained, objective = objective - reached, reached
-            rate, progress = gained / progress, gained
-            allowed = tolerance * (objective + 1000)
-            if gained <= allowed and gained * rate <= allowed * (1 - rate) or gained <= 1e-6:
-                break
-    return model.union(small_frame(rows.sparkSession, [("all", None, total, intercept)], model.schema))
-
-
-def _scored(cells: DataFrame, weights: dict[int, _Weights], intercept: float) -> DataFrame:
-    for position, table in weights.items():
-        cells = table.attach(cells, position)
-    log_odds = combine("+", [number(intercept), *(f"_weight{position}" for position in weights)])
-    return cells.selectExpr("*", f"{logistic2(log_odds)} AS q", "support * q AS sum_q")
-
-
-def _fit_intercept(
-    cells: DataFrame, weights: dict[int, _Weights], intercept: float
-) -> tuple[int, float, float]:
-    """The number of rows, their loss, and an intercept that does not raise it."""
-    rates = (f"try_divide(sum({name}), sum(support))" for name in ("sum_p", "sum_q"))
-    summary = _scored(cells, weights, intercept).selectExpr(
-        "sum(support)", f"sum({group_loss(*COUNTS, 'q')})", rescale(number(intercept), *rates)
-    )
-    total, loss, better = summary.first()
-    return total or 0, loss or 0.0, better or 0.0
-
-
-def _step(
-    cells: DataFrame, weights: dict[int, _Weights], intercept: float, position: int
-) -> DataFrame:
-    current = f"_weight{position}" if position in weights else "0D"
-    known = _scored(cells, weights, intercept).where(f"_code{position} IS NOT NULL")
-    known = known.selectExpr(f"_code{position} AS code", f"{current} AS _weight", *MEASURES)
-    return add_up(known, ["code", "_weight"], MEASURES).selectExpr(
-        "code", "support", f"_weight + {_STEP} AS multiplier"
+        "p", *(f"_codes[{i}] AS {value}" for i, value in enumerate(values))
     )
+    cells = count_outcomes(coded, values).selectExpr("*", *(f"0D AS {name}" for name in carried))
+
+    def scored() -> DataFrame:
+        q = logistic2(combine("+", [number(intercept), *carried]))
+        return cells.selectExpr("*", f"{q} AS q", "support * q AS sum_q")
+
+    objective = progress = math.inf
+    while True:
+        weights = []
+        for i, (value, weight) in enumerate(zip(values, carried)):
+            own = scored().selectExpr(f"{value} AS _code", f"{weight} AS _weight", *MEASURES)
+            totals = add_up(own.where("_code IS NOT NULL"), ["_code", "_weight"], MEASURES)
+            columns = (f"{i} AS _feature", "_code", "support", f"_weight + {_STEP} AS multiplier")
+            weights.append(cut_lineage(totals.selectExpr(*columns)))
+            fresh = weights[-1].selectExpr(f"_code AS {value}", f"multiplier AS {weight}")
+            joined = join_on_values(cells.drop(weight), fresh, [value], "left")
+            cells = cut_lineage(joined.fillna(0.0, [weight]))
+        model = reduce(DataFrame.union, weights)
+        rates = (f"sum({name}) / sum(support)" for name in ("sum_p", "sum_q"))
+        summary = (f"sum({group_loss(*COUNTS, 'q')})", rescale(number(intercept), *rates))
+        loss, intercept = scored().selectExpr(*summary).first()
+        reached = loss + model.selectExpr("sum(multiplier * multiplier) / 2").first()[0]
+        gained, objective = objective - reached, reached
+        # Gains shrink geometrically, which says how much further sweeps would bring.
+        if gained <= _allowance(objective, tolerance) * max(1 - gained / progress, 1e-3):
+            return intercept, model
+        progress = gained
+
+
+def _allowance(objective: float, tolerance: float) -> float:
+    """The bits that may be left on the table, not vanishing with the data."""
+    return tolerance * (objective + 1000)

@@ -62,14 +62,21 @@ class Signature:
         word, bit = divmod(position, WORD_BITS)
         return f"(shiftright({self.columns[word]}, {bit}) & 1)"
 
+    def contains(self, position: str) -> str:
+        """Whether the pattern matches whose position an expression gives."""
+        words = " ".join(f"WHEN {i} THEN {name}" for i, name in enumerate(self.columns))
+        word = f"CASE {position} div {WORD_BITS} {words} END"
+        if len(self.columns) == 1:
+            return f"getbit({self.columns[0]}, {position}) = 1"
+        return f"getbit({word}, {position} % {WORD_BITS}) = 1"
+
     def count(self) -> str:
         """How many patterns match."""
         return combine("+", (f"bit_count({word})" for word in self.columns))
 
     def positions(self) -> str:
         """The ascending array of the matching patterns' positions."""
-        word = f"array({', '.join(self.columns)})[i div {WORD_BITS}]"
-        return f"filter(sequence(0, {self._slots - 1}), i -> getbit({word}, i % {WORD_BITS}) = 1)"
+        return f"filter(sequence(0, {self._slots - 1}), i -> {self.contains('i')})"
 
     def log_odds(self, multiplier_lists: Sequence[Sequence[float]]) -> str:
         """The sum of the matching patterns' multipliers."""

@@ -2,143 +2,127 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from whytable.cluster import cut_lineage
 from whytable.columns import MEASURES, fields_of
 from whytable.functions.sql_text import quoted_all
 from whytable.functions.vectors import gain_ceilings
-from whytable.operators.combiner import arrow_column, membership, partial_cube, rebatch
+from whytable.operators.blocks import BlockFunction, Blocks, arrow_column, membership, with_columns
+from whytable.operators.combiner import partial_cube
 from whytable.operators.lattice import roll_up
 from whytable.operators.relational import add_up, aggregate, join_on_values
 
-# A task holds about this many cells at a time.
-BLOCK_ROWS = 200_000
-
 # A list is sent to every task only if it has at most this many ancestors; otherwise it is joined.
 MAX_SHIPPED_ANCESTORS = 4_000_000
 
-BlockFunction = Callable[[pa.Table], Iterable[pa.Table]]
-
 
 @dataclass(frozen=True)
 class Cells:
-    """A frame of cells, and the ways to sum its ``measures`` per pattern and ``by`` group.
-
-    ``complete``, if given, adds to each block a measure that the frame itself lacks.
-    """
+    """Blocks of cells, and the ways to sum their ``measures`` per pattern and ``by`` group."""
 
-    frame: DataFrame
-    features: Sequence[str]
+    blocks: Blocks
+    fields: StructType
     measures: Sequence[str] = MEASURES
-    by: Sequence[str] = ()
-    complete: Callable[[pa.Table], pa.Table] | None = None
+    by_fields: StructType = StructType()
+
+    @classmethod
+    def of(
+        cls,
+        frame: DataFrame,
+        features: Sequence[str],
+        measures: Sequence[str] = MEASURES,
+        by: Sequence[str] = (),
+    ) -> Cells:
+        """The cells that a frame holds."""
+        return cls(Blocks(frame), fields_of(frame, features), measures, fields_of(frame, by))
 
     @property
-    def keys(self) -> list[str]:
-        return [*self.by, *self.features]
+    def features(self) -> list[str]:
+        return self.fields.names
 
-    def totals(self) -> tuple[int, int]:
-        """The number of rows, and of those whose outcome is 1."""
-        rows, positives = self.frame.selectExpr("sum(support)", "sum(sum_p)").first()
-        return rows or 0, positives or 0
-
-    def where(self, condition: str) -> Cells:
-        """The cells that meet a condition."""
-        return replace(self, frame=self.frame.where(condition))
+    @property
+    def by(self) -> list[str]:
+        return self.by_fields.names
 
-    def combine(self, function: BlockFunction) -> DataFrame:
-        """Add up the partial sums that a function yields for each block."""
-        return add_up(self.map_blocks(function), self.keys, self.measures)
+    @property
+    def keys(self) -> list[str]:
+        return [*self.by, *self.features]
 
-    def map_blocks(self, function: BlockFunction, extra: Sequence[str] = ()) -> DataFrame:
-        """Run a function on each block. It yields keys, measures and ``extra`` long columns."""
-        schema = fields_of(self.frame, self.keys)
-        for name in (*self.measures, *extra):
-            schema.add(name, "double" if name == "sum_q" else "long")
-        names, complete, size = schema.names, self.complete, BLOCK_ROWS
+    def stored(self) -> Cells:
+        """The same cells, computed now and kept for several passes."""
+        return replace(self, blocks=self.blocks.stored())
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in rebatch((pa.Table.from_batches([batch]) for batch in batches), size):
-                for result in rebatch(function(complete(block) if complete else block), size):
-                    yield from result.select(names).to_batches()
+    def then(self, function: BlockFunction) -> Cells:
+        """These cells with a function applied to each block as it is read, say to score it."""
+        return replace(self, blocks=self.blocks.then(function))
 
-        return self.frame.mapInArrow(run, schema)
+    def combine(self, function: BlockFunction, tags: Sequence[str] = ()) -> DataFrame:
+        """Add up the partial sums that a function yields per block, keeping long ``tags`` apart."""
+        return add_up(self._map(function, tags), [*self.keys, *tags], self.measures)
 
     def short_patterns(self, max_constants: int | None = None) -> DataFrame:
-        """Every pattern that matches a cell and has at most so many constants, the root included."""
+        """Every pattern that matches a cell and has at most so many constants, the root too."""
         features, measures, by = self.features, self.measures, self.by
         return self.combine(
             lambda block: partial_cube(block, features, measures, by, max_constants=max_constants)
         )
 
+    def refinements(self, parents: Sequence[Sequence[Any]], extra_constants: int) -> DataFrame:
+        """Every pattern that adds up to so many constants to one of a few parents, per parent."""
+        features, measures, by = self.features, self.measures, self.by
+
+        def refine(block: pa.Table) -> Iterator[pa.Table]:
+            for number, matched in enumerate(membership(block, features, [parents]).T):
+                opened = [name for name, value in zip(features, parents[number]) if value is None]
+                fixed = [*by, *(name for name in features if name not in opened)]
+                inside = block.filter(matched)
+                for table in partial_cube(inside, opened, measures, fixed, None, extra_constants):
+                    yield with_columns(table, _parent=number)
+
+        return self.combine(refine, ["_parent"]).drop("_parent")
+
+    def can_ship(self, count: int) -> bool:
+        """Whether a list of so many probes or patterns may be sent to every task."""
+        return count << len(self.features) <= MAX_SHIPPED_ANCESTORS
+
     def ancestors_of(self, probes: DataFrame) -> DataFrame:
         """Every pattern that matches a cell and some of any number of ``probes``, and how many."""
         listed = self._fetch(probes)
         if listed is not None:
-            return self.ancestors_of_few(listed)
+            return self.ancestors_of_few(listed.columns)
         counts = aggregate(probes, self.keys, "count(*) AS probes")
         wanted = cut_lineage(roll_up(counts, self.features, ["probes"], self.by))
         return join_on_values(self._measure_by_joins(wanted), wanted, self.keys, "inner")
 
-    def ancestors_of_few(self, probes: pa.Table | Sequence[Sequence[Any]]) -> DataFrame:
-        """``ancestors_of`` probes that are few enough to ship, given as values of the ``keys``."""
+    def ancestors_of_few(self, columns: Sequence[Sequence[Any]]) -> DataFrame:
+        """``ancestors_of`` probes that are few enough to ship, given as one column per key."""
         features, measures, by, keys = self.features, self.measures, self.by, self.keys
-        columns = probes.columns if isinstance(probes, pa.Table) else None
 
-        def combine(block: pa.Table) -> Iterator[pa.Table]:
+        def measure(block: pa.Table) -> Iterator[pa.Table]:
             # The probes join the block as cells without rows, which keep their ancestors alive.
-            marked = {
-                name: columns[i].cast(block[name].type)
-                if columns
-                else arrow_column((probe[i] for probe in probes), block[name].type)
-                for i, name in enumerate(keys)
-            }
-            for name in measures:
-                marked[name] = pa.repeat(pa.scalar(0, block[name].type), len(probes))
-            own = {name: block[name] for name in marked}
-            both = pa.concat_tables([_with(pa.table(own), probes=0), _with(pa.table(marked), probes=1)])
-            return partial_cube(
-                both.combine_chunks(), features, [*measures, "probes"], by, lambda s: s["probes"] > 0
-            )
-
-        totals = add_up(self.map_blocks(combine, ["probes"]), [*keys, "probes"], measures)
-        return totals.where("support > 0")
+            cells = with_columns(block.select([*keys, *measures]), probes=0)
+            probes = {key: arrow_column(values, block[key].type) for key, values in zip(keys, columns)}
+            probes = with_columns(pa.table(probes), **dict.fromkeys(measures, 0), probes=1)
+            both = pa.concat_tables([cells, probes.cast(cells.schema)]).combine_chunks()
+            counted = [*measures, "probes"]
+            return partial_cube(both, features, counted, by, lambda sums: sums["probes"] > 0)
 
-    def can_ship(self, count: int) -> bool:
-        """Whether a list of so many probes or patterns may be sent to every task."""
-        return count << len(self.features) <= MAX_SHIPPED_ANCESTORS
+        return self.combine(measure, ["probes"]).where("support > 0")
 
     def measure(self, patterns: DataFrame) -> DataFrame:
-        """Each of any number of distinct patterns that matches a cell; perhaps its ancestors too."""
+        """Each of any number of distinct patterns that matches a cell, and maybe its ancestors."""
         listed = self._fetch(patterns)
         if listed is None:
             return self._measure_by_joins(cut_lineage(patterns.select(*quoted_all(self.keys))))
-        return self.ancestors_of_few(listed).drop("probes")
-
-    def refinements(self, parents: Sequence[Sequence[Any]]) -> DataFrame:
-        """Every pattern that adds one constant to one of a few parents, once per such parent."""
-        features, measures, by = self.features, self.measures, self.by
-
-        def combine(block: pa.Table) -> Iterator[pa.Table]:
-            for number, matched in enumerate(membership(block, features, [parents]).T):
-                inside = block.filter(matched)
-                opened = [name for name, value in zip(features, parents[number]) if value is None]
-                _, *children = partial_cube(inside, opened, measures, by, max_constants=1)
-                for table in rebatch(children, BLOCK_ROWS):
-                    same = np.zeros(len(table), dtype=int)
-                    for name in set(features) - set(opened):
-                        table = table.append_column(name, inside[name].take(same))
-                    yield _with(table.select([*by, *features, *measures]), _parent=number)
-
-        partial = self.map_blocks(combine, ["_parent"])
-        return add_up(partial, [*self.keys, "_parent"], measures).drop("_parent")
+        return self.ancestors_of_few(listed.columns).drop("probes")
 
     def heavy_patterns(self, error: float) -> DataFrame:
         """Patterns with measures that leave out fewer than the share ``error`` of all rows.
@@ -168,18 +152,23 @@ class Cells:
     ) -> DataFrame:
         features, measures, by = self.features, self.measures, self.by
 
-        def combine(block: pa.Table) -> Iterator[pa.Table]:
+        def report(block: pa.Table) -> Iterator[pa.Table]:
             rows, weights = int(block["support"].to_numpy().sum()), weigh(block)
-            for name, values in weights.items():
-                block = block.append_column(name, pa.array(values))
 
             def reaches(sums):
                 return np.max([sums[name] for name in weights], axis=0) >= per_row * rows
 
-            for table in partial_cube(block, features, [*measures, *weights], by, reaches):
-                yield _with(table, _covered=rows)
+            weighed = with_columns(block, **weights)
+            for table in partial_cube(weighed, features, [*measures, *weights], by, reaches):
+                yield with_columns(table, _covered=rows)
 
-        return add_up(self.map_blocks(combine, ["_covered"]), self.keys, [*measures, "_covered"])
+        return replace(self, measures=[*measures, "_covered"]).combine(report)
+
+    def _map(self, function: BlockFunction, tags: Sequence[str] = ()) -> DataFrame:
+        schema = StructType([*self.by_fields, *self.fields])
+        for name in (*self.measures, *tags):
+            schema.add(name, "double" if name == "sum_q" else "long")
+        return self.blocks.map(function, schema)
 
     def _fetch(self, frame: DataFrame) -> pa.Table | None:
         limit = MAX_SHIPPED_ANCESTORS >> len(self.features)
@@ -187,11 +176,5 @@ class Cells:
         return listed if self.can_ship(len(listed)) else None
 
     def _measure_by_joins(self, patterns: DataFrame) -> DataFrame:
-        cells = self.map_blocks(lambda block: [block]) if self.complete else self.frame
+        cells = self._map(lambda block: [block])
         return roll_up(cells, self.features, self.measures, self.by, only=patterns)
-
-
-def _with(table: pa.Table, **constants: int) -> pa.Table:
-    for name, value in constants.items():
-        table = table.append_column(name, pa.repeat(pa.scalar(value, pa.int64()), len(table)))
-    return table

@@ -8,33 +8,22 @@ its sums fails. It emits partial sums, which Spark shuffles and adds up.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-# Frontiers of up to this many entries are merged, so that small groups are split in bulk.
-_MERGED_ENTRIES = 65_536
+# Small pieces of work are gathered up to this many entries, and large ones are kept apart.
+_BULK = 250_000
 
 # From the sums of some patterns, which of them to keep. It must fail for every refinement of a
 # pattern that it fails for.
 Test = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
 
-class _Frontier(NamedTuple):
-    """Patterns to be refined: entry ``i`` says that cell ``rows[i]`` matches ``patterns[i]``."""
-
-    rows: np.ndarray
-    patterns: np.ndarray
-    fixed: np.ndarray
-
-    def merged(self, other: _Frontier) -> _Frontier:
-        renumbered = other._replace(patterns=other.patterns + len(self.fixed))
-        return _Frontier(*map(np.concatenate, zip(self, renumbered)))
-
-
 def partial_cube(
     block: pa.Table,
     features: Sequence[str],
@@ -44,118 +33,152 @@ def partial_cube(
     max_constants: int | None = None,
 ) -> Iterator[pa.Table]:
     """The block's sums, per ``by`` group, for each pattern that passes the test."""
-    weights = {name: block[name].to_numpy().astype(float) for name in measures}
-    codes = [dense_codes(block[name]) for name in features]
-    max_constants = max_constants or len(features)
-
-    def summarise(rows: np.ndarray, keys: np.ndarray, size: int):
-        example = np.full(size, -1)
-        example[keys] = np.arange(len(keys))
-        sums = {name: np.bincount(keys, values[rows], size) for name, values in weights.items()}
-        kept = np.flatnonzero((example >= 0) & (test(sums) if test else True))
-        return kept, example[kept], {name: values[kept] for name, values in sums.items()}
-
-    def emit(rows: np.ndarray, fixed: np.ndarray, sums: Mapping[str, np.ndarray]) -> pa.Table:
+
+    def passing(groups: _Groups) -> _Groups:
+        return groups.only(test(dict(zip(measures, groups.sums)))) if test else groups
+
+    def as_table(found: Sequence[_Found]) -> pa.Table:
+        rows, fixed, sums = map(np.concatenate, zip(*found))
         columns = {name: block[name].take(rows) for name in by}
-        for i, name in enumerate(features):
-            columns[name] = block[name].take(pa.array(rows, mask=~fixed[:, i]))
-        for name, values in sums.items():
+        for name, is_constant in zip(features, fixed.T):
+            columns[name] = block[name].take(pa.array(rows, mask=~is_constant))
+        for name, values in zip(measures, sums.T):
             columns[name] = pa.array(values).cast(block[name].type)
         return pa.table(columns)
 
-    def still_open(rows, keys, size, kept, fixed) -> _Frontier:
-        refinable = fixed.sum(axis=1) < max_constants
-        numbers = np.full(size, -1)
-        numbers[kept[refinable]] = np.arange(refinable.sum())
-        patterns = numbers[keys]
-        alive = np.flatnonzero(patterns >= 0)
-        return _Frontier(rows[alive], patterns[alive], fixed[refinable])
-
-    rows, (keys, size) = np.arange(len(block)), group_codes(block, by)
-    kept, examples, sums = summarise(rows, keys, size)
-    fixed = np.zeros((len(kept), len(features)), dtype=bool)
-    yield emit(examples, fixed, sums)
-    pending = [(0, still_open(rows, keys, size, kept, fixed))]
-    while pending:
-        first, frontier = pending.pop()
-        for feature in range(first, len(features) if len(frontier.rows) else 0):
-            values, count = codes[feature]
-            values = values[frontier.rows]
-            known = np.flatnonzero(values >= 0)
-            rows, parents = frontier.rows[known], frontier.patterns[known]
-            keys, size = _compacted(parents * count + values[known], len(frontier.fixed) * count)
-            kept, examples, sums = summarise(rows, keys, size)
-            fixed = frontier.fixed[parents[examples]]
-            fixed[:, feature] = True
-            yield emit(rows[examples], fixed, sums)
-            if feature + 1 < len(features):
-                children = still_open(rows, keys, size, kept, fixed)
-                if len(frontier.rows) + len(children.rows) <= _MERGED_ENTRIES:
-                    frontier = frontier.merged(children)
-                else:
-                    pending.append((feature + 1, children))
-
-
-def membership(
-    block: pa.Table,
-    features: Sequence[str],
-    pattern_lists: Sequence[Sequence[Sequence[Any]]],
-    chosen: np.ndarray | int = 0,
-) -> np.ndarray:
-    """Whether each cell matches each pattern of the list ``chosen`` for that cell."""
-    width = max(map(len, pattern_lists))
-    matched = np.ones((len(block), width), dtype=bool)
-    for i, name in enumerate(features):
-        padded = [[*(p[i] for p in ps), *[None] * (width - len(ps))] for ps in pattern_lists]
-        wanted = arrow_column([value for values in padded for value in values], block[name].type)
-        constants = wanted.drop_null().unique()
-        if len(constants):
-            needs = _index_in(wanted, constants).reshape(-1, 1, width)
-            accepts = (needs == len(constants)) | (needs == np.arange(len(constants) + 1)[:, None])
-            matched &= accepts[chosen, _index_in(block[name], constants)]
-    lengths = np.array([len(patterns) for patterns in pattern_lists])
-    return matched & (np.arange(width) < lengths[:, None])[chosen]
-
-
-def arrow_column(values: Iterable[Any], data_type: pa.DataType) -> pa.Array:
-    """Values fetched from Spark, which gives instants in local time, as an Arrow array."""
-    if pa.types.is_timestamp(data_type) and data_type.tz:
-        values = (value and value.astimezone() for value in values)
-    return pa.array(list(values), data_type)
-
-
-def rebatch(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
-    """Join consecutive tables into ones of about ``rows`` rows."""
+    weights = np.array([block[name].to_numpy() for name in measures], dtype=float)
+    codes = [_encode(block[name]) for name in features]
     waiting, count = [], 0
-    for table in tables:
-        waiting.append(table)
-        count += len(table)
-        if count >= rows:
-            yield pa.concat_tables(waiting).combine_chunks()
+    for found in _walk(group_codes(block, by), codes, weights, passing, max_constants or len(codes)):
+        waiting.append(found)
+        count += len(found.rows)
+        if count >= _BULK:
+            yield as_table(waiting)
             waiting, count = [], 0
     if count:
-        yield pa.concat_tables(waiting).combine_chunks()
+        yield as_table(waiting)
 
 
-def dense_codes(column: pa.ChunkedArray) -> tuple[np.ndarray, int]:
-    """A column's values numbered from 0, with -1 for null, and how many there are."""
-    encoded = column.combine_chunks().dictionary_encode()
-    return encoded.indices.fill_null(-1).to_numpy().astype(np.int64), len(encoded.dictionary)
+def group_codes(block: pa.Table, by: Sequence[str]) -> _Codes:
+    """A number for each row's group, and a bound on those numbers."""
+    one_group = _Codes(np.zeros(len(block), dtype=np.int64), 1)
+    return reduce(_Codes.paired, (_encode(block[name]) for name in by), one_group)
+
+
+def _walk(
+    owners: _Codes,
+    codes: Sequence[_Codes],
+    weights: np.ndarray,
+    passing: Callable[[_Groups], _Groups],
+    max_constants: int,
+) -> Iterator[_Found]:
+    """Decide the features in turn: every live pattern leaves the next one open, or fixes it."""
+    roots = passing(_Groups.of(owners, weights))
+    fixed = np.zeros((len(roots.numbers), len(codes)), dtype=bool)
+    yield _Found(roots.examples, fixed, roots.sums.T)
+
+    # tails[i] numbers the combinations of the features after the i-th.
+    tails = [*accumulate(reversed(codes[1:]), _Codes.paired)][::-1]
+    pending = [(0, roots.frontier(np.arange(len(owners.values)), weights, fixed))] if codes else []
+    while pending:
+        feature, parents = pending.pop()
+        groups = parents.split(codes[feature])
+        groups = passing(groups.only(codes[feature].values[parents.rows[groups.examples]] > 0))
+        fixed = parents.fixed[parents.patterns[groups.examples]]
+        fixed[:, feature] = True
+        yield _Found(parents.rows[groups.examples], fixed, groups.sums.T)
 
+        if feature + 1 < len(codes):
+            short = fixed.sum(axis=1) < max_constants
+            children = groups.only(short).frontier(parents.rows, parents.weights, fixed[short])
+            parts = [part.collapsed(tails[feature]) for part in (parents, children) if len(part.rows)]
+            if len(parts) == 2 and sum(len(part.rows) for part in parts) <= _BULK:
+                parts = [_Frontier.merged(*parts)]
+            pending += [(feature + 1, part) for part in parts]
 
-def group_codes(block: pa.Table, by: Sequence[str]) -> tuple[np.ndarray, int]:
-    """A number for each row's group, and a bound on those numbers."""
-    keys, size = np.zeros(len(block), dtype=np.int64), 1
-    for name in by:
-        values, count = dense_codes(block[name])
-        keys, size = _compacted(keys * (count + 1) + values + 1, size * (count + 1))
-    return keys, size
+
+class _Found(NamedTuple):
+    """Patterns, each as a cell that it matches, the features that it fixes, and its sums."""
+
+    rows: np.ndarray
+    fixed: np.ndarray
+    sums: np.ndarray
 
 
-def _compacted(keys: np.ndarray, size: int) -> tuple[np.ndarray, int]:
-    """Renumber keys whose range is too sparse to index an array with."""
-    return (keys, size) if size <= 2 * len(keys) else dense_codes(pa.chunked_array([keys]))
+class _Codes(NamedTuple):
+    """Categories as integers below ``size``."""
 
+    values: np.ndarray
+    size: int
 
-def _index_in(column: pa.Array | pa.ChunkedArray, values: pa.Array) -> np.ndarray:
-    return pc.index_in(column, values).fill_null(len(values)).to_numpy()
+    def paired(self, other: _Codes) -> _Codes:
+        """The codes of the pairs, renumbered if they are too sparse to index an array with."""
+        pairs = _Codes(self.values * other.size + other.values, self.size * other.size)
+        return pairs if pairs.size <= 2 * len(pairs.values) else _encode(pa.chunked_array([pairs.values]))
+
+
+class _Groups(NamedTuple):
+    """Some groups of entries: each one's code, one of its entries, and its sums."""
+
+    codes: _Codes
+    numbers: np.ndarray
+    examples: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, codes: _Codes, weights: np.ndarray) -> _Groups:
+        examples = np.full(codes.size, -1)
+        examples[codes.values] = np.arange(len(codes.values))
+        numbers = np.flatnonzero(examples >= 0)
+        sums = np.array([np.bincount(codes.values, line, codes.size)[numbers] for line in weights])
+        return cls(codes, numbers, examples[numbers], sums)
+
+    def only(self, wanted: np.ndarray) -> _Groups:
+        sums = self.sums.compress(wanted, axis=1)
+        return _Groups(self.codes, self.numbers[wanted], self.examples[wanted], sums)
+
+    def frontier(self, rows: np.ndarray, weights: np.ndarray, fixed: np.ndarray) -> _Frontier:
+        """The entries of these groups, each group being a pattern to refine."""
+        renumbered = np.full(self.codes.size, -1)
+        renumbered[self.numbers] = np.arange(len(self.numbers))
+        patterns = renumbered[self.codes.values] if len(self.numbers) else self.numbers
+        kept = np.flatnonzero(patterns >= 0)
+        return _Frontier(rows[kept], patterns[kept], weights.take(kept, axis=1), fixed)
+
+
+class _Frontier(NamedTuple):
+    """Patterns to refine: entry ``i`` says that cell ``rows[i]`` matches pattern ``patterns[i]``.
+
+    ``weights`` has the entries' measures, and ``fixed`` says which features each pattern fixes.
+    """
+
+    rows: np.ndarray
+    patterns: np.ndarray
+    weights: np.ndarray
+    fixed: np.ndarray
+
+    def split(self, codes: _Codes) -> _Groups:
+        own = _Codes(self.patterns, len(self.fixed))
+        return _Groups.of(own.paired(_Codes(codes.values[self.rows], codes.size)), self.weights)
+
+    def collapsed(self, remaining: _Codes) -> _Frontier:
+        """Fuse entries that no remaining feature tells apart, if that is sure to leave fewer."""
+        if len(self.fixed) * remaining.size > len(self.rows):
+            return self
+        fused = self.split(remaining)
+        return _Frontier(self.rows[fused.examples], self.patterns[fused.examples], fused.sums, self.fixed)
+
+    def merged(self, other: _Frontier) -> _Frontier:
+        return _Frontier(
+            np.concatenate([self.rows, other.rows]),
+            np.concatenate([self.patterns, other.patterns + len(self.fixed)]),
+            np.concatenate([self.weights, other.weights], axis=1),
+            np.concatenate([self.fixed, other.fixed]),
+        )
+
+
+def _encode(column: pa.ChunkedArray) -> _Codes:
+    """A column's values numbered from 1, with 0 for null."""
+    encoded = column.combine_chunks().dictionary_encode()
+    numbers = encoded.indices.fill_null(-1).to_numpy().astype(np.int64) + 1
+    return _Codes(numbers, len(encoded.dictionary) + 1)

@@ -17,6 +17,12 @@ def feature_columns(frame: DataFrame, *others: str) -> list[str]:
     return [name for name in frame.columns if name.lower() not in excluded]
 
 
+def is_binary(frame: DataFrame, column: str) -> str:
+    """The test that a column is exactly 0 or 1; as text, ``1.0`` is not."""
+    spellings = {StringType: "'0', '1'", BooleanType: "false, true"}
+    return f"{quoted(column)} IN ({spellings.get(type(frame.schema[column].dataType), '0, 1')})"
+
+
 def prepare_input(
     frame: DataFrame,
     target: str = "target",
@@ -27,8 +33,8 @@ def prepare_input(
 ) -> DataFrame:
     """The usable rows as ``id``, the features, the outcome ``p`` and the columns in ``keep``.
 
-    A row is usable if it has an id and its outcome is exactly 0 or 1; as text, ``1.0`` is not.
-    Other rows are left out, or fail the job that reads them when ``strict`` is set.
+    A row is usable if it has an id and its outcome ``is_binary``. Other rows are left out, or
+    fail the job that reads them when ``strict`` is set.
     """
     if features is None:
         features = feature_columns(frame, target, id_col, *keep)
@@ -37,12 +43,9 @@ def prepare_input(
         raise ValueError(f"the input lacks the columns {missing}; it has {frame.columns}")
     if target in features:
         raise ValueError(f"the outcome {target!r} cannot also be a feature")
-    check_features(features)
+    check_features(frame, features)
 
-    binary = {StringType: "'0', '1'", BooleanType: "false, true"}.get(
-        type(frame.schema[target].dataType), "0, 1"
-    )
-    usable = f"{quoted(id_col)} IS NOT NULL AND {quoted(target)} IN ({binary})"
+    usable = f"{quoted(id_col)} IS NOT NULL AND {is_binary(frame, target)}"
     if strict:
         usable = f"if({usable}, true, raise_error('a row lacks an id or a 0/1 outcome'))"
     return frame.where(usable).selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -11,20 +12,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from whytable.cluster import cut_lineage
-from whytable.columns import RUN, fields_of
-from whytable.functions.sql_text import array_literal, quoted_all, struct_of
+from whytable.columns import RUN, check_features, fields_of
+from whytable.functions.sql_text import array_literal, quoted, quoted_all, struct_of
 from whytable.operators.fitting import MAX_STEPS, THRESHOLD, Fit, fit_table
-from whytable.operators.inputs import feature_columns, prepare_input
+from whytable.operators.inputs import feature_columns, is_binary, prepare_input
 from whytable.operators.search import SampledSearch, Search
-from whytable.operators.segments import segments_per_run
 from whytable.operators.table import PatternTable, stack_tables
-from whytable.operators.training import TrainingData, training_data
+from whytable.operators.training import TrainingData
 
 # Patterns added to the root.
 MAX_PATTERNS = 9
 
 # How many groups learn in the same Spark jobs.
-GROUPS_PER_PASS = 128
+GROUPS_PER_PASS = 256
+
+_log = logging.getLogger(__name__)
 
 
 class Explanation(NamedTuple):
@@ -43,10 +45,26 @@ class Learner:
     threshold: float = THRESHOLD
     max_steps: int = MAX_STEPS
 
+    def __post_init__(self) -> None:
+        if self.max_patterns < 0 or not self.threshold > 0:
+            raise ValueError("max_patterns cannot be negative, and threshold must be positive")
+
+    def learn(
+        self, rows: DataFrame, features: Sequence[str], start: PatternTable | None = None
+    ) -> PatternTable:
+        """Grow one table from the root or from ``start``. Cache rows that are costly to compute."""
+        return self.learn_all(TrainingData(rows, features), start)[0]
+
+    def learn_all(
+        self, data: TrainingData, start: PatternTable | None = None
+    ) -> list[PatternTable]:
+        """The final table of every run."""
+        return deque(self.grow(data, start), maxlen=1).pop()
+
     def grow(
         self, data: TrainingData, start: PatternTable | None = None
     ) -> Iterator[list[PatternTable]]:
-        """Yield every run's table once ``start`` is fitted, and again after each addition.
+        """Yield every run's table once the first is fitted, and again after each addition.
 
         A run whose search finds nothing new keeps its table.
         """
@@ -67,25 +85,15 @@ class Learner:
     def fit(self, data: TrainingData, tables: Sequence[PatternTable]) -> list[Fit]:
         """Fit each run's table, and note the loss beside a pattern that has just been added."""
         fits = []
-        for table, segments in zip(tables, segments_per_run(data.cells, tables)):
+        for table, segments in zip(tables, data.segments(tables)):
             fit = fit_table(table, segments, self.threshold, self.max_steps)
             patterns = list(fit.table.patterns)
             if patterns and patterns[-1].kl is None:
                 patterns[-1] = replace(patterns[-1], kl=fit.loss)
+                _log.info("fitted %s", patterns[-1])
             fits.append(Fit(table.with_patterns(patterns), segments))
         return fits
 
-    def learn(
-        self,
-        rows: DataFrame,
-        features: Sequence[str],
-        runs: int = 1,
-        start: PatternTable | None = None,
-    ) -> list[PatternTable]:
-        """The final table of each run. Rows are read a few times, so cache costly ones."""
-        with training_data(rows, features, runs) as data:
-            return deque(self.grow(data, start), maxlen=1).pop()
-
 
 def explain(
     frame: DataFrame,
@@ -100,7 +108,7 @@ def explain(
     Raises ``ValueError`` for input without the outcome, without features or without usable rows.
     """
     rows = prepare_input(frame, target, id_col, features, strict=strict)
-    (table,) = learner.learn(rows, features or feature_columns(frame, target, id_col))
+    table = learner.learn(rows, features or feature_columns(frame, target, id_col))
     if not table.patterns[0].support:
         raise ValueError(f"no row has an id and a {target!r} of 0 or 1")
     patterns = table.to_frame(frame.sparkSession)
@@ -116,10 +124,15 @@ def explain_outcomes(
 ) -> dict[str, PatternTable]:
     """One table for each of several outcome columns, none of which is a feature."""
     features = features or feature_columns(frame, id_col, *outcomes)
-    values = ", ".join(f"if({name} IN (0, 1), int({name}), NULL)" for name in quoted_all(outcomes))
-    stacked = frame.selectExpr("*", f"posexplode(array({values})) AS ({RUN}, _outcome)")
-    rows = prepare_input(stacked, "_outcome", id_col, features, keep=[RUN])
-    return dict(zip(outcomes, learner.learn(rows, features, len(outcomes))))
+    check_features(frame, features)
+    names = [f"_outcome{i}" for i in range(len(outcomes))]
+    usable = (
+        f"if({is_binary(frame, outcome)}, int({quoted(outcome)}), NULL) AS {name}"
+        for outcome, name in zip(outcomes, names)
+    )
+    rows = frame.selectExpr(f"{quoted(id_col)} AS id", *quoted_all(features), *usable)
+    data = TrainingData(rows.where("id IS NOT NULL"), features, names)
+    return dict(zip(outcomes, learner.learn_all(data)))
 
 
 def explain_groups(
@@ -132,6 +145,6 @@ def explain_groups(
     while keys := list(islice(groups, GROUPS_PER_PASS)):
         run = f"int(array_position({array_literal(keys, key_fields)}, {struct_of(by)})) - 1"
         numbered = rows.selectExpr("*", f"{run} AS {RUN}").where(f"{RUN} >= 0")
-        tables = learner.learn(numbered, features, len(keys))
+        tables = learner.learn_all(TrainingData(numbered, features, groups=len(keys)))
         learned = learned.union(cut_lineage(stack_tables(spark, [*zip(keys, tables)], key_fields)))
     return learned

@@ -18,8 +18,10 @@ from whytable.cluster import collect_small
 from whytable.columns import fields_of
 from whytable.functions.information import logistic2
 from whytable.functions.patterns import constants
-from whytable.functions.sql_text import array_literal, quoted_all, struct_of
+from whytable.functions.sql_text import array_literal, computed_once, quoted_all, struct_of
 from whytable.operators import bitmap
+from whytable.operators.blocks import estimator
+from whytable.operators.cells import Cells
 from whytable.operators.lattice import generalise_towards, stages
 from whytable.operators.relational import aggregate, count_outcomes, join_on_values
 
@@ -48,6 +50,17 @@ class Matcher(ABC):
         The main pattern is the match, other than a root, whose multiplier is largest in size.
         """
 
+    def score_cells(self, cells: DataFrame) -> Cells:
+        """Counted cells, with ``sum_q`` as a further measure."""
+        columns = (*quoted_all(cells.columns), "support * q AS sum_q")
+        return Cells.of(self.score(cells).selectExpr(*columns), self.features)
+
+    def pair(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for every pattern that matches it, adding the ``pattern_id``."""
+        return self.resolve(self.tag(frame)).selectExpr(
+            *quoted_all(frame.columns), "explode(_matches.pattern_id) AS pattern_id"
+        )
+
     def segments(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """``_matches``, ``support`` and ``sum_p`` of groups of rows that match the same patterns."""
         keys = list(dict.fromkeys([*by, *self.keys]))
@@ -69,10 +82,7 @@ def matcher_for(patterns: DataFrame, features: Sequence[str]) -> Matcher:
 
 def match_patterns(rows: DataFrame, patterns: DataFrame, features: Sequence[str]) -> DataFrame:
     """Repeat each row for every pattern that matches it, adding the ``pattern_id``."""
-    matcher = matcher_for(patterns.select("pattern_id", *quoted_all(features)), features)
-    return matcher.resolve(matcher.tag(rows)).selectExpr(
-        *quoted_all(rows.columns), "explode(_matches.pattern_id) AS pattern_id"
-    )
+    return matcher_for(patterns.select("pattern_id", *quoted_all(features)), features).pair(rows)
 
 
 def summed_multipliers(matches: str = "_matches") -> str:
@@ -92,8 +102,8 @@ class BitmapMatcher(Matcher):
         self.features = features
         self._schema = patterns.schema
         self._patterns = sorted(rows, key=lambda row: row["pattern_id"])
-        values = [[row[name] for name in features] for row in self._patterns]
-        self._signature = bitmap.Signature(fields_of(patterns, features), [values])
+        self._values = [[row[name] for name in features] for row in self._patterns]
+        self._signature = bitmap.Signature(fields_of(patterns, features), [self._values])
         self.keys = self._signature.columns
 
     def tag(self, frame: DataFrame) -> DataFrame:
@@ -101,10 +111,24 @@ class BitmapMatcher(Matcher):
 
     def resolve(self, tagged: DataFrame) -> DataFrame:
         patterns = array_literal(self._patterns, self._schema)
-        return tagged.selectExpr(
-            "*", f"transform({self._signature.positions()}, i -> {patterns}[i]) AS _matches"
+        matches = f"transform({self._signature.positions()}, i -> {patterns}[i])"
+        return tagged.selectExpr("*", f"{computed_once(matches)} AS _matches")
+
+    def pair(self, frame: DataFrame) -> DataFrame:
+        ids = (row["pattern_id"] for row in self._patterns)
+        ids = array_literal(ids, self._schema["pattern_id"].dataType)
+        return (
+            self.tag(frame)
+            .selectExpr("*", f"posexplode({ids}) AS (_position, pattern_id)")
+            .where(self._signature.contains("_position"))
+            .drop("_position", *self.keys)
         )
 
+    def score_cells(self, cells: DataFrame) -> Cells:
+        multipliers = [row["multiplier"] for row in self._patterns]
+        add_estimates = estimator(self.features, [self._values], [multipliers])
+        return Cells.of(cells, self.features).then(add_estimates)
+
     def score(self, frame: DataFrame) -> DataFrame:
         signature = self._signature
         multipliers = [row["multiplier"] for row in self._patterns]

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whytable.cluster import cut_lineage, persisted, small_frame
-from whytable.columns import COUNTS, MEASURES, fields_of
+from whytable.cluster import cut_lineage
+from whytable.columns import COUNTS, MEASURES
 from whytable.functions.patterns import constants
 from whytable.functions.sql_text import number, quoted, quoted_all, text
 from whytable.functions.vectors import divergence
@@ -21,7 +21,7 @@ from whytable.operators.cells import Cells
 from whytable.operators.combiner import group_codes, partial_cube
 from whytable.operators.relational import aggregate, count_outcomes, join_on_values, top_k
 from whytable.operators.scoring import OBSERVATION
-from whytable.operators.search import TIE_MARGIN, BeamSearch
+from whytable.operators.search import TIE_MARGIN, BeamSearch, ranked_frame
 
 # A group with more cells than this is spread over several tasks.
 CELLS_PER_SLICE = 20_000
@@ -32,12 +32,10 @@ def frequent_patterns(rows: DataFrame, features: Sequence[str], min_share: Fract
 
     A first pass finds the patterns that can be so frequent, and a second counts them.
     """
-    with persisted(count_outcomes(rows, features)) as frame:
-        cells = Cells(frame, features, COUNTS)
-        total, _ = cells.totals()
-        min_support = max(1, math.ceil(total * min_share))
-        possible = _possibly_frequent(cells, total, min_support, float(min_share) / 2)
-        return cut_lineage(cells.measure(possible).where(f"support >= {min_support}"))
+    cells, total = Cells.of(count_outcomes(rows, features), features, COUNTS).stored(), rows.count()
+    min_support = max(1, math.ceil(total * min_share))
+    possible = _possibly_frequent(cells, total, min_support, float(min_share) / 2)
+    return cut_lineage(cells.measure(possible).where(f"support >= {min_support}"))
 
 
 def closed_patterns(frequent: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -64,7 +62,7 @@ def heavy_combinations(
     that are this close to the minimum may be listed too.
     """
     raised = frame.selectExpr(*(f"if({name} = 1, 1, NULL) AS {name}" for name in quoted_all(flags)))
-    cells = Cells(aggregate(raised, flags, "count(*) AS support"), flags, ["support"])
+    cells = Cells.of(aggregate(raised, flags, "count(*) AS support"), flags, ["support"])
     total = frame.count()
     names = ", ".join(f"if({quoted(name)} IS NULL, NULL, {text(name)})" for name in flags)
     return (
@@ -86,7 +84,7 @@ def approximate_rates(
     Both leave out less than the share ``error`` of all rows, so a pattern rarer than that may show
     as matching nothing. In return the pass over the rows does not depend on the list's length.
     """
-    heavy = Cells(count_outcomes(rows, features), features, COUNTS).heavy_patterns(error)
+    heavy = Cells.of(count_outcomes(rows, features), features, COUNTS).heavy_patterns(error)
     return join_on_values(listed, heavy, features, "left").selectExpr(
         *quoted_all(listed.columns),
         f"coalesce(support / {max(rows.count(), 1)}D, 0D) AS coverage",
@@ -96,14 +94,11 @@ def approximate_rates(
 
 def strongest_pattern(rows: DataFrame, features: Sequence[str], search: BeamSearch) -> DataFrame:
     """The pattern found to depart most from the overall rate; none if all outcomes are equal."""
-    with persisted(count_outcomes(rows, features)) as frame:
-        total, positives = Cells(frame, features, COUNTS).totals()
-        rate = positives / total if total else 0
-        cells = Cells(frame.selectExpr("*", f"support * {number(rate)} AS sum_q"), features)
-        best = search.best(cells) if 0 < rate < 1 else None
-    schema = fields_of(score_candidates(cells.frame), [*features, "support", "observation", "gain"])
-    found = [[best[name] for name in schema.names]] if best else []
-    return small_frame(rows.sparkSession, found, schema)
+    rate = rows.selectExpr("avg(p)").first()[0] or 0
+    counted = count_outcomes(rows, features)
+    cells = Cells.of(counted.selectExpr("*", f"support * {number(rate)} AS sum_q"), features)
+    best = search.best(cells.stored()) if 0 < rate < 1 else None
+    return ranked_frame(cells, [best] if best else []).drop("position")
 
 
 def best_pattern_per_group(
@@ -111,8 +106,9 @@ def best_pattern_per_group(
 ) -> DataFrame:
     """For each group, the scored pattern that departs most from the group's own rate.
 
-    ``estimate`` is that rate. Groups are partitioned so that a task can discard the losers of the
-    groups that it holds whole. A large group is cut into slices, whose sums Spark adds up first.
+    ``estimate`` is that rate, and the gain has to exceed the positive ``min_gain``. Groups are
+    partitioned so that a task can discard the losers of the groups that it holds whole. A large
+    group is cut into slices, whose sums Spark adds up first.
     """
     cells = count_outcomes(rows, [*by, *features])
     groups = aggregate(
@@ -136,15 +132,13 @@ def best_pattern_per_group(
         whole[group] = np.bincount(group, block["support"], size)[group] == block["_rows"].to_numpy()
         best = np.full(size, min_gain, dtype=float)
         numbered = block.append_column("_group", pa.array(group))
-        tables = partial_cube(numbered, features, MEASURES, [*by, "_group"])
-        next(tables)
-        for table in tables:
+        for table in partial_cube(numbered, features, MEASURES, [*by, "_group"]):
             support, sum_p, sum_q, owner = (table[name].to_numpy() for name in (*MEASURES, "_group"))
             gain = divergence(support, sum_p / support, sum_q / support)
             np.maximum.at(best, owner, gain)
             yield table.filter(~whole[owner] | (gain >= best[owner] - TIE_MARGIN))
 
-    measured = Cells(arranged, features, by=by).combine(contenders)
+    measured = Cells.of(arranged, features, by=by).combine(contenders)
     return top_k(score_candidates(measured), gain_order(features), 1, by).where(
         f"gain > {number(min_gain)}"
     )

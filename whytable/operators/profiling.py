@@ -50,7 +50,7 @@ def feature_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def feature_dependence(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """For each two features, over the rows where both are known: their mutual information."""
-    cells = Cells(aggregate(frame, features, "count(*) AS support"), features, ["support"])
+    cells = Cells.of(aggregate(frame, features, "count(*) AS support"), features, ["support"])
     fixed = f"filter(sequence(0, {len(features) - 1}), i -> _values[i] IS NOT NULL)"
     joint = (
         cells.short_patterns(2)

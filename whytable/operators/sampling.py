@@ -8,78 +8,119 @@ and so reaches rare errors.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from whytable.columns import RUN
+from whytable.cluster import cut_lineage, small_frame
+from whytable.columns import RUN, fields_of
 from whytable.functions.information import logistic2
+from whytable.functions.patterns import nulls_last
 from whytable.functions.sampling import DRAW_DIGITS, DRAW_RANGE, draw_digits, sample_key, uniform
-from whytable.functions.sql_text import array_literal, computed_once, quoted_all
+from whytable.functions.sql_text import array_literal, computed_once, quoted_all, text
 from whytable.operators.bitmap import Signature
 from whytable.operators.fitting import Fit
 from whytable.operators.relational import first_rows, top_k
 from whytable.operators.scoring import estimate
-from whytable.operators.training import TrainingData
+from whytable.operators.segments import segments_of
+from whytable.operators.table import PatternTable, TableTooLong
 
 SAMPLE_SIZE = 100
 DIRECTIONS = ("low", "high")
 
+# So many rows are slow to hash on one core, yet too few to fill more than a split or two.
+_FEW_SPLITS = range(100_000, 1_000_000)
+
 
 def residual_sample(
-    scored: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0, prefer: str = "low"
+    rows: DataFrame,
+    patterns: DataFrame,
+    features: Sequence[str],
+    size: int = SAMPLE_SIZE,
+    seed: int = 0,
+    directions: Sequence[str] = ("low",),
 ) -> DataFrame:
-    """The first ``size`` scored rows, with their ``sample_key`` and ``position``."""
-    key = sample_key("p", "q", uniform(draw_digits(str(seed), "id")))
-    return top_k(scored.selectExpr("*", f"{key} AS sample_key"), _order(prefer), size)
+    """The first ``size`` rows under stored patterns, for each ``direction``.
 
+    Each has its ``position`` from 1, its ``id``, its features and its ``sample_key``.
+    """
+    columns = ["id", *features, "sample_key"]
+    try:
+        table = PatternTable.from_frame(patterns, features)
+    except TableTooLong:
+        key = sample_key("p", "q", uniform(draw_digits(str(seed), "id")))
+        keyed = estimate(rows, patterns, features).selectExpr("*", f"{key} AS sample_key")
+        samples = (
+            top_k(keyed, _order(side, features), size).selectExpr(
+                f"{text(side)} AS direction", "position", *quoted_all(columns)
+            )
+            for side in directions
+        )
+        return reduce(DataFrame.union, samples)
 
-def both_samples(
-    rows: DataFrame, patterns: DataFrame, features: Sequence[str], size: int = SAMPLE_SIZE
-) -> DataFrame:
-    """The residual sample under stored patterns in each ``direction``."""
-    scored = estimate(rows, patterns, features)
-    low, high = (
-        residual_sample(scored, size, prefer=side).selectExpr("*", f"'{side}' AS direction")
-        for side in DIRECTIONS
-    )
-    return low.union(high)
+    def one_run(frame: DataFrame) -> DataFrame:
+        return frame.selectExpr("*", f"0 AS {RUN}")
+
+    fits, lines = [Fit(table, segments_of(rows, table))], []
+    for side in directions:
+        sampler = ResidualSampler(rows, size, [seed], side, one_run, keep_pool=False)
+        for position, row in enumerate(sampler.draw(fits), start=1):
+            lines.append((side, position, *(row[name] for name in columns)))
+    described = rows.selectExpr("*", "'' AS direction", "0 AS position", "0D AS sample_key")
+    schema = fields_of(described, ["direction", "position", *columns])
+    return small_frame(rows.sparkSession, lines, schema)
 
 
 class ResidualSampler:
-    """Draws every run's ``residual_sample`` again and again, without sorting all rows each time.
+    """Draws the residual sample of every run without ranking, or even hashing, most rows.
 
     The segments say how the residuals are distributed, and so give a cut-off that only a little
-    more than ``size`` keys will pass. Usually only rows with an extreme draw can pass it. Those
-    are cached once, as a *pool* that grows with the square root of the data. Whenever the pool or
-    the cut-off could miss a row, all rows are read instead, so the sample is always exact.
+    more than ``size`` keys will pass. Usually only rows with an extreme draw can pass it. Those are
+    kept for later samples, as a *pool* that grows with the square root of the data. Whenever the
+    pool or the cut-off could miss a row, all rows are read instead, so the sample is always exact.
+
+    ``per_run`` gives rows their ``RUN`` and ``p``.
     """
 
-    def __init__(self, data: TrainingData, size: int, seeds: Sequence[int], prefer: str):
-        self._data = data
-        self._size = size
+    def __init__(
+        self,
+        rows: DataFrame,
+        size: int,
+        seeds: Sequence[int],
+        prefer: str,
+        per_run: Callable[[DataFrame], DataFrame],
+        keep_pool: bool = True,
+    ):
+        self._rows, self._size, self._prefer = rows, size, prefer
+        self._per_run, self._keep_pool = per_run, keep_pool
         self._low = prefer == "low"
-        self._order = [*_order(prefer), *quoted_all(data.features)]
-        self._digits = draw_digits(f"{array_literal(seeds, LongType())}[{RUN}]", "id")
+        # Runs that share both rows and seed need each row hashed only once.
+        self._same_draws = len(set(seeds)) == 1 and RUN not in rows.columns
+        seed = str(seeds[0]) if self._same_draws else f"{array_literal(seeds, LongType())}[{RUN}]"
+        self._digits = draw_digits(seed, "id")
         # Five standard deviations above the sample size.
         self._aim = size + 5 * math.sqrt(size) + 10
+        self._no_cut = math.inf if self._low else 0.0
         self._pool: DataFrame | None = None
 
-    def draw(self, fits: Sequence[Fit]) -> list[tuple]:
-        """The run and the feature values of every sampled row, under the current tables."""
+    def draw(self, fits: Sequence[Fit]) -> list[Row]:
+        """The sampled rows of all runs under their current tables; in order if there is one run."""
         cuts, shares = zip(*map(self._cut_off, fits))
         sizes = [fit.segments.rows for fit in fits]
-        pooled = all(share <= self._pool_share(rows) for share, rows in zip(shares, sizes))
-        samples = self._take(fits, cuts, self._pooled_rows(sizes) if pooled else self._data.rows)
-        if len(samples) == sum(min(self._size, rows) for rows in sizes):
-            return samples
-        return self._take(fits, [self._no_cut] * len(fits), self._data.rows)
-
-    @property
-    def _no_cut(self) -> float:
-        return math.inf if self._low else 0.0
+        pool_shares = [min(1.0, 4 * math.sqrt(self._aim / max(rows, 1))) for rows in sizes]
+        if self._keep_pool and all(need <= held for need, held in zip(shares, pool_shares)):
+            if self._pool is None:
+                self._pool = cut_lineage(self._extreme_draws(pool_shares, sizes))
+            source = self._pool
+        else:
+            source = self._per_run(self._rows) if self._low else self._extreme_draws(shares, sizes)
+        sampled = self._take(source, fits, cuts)
+        if len(sampled) == sum(min(self._size, rows) for rows in sizes):
+            return sampled
+        return self._take(self._per_run(self._rows), fits, [self._no_cut] * len(fits))
 
     def _cut_off(self, fit: Fit) -> tuple[float, float]:
         """A key that about ``_aim`` rows pass, and the share of the draws that they lie among."""
@@ -90,6 +131,7 @@ class ResidualSampler:
         residuals, counts = (values[order] for values in histogram)
         rows = np.concatenate([[0], counts.cumsum()])
         mass = np.concatenate([[0], (counts * residuals).cumsum()])
+        # A residual r passes the cut-off c with chance 1 - r/c when low, and r/c when high.
         if self._low:
             enough = rows > self._aim
             cut = (mass[enough] / (rows[enough] - self._aim)).min()
@@ -100,48 +142,51 @@ class ResidualSampler:
             share = (residuals[0] + 1e-14) / cut if cut > 0 else 1.0
         return float(cut), min(1.0, 1.01 * share)
 
-    def _pool_share(self, rows: int) -> float:
-        return min(1.0, 4 * math.sqrt(self._aim / max(rows, 1)))
-
-    def _pooled_rows(self, sizes: Sequence[int]) -> DataFrame:
-        if self._pool is None:
-            widths = [math.ceil(self._pool_share(rows) * DRAW_RANGE) for rows in sizes]
-            edges = (width - 1 if self._low else DRAW_RANGE - width for width in widths)
-            edge = array_literal((f"{edge:0{DRAW_DIGITS}x}" for edge in edges), StringType())
-            drawn = self._data.rows.selectExpr("*", f"{computed_once(self._digits)} AS _digits")
-            pool = drawn.where(self._within("_digits", f"{edge}[{RUN}]"))
-            self._pool = self._data.cache(
-                pool.selectExpr("* EXCEPT (_digits)", f"{uniform('_digits')} AS _draw")
-            )
-        return self._pool
+    def _extreme_draws(self, shares: Sequence[float], sizes: Sequence[int]) -> DataFrame:
+        """The rows whose ``_draw`` lies in each run's most favourable share of the draws."""
+
+        def edge(share: float) -> str:
+            width = math.ceil(share * DRAW_RANGE)
+            return f"{width - 1 if self._low else DRAW_RANGE - width:0{DRAW_DIGITS}x}"
 
-    def _take(self, fits: Sequence[Fit], cuts: Sequence[float], rows: DataFrame) -> list[tuple]:
-        data = self._data
+        def within(rows: DataFrame, limit: str) -> DataFrame:
+            drawn = rows.selectExpr("*", f"{computed_once(self._digits)} AS _digits")
+            extreme = drawn.where(self._within("_digits", limit))
+            return extreme.selectExpr("* EXCEPT (_digits)", f"{uniform('_digits')} AS _draw")
+
+        rows = self._rows
+        if max(sizes) in _FEW_SPLITS:
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id")
+        if self._same_draws:
+            return self._per_run(within(rows, text(edge(max(shares)))))
+        edges = array_literal(map(edge, shares), StringType())
+        return within(self._per_run(rows), f"{edges}[{RUN}]")
+
+    def _take(self, rows: DataFrame, fits: Sequence[Fit], cuts: Sequence[float]) -> list[Row]:
+        fields = fits[0].table.fields
         cut = f"{array_literal(cuts, DoubleType())}[{RUN}]"
-        draw = "_draw" if rows is self._pool else uniform(self._digits)
-        signature = Signature(data.fields, [fit.table.values for fit in fits], RUN)
+        draw = "_draw" if "_draw" in rows.columns else uniform(self._digits)
+        signature = Signature(fields, [fit.table.values for fit in fits], RUN)
         q = logistic2(signature.log_odds([fit.table.multipliers for fit in fits]))
         scored = signature.tag(rows).selectExpr("*", f"{computed_once(q)} AS q")
         if self._low:
             # No key is below its residual, so most rows need no draw.
             scored = scored.where(f"abs(p - q) <= {cut}")
-        passing = scored.selectExpr(
-            RUN,
-            "id",
-            *quoted_all(data.features),
-            f"{computed_once(sample_key('p', 'q', draw))} AS sample_key",
-        ).where(self._within("sample_key", cut))
-        if data.runs == 1:
-            chosen = first_rows(passing, self._order, self._size)
-        else:
-            chosen = top_k(passing, self._order, self._size, [RUN])
-        return [tuple(row[name] for name in (RUN, *data.features)) for row in chosen.collect()]
+        key = f"{computed_once(sample_key('p', 'q', draw))} AS sample_key"
+        keyed = scored.selectExpr(RUN, "id", *quoted_all(fields.names), key)
+        passing = keyed.where(self._within("sample_key", cut))
+        order = _order(self._prefer, fields.names)
+        if len(fits) == 1:
+            return first_rows(passing, order, self._size).collect()
+        return top_k(passing, order, self._size, [RUN]).collect()
 
     def _within(self, value: str, edge: str) -> str:
         return f"{value} {'<=' if self._low else '>='} {edge}"
 
 
-def _order(prefer: str) -> list[str]:
+def _order(prefer: str, features: Sequence[str]) -> list[str]:
+    """Ties go to the lowest id; should that be repeated too, the features decide."""
     if prefer not in DIRECTIONS:
         raise ValueError(f"prefer must be one of {DIRECTIONS}, not {prefer!r}")
-    return ["sample_key" if prefer == "low" else "-sample_key", "id"]
+    key = "sample_key" if prefer == "low" else "-sample_key"
+    return [key, "id", *nulls_last(quoted_all(features))]

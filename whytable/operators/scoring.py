@@ -42,9 +42,8 @@ def estimate(rows: DataFrame, patterns: DataFrame, features: Sequence[str]) -> D
 
 def scored_cells(rows: DataFrame, patterns: DataFrame, features: Sequence[str]) -> Cells:
     """Rows collapsed by their features, with ``support``, ``sum_p`` and ``sum_q``."""
-    scored = estimate(count_outcomes(rows, features), patterns, features)
-    columns = (*quoted_all(features), *COUNTS, "support * q AS sum_q")
-    return Cells(scored.selectExpr(*columns), features)
+    matcher = matcher_for(_model_columns(patterns, features), features)
+    return matcher.score_cells(count_outcomes(rows, features))
 
 
 def scored_segments(

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Optional, Protocol
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
-from whytable.cluster import persisted, small_frame
-from whytable.columns import RUN, fields_of
+from whytable.cluster import small_frame
+from whytable.columns import RUN
 from whytable.functions.sql_text import number
 from whytable.operators.candidates import gain_order, score_candidates
 from whytable.operators.cells import Cells
 from whytable.operators.editing import exclude_known
 from whytable.operators.fitting import Fit
 from whytable.operators.relational import first_rows, top_k
-from whytable.operators.sampling import SAMPLE_SIZE, ResidualSampler, residual_sample
-from whytable.operators.scoring import estimate, scored_cells
+from whytable.operators.sampling import DIRECTIONS, SAMPLE_SIZE, ResidualSampler, residual_sample
+from whytable.operators.scoring import scored_cells
 from whytable.operators.training import TrainingData
 
 # Given each run's current fit, its best new pattern as a scored candidate, if there is one.
@@ -46,21 +48,27 @@ class SampledSearch:
     seed: int | Sequence[int] = 0
     prefer: str = "low"
 
+    def __post_init__(self) -> None:
+        if self.size < 1 or self.prefer not in DIRECTIONS:
+            raise ValueError(f"size must be positive, and prefer one of {DIRECTIONS}")
+
     def proposer(self, data: TrainingData) -> Proposer:
         seeds = [self.seed] * data.runs if isinstance(self.seed, int) else self.seed
-        if len(seeds) != data.runs or self.size < 1:
-            raise ValueError("a sampled search needs a positive size and a seed for every run")
-        sampler = ResidualSampler(data, self.size, seeds, self.prefer)
+        if len(seeds) != data.runs:
+            raise ValueError(f"{data.runs} runs cannot use {len(seeds)} seeds")
+        sampler = ResidualSampler(data.rows, self.size, seeds, self.prefer, data.per_run)
 
         def propose(fits: Sequence[Fit]) -> list[Row | None]:
-            cells, probes = data.scored_cells([fit.table for fit in fits]), sampler.draw(fits)
+            cells = data.scored_cells([fit.table for fit in fits])
+            probes = [_values(row, cells.keys) for row in sampler.draw(fits)]
             if cells.can_ship(len(probes)):
-                return _best_unused(data, fits, cells.ancestors_of_few(probes))
+                return _best_unused(data, fits, cells.ancestors_of_few([*zip(*probes)]))
             warnings.warn(
-                f"{len(probes)} rows of {len(data.features)} features can yield"
-                f" {len(probes) << len(data.features):,} candidates; BeamSearch is far quicker"
+                f"{len(probes)} rows of {len(data.fields)} features can yield"
+                f" {len(probes) << len(data.fields):,} candidates; BeamSearch is far quicker"
             )
-            listed = small_frame(data.rows.sparkSession, probes, fields_of(data.rows, cells.keys))
+            schema = StructType([*cells.by_fields, *cells.fields])
+            listed = small_frame(data.rows.sparkSession, probes, schema)
             return _best_unused(data, fits, cells.ancestors_of(listed))
 
         return propose
@@ -85,7 +93,7 @@ class BeamSearch:
     """For wide tables: all short patterns, and longer ones grown from the best of them.
 
     The result is at least as good as any pattern of up to ``exact_constants`` constants. The
-    ``width`` leaders are then given one more constant at a time, for as long as that helps.
+    ``width`` leaders are then given up to two more constants at a time, for as long as that helps.
     """
 
     exact_constants: int = 2
@@ -97,16 +105,25 @@ class BeamSearch:
     def best(self, cells: Cells, known: Sequence[tuple] = ()) -> Row | None:
         """The best scored pattern found that is not among the ``known`` ones."""
         features, best = cells.features, None
-        measured = cells.short_patterns(self.exact_constants)
+        parents, extra = [(None,) * len(features)], self.exact_constants
         while True:
-            scored = score_candidates(measured)
-            leaders = first_rows(scored, gain_order(features), self.width + len(known)).collect()
+            scored = score_candidates(cells.refinements(parents, extra))
+            # Spare leaders make up for those that only name the same rows in another way.
+            wanted = 4 * self.width + _spare_places(len(known) * len(parents))
+            leaders = first_rows(scored, gain_order(features), wanted).collect()
             found = _first_unused(leaders, features, known)
-            if not leaders or best and not (found and found["gain"] > best["gain"] + TIE_MARGIN):
+            if found is None:
+                if best or not leaders or extra >= len(features):
+                    return best
+                extra += 1
+                continue
+            if best and found["gain"] <= best["gain"] + TIE_MARGIN:
                 return best
-            best = found
-            parents = leaders[: self.width] if found else leaders
-            measured = cells.refinements(list({_values(row, features) for row in parents}))
+            if any(_added_constants(parent, _values(found, features)) < extra for parent in parents):
+                return found
+            distinct = {(row["support"], row["sum_p"]): row for row in reversed(leaders)}
+            ranked = sorted(distinct.values(), key=lambda row: -row["gain"])
+            best, parents, extra = found, [_values(r, features) for r in ranked[: self.width]], 2
 
 
 def propose_pattern(
@@ -118,7 +135,7 @@ def propose_pattern(
     prefer: str = "low",
 ) -> DataFrame:
     """The one scored candidate that a sampled search would add to stored patterns."""
-    sample = residual_sample(estimate(rows, patterns, features), size, seed, prefer)
+    sample = residual_sample(rows, patterns, features, size, seed, [prefer])
     scored = score_candidates(scored_cells(rows, patterns, features).ancestors_of(sample))
     return first_rows(exclude_known(scored, patterns, features), gain_order(features), 1)
 
@@ -128,11 +145,15 @@ def best_patterns(
 ) -> DataFrame:
     """The ``k`` best of all patterns that the stored ones lack, with their ``position``."""
     cells = scored_cells(rows, patterns, features)
-    with persisted(cells.frame) as frame:
-        leaders = _branch_and_bound(cells, cells.totals()[0], patterns, k)
-    schema = fields_of(score_candidates(frame), [*features, "support", "observation", "gain"])
-    ranked = [(*(row[name] for name in schema.names), i + 1) for i, row in enumerate(leaders)]
-    return small_frame(rows.sparkSession, ranked, schema.add("position", "integer"))
+    return ranked_frame(cells, _branch_and_bound(cells.stored(), rows.count(), patterns, k))
+
+
+def ranked_frame(cells: Cells, leaders: Sequence[Row]) -> DataFrame:
+    """What a search found: features, ``support``, ``observation``, ``gain`` and ``position``."""
+    schema = StructType([*cells.fields])
+    schema.add("support", "long").add("observation", "double").add("gain", "double")
+    ranked = [(*_values(row, schema.names), place) for place, row in enumerate(leaders, start=1)]
+    return small_frame(cells.blocks.frame.sparkSession, ranked, schema.add("position", "integer"))
 
 
 def _branch_and_bound(
@@ -171,27 +192,38 @@ def _branch_and_bound(
 
 def _run_by_run(data: TrainingData, best: Callable[[Cells, Fit], Row | None]) -> Proposer:
     def propose(fits: Sequence[Fit]) -> list[Row | None]:
-        cells = data.scored_cells([fit.table for fit in fits])
-        return [best(cells.where(f"{RUN} = {run}"), fit) for run, fit in enumerate(fits)]
+        tables = [fit.table for fit in fits]
+        return [best(data.scored_cells(tables, only=run), fit) for run, fit in enumerate(fits)]
 
     return propose
 
 
 def _best_unused(data: TrainingData, fits: Sequence[Fit], measured: DataFrame) -> list[Row | None]:
     """Each run's best measured pattern that its table lacks."""
-    scored, order = score_candidates(measured), gain_order(data.features)
-    # Longer than any table, and changing seldom enough to keep the generated code.
-    k = 16 * (max(len(fit.table) for fit in fits) // 16 + 1)
+    scored, order = score_candidates(measured), gain_order(data.fields.names)
+    k = _spare_places(max(len(fit.table) for fit in fits))
     if data.runs == 1:
         leaders = first_rows(scored, order, k).collect()
     else:
         leaders = sorted(top_k(scored, order, k, [RUN]).collect(), key=lambda row: row["position"])
     return [
-        _first_unused((row for row in leaders if row[RUN] == run), data.features, fit.table.values)
+        _first_unused((row for row in leaders if row[RUN] == run), data.fields.names, fit.table.values)
         for run, fit in enumerate(fits)
     ]
 
 
+def _spare_places(known: int) -> int:
+    """More than the known patterns, and changing seldom enough to keep the generated code."""
+    return 16 * (known // 16 + 1)
+
+
+def _added_constants(parent: tuple, pattern: tuple) -> float:
+    """How many constants a pattern adds to a parent; infinitely many if it does not refine it."""
+    if any(old is not None and old != new for old, new in zip(parent, pattern)):
+        return math.inf
+    return parent.count(None) - pattern.count(None)
+
+
 def _first_unused(
     rows: Iterable[Row], features: Sequence[str], known: Sequence[tuple]
 ) -> Row | None:

@@ -22,7 +22,7 @@ from whytable.functions import vectors
 from whytable.functions.information import group_loss, logistic2
 from whytable.functions.sql_text import array_literal, quoted_all
 from whytable.operators.bitmap import Signature
-from whytable.operators.relational import add_up, aggregate, count_outcomes
+from whytable.operators.relational import aggregate, count_outcomes
 from whytable.operators.table import PatternTable
 
 # The most (segment, pattern) entries that are held outside Spark.
@@ -148,11 +148,8 @@ def segments_of(rows: DataFrame, table: PatternTable) -> Segments:
     return load_segments(count_segments(rows, table), len(table))
 
 
-def segments_per_run(cells: DataFrame, tables: Sequence[PatternTable]) -> list[Segments]:
-    """The segments of every run's table, from one scan of the cells."""
-    signature = Signature(tables[0].fields, [table.values for table in tables], RUN)
-    counted = add_up(signature.tag(cells), [RUN, *signature.columns], COUNTS)
-    described = describe_segments(counted, signature, [RUN])
+def load_segments_per_run(described: DataFrame, tables: Sequence[PatternTable]) -> list[Segments]:
+    """``load_segments`` for the tables of several runs, which the column ``RUN`` tells apart."""
     fetched = collect_small(described, MAX_LOCAL_ENTRIES // max(1, *map(len, tables)))
     if fetched is None:
         stored = cut_lineage(described)

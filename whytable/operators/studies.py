@@ -10,19 +10,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from whytable.cluster import cut_lineage, small_frame
+from whytable.cluster import small_frame
 from whytable.columns import RUN, fields_of
 from whytable.functions.sql_text import text
+from whytable.operators.bitmap import Signature
 from whytable.operators.candidates import score_candidates
 from whytable.operators.editing import exclude_known
 from whytable.operators.lattice import expand_ancestors
 from whytable.operators.learning import Learner
-from whytable.operators.relational import aggregate, join_on_values
-from whytable.operators.sampling import DIRECTIONS, both_samples
+from whytable.operators.relational import aggregate, count_outcomes, join_on_values
+from whytable.operators.sampling import DIRECTIONS, residual_sample
 from whytable.operators.scoring import scored_cells
 from whytable.operators.search import SampledSearch
-from whytable.operators.segments import segments_per_run
-from whytable.operators.training import training_data
+from whytable.operators.segments import describe_segments, load_segments_per_run
+from whytable.operators.training import TrainingData
 
 
 def cross_validate(
@@ -33,14 +34,15 @@ def cross_validate(
     A row's ``fold`` is its integer id modulo ``folds``. ``multipliers`` is the whole model at that
     size. A table is long enough where ``test_loss`` stops falling.
     """
-    fold = f"int(pmod(id, {folds}))"
-    others = rows.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS {RUN}")
-    with training_data(others.where(f"{RUN} != {fold}"), features, folds) as data:
-        history = list(learner.grow(data))
-    held_out = rows.selectExpr("*", f"{fold} AS {RUN}", "1L AS support", "p AS sum_p")
+    fold = f"pmod(id, {folds})"
+    training = [f"if({fold} = {number}, NULL, p)" for number in range(folds)]
+    history = list(learner.grow(TrainingData(rows, features, training)))
+    signature = Signature(fields_of(rows, features), [t.values for t in history[-1]], RUN)
+    held_out = signature.tag(rows.selectExpr("*", f"int({fold}) AS {RUN}"))
+    counted = describe_segments(count_outcomes(held_out, [RUN, *signature.columns]), signature, [RUN])
 
     lines = []
-    for run, test in enumerate(segments_per_run(held_out, history[-1])):
+    for run, test in enumerate(load_segments_per_run(counted, history[-1])):
         final = history[-1][run]
         trained_on = final.patterns[0].support
         for tables, pattern in zip(history, final.patterns if trained_on else ()):
@@ -65,7 +67,7 @@ def pattern_stability(
     """Learn once per seed; per pattern, how many ``runs`` chose it and its lowest ``first_id``."""
     learner = replace(learner, search=replace(search, seed=tuple(seeds)))
     choices = defaultdict(list)
-    for table in learner.learn(rows, features, runs=len(seeds)):
+    for table in learner.learn_all(TrainingData(rows, features, ["p"] * len(seeds))):
         for pattern in table.patterns[1:]:
             choices[pattern.values].append(pattern)
     lines = [
@@ -84,7 +86,7 @@ def sample_size_sweep(
 
     A smaller sample is the start of a larger one, so all candidates are measured in one pass.
     """
-    sampled = cut_lineage(both_samples(rows, patterns, features, max(sizes)))
+    sampled = residual_sample(rows, patterns, features, max(sizes), directions=DIRECTIONS)
     first_seen = aggregate(
         expand_ancestors(sampled, features), [*features, "direction"], "min(position) AS position"
     )

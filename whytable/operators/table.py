@@ -22,6 +22,10 @@ REPORTED = ("support", "observation", "multiplier", "gain", "kl")
 _COLUMN_TYPES = {"pattern_id": LongType(), "support": LongType(), "updates": IntegerType()}
 
 
+class TableTooLong(ValueError):
+    """A list of patterns has more than ``MAX_TABLE_PATTERNS``."""
+
+
 @dataclass(frozen=True)
 class Pattern:
     """One line of an explanation table.
@@ -62,7 +66,7 @@ class PatternTable:
         """Load a stored table. Of the ``REPORTED`` columns only ``multiplier`` is needed."""
         rows = collect_small(patterns, MAX_TABLE_PATTERNS)
         if rows is None:
-            raise ValueError(f"a table to be fitted has at most {MAX_TABLE_PATTERNS} patterns")
+            raise TableTooLong(f"a table to be fitted has at most {MAX_TABLE_PATTERNS} patterns")
         stored = [name for name in REPORTED if name in patterns.columns]
         loaded = (
             Pattern(

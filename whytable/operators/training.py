@@ -1,88 +1,100 @@
-"""The data that learning passes over again and again, reduced and cached once."""
+"""The data that learning passes over again and again, reduced to cells and stored once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from whytable.cluster import persisted
-from whytable.columns import RUN, fields_of
-from whytable.functions.vectors import logistic2
+from whytable.columns import COUNTS, RUN, fields_of
+from whytable.functions.sql_text import quoted_all
+from whytable.operators.blocks import Blocks, estimator, membership, with_columns
 from whytable.operators.cells import Cells
-from whytable.operators.combiner import membership
-from whytable.operators.relational import count_outcomes
+from whytable.operators.relational import add_up, aggregate
+from whytable.operators.segments import Segments, load_segments_per_run
 from whytable.operators.table import PatternTable
 
-# Starting a task takes about as long as searching the smaller number of cells. Once every core has
-# a task, tasks grow to the larger number.
-MIN_CELLS_PER_TASK = 10_000
-MAX_CELLS_PER_TASK = 400_000
 
-
-@dataclass(frozen=True)
 class TrainingData:
-    """The rows and cells of ``runs`` independent problems, told apart by the column ``RUN``.
+    """The rows and cells of one or more independent learning problems, called *runs*.
 
-    All runs advance together, so several tables cost the same number of Spark jobs as one.
+    All runs advance together, so several tables cost the same number of Spark jobs as one. Either
+    the runs share the rows, and each has an expression in ``outcomes`` that is null for the rows
+    that it leaves out. Or the rows fall into so many ``groups``, numbered by their column ``RUN``.
     """
 
-    fields: StructType
-    runs: int
-    rows: DataFrame
-    cells: DataFrame
-    _caches: ExitStack
-
-    @property
-    def features(self) -> list[str]:
-        return self.fields.names
-
-    def cache(self, frame: DataFrame) -> DataFrame:
-        """Keep a frame for as long as the training data."""
-        return self._caches.enter_context(persisted(frame))
-
-    def scored_cells(self, tables: Sequence[PatternTable]) -> Cells:
-        """The cells, each scored with the table of its own run as its block is read."""
-        features, values = self.features, [table.values for table in tables]
-        multipliers = np.zeros((len(tables), max(map(len, tables))))
-        for line, table in zip(multipliers, tables):
-            line[: len(table)] = table.multipliers
-
-        def add_estimates(block: pa.Table) -> pa.Table:
-            runs = block[RUN].to_numpy()
-            log_odds = np.zeros(len(block))
-            for matched, per_run in zip(membership(block, features, values, runs).T, multipliers.T):
-                log_odds += matched * per_run[runs]
-            sum_q = block["support"].to_numpy() * logistic2(log_odds)
-            return block.append_column("sum_q", pa.array(sum_q))
-
-        return Cells(self.cells, features, by=[RUN], complete=add_estimates)
-
-
-@contextmanager
-def training_data(rows: DataFrame, features: Sequence[str], runs: int = 1) -> Iterator[TrainingData]:
-    """Collapse rows to cells and cache those within a block.
-
-    Rows that have no ``RUN`` column belong to every run.
-    """
-    shared = RUN not in rows.columns
-
-    def per_run(frame: DataFrame) -> DataFrame:
-        if shared:
-            return frame.selectExpr("*", f"explode(sequence(0, {runs - 1})) AS {RUN}")
-        return frame
-
-    with ExitStack() as caches:
-        keys = features if shared else [RUN, *features]
-        cells = caches.enter_context(persisted(count_outcomes(rows, keys)))
-        work = cells.count() * (runs if shared else 1)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, 1 + work // MIN_CELLS_PER_TASK), work // MAX_CELLS_PER_TASK)
-        cells = cells.coalesce(tasks)
-        fields = fields_of(rows, features)
-        yield TrainingData(fields, runs, per_run(rows), per_run(cells), caches)
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        outcomes: Sequence[str] = ("p",),
+        groups: int | None = None,
+    ):
+        self.rows = rows
+        self.fields = fields_of(rows, features)
+        self.runs = groups or len(outcomes)
+        self._outcomes = list(outcomes)
+        self._grouped = groups is not None
+        distinct = list(dict.fromkeys(outcomes))
+        self._counted_in = [distinct.index(outcome) for outcome in outcomes]
+        counts = (
+            f"{function}({outcome}) AS _{name}{i}"
+            for i, outcome in enumerate(distinct)
+            for function, name in zip(("count", "sum"), COUNTS)
+        )
+        keys = [RUN, *features] if self._grouped else features
+        self._cells = Blocks(aggregate(rows, keys, *counts)).stored()
+
+    def per_run(self, rows: DataFrame) -> DataFrame:
+        """Some of the rows, once for each run that uses them, with that ``RUN`` and its ``p``."""
+        if self._grouped:
+            return rows
+        others = quoted_all(name for name in rows.columns if name != "p")
+        outcomes = f"posexplode(array({', '.join(self._outcomes)})) AS ({RUN}, p)"
+        return rows.selectExpr(*others, outcomes).where("p IS NOT NULL")
+
+    def scored_cells(self, tables: Sequence[PatternTable], only: int | None = None) -> Cells:
+        """The cells of all runs or ``only`` one, each scored with the table of its own run."""
+        values, multipliers = zip(*((table.values, table.multipliers) for table in tables))
+        blocks = self._cells_per_run(only).then(estimator(self.fields.names, values, multipliers, RUN))
+        return Cells(blocks, self.fields, by_fields=StructType().add(RUN, "integer"))
+
+    def segments(self, tables: Sequence[PatternTable]) -> list[Segments]:
+        """The segments of every run's table, from one pass over the cells."""
+        features, values = self.fields.names, [table.values for table in tables]
+
+        def count(block: pa.Table) -> Iterator[pa.Table]:
+            matched = membership(block, features, values, block[RUN].to_numpy())
+            signature = {f"_byte{i}": byte for i, byte in enumerate(np.packbits(matched, axis=1).T)}
+            cells = with_columns(block.select([RUN, *COUNTS]), cell=np.arange(len(block)), **signature)
+            sums = cells.group_by([RUN, *signature], use_threads=False).aggregate(
+                [("cell", "min"), ("support", "sum"), ("sum_p", "sum")]
+            )
+            positions = [np.flatnonzero(line) for line in matched[sums["cell_min"].to_numpy()]]
+            sums = sums.rename_columns({f"{name}_sum": name for name in COUNTS})
+            yield sums.append_column("_positions", pa.array(positions, pa.list_(pa.int64())))
+
+        schema = StructType().add(RUN, "integer").add("_positions", ArrayType(LongType()))
+        partial = self._cells_per_run().map(count, schema.add("support", "long").add("sum_p", "long"))
+        return load_segments_per_run(add_up(partial, [RUN, "_positions"], COUNTS), tables)
+
+    def _cells_per_run(self, only: int | None = None) -> Blocks:
+        """Blocks of ``RUN``, the features, ``support`` and ``sum_p``."""
+        grouped, counted_in = self._grouped, self._counted_in
+        keys = [RUN, *self.fields.names]
+
+        def split(block: pa.Table) -> Iterator[pa.Table]:
+            for run, i in enumerate(counted_in):
+                cells = block if grouped else with_columns(block, **{RUN: np.int32(run)})
+                cells = cells.select([*keys, *(f"_{name}{i}" for name in COUNTS)])
+                cells = cells.rename_columns([*keys, *COUNTS])
+                wanted = pc.greater(cells["support"], 0)
+                if only is not None:
+                    wanted = pc.and_(wanted, pc.equal(cells[RUN], only))
+                yield cells if pc.all(wanted).as_py() else cells.filter(wanted)
+
+        return self._cells.then(split)

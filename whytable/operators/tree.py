@@ -7,15 +7,12 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from whytable.cluster import persisted, small_frame
-from whytable.columns import COUNTS
-from whytable.functions.information import entropy_bits
-from whytable.functions.sql_text import array_literal, number, quoted
-from whytable.operators.candidates import gain_order
-from whytable.operators.cells import Cells
-from whytable.operators.relational import count_outcomes, top_k, value_array
+from whytable.cluster import small_frame
+from whytable.functions.information import entropy_bits, largest_first
+from whytable.functions.sql_text import array_literal, number, quoted, type_name
+from whytable.operators.relational import count_outcomes, top_k, unpivot
 
 
 @dataclass
@@ -29,31 +26,26 @@ class _Node:
 def decision_tree(
     rows: DataFrame, features: Sequence[str], depth: int = 3, min_saving: float = 1.0
 ) -> DataFrame:
-    """Grow a binary tree level by level, one pass over the cells for each level.
+    """Grow a binary tree level by level, with one scan per level that shuffles only counts.
 
     A split sends one code left and all other rows, unknown ones included, right. It has to save
     more than ``min_saving`` bits. A node's ``path`` is ``T`` followed by its turns, ``L`` or ``R``.
     """
-    # Codes of all features share a column of the result, so they need one type.
-    codes = rows.selectExpr("p", f"{value_array(rows, features)} AS _codes").selectExpr(
-        "p", *(f"_codes[{i}] AS {quoted(name)}" for i, name in enumerate(features))
-    )
-    with persisted(count_outcomes(codes, features)) as cells:
-        nodes = {"T": _Node(*Cells(cells, features, COUNTS).totals())}
-        leaves = ["T"]
-        for _ in range(depth):
-            splits = _best_splits(cells, features, nodes, leaves, min_saving) if leaves else []
-            parents, leaves = [leaves[split["_leaf"]] for split in splits], []
-            for path, split in zip(parents, splits):
-                node = nodes[path]
-                node.feature = next(name for name in features if split[name] is not None)
-                node.code = split[node.feature]
-                left = nodes[path + "L"] = _Node(split["support"], split["sum_p"])
-                nodes[path + "R"] = _Node(node.support - left.support, node.positives - left.positives)
-                leaves += [path + "L", path + "R"]
+    nodes = {"T": _Node(*rows.selectExpr("count(*)", "coalesce(sum(p), 0)").first())}
+    leaves = ["T"]
+    code_type = unpivot(rows, features).schema["_code"].dataType
+    while leaves and len(leaves[0]) <= depth:
+        splits = _best_splits(rows, features, code_type, nodes, leaves, min_saving)
+        parents, leaves = [leaves[split["_leaf"]] for split in splits], []
+        for path, split in zip(parents, splits):
+            node = nodes[path]
+            node.feature, node.code = features[split["_feature"]], split["_code"]
+            left = nodes[path + "L"] = _Node(split["support"], split["sum_p"])
+            nodes[path + "R"] = _Node(node.support - left.support, node.positives - left.positives)
+            leaves += [path + "L", path + "R"]
 
     schema = StructType().add("path", "string").add("feature", "string")
-    schema.add("left_codes", ArrayType(cells.schema[features[0]].dataType))
+    schema.add("left_codes", ArrayType(code_type))
     lines = (
         (path, node.feature, [node.code] if node.feature else None, node.support, node.positives)
         for path, node in sorted(nodes.items())
@@ -72,27 +64,30 @@ def decision_tree(
 
 
 def _best_splits(
-    cells: DataFrame,
+    rows: DataFrame,
     features: Sequence[str],
+    code_type: DataType,
     nodes: dict[str, _Node],
     leaves: Sequence[str],
     min_saving: float,
 ) -> list[Row]:
-    """The best one-constant pattern of each leaf that is worth splitting."""
+    """The best code of each leaf that is worth splitting."""
 
     def leaf_number(path: str) -> str:
         node = nodes[path]
         if node.feature is None:
             return str(leaves.index(path)) if path in leaves else "-1"
-        code = array_literal([node.code], cells.schema[node.feature].dataType)
+        value = f"CAST({quoted(node.feature)} AS {type_name(code_type)})"
         turns = f"{leaf_number(path + 'L')}, {leaf_number(path + 'R')}"
-        return f"if({quoted(node.feature)} <=> {code}[0], {turns})"
+        return f"if({value} <=> {array_literal([node.code], code_type)}[0], {turns})"
 
-    routed = cells.selectExpr("*", f"{leaf_number('T')} AS _leaf").where("_leaf >= 0")
+    routed = rows.selectExpr("*", f"{leaf_number('T')} AS _leaf").where("_leaf >= 0")
     n = f"{array_literal((nodes[path].support for path in leaves), LongType())}[_leaf]"
     ones = f"{array_literal((nodes[path].positives for path in leaves), LongType())}[_leaf]"
     right = entropy_bits(f"{n} - support", f"{ones} - sum_p")
     saving = f"{entropy_bits(n, ones)} - {entropy_bits('support', 'sum_p')} - {right}"
-    splits = Cells(routed, features, COUNTS, ["_leaf"]).short_patterns(1).where(f"support < {n}")
-    best = top_k(splits.selectExpr("*", f"{saving} AS gain"), gain_order(features), 1, ["_leaf"])
+    values = unpivot(routed, features).where("_code IS NOT NULL")
+    splits = count_outcomes(values, ["_leaf", "_feature", "_code"])
+    order = [largest_first("gain"), "_feature", "_code"]
+    best = top_k(splits.selectExpr("*", f"{saving} AS gain"), order, 1, ["_leaf"])
     return best.where(f"gain > {number(min_saving)}").collect()

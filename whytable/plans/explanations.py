@@ -80,7 +80,7 @@ def extend_deployed_table(
     """Refit the deployed table and add three patterns; save the result as ``patterns_extended``."""
     tables = Tables(spark, data_dir)
     deployed = PatternTable.from_frame(tables["deployed_patterns"], FEATURES)
-    (table,) = Learner(max_patterns=3).learn(tables.judged_rows(), FEATURES, start=deployed)
+    table = Learner(max_patterns=3).learn(tables.judged_rows(), FEATURES, start=deployed)
     extended = table.to_frame(spark, ["support", "observation", "multiplier"])
     return save_patterns(extended, out_dir or new_folder(spark, "extended"), "patterns_extended")
 
@@ -155,5 +155,4 @@ def explain_late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _learn(rows: DataFrame, features: Sequence[str], learner: Learner) -> DataFrame:
-    (table,) = learner.learn(rows, features)
-    return table.to_frame(rows.sparkSession)
+    return learner.learn(rows, features).to_frame(rows.sparkSession)

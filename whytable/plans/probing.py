@@ -12,8 +12,8 @@ from whytable.sources.tables import FEATURES, Tables
 def residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable samples of the rows that the deployed table explains best and worst."""
     tables = Tables(spark, data_dir)
-    samples = sampling.both_samples(tables.judged_rows(), tables["deployed_patterns"], FEATURES)
-    return samples.select("direction", "position", "id", *FEATURES, "sample_key")
+    rows, deployed = tables.judged_rows(), tables["deployed_patterns"]
+    return sampling.residual_sample(rows, deployed, FEATURES, directions=sampling.DIRECTIONS)
 
 
 def common_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,20 +56,20 @@ def split_export_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
 def restore_exports(lines: DataFrame, header: Sequence[str], folder: str) -> None:
     """Add archived lines (``file_name``, ``line_no``, ``content``) to a folder as CSV files.
 
-    Each export becomes a subfolder of parts, in line order, and each part opens with the header.
+    An export is cut into parts, each in line order and opening with the header. A part lies in
+    the subfolder ``export=<part>-<file_name>``.
     """
     header_line = text(",".join(header))
-    placed = lines.selectExpr("*", f"line_no div {LINES_PER_PART} AS part")
-    headers = placed.select("file_name", "part").distinct()
+    part = f"concat(abs(line_no div {LINES_PER_PART}), '-', {as_folder_name('file_name')})"
+    placed = lines.selectExpr(f"{part} AS {_EXPORT}", "line_no", "content")
+    headers = placed.select(_EXPORT).distinct().selectExpr("*", "NULL", header_line)
     (
         placed.where(f"content != {header_line}")
-        .unionByName(headers.selectExpr("*", f"{header_line} AS content"), allowMissingColumns=True)
-        # The prefix gives even an empty name a folder.
-        .selectExpr(f"concat('-', {as_folder_name('file_name')}) AS {_EXPORT}", "*")
-        .repartition(_EXPORT, "part")
-        .sortWithinPartitions(_EXPORT, "part", "line_no")
-        .select(_EXPORT, "part", "content")
-        .write.partitionBy(_EXPORT, "part")
+        .union(headers)
+        .repartition(_EXPORT)
+        .sortWithinPartitions(_EXPORT, "line_no")
+        .drop("line_no")
+        .write.partitionBy(_EXPORT)
         .mode("append")
         .text(folder)
     )
@@ -77,10 +77,8 @@ def restore_exports(lines: DataFrame, header: Sequence[str], folder: str) -> Non
 
 def _named_lines(lines: DataFrame) -> DataFrame:
     """Name each line after its restored export or, for a plain file, after that file."""
-    marker = f"{_EXPORT}=-"
-    owner = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
-    restored = from_folder_name(f"substr({owner}, {len(marker) + 1})")
+    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    restored = from_folder_name(f"substr({parent}, instr({parent}, '-') + 1)")
     plain = "url_decode(replace(substring_index(_metadata.file_path, '/', -1), '+', '%2B'))"
-    return lines.selectExpr(
-        f"if(startswith({owner}, '{marker}'), {restored}, {plain}) AS file_name", "value AS content"
-    )
+    name = f"if(startswith({parent}, '{_EXPORT}='), {restored}, {plain})"
+    return lines.selectExpr(f"{name} AS file_name", "value AS content")

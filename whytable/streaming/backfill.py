@@ -17,6 +17,9 @@ from whytable.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+# Every state partition costs file operations in every batch, so a short history gets few.
+_ROWS_PER_STATE_PARTITION = 100_000
+
 
 def backfill(
     job: StreamJob, *histories: tuple[DataFrame, str], deliveries: int = DELIVERIES
@@ -28,6 +31,8 @@ def backfill(
     """
     spark = job.spark
     cuts = _even_cuts(*histories[0], deliveries)
+    partitions = 2 + sum(table.count() for table, _ in histories) // _ROWS_PER_STATE_PARTITION
+    partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with scratch_folder(spark) as landing:
         for delivery in range(deliveries):
             streams = []
@@ -36,7 +41,7 @@ def backfill(
                 folder = f"{landing}/{position}"
                 table.where(f"{passed or 0} = {delivery}").write.parquet(folder, mode="append")
                 streams.append(spark.readStream.schema(table.schema).parquet(folder))
-            job.start(*streams).awaitTermination()
+            job.start(*streams, state_partitions=partitions).awaitTermination()
     return job.result()
 
 

@@ -17,7 +17,7 @@ from whytable.operators.learning import Learner
 from whytable.operators.outcomes import labelled_predictions
 from whytable.operators.search import SampledSearch
 from whytable.operators.table import PatternTable, stack_tables
-from whytable.operators.training import TrainingData, training_data
+from whytable.operators.training import TrainingData
 from whytable.sources.batch_tables import BATCH, BatchTable
 from whytable.streaming.job import StreamJob
 
@@ -76,8 +76,8 @@ class EvolvingExplanation(StreamJob):
         recent = f"predicted_at > {array_literal([as_of], time_type)}[0] - INTERVAL {self._days} DAYS"
         labelled = labelled_predictions(events.where(recent), events, self._features)
         rows = prepare_input(labelled, id_col="prediction_id", features=self._features)
-        with persisted(rows), training_data(rows, self._features) as data:
-            before, after = self._revise(data, table)
+        with persisted(rows):
+            before, after = self._revise(TrainingData(rows, self._features), table)
 
         keys = StructType().add("as_of", time_type).add("change", "string").add("table_kl", "double")
         parts = [

@@ -44,8 +44,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables say now."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as ``"1 minute"``, or else just to catch up."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: at an interval such as ``"1 minute"``, or else just to catch up.
+
+        The first start fixes the number of ``state_partitions``; it defaults to the session's
+        shuffle partitions.
+        """
+        conf = self.spark.conf
+        settings = {key: conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -54,7 +64,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process_adaptively)
         )
-        with _session_defaults(self.spark, _STATE_SETTINGS):
+        with _temporary_settings(self.spark, settings):
             return writer.start()
 
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,13 +74,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, within a block, those settings that the user has not made."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
+def _temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings within a block. A query that starts in it keeps a copy of them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in missing:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

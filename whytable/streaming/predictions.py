@@ -106,7 +106,7 @@ class WeeklyTopPattern(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         features, week = self._features, ["week_start"]
-        cells = Cells(count_outcomes(batch, [*week, *features]), features, COUNTS, week)
+        cells = Cells.of(count_outcomes(batch, [*week, *features]), features, COUNTS, week)
         changed = self.counts.accumulate(cells.short_patterns(self._max_constants), batch_id)
 
         is_root = f"{constants(quoted_all(features))} = 0"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from whytable.cluster import persisted
 from whytable.operators.learning import Explanation, Learner, explain
 from whytable.operators.table import PatternTable
-from whytable.operators.training import training_data
+from whytable.operators.training import TrainingData
 from whytable.sources.batch_tables import BatchTable
 from whytable.sources.csv_files import scan_csv
 from whytable.sources.pattern_store import export_csv, save_patterns
@@ -57,8 +57,7 @@ def learn_resumably(
     if finished > learner.max_patterns:
         return table
     remaining = replace(learner, max_patterns=learner.max_patterns - max(finished - 1, 0))
-    with training_data(rows, features) as data:
-        for (table,) in remaining.grow(data, table):
-            if len(table) > finished:
-                progress.write(table.to_frame(spark), batch=len(table) - 1)
+    for (table,) in remaining.grow(TrainingData(rows, features), table):
+        if len(table) > finished:
+            progress.write(table.to_frame(spark), batch=len(table) - 1)
     return table
