@@ -91,13 +91,14 @@ def test_draws_follow_from_seed_and_id(spark):
 
 def test_csv_fields_lose_only_their_quotes(spark):
     lines = {
-        " a,,b ,": [" a", "", "b ", ""],
-        '"a,b","",c': ["a,b", "", "c"],
-        '"say ""hi"", then go",x': ['say "hi", then go', "x"],
-        f'"{"y" * 50_000}",': ["y" * 50_000, ""],
+        " a,,b ,": ((" a", None, "b "), 4),
+        '"a,b","",c': (("a,b", None, "c"), 3),
+        '"say ""hi"", then go",x': (('say "hi", then go', "x", None), 2),
+        f'"{"y" * 50_000}",': (("y" * 50_000, None, None), 2),
     }
-    splits = (csv_fields.split_fields(text(line)) for line in lines)
-    assert evaluate(spark, *splits) == list(lines.values())
+    for line, expected in lines.items():
+        fields = csv_fields.parse_fields(text(line), ["a", "b", "c"])
+        assert tuple(evaluate(spark, fields, csv_fields.field_count(text(line)))) == expected
 
 
 def test_constants_of_every_type_arrive_unchanged(spark):

@@ -113,7 +113,7 @@ class ResidualSampler:
         pool_shares = [min(1.0, 4 * math.sqrt(self._aim / max(rows, 1))) for rows in sizes]
         if self._keep_pool and all(need <= held for need, held in zip(shares, pool_shares)):
             if self._pool is None:
-                self._pool = cut_lineage(self._extreme_draws(pool_shares, sizes))
+                self._pool = cut_lineage(self._extreme_draws(pool_shares, sizes).hint("rebalance"))
             source = self._pool
         else:
             source = self._per_run(self._rows) if self._low else self._extreme_draws(shares, sizes)

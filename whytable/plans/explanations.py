@@ -142,7 +142,8 @@ def explain_late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = tables["customer"].withColumnRenamed("c_custkey", "o_custkey")
     orders = tables["orders"].join(customers, "o_custkey")
     lines = tables["lineitem"].withColumnRenamed("l_orderkey", "o_orderkey")
-    shipments = lines.join(orders, "o_orderkey").selectExpr(
+    # Both sides grow, and a few columns of a wide table can look small enough to broadcast.
+    shipments = lines.join(orders.hint("merge"), "o_orderkey").selectExpr(
         "o_orderkey AS id",
         "o_orderpriority",
         "o_orderstatus",

@@ -8,14 +8,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from whytable.functions.csv_fields import field_at, is_data_line, split_fields
-from whytable.functions.sql_text import computed_once, quoted, text
+from whytable.functions.csv_fields import is_data_line, parse_fields
+from whytable.functions.sql_text import text
 from whytable.sources.folders import as_folder_name, from_folder_name
 
-# A restored export is cut into parts of this many lines, so that no task writes a huge one alone.
-LINES_PER_PART = 250_000
+# A restored export is cut into parts, so that no task writes or reads a huge one alone. Within
+# these limits, parts are sized to give every core a few.
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 4_000_000
 
-_EXPORT = "export"
+_EXPORT = "restored_export"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -45,22 +47,20 @@ def stream_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_export_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """Add a text column per header field to each data line; empty and missing fields are null."""
-    fields = (f"{field_at('_fields', i)} AS {quoted(name)}" for i, name in enumerate(header))
-    return (
-        lines.where(is_data_line("content", header))
-        .selectExpr("*", f"{computed_once(split_fields('content'))} AS _fields")
-        .selectExpr("* EXCEPT (_fields)", *fields)
-    )
+    data = lines.where(is_data_line("content", header))
+    return data.selectExpr("*", f"inline(array({parse_fields('content', header)}))")
 
 
 def restore_exports(lines: DataFrame, header: Sequence[str], folder: str) -> None:
     """Add archived lines (``file_name``, ``line_no``, ``content``) to a folder as CSV files.
 
     An export is cut into parts, each in line order and opening with the header. A part lies in
-    the subfolder ``export=<part>-<file_name>``.
+    the subfolder ``restored_export=<part>-<file_name>``.
     """
     header_line = text(",".join(header))
-    part = f"concat(abs(line_no div {LINES_PER_PART}), '-', {as_folder_name('file_name')})"
+    share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    size = min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+    part = f"concat(abs(line_no div {size}), '-', {as_folder_name('file_name')})"
     placed = lines.selectExpr(f"{part} AS {_EXPORT}", "line_no", "content")
     headers = placed.select(_EXPORT).distinct().selectExpr("*", "NULL", header_line)
     (
@@ -77,8 +77,8 @@ def restore_exports(lines: DataFrame, header: Sequence[str], folder: str) -> Non
 
 def _named_lines(lines: DataFrame) -> DataFrame:
     """Name each line after its restored export or, for a plain file, after that file."""
-    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    restored = from_folder_name(f"substr({parent}, instr({parent}, '-') + 1)")
-    plain = "url_decode(replace(substring_index(_metadata.file_path, '/', -1), '+', '%2B'))"
-    name = f"if(startswith({parent}, '{_EXPORT}='), {restored}, {plain})"
+    path = "_metadata.file_path"
+    restored = from_folder_name(f"regexp_extract({path}, '/{_EXPORT}=[0-9]+-([^/]*)/', 1)")
+    plain = f"url_decode(replace(substring_index({path}, '/', -1), '+', '%2B'))"
+    name = f"if(contains({path}, '/{_EXPORT}='), {restored}, {plain})"
     return lines.selectExpr(f"{name} AS file_name", "value AS content")

@@ -37,12 +37,12 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 def as_folder_name(name: str) -> str:
     """The expression that spells any text in characters that are safe in a path and in a URL."""
-    return f"translate(replace(url_encode({name}), '*', '%2A'), '%', '~')"
+    return f"replace(replace(url_encode({name}), '*', '%2A'), '%', '~')"
 
 
 def from_folder_name(encoded: str) -> str:
     """The expression that undoes ``as_folder_name``."""
-    return f"url_decode(translate({encoded}, '~', '%'))"
+    return f"url_decode(replace({encoded}, '~', '%'))"
 
 
 def _locate(spark: SparkSession, location: str):
