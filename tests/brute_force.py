@@ -53,7 +53,9 @@ class Rows:
         if pattern not in self._covers:
             fixed = [(i, value) for i, value in enumerate(pattern) if value is not None]
             if len(fixed) > 1:
-                parts = [tuple(v if j == i else None for j in range(len(pattern))) for i, v in fixed]
+                parts = [
+                    tuple(v if j == i else None for j in range(len(pattern))) for i, v in fixed
+                ]
                 return np.logical_and.reduce([self.cover(part) for part in parts])
             matched = [all(row[i] == value for i, value in fixed) for row in self.values]
             self._covers[pattern] = np.array(matched, dtype=bool)

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every value, the corrupted CSV lines too, is made up for tests."""
+"""Small tables of edge cases. Every value, corrupted CSV lines too, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -173,7 +173,8 @@ def _patterns(rng):
     sets += [("mixed", 15, *pattern(scene=2), 1100.0), ("mixed", 16, *pattern(site=0), 1100.0)]
     sets += [("mixed", -1, *pattern(), 0.1), ("12", 0, *pattern(scene=0), 0.1)]
     edits = [
-        (number, rng.choice(["mixed", "MIXED", "new"]), rng.choice([2, 10, 77]), *_features(rng, 0.6))
+        (number, rng.choice(["mixed", "MIXED", "new"]), rng.choice([2, 10, 77]))
+        + _features(rng, 0.6)
         + (rng.choice([None, -1.25, rng.random()]), START + timedelta(days=rng.randrange(2)))
         for number in range(25)
     ]

@@ -15,7 +15,8 @@ from whytable.sources.tables import FEATURES
 
 def test_pattern_space(spark, data_dir):
     rows = run_sql(data_dir, USABLE_OBSERVATIONS)
-    estimates = {row.features: row for row in profiles.approx_pattern_space(spark, data_dir).collect()}
+    lines = profiles.approx_pattern_space(spark, data_dir).collect()
+    estimates = {line.features: line for line in lines}
     subsets = [subset for size in range(1, 7) for subset in combinations(FEATURES, size)]
     assert len(estimates) == len(subsets)
     for subset in subsets:

@@ -19,6 +19,7 @@ FEATURES = ["a", "b", "c", "d"]
 
 values = st.sampled_from([None, 0, 1, 2])
 patterns = st.tuples(values, values, values, values)
+wide_patterns = st.tuples(values, values, st.none(), st.none())
 
 
 def as_block(cells, **others):
@@ -44,7 +45,9 @@ def test_partial_cube_is_the_pruned_cube(cells, min_support, max_constants, bulk
         return sums["support"] >= min_support
 
     with mock.patch.object(combiner, "_BULK", bulk):
-        tables = combiner.partial_cube(block, FEATURES, ["support"], ["group"], frequent, max_constants)
+        tables = combiner.partial_cube(
+            block, FEATURES, ["support"], ["group"], frequent, max_constants
+        )
         found = [tuple(row.values()) for table in tables for row in table.to_pylist()]
     assert Counter(found) == Counter((*key, n) for key, n in expected.items() if n >= min_support)
 
@@ -62,7 +65,7 @@ def test_membership_uses_each_cells_own_list(cells, lists):
 @settings(deadline=None)
 @given(
     st.lists(st.tuples(patterns, st.integers(0, 1), st.integers(1, 30)), min_size=1, max_size=20),
-    st.lists(st.tuples(st.tuples(values, values, st.none(), st.none()), st.floats(-4, 4)), max_size=5),
+    st.lists(st.tuples(wide_patterns, st.floats(-4, 4)), max_size=5),
 )
 def test_scaling_ends_within_the_threshold_and_every_step_saves_a_bit(cells, model):
     lines = [dict(zip(FEATURES, cell), id=0, p=p) for cell, p, n in cells for _ in range(n)]

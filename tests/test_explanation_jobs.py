@@ -37,7 +37,9 @@ def assert_reported(folder, expected):
 
 def test_target(spark, data_dir, tmp_path):
     expected = Rows(judged(data_dir), FEATURES).learn()
-    assert_same_rows(as_dicts(explanations.explain_target(spark, data_dir, str(tmp_path))), expected)
+    assert_same_rows(
+        as_dicts(explanations.explain_target(spark, data_dir, str(tmp_path))), expected
+    )
     assert_saved(spark, tmp_path, "patterns_target", expected)
     trace = [{"pattern_id": line["pattern_id"], "kl": line["kl"]} for line in expected]
     assert_saved(spark, tmp_path, "loss_trace", trace)
@@ -55,7 +57,9 @@ def test_exhaustive(spark, data_dir):
 
 def test_csv_files(spark, data_dir, tmp_path):
     usable = "id IS NOT NULL AND target IN ('0', '1')"
-    rows = run_sql(data_dir, f"SELECT *, target::int AS p FROM ({READ_OBSERVATION_CSV}) WHERE {usable}")
+    rows = run_sql(
+        data_dir, f"SELECT *, target::int AS p FROM ({READ_OBSERVATION_CSV}) WHERE {usable}"
+    )
     if not rows:
         with pytest.raises(ValueError):
             explanations.explain_csv_files(spark, data_dir, str(tmp_path))

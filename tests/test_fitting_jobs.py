@@ -66,7 +66,9 @@ def test_loss_trace(spark, data_dir, rows, deployed):
     for stored, entry in zip(deployed, rows.model_of(deployed)):
         model.append(entry)
         steps = sum(rows.fit(model))
-        expected.append({"pattern_id": stored["pattern_id"], "updates": steps, "kl": rows.loss(model)})
+        expected.append(
+            {"pattern_id": stored["pattern_id"], "updates": steps, "kl": rows.loss(model)}
+        )
     assert_same_rows(as_dicts(fits.loss_trace(spark, data_dir)), expected)
 
 
@@ -83,8 +85,12 @@ def test_pruning(spark, data_dir, rows, deployed):
         if not trials or min(trials)[0] - rows.loss(model.values()) >= math.log2(len(rows.ids)) / 2:
             break
         _, left_out, model = min(trials)
-        expected.append({"pattern_id": left_out, "dropped_in": len(expected) + 1, "multiplier": None})
-    expected += [{"pattern_id": i, "dropped_in": None, "multiplier": m} for i, (_, m) in model.items()]
+        expected.append(
+            {"pattern_id": left_out, "dropped_in": len(expected) + 1, "multiplier": None}
+        )
+    expected += [
+        {"pattern_id": i, "dropped_in": None, "multiplier": m} for i, (_, m) in model.items()
+    ]
     assert_same_rows(as_dicts(fits.prune_patterns(spark, data_dir)), expected)
 
 

@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Row
 
 from tests.brute_force import Rows
 from tests.support import as_dicts, assert_same_rows
@@ -24,6 +25,7 @@ from whytable import (
     prepare_input,
 )
 from whytable.operators import learning
+from whytable.operators.search import settle_ties
 
 SEARCHES = [SampledSearch(), SampledSearch(prefer="high"), ExhaustiveSearch(), BeamSearch()]
 
@@ -130,6 +132,14 @@ def test_features_of_any_name_and_type(spark, search):
     assert scores == pytest.approx(rows.estimates(rows.model_of(learned)))
 
 
+def test_summation_noise_cannot_break_a_tie_between_patterns_of_the_same_rows():
+    def candidate(a, b, noise, sum_p=10**10):
+        return Row(a=a, b=b, support=10**11, sum_p=sum_p, sum_q=4e9 - noise, gain=5e9 + noise)
+
+    leaders = [candidate(3, 3, 0.002, sum_p=1), candidate(1, 2, 0.001), candidate(1, None, 0)]
+    assert [row[:2] for row in settle_ties(leaders, ["a", "b"])] == [(3, 3), (1, None), (1, 2)]
+
+
 def test_nan_is_a_category_and_zero_has_no_sign(spark):
     frame = table(spark, a=[float("nan")] * 4 + [-0.0] * 6, target=[1] * 4 + [0] * 6)
     learned = explain(frame).patterns.collect()
@@ -138,7 +148,7 @@ def test_nan_is_a_category_and_zero_has_no_sign(spark):
 
 def test_planted_patterns_are_recovered_however_the_rows_are_partitioned(spark):
     features = (f"int(pmod(xxhash64(id, {i}), 4)) AS {name}" for i, name in enumerate("abcde"))
-    rate = "CASE WHEN a = 1 AND b = 2 THEN 85 WHEN c = 0 AND d = 3 THEN 60 WHEN e = 2 THEN 30 ELSE 8 END"
+    rate = "if(a = 1 AND b = 2, 85, if(c = 0 AND d = 3, 60, if(e = 2, 30, 8)))"
     frame = spark.range(6000).selectExpr("id", *features)
     frame = frame.selectExpr("*", f"pmod(xxhash64(id, 'draw'), 100) < {rate} AS target")
     learner = Learner(SampledSearch(prefer="high"), max_patterns=3)

@@ -75,7 +75,9 @@ def test_every_checked_line_is_loaded_or_quarantined(spark, awkward_dir, tmp_pat
 
 
 def test_exports_are_restored_in_order_and_plain_files_keep_their_name(spark, tmp_path):
-    lines = spark.range(2, 40).selectExpr("'x.csv' AS file_name", "id AS line_no", "string(id) content")
+    lines = spark.range(2, 40).selectExpr(
+        "'x.csv' AS file_name", "id AS line_no", "string(id) content"
+    )
     restore_exports(lines.repartition(4), ["n"], str(tmp_path))
     (restored,) = tmp_path.glob("*/*.txt")
     assert restored.read_text().split() == ["n", *map(str, range(2, 40))]
@@ -100,7 +102,9 @@ def test_resuming_skips_finished_fits_and_ignores_a_torn_one(spark, awkward_dir,
 
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], compact_every=2)
-    for batch, keys in [(0, "1, NULL"), (1, "2"), (2, "NULL, 3"), (2, "NULL, 3"), (3, "1"), (3, "1")]:
+    batches = ["1, NULL", "2", "NULL, 3", "1"]
+    for batch in (0, 1, 2, 2, 3, 3):
+        keys = batches[batch]
         table.accumulate(spark.sql(f"SELECT explode(array({keys})) AS key, 1L AS n"), batch)
     assert dict(table.read().collect()) == {1: 2, 2: 1, 3: 1, None: 2}
     assert not any("batch=1" in path for path in table.read().inputFiles())

@@ -127,15 +127,18 @@ def test_an_evolving_table_follows_the_errors(spark, place):
         made, camera = START + timedelta(days=number / 30), rng.randrange(5)
         wrong = int(rng.random() < (0.7 if camera == number // 900 else 0.05))
         photo = {"photo_id": number}
-        log.append(photo | {"prediction_id": number, "predicted_at": made, "camera": camera, "pred": 0})
+        log.append(
+            photo | {"prediction_id": number, "predicted_at": made, "camera": camera, "pred": 0}
+        )
         judged = made + timedelta(days=2)
         verdicts.append(photo | {"annotation_id": number, "annotated_at": judged, "label": wrong})
     log, verdicts = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (log, verdicts))
     start = spark.sql("VALUES (0L, NULL, 0D), (1L, 0L, 0D) AS t(pattern_id, camera, multiplier)")
 
     job = EvolvingExplanation(*place, start, ["camera"], size=2)
-    history = backfill(job, (log, "predicted_at"), (verdicts, "annotated_at")).where("pattern_id > 0")
-    assert sorted(history.select("version", "pattern_id", "camera", "change", "is_current").collect()) == [
+    history = backfill(job, (log, "predicted_at"), (verdicts, "annotated_at"))
+    changes = history.select("version", "pattern_id", "camera", "change", "is_current")
+    assert sorted(changes.where("pattern_id > 0").collect()) == [
         (0, 1, 0, "kept", False),
         (1, 1, 0, "retired", False),
         (1, 2, 1, "admitted", False),

@@ -29,7 +29,8 @@ def fitted_root(rows):
 
 def test_one_step_fits_the_root(rows, fitted_root):
     assert fitted_root.first().multiplier == approx(-1.584963)
-    assert [r.q for r in whytable.estimate(rows, fitted_root, FEATURES).collect()] == approx([0.25] * 8)
+    scored = whytable.estimate(rows, fitted_root, FEATURES)
+    assert [row.q for row in scored.collect()] == approx([0.25] * 8)
     assert whytable.scaling_step(whytable.pattern_stats(rows, fitted_root, FEATURES)).isEmpty()
     assert whytable.total_kl(rows, fitted_root, FEATURES).first().kl == approx(6.490225)
 
@@ -44,7 +45,8 @@ def test_two_probes_lead_to_the_planted_pattern(rows, fitted_root):
     rolled_up = cut_lineage(whytable.rollup_candidates(ancestors, FEATURES))
     assert (rolled_up.count(), rolled_up.where(at_root).first().pairs) == (15, 16)
 
-    scored = cut_lineage(whytable.score_candidates(whytable.correct_counts(rolled_up, probes, FEATURES)))
+    measured = whytable.correct_counts(rolled_up, probes, FEATURES)
+    scored = cut_lineage(whytable.score_candidates(measured))
     gains = {(row.a, row.b, row.c): (row.support, row.gain) for row in scored.collect()}
     assert gains[None, None, None] == approx((8, 0), abs=1e-9)
     assert gains[1, 1, 1] == approx((1, 2))

@@ -68,7 +68,7 @@ def combine(operator: str, terms: Iterable[str]) -> str:
 
 
 def computed_once(expression: str) -> str:
-    """A costly column that a later filter reads; Catalyst would otherwise copy its formula there."""
+    """A costly column that a later filter reads; Catalyst would copy its formula there."""
     return f"explode(array({expression}))"
 
 

@@ -51,7 +51,8 @@ def additive_model(rows: DataFrame, features: Sequence[str], tolerance: float =
     spark = rows.sparkSession
     total, positives = rows.selectExpr("count(*)", "coalesce(sum(p), 0)").first()
     intercept = math.log2((positives + 0.01) / (total - positives + 0.01))
-    codes = count_outcomes(unpivot(rows, features).where("_code IS NOT NULL"), ["_feature", "_code"])
+    values = unpivot(rows, features).where("_code IS NOT NULL")
+    codes = count_outcomes(values, ["_feature", "_code"])
     listed = codes.limit(MAX_SHIPPED_WEIGHTS + 1).toArrow()
     if len(listed) <= MAX_SHIPPED_WEIGHTS:
         intercept, weights = _fit_shipped(rows, features, listed, intercept, tolerance)
@@ -87,7 +88,9 @@ def _fit_shipped(
             n, ones = (block[name].to_numpy() for name in COUNTS)
             loss = ones * vectors.surprise(q) + (n - ones) * vectors.surprise(1 - q)
             terms = (n, loss, n * q - ones, math.log(2) * n * q * (1 - q))
-            seen, *totals = (sum(np.bincount(s, term, len(padded)) for s in slots) for term in terms)
+            seen, *totals = (
+                sum(np.bincount(slot, term, len(padded)) for slot in slots) for term in terms
+            )
             used = np.flatnonzero(seen[:-1])
             yield pa.table([used, *(total[used] for total in totals)], names=schema.names)
 

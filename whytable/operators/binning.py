@@ -33,7 +33,8 @@ def approximate_edges(frame: DataFrame, measurements: Sequence[str], bins: int)
 
 def exact_edges(frame: DataFrame, measurements: Sequence[str], bins: int) -> dict[str, list[float]]:
     """The exact ``bins - 1`` quantiles of each measurement, by a distributed running count."""
-    counts = aggregate(_known_values(frame, measurements), ["measurement", "value"], "count(*) AS n")
+    known = _known_values(frame, measurements)
+    counts = aggregate(known, ["measurement", "value"], "count(*) AS n")
     rank = f"(cut * total + {bins - 1}) div {bins}"
     found = (
         running_total(counts, ["measurement"], "value", "n")

@@ -55,7 +55,9 @@ class Blocks:
         """Checkpoint the blocks, each as one value, so that later passes convert no rows."""
         frame = cut_lineage(self.map(_packed, StructType().add("block", "binary")))
         # Spark spares an aggregation its shuffle once it is told that there is one partition.
-        return Blocks(frame.coalesce(1) if frame.rdd.getNumPartitions() == 1 else frame, packed=True)
+        if frame.rdd.getNumPartitions() == 1:
+            frame = frame.coalesce(1)
+        return Blocks(frame, packed=True)
 
 
 def with_columns(table: pa.Table, **columns: np.ndarray | int) -> pa.Table:
@@ -92,7 +94,8 @@ def membership(
     """Whether each cell matches each pattern of the list ``chosen`` for that cell."""
     lengths = np.array([len(patterns) for patterns in pattern_lists])
     width = lengths.max()
-    matched = np.ones((len(block), width), dtype=bool) & (np.arange(width) < lengths[:, None])[chosen]
+    listed = np.arange(width) < lengths[:, None]
+    matched = np.ones((len(block), width), dtype=bool) & listed[chosen]
     for i, name in enumerate(features):
         padded = ([*(p[i] for p in ps), *[None] * (width - len(ps))] for ps in pattern_lists)
         wanted = arrow_column(chain.from_iterable(padded), block[name].type)

@@ -8,7 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from whytable.cluster import cut_lineage
@@ -44,6 +44,10 @@ class Cells:
         """The cells that a frame holds."""
         return cls(Blocks(frame), fields_of(frame, features), measures, fields_of(frame, by))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.blocks.frame.sparkSession
+
     @property
     def features(self) -> list[str]:
         return self.fields.names
@@ -109,8 +113,8 @@ class Cells:
         def measure(block: pa.Table) -> Iterator[pa.Table]:
             # The probes join the block as cells without rows, which keep their ancestors alive.
             cells = with_columns(block.select([*keys, *measures]), probes=0)
-            probes = {key: arrow_column(values, block[key].type) for key, values in zip(keys, columns)}
-            probes = with_columns(pa.table(probes), **dict.fromkeys(measures, 0), probes=1)
+            values = [arrow_column(column, block[key].type) for key, column in zip(keys, columns)]
+            probes = with_columns(pa.table(values, keys), **dict.fromkeys(measures, 0), probes=1)
             both = pa.concat_tables([cells, probes.cast(cells.schema)]).combine_chunks()
             counted = [*measures, "probes"]
             return partial_cube(both, features, counted, by, lambda sums: sums["probes"] > 0)

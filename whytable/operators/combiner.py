@@ -49,7 +49,8 @@ def partial_cube(
     weights = np.array([block[name].to_numpy() for name in measures], dtype=float)
     codes = [_encode(block[name]) for name in features]
     waiting, count = [], 0
-    for found in _walk(group_codes(block, by), codes, weights, passing, max_constants or len(codes)):
+    depth = max_constants or len(features)
+    for found in _walk(group_codes(block, by), codes, weights, passing, depth):
         waiting.append(found)
         count += len(found.rows)
         if count >= _BULK:
@@ -91,7 +92,8 @@ def _walk(
         if feature + 1 < len(codes):
             short = fixed.sum(axis=1) < max_constants
             children = groups.only(short).frontier(parents.rows, parents.weights, fixed[short])
-            parts = [part.collapsed(tails[feature]) for part in (parents, children) if len(part.rows)]
+            alive = (part for part in (parents, children) if len(part.rows))
+            parts = [part.collapsed(tails[feature]) for part in alive]
             if len(parts) == 2 and sum(len(part.rows) for part in parts) <= _BULK:
                 parts = [_Frontier.merged(*parts)]
             pending += [(feature + 1, part) for part in parts]
@@ -114,7 +116,8 @@ class _Codes(NamedTuple):
     def paired(self, other: _Codes) -> _Codes:
         """The codes of the pairs, renumbered if they are too sparse to index an array with."""
         pairs = _Codes(self.values * other.size + other.values, self.size * other.size)
-        return pairs if pairs.size <= 2 * len(pairs.values) else _encode(pa.chunked_array([pairs.values]))
+        sparse = pairs.size > 2 * len(pairs.values)
+        return _encode(pa.chunked_array([pairs.values])) if sparse else pairs
 
 
 class _Groups(NamedTuple):
@@ -166,7 +169,8 @@ class _Frontier(NamedTuple):
         if len(self.fixed) * remaining.size > len(self.rows):
             return self
         fused = self.split(remaining)
-        return _Frontier(self.rows[fused.examples], self.patterns[fused.examples], fused.sums, self.fixed)
+        kept = fused.examples
+        return _Frontier(self.rows[kept], self.patterns[kept], fused.sums, self.fixed)
 
     def merged(self, other: _Frontier) -> _Frontier:
         return _Frontier(

@@ -117,7 +117,8 @@ def pattern_drill_down(rows: DataFrame, patterns: DataFrame, features: Sequence[
         .selectExpr("_match.pattern_id", "_feature", "_code", *COUNTS, "support * q AS sum_q")
     )
     scored = score_candidates(add_up(refinements, ["pattern_id", "_feature", "_code"], MEASURES))
-    return top_k(scored, [largest_first("gain"), "_code"], 1, ["pattern_id", "_feature"]).selectExpr(
+    best = top_k(scored, [largest_first("gain"), "_code"], 1, ["pattern_id", "_feature"])
+    return best.selectExpr(
         "pattern_id",
         f"{feature_name(features)} AS feature",
         "_code AS code",

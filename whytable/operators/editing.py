@@ -42,7 +42,7 @@ def append_pattern(patterns: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_update(patterns: DataFrame, update: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give patterns the ``multiplier`` and ``observation`` of a scaling step; flag them ``updated``."""
+    """Take over a scaling step's ``multiplier`` and ``observation``, flagged as ``updated``."""
     keys = [*by, "pattern_id"]
     change = update.selectExpr(*quoted_all(keys), "struct(observation, multiplier) AS _change")
     stored = "observation" if "observation" in patterns.columns else "NULL"

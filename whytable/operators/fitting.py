@@ -69,7 +69,9 @@ def scale(
             return multipliers, updates
         worst = np.argmax(np.where(misfit > threshold, misfit.round(TIE_DECIMALS), -1))
         step = _logit(p[worst]) - _logit(q[worst])
-        multipliers[fitted[worst]] += math.copysign(INFINITE_BITS, step) if math.isinf(step) else step
+        if math.isinf(step):
+            step = math.copysign(INFINITE_BITS, step)
+        multipliers[fitted[worst]] += step
         updates[fitted[worst]] += 1
 
 
@@ -171,7 +173,7 @@ def cheapest_removal(
     active: np.ndarray,
     threshold: float = THRESHOLD,
 ) -> tuple[int, np.ndarray] | None:
-    """The active pattern, never a root, that the others replace best, and their refit without it."""
+    """The active pattern, never a root, that the others replace best, and their refit."""
     positions = np.arange(len(table))
     trials = [
         (position, scale(segments, multipliers, threshold, active & (positions != position))[0])

@@ -75,7 +75,7 @@ def _fit_in_tasks(
         local = LocalSegments((tuple(segment.values()) for segment in listed), len(ids))
         multipliers, _ = scale(local, start, threshold)
         lines = zip(ids, local.support, local.positives, multipliers)
-        return [(i, int(n), positives / n, multiplier) for i, n, positives, multiplier in lines if n]
+        return [(i, int(n), ones / n, multiplier) for i, n, ones, multiplier in lines if n]
 
     spark = segments.sparkSession
     schema = fields_of(segments, by).add("_fitted", ArrayType(from_arrow_schema(_RESULT)))

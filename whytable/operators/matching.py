@@ -62,7 +62,7 @@ class Matcher(ABC):
         )
 
     def segments(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """``_matches``, ``support`` and ``sum_p`` of groups of rows that match the same patterns."""
+        """``_matches``, ``support`` and ``sum_p`` of groups of rows that match alike."""
         keys = list(dict.fromkeys([*by, *self.keys]))
         return self.resolve(count_outcomes(self.tag(rows), keys))
 

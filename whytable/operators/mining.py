@@ -98,7 +98,7 @@ def strongest_pattern(rows: DataFrame, features: Sequence[str], search: BeamSear
     counted = count_outcomes(rows, features)
     cells = Cells.of(counted.selectExpr("*", f"support * {number(rate)} AS sum_q"), features)
     best = search.best(cells.stored()) if 0 < rate < 1 else None
-    return ranked_frame(cells, [best] if best else []).drop("position")
+    return ranked_frame(cells, [best] if best else []).drop("multiplier", "position")
 
 
 def best_pattern_per_group(
@@ -129,11 +129,13 @@ def best_pattern_per_group(
     def contenders(block: pa.Table) -> Iterator[pa.Table]:
         group, size = group_codes(block, by)
         whole = np.zeros(size, dtype=bool)
-        whole[group] = np.bincount(group, block["support"], size)[group] == block["_rows"].to_numpy()
+        held = np.bincount(group, block["support"], size)
+        whole[group] = held[group] == block["_rows"].to_numpy()
         best = np.full(size, min_gain, dtype=float)
         numbered = block.append_column("_group", pa.array(group))
         for table in partial_cube(numbered, features, MEASURES, [*by, "_group"]):
-            support, sum_p, sum_q, owner = (table[name].to_numpy() for name in (*MEASURES, "_group"))
+            support, sum_p, sum_q = (table[name].to_numpy() for name in MEASURES)
+            owner = table["_group"].to_numpy()
             gain = divergence(support, sum_p / support, sum_q / support)
             np.maximum.at(best, owner, gain)
             yield table.filter(~whole[owner] | (gain >= best[owner] - TIE_MARGIN))

@@ -55,4 +55,6 @@ def _counts_per_match(
     rows: DataFrame, patterns: DataFrame, features: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     segments = matcher_for(patterns, features).segments(rows, by)
-    return segments.selectExpr(*quoted_all(by), "explode(_matches.pattern_id) AS pattern_id", *COUNTS)
+    return segments.selectExpr(
+        *quoted_all(by), "explode(_matches.pattern_id) AS pattern_id", *COUNTS
+    )

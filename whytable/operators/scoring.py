@@ -85,7 +85,7 @@ def pattern_totals(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def describe_misfit(totals: DataFrame) -> DataFrame:
-    """Turn ``sum_p`` and ``sum_q`` into the means ``observation`` and ``estimate``, and ``diff``."""
+    """Turn sums into the means ``observation`` and ``estimate`` and their misfit ``diff``."""
     return totals.selectExpr(
         "* EXCEPT (sum_p, sum_q)",
         f"{OBSERVATION} AS observation",

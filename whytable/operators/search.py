@@ -6,13 +6,14 @@ import math
 import warnings
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Optional, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from whytable.cluster import small_frame
 from whytable.columns import RUN
+from whytable.functions.information import TIE_DECIMALS
 from whytable.functions.sql_text import number
 from whytable.operators.candidates import gain_order, score_candidates
 from whytable.operators.cells import Cells
@@ -24,11 +25,14 @@ from whytable.operators.scoring import scored_cells
 from whytable.operators.training import TrainingData
 
 # Given each run's current fit, its best new pattern as a scored candidate, if there is one.
-Proposer = Callable[[Sequence[Fit]], list[Optional[Row]]]
+Proposer = Callable[[Sequence[Fit]], list[Row | None]]
 
 # Gains closer than this might be ties.
 TIE_MARGIN = 1e-5
 
+# Runners-up that are fetched with the leaders, in case they tie with them.
+_RUNNERS_UP = 16
+
 
 class Search(Protocol):
     """A strategy for choosing each next pattern."""
@@ -62,14 +66,13 @@ class SampledSearch:
             cells = data.scored_cells([fit.table for fit in fits])
             probes = [_values(row, cells.keys) for row in sampler.draw(fits)]
             if cells.can_ship(len(probes)):
-                return _best_unused(data, fits, cells.ancestors_of_few([*zip(*probes)]))
+                return _best_per_run(cells.ancestors_of_few([*zip(*probes)]), fits)
             warnings.warn(
                 f"{len(probes)} rows of {len(data.fields)} features can yield"
                 f" {len(probes) << len(data.fields):,} candidates; BeamSearch is far quicker"
             )
-            schema = StructType([*cells.by_fields, *cells.fields])
-            listed = small_frame(data.rows.sparkSession, probes, schema)
-            return _best_unused(data, fits, cells.ancestors_of(listed))
+            listed = small_frame(cells.spark, probes, StructType([*cells.by_fields, *cells.fields]))
+            return _best_per_run(cells.ancestors_of(listed), fits)
 
         return propose
 
@@ -80,7 +83,7 @@ class ExhaustiveSearch:
 
     def proposer(self, data: TrainingData) -> Proposer:
         def best(cells: Cells, fit: Fit) -> Row | None:
-            known = small_frame(data.rows.sparkSession, fit.table.values, data.fields)
+            known = small_frame(cells.spark, fit.table.values, data.fields)
             last_gain = fit.table.patterns[-1].gain if fit.table.patterns else None
             guess = last_gain / 4 if last_gain else None
             return next(iter(_branch_and_bound(cells, fit.segments.rows, known, 1, guess)), None)
@@ -92,8 +95,8 @@ class ExhaustiveSearch:
 class BeamSearch:
     """For wide tables: all short patterns, and longer ones grown from the best of them.
 
-    The result is at least as good as any pattern of up to ``exact_constants`` constants. The
-    ``width`` leaders are then given up to two more constants at a time, for as long as that helps.
+    The result is at least as good as any pattern of up to ``exact_constants`` constants. While the
+    best one is as long as it was allowed to be, the ``width`` leaders get up to two more constants.
     """
 
     exact_constants: int = 2
@@ -105,25 +108,25 @@ class BeamSearch:
     def best(self, cells: Cells, known: Sequence[tuple] = ()) -> Row | None:
         """The best scored pattern found that is not among the ``known`` ones."""
         features, best = cells.features, None
-        parents, extra = [(None,) * len(features)], self.exact_constants
+        parents, allowed = [(None,) * len(features)], self.exact_constants
         while True:
-            scored = score_candidates(cells.refinements(parents, extra))
-            # Spare leaders make up for those that only name the same rows in another way.
-            wanted = 4 * self.width + _spare_places(len(known) * len(parents))
-            leaders = first_rows(scored, gain_order(features), wanted).collect()
+            scored = score_candidates(cells.refinements(parents, allowed))
+            leaders = _leaders(scored, features, 4 * self.width + len(known) * len(parents))
             found = _first_unused(leaders, features, known)
-            if found is None:
-                if best or not leaders or extra >= len(features):
-                    return best
-                extra += 1
+            if not best and not found and leaders and allowed < len(features):
+                # Every pattern this short is in use, which only happens on a handful of rows.
+                allowed += 1
                 continue
-            if best and found["gain"] <= best["gain"] + TIE_MARGIN:
+            if not found or best and found["gain"] <= best["gain"] + TIE_MARGIN:
+                return best
+            best, values = found, _values(found, features)
+            if any(_added_constants(parent, values) < allowed for parent in parents):
                 return best
-            if any(_added_constants(parent, _values(found, features)) < extra for parent in parents):
-                return found
-            distinct = {(row["support"], row["sum_p"]): row for row in reversed(leaders)}
-            ranked = sorted(distinct.values(), key=lambda row: -row["gain"])
-            best, parents, extra = found, [_values(r, features) for r in ranked[: self.width]], 2
+            # Patterns with equal counts nearly always name the same rows, so one of them will do.
+            distinct: dict[tuple, tuple] = {}
+            for row in leaders:
+                distinct.setdefault((row["support"], row["sum_p"]), _values(row, features))
+            parents, allowed = list(distinct.values())[: self.width], 2
 
 
 def propose_pattern(
@@ -134,26 +137,49 @@ def propose_pattern(
     seed: int = 0,
     prefer: str = "low",
 ) -> DataFrame:
-    """The one scored candidate that a sampled search would add to stored patterns."""
-    sample = residual_sample(rows, patterns, features, size, seed, [prefer])
-    scored = score_candidates(scored_cells(rows, patterns, features).ancestors_of(sample))
-    return first_rows(exclude_known(scored, patterns, features), gain_order(features), 1)
+    """The one pattern that a sampled search would add to stored ones, as a ``ranked_frame``."""
+    cells = scored_cells(rows, patterns, features)
+    measured = cells.ancestors_of(residual_sample(rows, patterns, features, size, seed, [prefer]))
+    unused = exclude_known(score_candidates(measured), patterns, features)
+    return ranked_frame(cells, _leaders(unused, features, 1))
 
 
 def best_patterns(
     rows: DataFrame, patterns: DataFrame, features: Sequence[str], k: int
 ) -> DataFrame:
-    """The ``k`` best of all patterns that the stored ones lack, with their ``position``."""
-    cells = scored_cells(rows, patterns, features)
-    return ranked_frame(cells, _branch_and_bound(cells.stored(), rows.count(), patterns, k))
+    """The ``k`` best of all patterns that the stored ones lack, as a ``ranked_frame``."""
+    cells = scored_cells(rows, patterns, features).stored()
+    return ranked_frame(cells, _branch_and_bound(cells, rows.count(), patterns, k))
 
 
 def ranked_frame(cells: Cells, leaders: Sequence[Row]) -> DataFrame:
-    """What a search found: features, ``support``, ``observation``, ``gain`` and ``position``."""
-    schema = StructType([*cells.fields])
-    schema.add("support", "long").add("observation", "double").add("gain", "double")
+    """What a search found: the features, four scores and the ``position`` from 1."""
+    scores = StructType.fromDDL("support long, observation double, multiplier double, gain double")
+    schema = StructType([*cells.fields, *scores])
     ranked = [(*_values(row, schema.names), place) for place, row in enumerate(leaders, start=1)]
-    return small_frame(cells.blocks.frame.sparkSession, ranked, schema.add("position", "integer"))
+    return small_frame(cells.spark, ranked, schema.add("position", "integer"))
+
+
+def settle_ties(leaders: Iterable[Row], features: Sequence[str], gain: str = "gain") -> list[Row]:
+    """Rank a few scored candidates so that patterns of the same rows always tie.
+
+    Their estimates are summed in different orders, and on many rows that noise alone can outweigh
+    the decimals to which gains are compared.
+    """
+    leaders = list(leaders)
+
+    def rank(row: Row) -> tuple:
+        shared_gain = max(
+            other[gain]
+            for other in leaders
+            if (other["support"], other["sum_p"]) == (row["support"], row["sum_p"])
+            and math.isclose(other["sum_q"], row["sum_q"], rel_tol=1e-10)
+        )
+        values = _values(row, features)
+        wildcards_last = [(value is None, value) for value in values]
+        return -round(shared_gain, TIE_DECIMALS), -values.count(None), wildcards_last
+
+    return sorted(leaders, key=rank)
 
 
 def _branch_and_bound(
@@ -164,30 +190,29 @@ def _branch_and_bound(
     A pass finds every pattern whose gain reaches the guess, so it is final once ``k`` do. A poor
     guess only costs time: it is lowered, in the end to 0, where nothing is pruned.
     """
-    features = cells.features
     guess = rows / 1000 if guess is None else guess
 
-    def leaders(scored: DataFrame, gain: str) -> list[Row]:
-        unused = exclude_known(scored, known, features)
-        return first_rows(unused, gain_order(features, gain), k).collect()
+    def leaders(scored: DataFrame, gain: str = "gain") -> list[Row]:
+        return _leaders(exclude_known(scored, known, cells.features), cells.features, k, gain)
 
-    while guess > 0:
+    while rows and guess > 0:
         unseen = f"{number(guess / rows)} * ({rows}L - _covered)"
         certain = "estimate = 0 OR estimate > 1 - 1e-9"
         bounded = score_candidates(cells.promising_patterns(guess / rows)).selectExpr(
             "*",
-            f"CASE WHEN _covered = {rows}L THEN gain WHEN {certain} THEN double('inf')"
+            f"CASE WHEN _covered = {rows}L THEN gain WHEN {certain} THEN {number(math.inf)}"
             f" ELSE gain + {unseen} + {number(TIE_MARGIN)} END AS _bound",
         )
         best = leaders(bounded, "_bound")
         if any(row["_covered"] < rows and row["_bound"] >= guess for row in best):
+            # Some block left a leader out, so the contenders need exact measures.
             contenders = bounded.where(f"_bound >= {number(guess)}")
-            best = leaders(score_candidates(cells.measure(contenders)), "gain")
+            best = leaders(score_candidates(cells.measure(contenders)))
         reached = min(row["gain"] for row in best) if len(best) == k else 0
         if reached >= guess + TIE_MARGIN:
             return best
         guess = max(0.9 * reached, guess / 16) - 1
-    return leaders(score_candidates(cells.short_patterns()), "gain")
+    return leaders(score_candidates(cells.short_patterns()))
 
 
 def _run_by_run(data: TrainingData, best: Callable[[Cells, Fit], Row | None]) -> Proposer:
@@ -198,23 +223,29 @@ def _run_by_run(data: TrainingData, best: Callable[[Cells, Fit], Row | None]) ->
     return propose
 
 
-def _best_unused(data: TrainingData, fits: Sequence[Fit], measured: DataFrame) -> list[Row | None]:
+def _best_per_run(measured: DataFrame, fits: Sequence[Fit]) -> list[Row | None]:
     """Each run's best measured pattern that its table lacks."""
-    scored, order = score_candidates(measured), gain_order(data.fields.names)
-    k = _spare_places(max(len(fit.table) for fit in fits))
-    if data.runs == 1:
-        leaders = first_rows(scored, order, k).collect()
-    else:
-        leaders = sorted(top_k(scored, order, k, [RUN]).collect(), key=lambda row: row["position"])
+    features, scored = fits[0].table.fields.names, score_candidates(measured)
+    k = 1 + max(len(fit.table) for fit in fits)
+    if len(fits) == 1:
+        return [_first_unused(_leaders(scored, features, k), features, fits[0].table.values)]
+    leaders: list[list[Row]] = [[] for _ in fits]
+    for row in top_k(scored, gain_order(features), _with_runners_up(k), [RUN]).collect():
+        leaders[row[RUN]].append(row)
     return [
-        _first_unused((row for row in leaders if row[RUN] == run), data.fields.names, fit.table.values)
-        for run, fit in enumerate(fits)
+        _first_unused(settle_ties(own, features), features, fit.table.values)
+        for own, fit in zip(leaders, fits)
     ]
 
 
-def _spare_places(known: int) -> int:
-    """More than the known patterns, and changing seldom enough to keep the generated code."""
-    return 16 * (known // 16 + 1)
+def _leaders(scored: DataFrame, features: Sequence[str], k: int, gain: str = "gain") -> list[Row]:
+    fetched = first_rows(scored, gain_order(features, gain), _with_runners_up(k)).collect()
+    return settle_ties(fetched, features, gain)[:k]
+
+
+def _with_runners_up(k: int) -> int:
+    """A limit that changes seldom as a table grows, and so keeps the generated code."""
+    return _RUNNERS_UP * (k // _RUNNERS_UP + 2)
 
 
 def _added_constants(parent: tuple, pattern: tuple) -> float:

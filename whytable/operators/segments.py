@@ -123,7 +123,9 @@ class DistributedSegments(Segments):
         return totals
 
 
-def describe_segments(counted: DataFrame, signature: Signature, by: Sequence[str] = ()) -> DataFrame:
+def describe_segments(
+    counted: DataFrame, signature: Signature, by: Sequence[str] = ()
+) -> DataFrame:
     """Turn counts per signature into ``by``, ``_positions``, ``support`` and ``sum_p``."""
     return counted.selectExpr(*quoted_all(by), f"{signature.positions()} AS _positions", *COUNTS)
 

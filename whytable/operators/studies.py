@@ -39,10 +39,11 @@ def cross_validate(
     history = list(learner.grow(TrainingData(rows, features, training)))
     signature = Signature(fields_of(rows, features), [t.values for t in history[-1]], RUN)
     held_out = signature.tag(rows.selectExpr("*", f"int({fold}) AS {RUN}"))
-    counted = describe_segments(count_outcomes(held_out, [RUN, *signature.columns]), signature, [RUN])
+    counted = count_outcomes(held_out, [RUN, *signature.columns])
+    tests = load_segments_per_run(describe_segments(counted, signature, [RUN]), history[-1])
 
     lines = []
-    for run, test in enumerate(load_segments_per_run(counted, history[-1])):
+    for run, test in enumerate(tests):
         final = history[-1][run]
         trained_on = final.patterns[0].support
         for tables, pattern in zip(history, final.patterns if trained_on else ()):

@@ -60,7 +60,8 @@ class TrainingData:
     def scored_cells(self, tables: Sequence[PatternTable], only: int | None = None) -> Cells:
         """The cells of all runs or ``only`` one, each scored with the table of its own run."""
         values, multipliers = zip(*((table.values, table.multipliers) for table in tables))
-        blocks = self._cells_per_run(only).then(estimator(self.fields.names, values, multipliers, RUN))
+        add_estimates = estimator(self.fields.names, values, multipliers, RUN)
+        blocks = self._cells_per_run(only).then(add_estimates)
         return Cells(blocks, self.fields, by_fields=StructType().add(RUN, "integer"))
 
     def segments(self, tables: Sequence[PatternTable]) -> list[Segments]:
@@ -70,16 +71,17 @@ class TrainingData:
         def count(block: pa.Table) -> Iterator[pa.Table]:
             matched = membership(block, features, values, block[RUN].to_numpy())
             signature = {f"_byte{i}": byte for i, byte in enumerate(np.packbits(matched, axis=1).T)}
-            cells = with_columns(block.select([RUN, *COUNTS]), cell=np.arange(len(block)), **signature)
+            cells = with_columns(block, _cell=np.arange(len(block)), **signature)
             sums = cells.group_by([RUN, *signature], use_threads=False).aggregate(
-                [("cell", "min"), ("support", "sum"), ("sum_p", "sum")]
+                [("_cell", "min"), ("support", "sum"), ("sum_p", "sum")]
             )
-            positions = [np.flatnonzero(line) for line in matched[sums["cell_min"].to_numpy()]]
+            positions = [np.flatnonzero(line) for line in matched[sums["_cell_min"].to_numpy()]]
             sums = sums.rename_columns({f"{name}_sum": name for name in COUNTS})
             yield sums.append_column("_positions", pa.array(positions, pa.list_(pa.int64())))
 
         schema = StructType().add(RUN, "integer").add("_positions", ArrayType(LongType()))
-        partial = self._cells_per_run().map(count, schema.add("support", "long").add("sum_p", "long"))
+        schema.add("support", "long").add("sum_p", "long")
+        partial = self._cells_per_run().map(count, schema)
         return load_segments_per_run(add_up(partial, [RUN, "_positions"], COUNTS), tables)
 
     def _cells_per_run(self, only: int | None = None) -> Blocks:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from whytable.operators.relational import aggregate, feature_name, unpivot
 
 
-def describe_patterns(patterns: DataFrame, code_book: DataFrame, features: Sequence[str]) -> DataFrame:
+def describe_patterns(
+    patterns: DataFrame, code_book: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Each ``pattern_id`` with a ``description`` like ``scene=attic and angle=2``, or ``all rows``.
 
     The code book gives a ``meaning`` per ``feature`` and ``code``. A code without one stands for

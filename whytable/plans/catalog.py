@@ -37,7 +37,9 @@ def export_pattern_report(
     return read_report(spark, out_dir, "report", report.schema)
 
 
-def merge_pattern_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_pattern_edits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Apply the requested edits to the stored copy of the rival tables, as its next version.
 
     The first run in a folder makes the copy.

@@ -42,7 +42,7 @@ def approx_heavy_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_best_wide_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One strong pattern of objects among the misses: no worse than any of up to three constants."""
+    """A strong pattern of objects among the misses; no pattern of three constants is stronger."""
     photos = Tables(spark, data_dir)["concept_flags"]
     search = BeamSearch(exact_constants=3)
     return mining.strongest_pattern(prepare_input(photos), feature_columns(photos), search)

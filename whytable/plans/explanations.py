@@ -40,7 +40,7 @@ def explain_high_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the errors with every pattern as a candidate, so that no sample decides the result."""
+    """Explain the errors with every pattern as a candidate, so that no sample has a say."""
     return _learn(Tables(spark, data_dir).judged_rows(), FEATURES, Learner(ExhaustiveSearch()))
 
 
@@ -104,7 +104,9 @@ def explain_false_negatives(
     return publish(learned, out_dir or new_folder(spark, "misses"), "fn")
 
 
-def explain_per_version(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_per_version(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Explain each classifier version's errors, and save each version's table on its own."""
     out_dir, version = out_dir or new_folder(spark, "versions"), "model_version"
     labelled = Tables(spark, data_dir).labelled_predictions(version)

@@ -41,7 +41,7 @@ def pattern_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each classifier version's false positive and false negative rates in each deployed pattern."""
+    """Each version's false positive and false negative rates in each deployed pattern."""
     tables = Tables(spark, data_dir)
     labelled, deployed = tables.labelled_predictions("model_version"), tables["deployed_patterns"]
     return monitoring.confusion_by_pattern(labelled, deployed, FEATURES, ["model_version"])

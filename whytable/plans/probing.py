@@ -58,7 +58,7 @@ def propose_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one pattern that a sampled search would add to the deployed table."""
     tables = Tables(spark, data_dir)
     best = search.propose_pattern(tables.judged_rows(), tables["deployed_patterns"], FEATURES)
-    return best.select(*FEATURES, "support", "observation", "multiplier", "gain")
+    return best.drop("position")
 
 
 def sample_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

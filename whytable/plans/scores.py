@@ -25,7 +25,7 @@ def score_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def pattern_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pattern of each rival table, the observed error rate against the table's estimate."""
+    """For each pattern of each rival table, the observed error rate against the estimate."""
     tables = Tables(spark, data_dir)
     stats = scoring.pattern_stats(tables.judged_rows(), tables["pattern_sets"], FEATURES, SET)
     return stats.drop("multiplier")
@@ -47,4 +47,5 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the deployed table's estimates agree with the observed rates, in ten bands."""
     tables = Tables(spark, data_dir)
-    return diagnostics.calibration_table(tables.judged_rows(), tables["deployed_patterns"], FEATURES)
+    rows = tables.judged_rows()
+    return diagnostics.calibration_table(rows, tables["deployed_patterns"], FEATURES)

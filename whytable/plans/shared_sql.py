@@ -86,6 +86,7 @@ LABELLED = f"""(
 
 SPLIT_LINES = f"""(
     SELECT file_name, line_no,
-           [trim(f, '"') FOR f IN regexp_extract_all(content || ',', '("[^"]*"|[^,]*),', 1)] AS fields
+           [trim(f, '"')
+            FOR f IN regexp_extract_all(content || ',', '("[^"]*"|[^,]*),', 1)] AS fields
     FROM observation_lines
     WHERE content <> '{",".join(EXPORT_HEADER)}' AND trim(content, ' ') <> '')"""

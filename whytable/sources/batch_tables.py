@@ -71,12 +71,16 @@ class UpsertTable:
     Batches before the last such one are no longer read, and their owner may expire them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 16
+    ):
         self._parts = BatchTable(spark, folder)
         self._keys = list(keys)
         self._compact_every = compact_every
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None
+    ) -> DataFrame | None:
         """The current rows, or only those that agree with a row of ``matching`` on its keys."""
         batches = self._parts.batches(before)
         if not batches:
@@ -93,8 +97,8 @@ class UpsertTable:
         """Replace or add rows, one per key. Returns them as stored, perhaps with unchanged ones."""
         earlier = self.read(before=batch) if batch % self._compact_every == 0 else None
         if earlier is not None:
-            both = earlier.selectExpr("*", "0 AS _age").unionByName(changed.selectExpr("*", "1 AS _age"))
-            changed = latest(both, self._keys, ["_age"]).drop("_age")
+            old, new = earlier.selectExpr("*", "0 AS _new"), changed.selectExpr("*", "1 AS _new")
+            changed = latest(old.unionByName(new), self._keys, ["_new"]).drop("_new")
         return self._parts.write(changed, batch)
 
     def accumulate(self, increments: DataFrame, batch: int) -> DataFrame:

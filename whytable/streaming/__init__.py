@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its checkpoint and tables in one folder, and resumes there."""
+"""Structured Streaming jobs. Each keeps its checkpoint and its tables in one folder."""

@@ -7,6 +7,7 @@ stops, just as under a scheduler, so every delivery after the first resumes from
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -34,12 +35,11 @@ def backfill(
     partitions = 2 + sum(table.count() for table, _ in histories) // _ROWS_PER_STATE_PARTITION
     partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with scratch_folder(spark) as landing:
-        for delivery in range(deliveries):
+        for after, until in pairwise([None, *cuts, None]):
             streams = []
             for position, (table, arrival) in enumerate(histories):
-                passed = " + ".join(f"int(({quoted(arrival)} > {cut}) <=> true)" for cut in cuts)
                 folder = f"{landing}/{position}"
-                table.where(f"{passed or 0} = {delivery}").write.parquet(folder, mode="append")
+                table.where(_due(quoted(arrival), after, until)).write.parquet(folder, "append")
                 streams.append(spark.readStream.schema(table.schema).parquet(folder))
             job.start(*streams, state_partitions=partitions).awaitTermination()
     return job.result()
@@ -61,5 +61,13 @@ def _even_cuts(table: DataFrame, arrival: str, deliveries: int) -> list[str]:
     if deliveries == 1:
         return []
     shares = ", ".join(number(cut / deliveries) for cut in range(1, deliveries))
-    cuts = table.selectExpr(f"percentile_approx({quoted(arrival)}, array({shares}), 100)").first()[0]
+    (cuts,) = table.selectExpr(f"percentile_approx({quoted(arrival)}, array({shares}), 99)").first()
     return [f"{array_literal([cut], table.schema[arrival].dataType)}[0]" for cut in cuts or ()]
+
+
+def _due(arrival: str, after: str | None, until: str | None) -> str:
+    """The rows between two cuts. Those whose arrival is unknown come first."""
+    early_enough = f"{arrival} <= {until}" if until else "true"
+    if after is None:
+        return f"{arrival} IS NULL OR {early_enough}"
+    return f"{arrival} > {after} AND {early_enough}"

@@ -73,16 +73,16 @@ class EvolvingExplanation(StreamJob):
 
         events = self.events.read(self.events.batches(before=batch_id + 1))
         time_type = times.schema["as_of"].dataType
-        recent = f"predicted_at > {array_literal([as_of], time_type)}[0] - INTERVAL {self._days} DAYS"
-        labelled = labelled_predictions(events.where(recent), events, self._features)
+        since = f"{array_literal([as_of], time_type)}[0] - INTERVAL {self._days} DAYS"
+        recent = events.where(f"predicted_at > {since}")
+        labelled = labelled_predictions(recent, events, self._features)
         rows = prepare_input(labelled, id_col="prediction_id", features=self._features)
         with persisted(rows):
             before, after = self._revise(TrainingData(rows, self._features), table)
 
-        keys = StructType().add("as_of", time_type).add("change", "string").add("table_kl", "double")
-        parts = [
-            ((as_of, change, after.loss), part) for change, part in _changes(before.table, after.table)
-        ]
+        keys = StructType().add("as_of", time_type).add("change", "string").add("kl", "double")
+        changes = _changes(before.table, after.table)
+        parts = [((as_of, change, after.loss), part) for change, part in changes]
         columns = ["pattern_id", *self._features, "support", "observation", "multiplier", "gain"]
         self.versions.write(stack_tables(self.spark, parts, keys, columns), batch_id)
 

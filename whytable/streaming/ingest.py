@@ -26,7 +26,8 @@ class ExportIngestion(StreamJob):
         super().__init__(spark, folder)
         self._header = header
         self.accepted = BatchTable(spark, f"{folder}/accepted", _as_text("file_name", *header))
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _as_text("file_name", "content"))
+        raw_lines = _as_text("file_name", "content")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", raw_lines)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return split_export_lines(stream, self._header)

@@ -21,7 +21,9 @@ from whytable.streaming.job import StreamJob
 class PredictionScoring(StreamJob):
     """Appends each prediction with the table's estimate ``q`` that it is wrong."""
 
-    def __init__(self, spark: SparkSession, folder: str, patterns: DataFrame, features: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, patterns: DataFrame, features: Sequence[str]
+    ):
         super().__init__(spark, folder)
         self._matcher = matcher_for(patterns, features)
         self.scored = BatchTable(spark, f"{folder}/scored")

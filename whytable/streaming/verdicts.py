@@ -32,7 +32,9 @@ class VerdictPairing(StreamJob):
     def prepare(self, log: DataFrame, annotations: DataFrame) -> DataFrame:
         columns = ("is_verdict", "event_id", "photo_id", "happened_at", "says")
         predictions = log.selectExpr("false", "prediction_id", "photo_id", "predicted_at", "pred")
-        verdicts = annotations.selectExpr("true", "annotation_id", "photo_id", "annotated_at", "label")
+        verdicts = annotations.selectExpr(
+            "true", "annotation_id", "photo_id", "annotated_at", "label"
+        )
         events = predictions.union(verdicts).toDF(*columns).where("says IN (0, 1)")
         return events.dropDuplicates(["is_verdict", "event_id"])
 
@@ -105,7 +107,7 @@ class ErrorCounts(StreamJob):
         return self.counts.read()
 
     def _store_verdicts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the verdicts that take effect, each with the label that it ``replaced``."""
+        """Store and return the verdicts that take effect, with the label each ``replaced``."""
         arrived = latest_verdicts(batch)
         stored = self.verdicts.read(before=batch_id, matching=batch.select("photo_id").distinct())
         if stored is None:
