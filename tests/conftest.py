@@ -11,14 +11,16 @@ MADE_UP = {"awkward": made_up_tables.write_awkward, "empty": made_up_tables.writ
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,awkward,empty",
-        help="what the jobs are tested on: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
+        help="test every job on these: folders in TEST_DATA_DIR, awkward or empty, with commas",
     )
 
 
 def pytest_generate_tests(metafunc):
+    """Unless told otherwise, test a job on the awkward tables and on those that its mark adds."""
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables").split(",")
+        chosen = metafunc.config.getoption("--tables")
+        mark = metafunc.definition.get_closest_marker("also_on")
+        names = chosen.split(",") if chosen else ["awkward", *(mark.args if mark else ())]
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
@@ -29,8 +31,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.ui.retainedStages", "20")
-        .config("spark.ui.retainedJobs", "20")
+        # The rest only trims the fixed cost of thousands of tiny jobs.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()

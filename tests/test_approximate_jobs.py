@@ -12,6 +12,8 @@ from whytable.plans.loading_sql import USABLE_OBSERVATIONS
 from whytable.plans.shared_sql import PREDICTIONS
 from whytable.sources.tables import FEATURES
 
+pytestmark = pytest.mark.also_on("sf0.001", "empty")
+
 
 def test_pattern_space(spark, data_dir):
     rows = run_sql(data_dir, USABLE_OBSERVATIONS)

@@ -35,6 +35,7 @@ def assert_reported(folder, expected):
     assert [int(line[0]) for line in lines] == list(range(len(expected)))
 
 
+@pytest.mark.also_on("sf0.001", "empty")
 def test_target(spark, data_dir, tmp_path):
     expected = Rows(judged(data_dir), FEATURES).learn()
     assert_same_rows(
@@ -55,6 +56,7 @@ def test_exhaustive(spark, data_dir):
     assert_same_rows(as_dicts(explanations.explain_exhaustive(spark, data_dir)), expected)
 
 
+@pytest.mark.also_on("empty")
 def test_csv_files(spark, data_dir, tmp_path):
     usable = "id IS NOT NULL AND target IN ('0', '1')"
     rows = run_sql(

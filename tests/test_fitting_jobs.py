@@ -13,6 +13,8 @@ from whytable.plans import fits, streams, yardsticks
 from whytable.plans.loading_sql import USABLE_OBSERVATIONS
 from whytable.sources.tables import FEATURES
 
+pytestmark = pytest.mark.also_on("sf0.001", "empty")
+
 
 @pytest.fixture
 def rows(data_dir):
