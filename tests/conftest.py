@@ -3,15 +3,15 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import made_up_tables
+from tests.made_up_tables import write_awkward, write_bare, write_empty
 
-MADE_UP = {"awkward": made_up_tables.write_awkward, "empty": made_up_tables.write_empty}
+MADE_UP = {"awkward": write_awkward, "empty": write_empty, "bare": write_bare}
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        help="test every job on these: folders in TEST_DATA_DIR, awkward or empty, with commas",
+        help=f"test every job on these (with commas): folders in TEST_DATA_DIR or {[*MADE_UP]}",
     )
 
 

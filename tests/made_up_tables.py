@@ -38,7 +38,7 @@ _SCHEMAS = {
     " o_orderpriority:text",
     "lineitem": "l_orderkey:long l_shipdate:time",
 }
-_HAND_KEPT = ("deployed_patterns", "pattern_sets", "pattern_edits", "probe_rows", "feature_codes")
+_HAND_KEPT = [*(name for name in _SCHEMAS if "pattern" in name), "probe_rows", "feature_codes"]
 
 
 def write_awkward(folder):
@@ -47,9 +47,14 @@ def write_awkward(folder):
 
 
 def write_empty(folder):
-    """The hand-kept tables and the suggestions, before any data has arrived."""
-    kept = (*_HAND_KEPT, "suggested_patterns")
-    return _write(folder, {name: rows for name, rows in _awkward_rows().items() if name in kept})
+    """Only the tables that people keep, before any data has arrived."""
+    tables = _awkward_rows()
+    return _write(folder, {name: tables[name] for name in _HAND_KEPT})
+
+
+def write_bare(folder):
+    """Only the data, before anybody has written a pattern."""
+    return _write(folder, _awkward_rows() | dict.fromkeys(_HAND_KEPT, []))
 
 
 def pattern(**constants):

@@ -97,7 +97,7 @@ def test_extend_deployed_table(spark, data_dir):
     model = rows.model_of(deployed)
     rows.learn(3, start=model)
     ids = [line["pattern_id"] for line in deployed]
-    ids += range(ids[-1] + 1, ids[-1] + 4)
+    ids += [max(ids, default=-1) + step for step in (1, 2, 3)]
     expected = [{"pattern_id": ids[i]} | rows.line(model, i) for i in range(len(model))]
     assert_same_rows(as_dicts(explanations.extend_deployed_table(spark, data_dir)), expected)
 

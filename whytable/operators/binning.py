@@ -16,7 +16,7 @@ UNKNOWN = -1
 def approximate_edges(frame: DataFrame, measurements: Sequence[str], bins: int) -> DataFrame:
     """Per ``measurement``: the number of ``known`` values, and the ``edge`` of each ``cut`` from 1.
 
-    An edge is an actual value whose rank is off by at most a ten-thousandth of the known values.
+    An edge is an actual value whose rank is off by at most a two-thousandth of the known values.
     """
     shares = ", ".join(number(cut / bins) for cut in range(1, bins))
     return (
@@ -24,7 +24,7 @@ def approximate_edges(frame: DataFrame, measurements: Sequence[str], bins: int)
             _known_values(frame, measurements),
             ["measurement"],
             "count(*) AS known",
-            f"percentile_approx(value, array({shares}), 10000) AS _edges",
+            f"percentile_approx(value, array({shares}), 2000) AS _edges",
         )
         .selectExpr("measurement", "known", "posexplode(_edges)")
         .selectExpr("measurement", "pos + 1 AS cut", "known", "col AS edge")

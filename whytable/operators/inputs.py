@@ -30,11 +30,13 @@ def prepare_input(
     features: Sequence[str] | None = None,
     keep: Sequence[str] = (),
     strict: bool = False,
+    trust_ids: bool = False,
 ) -> DataFrame:
     """The usable rows as ``id``, the features, the outcome ``p`` and the columns in ``keep``.
 
     A row is usable if it has an id and its outcome ``is_binary``. Other rows are left out, or
-    fail the job that reads them when ``strict`` is set.
+    fail the job that reads them when ``strict`` is set. Where ids are known to be filled,
+    ``trust_ids`` spares their check, and with it the reading of a table's largest column.
     """
     if features is None:
         features = feature_columns(frame, target, id_col, *keep)
@@ -45,7 +47,9 @@ def prepare_input(
         raise ValueError(f"the outcome {target!r} cannot also be a feature")
     check_features(frame, features)
 
-    usable = f"{quoted(id_col)} IS NOT NULL AND {is_binary(frame, target)}"
+    usable = is_binary(frame, target)
+    if not trust_ids:
+        usable = f"{quoted(id_col)} IS NOT NULL AND {usable}"
     if strict:
         usable = f"if({usable}, true, raise_error('a row lacks an id or a 0/1 outcome'))"
     return frame.where(usable).selectExpr(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from whytable.cluster import small_frame
-from whytable.columns import RUN
+from whytable.columns import COUNTS, RUN
 from whytable.functions.information import TIE_DECIMALS
 from whytable.functions.sql_text import number
 from whytable.operators.candidates import gain_order, score_candidates
@@ -125,7 +126,7 @@ class BeamSearch:
             # Patterns with equal counts nearly always name the same rows, so one of them will do.
             distinct: dict[tuple, tuple] = {}
             for row in leaders:
-                distinct.setdefault((row["support"], row["sum_p"]), _values(row, features))
+                distinct.setdefault(_values(row, COUNTS), _values(row, features))
             parents, allowed = list(distinct.values())[: self.width], 2
 
 
@@ -160,20 +161,21 @@ def ranked_frame(cells: Cells, leaders: Sequence[Row]) -> DataFrame:
     return small_frame(cells.spark, ranked, schema.add("position", "integer"))
 
 
-def settle_ties(leaders: Iterable[Row], features: Sequence[str], gain: str = "gain") -> list[Row]:
+def settle_ties(leaders: Sequence[Row], features: Sequence[str], gain: str = "gain") -> list[Row]:
     """Rank a few scored candidates so that patterns of the same rows always tie.
 
     Their estimates are summed in different orders, and on many rows that noise alone can outweigh
     the decimals to which gains are compared.
     """
-    leaders = list(leaders)
+    by_counts = defaultdict(list)
+    for row in leaders:
+        by_counts[_values(row, COUNTS)].append(row)
 
     def rank(row: Row) -> tuple:
         shared_gain = max(
             other[gain]
-            for other in leaders
-            if (other["support"], other["sum_p"]) == (row["support"], row["sum_p"])
-            and math.isclose(other["sum_q"], row["sum_q"], rel_tol=1e-10)
+            for other in by_counts[_values(row, COUNTS)]
+            if math.isclose(other["sum_q"], row["sum_q"], rel_tol=1e-10)
         )
         values = _values(row, features)
         wildcards_last = [(value is None, value) for value in values]

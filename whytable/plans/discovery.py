@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from whytable.operators import mining
-from whytable.operators.inputs import feature_columns, prepare_input
+from whytable.operators.inputs import feature_columns
 from whytable.operators.search import BeamSearch, best_patterns
 from whytable.sources.tables import FEATURES, Tables
 
@@ -43,6 +43,5 @@ def approx_heavy_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_best_wide_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """A strong pattern of objects among the misses; no pattern of three constants is stronger."""
-    photos = Tables(spark, data_dir)["concept_flags"]
-    search = BeamSearch(exact_constants=3)
-    return mining.strongest_pattern(prepare_input(photos), feature_columns(photos), search)
+    photos = Tables(spark, data_dir).judged_photos()
+    return mining.strongest_pattern(photos, feature_columns(photos), BeamSearch(exact_constants=3))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from whytable.cluster import new_folder, persisted
+from whytable.cluster import cut_lineage, new_folder
 from whytable.operators.binning import UNKNOWN, bin_ranges, with_quantile_bins
 from whytable.operators.inputs import feature_columns, prepare_input
 from whytable.operators.learning import Learner, explain_groups, explain_outcomes
@@ -89,8 +89,8 @@ def explain_wide_concepts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Explain missed photos by the objects in them, among billions of possible patterns."""
-    photos = Tables(spark, data_dir)["concept_flags"]
-    learned = _learn(prepare_input(photos), feature_columns(photos), Learner(BeamSearch()))
+    photos = Tables(spark, data_dir).judged_photos()
+    learned = _learn(photos, feature_columns(photos), Learner(BeamSearch()))
     return publish(learned, out_dir or new_folder(spark, "concepts"), "target")
 
 
@@ -99,8 +99,8 @@ def explain_false_negatives(
 ) -> DataFrame:
     """From the raw log and people's verdicts, explain which damp photos the classifier misses."""
     damp = Tables(spark, data_dir).labelled_predictions().where("label = 1")
-    with persisted(prepare_input(damp, "fn", "prediction_id", FEATURES)) as rows:
-        learned = _learn(rows, FEATURES, _FROM_ERRORS)
+    rows = cut_lineage(prepare_input(damp, "fn", "prediction_id", FEATURES))
+    learned = _learn(rows, FEATURES, _FROM_ERRORS)
     return publish(learned, out_dir or new_folder(spark, "misses"), "fn")
 
 
@@ -111,16 +111,14 @@ def explain_per_version(
     out_dir, version = out_dir or new_folder(spark, "versions"), "model_version"
     labelled = Tables(spark, data_dir).labelled_predictions(version)
     prepared = prepare_input(labelled, "target", "prediction_id", FEATURES, keep=[version])
-    with persisted(prepared) as rows:
-        learned = explain_groups(rows, FEATURES, [version], _FROM_ERRORS)
+    learned = explain_groups(cut_lineage(prepared), FEATURES, [version], _FROM_ERRORS)
     return save_named_tables(learned, out_dir, version)
 
 
 def explain_version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, without any labels, on which photos versions ``v1`` and ``v2`` disagree."""
     photos = version_disagreements(Tables(spark, data_dir)["prediction_log"], FEATURES, "v1", "v2")
-    with persisted(prepare_input(photos)) as rows:
-        return _learn(rows, FEATURES, _FROM_ERRORS)
+    return _learn(cut_lineage(prepare_input(photos)), FEATURES, _FROM_ERRORS)
 
 
 def explain_binned_measurements(
@@ -131,11 +129,11 @@ def explain_binned_measurements(
     ``bin_ranges`` is saved beside ``patterns_target``, since the bins mean nothing without it.
     """
     out_dir, features = out_dir or new_folder(spark, "binned"), [*FEATURES, *_BINS.values()]
-    with persisted(Tables(spark, data_dir).labelled_predictions(*_BINS)) as labelled:
-        binned = with_quantile_bins(labelled, _BINS, bins=4).fillna(UNKNOWN, list(FEATURES))
-        overwrite_table(bin_ranges(binned, _BINS), out_dir, "bin_ranges")
-        rows = prepare_input(binned, "target", "prediction_id", features)
-        return save_patterns(_learn(rows, features, _FROM_ERRORS), out_dir, "patterns_target")
+    labelled = cut_lineage(Tables(spark, data_dir).labelled_predictions(*_BINS))
+    binned = with_quantile_bins(labelled, _BINS, bins=4).fillna(UNKNOWN, list(FEATURES))
+    overwrite_table(bin_ranges(binned, _BINS), out_dir, "bin_ranges")
+    rows = prepare_input(binned, "target", "prediction_id", features)
+    return save_patterns(_learn(rows, features, _FROM_ERRORS), out_dir, "patterns_target")
 
 
 def explain_late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

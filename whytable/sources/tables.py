@@ -31,7 +31,11 @@ class Tables:
 
     def judged_rows(self, outcome: str = "target") -> DataFrame:
         """The observations whose outcome is 0 or 1, as ``id``, the features and ``p``."""
-        return prepare_input(self["observations"], outcome, features=FEATURES)
+        return prepare_input(self["observations"], outcome, features=FEATURES, trust_ids=True)
+
+    def judged_photos(self) -> DataFrame:
+        """The wide table's rows whose target is 0 or 1, as ``id``, the object flags and ``p``."""
+        return prepare_input(self["concept_flags"], trust_ids=True)
 
     def deployed_cells(self) -> Cells:
         """The cells of ``judged_rows``, scored with the deployed table."""

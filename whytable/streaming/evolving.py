@@ -46,8 +46,7 @@ class EvolvingExplanation(StreamJob):
         learner: Learner = Learner(SampledSearch(prefer="high")),
     ):
         super().__init__(spark, folder)
-        start = PatternTable.from_frame(patterns, features)
-        self._start = start if len(start) else PatternTable.root(start.fields)
+        self._start = PatternTable.from_frame(patterns, features)
         self._features = features
         self._size, self._days, self._max_swaps, self._learner = size, days, max_swaps, learner
         self.events = BatchTable(spark, f"{folder}/events")
@@ -101,8 +100,8 @@ class EvolvingExplanation(StreamJob):
         if not refitted.segments.rows:
             return refitted, refitted
         propose = self._learner.search.proposer(data)
-        fit = refitted
-        for _ in range(max(self._max_swaps, self._size - len(table))):
+        (fit,) = [refitted] if len(table) else self._learner.fit(data, [table.root(table.fields)])
+        for _ in range(max(self._max_swaps, self._size - len(fit.table))):
             (candidate,) = propose([fit])
             if candidate is None:
                 break
