@@ -155,7 +155,7 @@ class ResidualSampler:
             return extreme.selectExpr("* EXCEPT (_digits)", f"{uniform('_digits')} AS _draw")
 
         rows = self._rows
-        if max(sizes) in _FEW_SPLITS:
+        if (sum(sizes) if RUN in rows.columns else max(sizes)) in _FEW_SPLITS:
             rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id")
         if self._same_draws:
             return self._per_run(within(rows, text(edge(max(shares)))))

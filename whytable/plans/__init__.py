@@ -1,7 +1,7 @@
 """Ready-made jobs on the tables of a classifier that looks for damp in photos of rooms.
 
-Every job takes a session and the folder of the tables, and returns a DataFrame. A job that writes
-also takes ``out_dir``; without it, it writes to a new folder under ``spark.checkpoint.dir``.
+Every job takes a session and the folder of the tables, and returns a DataFrame. Jobs write to a
+new folder under ``spark.checkpoint.dir``, unless a batch job is given an ``out_dir``.
 
 Beside most modules, ``<module>_sql`` states the same results as plain DuckDB SQL. That SQL is the
 slow, obvious definition which the tests hold the jobs to.

@@ -100,7 +100,9 @@ class EvolvingExplanation(StreamJob):
         if not refitted.segments.rows:
             return refitted, refitted
         propose = self._learner.search.proposer(data)
-        (fit,) = [refitted] if len(table) else self._learner.fit(data, [table.root(table.fields)])
+        fit = refitted
+        if not len(table):
+            (fit,) = self._learner.fit(data, [PatternTable.root(table.fields)])
         for _ in range(max(self._max_swaps, self._size - len(fit.table))):
             (candidate,) = propose([fit])
             if candidate is None:
