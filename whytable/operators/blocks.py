@@ -51,9 +51,14 @@ class Blocks:
         # mapInArrow cannot take names with dots or backticks.
         return self.frame.toDF(*(f"_{i}" for i in range(len(inputs)))).mapInArrow(run, schema)
 
+    def count(self) -> int:
+        """The number of rows that are read, before any step."""
+        return self.frame.selectExpr("sum(size)" if self.packed else "count(*)").first()[0] or 0
+
     def stored(self) -> Blocks:
         """Checkpoint the blocks, each as one value, so that later passes convert no rows."""
-        frame = cut_lineage(self.map(_packed, StructType().add("block", "binary")))
+        schema = StructType().add("block", "binary").add("size", "long")
+        frame = cut_lineage(self.map(_packed, schema))
         # Spark spares an aggregation its shuffle once it is told that there is one partition.
         if frame.rdd.getNumPartitions() == 1:
             frame = frame.coalesce(1)
@@ -147,7 +152,7 @@ def _packed(block: pa.Table) -> Iterator[pa.Table]:
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
         writer.write_table(block)
-    yield pa.table({"block": [sink.getvalue().to_pybytes()]})
+    yield pa.table({"block": [sink.getvalue().to_pybytes()], "size": [len(block)]})
 
 
 def _unpacked(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:

@@ -31,6 +31,9 @@ Proposer = Callable[[Sequence[Fit]], list[Row | None]]
 # Gains closer than this might be ties.
 TIE_MARGIN = 1e-5
 
+# When there can be no more patterns than this, measuring them all is quicker than pruning.
+MAX_UNPRUNED_PATTERNS = 500_000
+
 # Runners-up that are fetched with the leaders, in case they tie with them.
 _RUNNERS_UP = 16
 
@@ -83,13 +86,18 @@ class ExhaustiveSearch:
     """The best of all patterns, by branch and bound."""
 
     def proposer(self, data: TrainingData) -> Proposer:
+        def measure_all(fits: Sequence[Fit]) -> list[Row | None]:
+            cells = data.scored_cells([fit.table for fit in fits])
+            return _best_per_run(cells.short_patterns(), fits)
+
         def best(cells: Cells, fit: Fit) -> Row | None:
             known = small_frame(cells.spark, fit.table.values, data.fields)
             last_gain = fit.table.patterns[-1].gain if fit.table.patterns else None
             guess = last_gain / 4 if last_gain else None
             return next(iter(_branch_and_bound(cells, fit.segments.rows, known, 1, guess)), None)
 
-        return _run_by_run(data, best)
+        few = data.count_cells() << len(data.fields) <= MAX_UNPRUNED_PATTERNS
+        return measure_all if few else _run_by_run(data, best)
 
 
 @dataclass(frozen=True)

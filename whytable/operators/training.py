@@ -49,6 +49,10 @@ class TrainingData:
         keys = [RUN, *features] if self._grouped else features
         self._cells = Blocks(aggregate(rows, keys, *counts)).stored()
 
+    def count_cells(self) -> int:
+        """How many distinct combinations of features the rows hold."""
+        return self._cells.count()
+
     def per_run(self, rows: DataFrame) -> DataFrame:
         """Some of the rows, once for each run that uses them, with that ``RUN`` and its ``p``."""
         if self._grouped:
