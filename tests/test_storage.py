@@ -89,15 +89,15 @@ def test_exports_are_restored_in_order_and_plain_files_keep_their_name(spark, tm
 def test_resuming_skips_finished_fits_and_ignores_a_torn_one(spark, awkward_dir, tmp_path):
     rows = Tables(spark, awkward_dir).judged_rows()
     learn_resumably(rows, FEATURES, str(tmp_path), Learner(max_patterns=2))
-    finished = sorted(tmp_path.glob("batch=[012]/*.parquet"))
+    finished = sorted(tmp_path.glob("batch_number=[012]/*.parquet"))
     # Made up for the test: the remains of a write that was cut short.
-    (tmp_path / "batch=3").mkdir()
-    (tmp_path / "batch=3" / "part-0.parquet").write_text("torn")
+    (tmp_path / "batch_number=3").mkdir()
+    (tmp_path / "batch_number=3" / "part-0.parquet").write_text("torn")
 
     resumed = learn_resumably(rows, FEATURES, str(tmp_path), Learner(max_patterns=3))
     unbroken = Learner(max_patterns=3).learn(rows, FEATURES)
     assert_same_rows(as_dicts(resumed.to_frame(spark)), as_dicts(unbroken.to_frame(spark)))
-    assert sorted(tmp_path.glob("batch=[012]/*.parquet")) == finished
+    assert sorted(tmp_path.glob("batch_number=[012]/*.parquet")) == finished
 
 
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
@@ -107,7 +107,7 @@ def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
         keys = batches[batch]
         table.accumulate(spark.sql(f"SELECT explode(array({keys})) AS key, 1L AS n"), batch)
     assert dict(table.read().collect()) == {1: 2, 2: 1, 3: 1, None: 2}
-    assert not any("batch=1" in path for path in table.read().inputFiles())
+    assert not any("batch_number=1" in path for path in table.read().inputFiles())
 
 
 def test_a_scratch_folder_is_removed_even_after_a_failure(spark):

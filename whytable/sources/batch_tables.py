@@ -16,7 +16,7 @@ from whytable.functions.sql_text import quoted_all
 from whytable.operators.relational import add_up, join_on_values, latest
 from whytable.sources.folders import find, touch
 
-BATCH = "batch"
+BATCH = "batch_number"
 
 _MARKER = "_COMPLETE"
 

@@ -64,7 +64,8 @@ class VerdictPairing(StreamJob):
             "struct(event_id, happened_at, says) AS given",
         )
         in_time = f"given.happened_at BETWEEN made.happened_at AND made.happened_at + {self._span}"
-        pairs = predictions.join(verdicts, ["photo_id", "period"]).where(in_time).selectExpr(
+        joined = predictions.join(verdicts, ["photo_id", "period"]).where(in_time)
+        pairs = joined.selectExpr(
             "made.event_id AS prediction_id",
             "given.event_id AS annotation_id",
             "photo_id",
@@ -90,6 +91,7 @@ class ErrorCounts(StreamJob):
         self.counts = UpsertTable(spark, f"{folder}/counts", features)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Per label: 1 if the photo gained it, -1 if it lost it. Each call on it moves alike.
         changes = self._store_verdicts(batch, batch_id).selectExpr(
             "photo_id",
             *(f"int(label = {v}) - int(replaced <=> {v}) AS _became{v}" for v in (0, 1)),
