@@ -53,6 +53,12 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out by ``key`` a table that has fewer input splits than the cluster has cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def collect_small(frame: DataFrame, limit: int) -> list[Row] | None:
     """All rows of the frame if it has at most ``limit``, otherwise ``None``."""
     rows = frame.limit(limit + 1).collect()

@@ -35,6 +35,15 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder, which is removed when the Spark application ends."""
+    folder = new_folder(spark, label)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def as_folder_name(name: str) -> str:
     """The expression that spells any text in characters that are safe in a path and in a URL."""
     return f"replace(replace(url_encode({name}), '*', '%2A'), '%', '~')"
