@@ -44,6 +44,16 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text"))
 
 
+def group_totals(frame: DataFrame, key: str, *aggregates: str) -> DataFrame:
+    """Aggregates per key, reduced before the shuffle, for joining back to the rows.
+
+    The key is taken from the rows and not from the grouping. The join then gets a shuffle of its
+    own, which adaptive execution needs in order to split a hot key.
+    """
+    totals = aggregate(frame, [key], f"first({key}) AS _key", *aggregates)
+    return totals.drop(key).withColumnRenamed("_key", key)
+
+
 def with_text_measures(
     docs: DataFrame, measure: Measure, columns: str, portion_bytes: int = 1 << 20
 ) -> DataFrame:
