@@ -7,9 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from whytable.cluster import spread
+from whytable.functions.sql_text import text
+from whytable.llm.graph_search import nearest_neighbours
+from whytable.llm.near_duplicates import group_near_duplicates
+from whytable.llm.neighbour_graph import build_neighbour_graph
 from whytable.llm.packing import pack_sequences
 from whytable.llm.pieces import encode_pieces
+from whytable.llm.pii import find_pii, train_pii_model
+from whytable.llm.pii_rules import KINDS
 from whytable.llm.quality_model import score_quality, train_quality_model
+from whytable.llm.repeats import remove_repeats
 from whytable.llm.repetition import judge_repetition
 from whytable.llm.token_store import read_token_store, write_token_store
 from whytable.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
@@ -31,6 +38,7 @@ CRAWL_RULES = (
     UrlRule(BLOCK, "net", "/fr/"),
 )
 
+IS_QUERY = "vec_id % 50 = 0"
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 QUALITY_THRESHOLD = 0.3
 
@@ -40,6 +48,42 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses when repeats of 100 bytes go, and a digest of what is left."""
+    return remove_repeats(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return group_near_duplicates(_documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest others of every fiftieth."""
+    embeddings = Tables(spark, data_dir)["embeddings"]
+    return nearest_neighbours(build_neighbour_graph(embeddings), embeddings.where(IS_QUERY))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base kinds."""
+    docs = Tables(spark, data_dir)["documents"]
+    base = [kind.name for kind in KINDS if kind.base]
+    listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    base_spans = f"filter(pii, s -> s.kind IN ({', '.join(map(text, base))}))"
+    return find_pii(docs, train_pii_model(docs)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(pii, s -> s.kind = '{name}'))) AS n_{name}" for name in base),
+        f"sha2({listing.format(base_spans)}, 256) AS base_sha256",
+        f"{listing.format('pii')} AS spans",
+    )
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
