@@ -32,7 +32,7 @@ _CANDIDATES_AT_ONCE = 1 << 14
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam_width: int = 192
+    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam_width: int = 256
 ) -> DataFrame:
     """The ``k`` nearest indexed rows found for each ``vec_id`` and ``embedding`` of ``queries``.
 
