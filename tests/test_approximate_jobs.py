@@ -50,10 +50,9 @@ def test_suggestion_rates(spark, data_dir):
     for estimate, suggestion in zip(estimates, listed):
         support, observation, _ = rows.rates(rows.pattern_of(suggestion), rows.p)
         share = support / max(len(rows.ids), 1)
-        assert share - 0.0004 < estimate.coverage <= share
+        assert estimate.coverage == pytest.approx(share)
         assert (estimate.observation is None) == (estimate.coverage == 0)
-        if share >= 0.01:
-            assert estimate.observation == pytest.approx(observation, abs=0.04)
+        assert estimate.observation == pytest.approx(observation)
 
 
 def test_heavy_error_patterns(spark, data_dir):
@@ -67,8 +66,8 @@ def test_heavy_error_patterns(spark, data_dir):
     assert {row.flags for row in found} >= {f for f, n in exact.items() if n >= 0.02 * len(missed)}
     for row in found:
         assert row.constants == row.flags.count(",") + 1
-        assert exact[row.flags] >= 0.015 * len(missed)
-        assert 0 <= exact[row.flags] - row.misses < 0.004 * len(missed)
+        assert exact[row.flags] >= 0.02 * len(missed)
+        assert row.misses == exact[row.flags]
 
 
 def test_best_wide_pattern(spark, data_dir):

@@ -7,8 +7,9 @@ from collections import defaultdict
 
 import pytest
 
-from tests.brute_force import Rows
+from tests.brute_force import Rows, divergence, draw
 from tests.support import as_dicts, assert_same_rows, run_sql
+from whytable.operators import group_learning
 from whytable.plans import explanations, yardsticks
 from whytable.plans.loading_sql import READ_OBSERVATION_CSV
 from whytable.plans.shared_sql import LABELLED
@@ -221,3 +222,58 @@ def test_stability(spark, data_dir):
         for pattern, lines in choices.items()
     ]
     assert_same_rows(as_dicts(yardsticks.pattern_stability(spark, data_dir)), expected)
+
+
+@pytest.mark.also_on("empty")
+def test_per_site(spark, data_dir, tmp_path, monkeypatch):
+    sites = defaultdict(list)
+    for row in judged(data_dir):
+        sites[row["site"]].append(row)
+    sites.pop(None, None)
+    largest = max(map(len, sites.values()), default=3)
+    monkeypatch.setattr(group_learning, "ROWS_PER_SLICE", largest // 3)
+    expected = [
+        {"site": site} | line | {name: round(line[name], 6) for name in ("gain", "kl")}
+        for site, rows in sites.items()
+        for line in Rows(rows, FEATURES[1:]).learn()
+    ]
+    explanations.explain_per_site(spark, data_dir, str(tmp_path))
+    assert_saved(spark, tmp_path, "patterns_per_site", expected)
+
+
+def test_wide_sampled(spark, data_dir, tmp_path, monkeypatch):
+    """Up to nine flags are few enough for brute force; they take the route of all twenty."""
+    photos = spark.read.parquet(f"{data_dir}/concept_flags.parquet")
+    flags = photos.columns[1:-1][:9]
+    photos.select("id", *flags, "target").write.parquet(f"{tmp_path}/concept_flags.parquet")
+    rows = run_sql(data_dir, "SELECT *, target AS p FROM concept_flags WHERE p IN (0, 1)")
+    expected = Rows(rows, flags).learn()
+    monkeypatch.setattr("whytable.operators.cells.MAX_SHIPPED_ANCESTORS", 0)
+    explanations.explain_wide_sampled(spark, str(tmp_path), str(tmp_path))
+    assert_saved(spark, tmp_path, "patterns_target", expected)
+    assert_reported(tmp_path, expected)
+
+
+@pytest.mark.also_on("empty")
+def test_significance(spark, data_dir):
+    observed = judged(data_dir)
+    rows, rivals, expected = Rows(observed, FEATURES), [], []
+    rate = rows.p.mean() if observed else 0
+    for seed in range(1, 20) if observed else ():
+        noise = Rows([row | {"p": draw(seed, row["id"]) < rate} for row in observed], FEATURES)
+        log_odds = math.log2(noise.p.sum() / (1 - noise.p).sum())
+        rivals.append(noise.all_gains([[noise.root, log_odds]]))
+    for line in run_sql(data_dir, "FROM deployed_patterns"):
+        pattern = rows.pattern_of(line)
+        support, observation, _ = rows.rates(pattern, rows.p)
+        if support and pattern != rows.root:
+            gain, wildcards = round(divergence(support, observation, rate), 6), pattern.count(None)
+            best = [
+                round(max(g for other, g in gains.items() if other.count(None) >= wildcards), 6)
+                for gains in rivals
+            ]
+            test = sum(best) / 19, (1 + sum(rival >= gain for rival in best)) / 20
+            expected.append((line["pattern_id"], support, observation, gain, *test))
+    found = yardsticks.pattern_significance(spark, data_dir)
+    columns = ["pattern_id", "support", "observation", "gain", "chance_gain", "p_value"]
+    assert_same_rows(as_dicts(found), [dict(zip(columns, values)) for values in expected])

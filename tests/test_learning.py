@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import Row
 
 from tests.brute_force import Rows
@@ -15,6 +15,7 @@ from whytable import (
     BeamSearch,
     ExhaustiveSearch,
     Learner,
+    NotConverged,
     SampledSearch,
     derive_outcome,
     estimate,
@@ -22,10 +23,11 @@ from whytable import (
     explain_groups,
     feature_columns,
     fit_multipliers,
+    fit_multipliers_per_group,
     prepare_input,
 )
-from whytable.operators import learning
-from whytable.operators.search import settle_ties
+from whytable.operators import group_learning, wide_search
+from whytable.operators.search import _leaders, settle_ties
 
 SEARCHES = [SampledSearch(), SampledSearch(prefer="high"), ExhaustiveSearch(), BeamSearch()]
 
@@ -165,8 +167,26 @@ def test_beam_search_finds_a_pattern_longer_than_it_enumerates(spark, awkward_di
     assert first[1:5] == (1, 1, 0, 1)
 
 
-def test_more_groups_than_one_pass_holds(spark, monkeypatch):
-    monkeypatch.setattr(learning, "GROUPS_PER_PASS", 2)
+def test_the_sampled_search_on_sixteen_features(spark, monkeypatch):
+    monkeypatch.setattr(wide_search, "DENSE_FEATURES", 14)
+    rng = random.Random(4)
+    flags = {f"f{i:02}": rng.choices([0, 1, None], [1, 1, 3], k=150) for i in range(16)}
+    target = [int(rng.random() < (0.9 if a == b else 0.2)) for a, b in zip(flags["f00"], flags["f15"])]
+    frame = table(spark, **flags, target=target)
+    learned = explain(frame, learner=Learner(max_patterns=2)).patterns
+    assert_same_rows(as_dicts(learned), Rows(as_dicts(prepare_input(frame)), flags).learn(2))
+
+
+def test_a_tie_larger_than_what_is_fetched_keeps_its_winner(spark):
+    # All 200 patterns cover the same rows; noise puts the one that should win last.
+    scored = spark.range(200).selectExpr(
+        "id AS a", "1000L AS support", "900L AS sum_p", "100D AS sum_q", "1e9D + id * 1e-5D AS gain"
+    )
+    assert [row.a for row in _leaders(scored, ["a"], 3)] == [0, 1, 2]
+
+
+def test_groups_that_are_cut_into_slices(spark, monkeypatch):
+    monkeypatch.setattr(group_learning, "ROWS_PER_SLICE", 7)
     rng = random.Random(2)
     teams = [rng.choice(["x", "", None]) for _ in range(60)]
     frame = table(spark, team=teams, a=rng.choices(range(3), k=60), p=rng.choices((0, 1), k=60))
@@ -185,5 +205,8 @@ def test_a_wrongly_certain_table_is_brought_back(spark):
     stored = spark.sql("SELECT 0L AS pattern_id, 1L AS a, 1100D AS multiplier")
     (fitted,) = fit_multipliers(rows, stored, ["a"]).collect()
     assert fitted.estimate == pytest.approx(0.25, abs=0.02)
-    with pytest.warns(RuntimeWarning, match="did not converge"):
-        assert fit_multipliers(rows, stored, ["a"], max_steps=5).first().multiplier == 1055
+    with pytest.raises(NotConverged):
+        fit_multipliers(rows, stored, ["a"], max_steps=5)
+    grouped = rows.selectExpr("*", "0 AS team")
+    with pytest.raises(PythonException, match="did not converge"):
+        fit_multipliers_per_group(grouped, stored, ["a"], ["team"], max_steps=5).collect()

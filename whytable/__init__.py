@@ -12,16 +12,12 @@ from whytable.operators.candidates import (
     top_candidates,
 )
 from whytable.operators.editing import append_pattern, apply_update, exclude_known, root_pattern
-from whytable.operators.fitting import fit_multipliers, kl_trace
+from whytable.operators.fitting import NotConverged, kl_trace
+from whytable.operators.group_fitting import fit_multipliers, fit_multipliers_per_group
+from whytable.operators.group_learning import explain_groups
 from whytable.operators.inputs import feature_columns, prepare_input
 from whytable.operators.lattice import expand_ancestors
-from whytable.operators.learning import (
-    Explanation,
-    Learner,
-    explain,
-    explain_groups,
-    explain_outcomes,
-)
+from whytable.operators.learning import Explanation, Learner, explain, explain_outcomes
 from whytable.operators.matching import match_patterns
 from whytable.operators.outcomes import derive_outcome
 from whytable.operators.sampling import residual_sample
@@ -33,6 +29,7 @@ from whytable.operators.scoring import (
     total_kl,
 )
 from whytable.operators.search import BeamSearch, ExhaustiveSearch, SampledSearch, propose_pattern
+from whytable.operators.significance import pattern_significance
 from whytable.sources.csv_files import scan_csv
 from whytable.sources.pattern_store import export_csv, load_patterns, save_patterns
 from whytable.workflows import explain_file, learn_resumably
@@ -42,6 +39,7 @@ __all__ = [
     "ExhaustiveSearch",
     "Explanation",
     "Learner",
+    "NotConverged",
     "SampledSearch",
     "append_pattern",
     "apply_update",
@@ -57,11 +55,13 @@ __all__ = [
     "export_csv",
     "feature_columns",
     "fit_multipliers",
+    "fit_multipliers_per_group",
     "kl_trace",
     "lca_patterns",
     "learn_resumably",
     "load_patterns",
     "match_patterns",
+    "pattern_significance",
     "pattern_stats",
     "prepare_input",
     "propose_pattern",

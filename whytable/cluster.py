@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,7 +19,7 @@ from whytable.functions.sql_text import array_literal
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every machine can reach.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder that lasts until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -25,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="whytable-"))
+    temporary = tempfile.mkdtemp(prefix="whytable-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -35,12 +39,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute the frame once, into a checkpoint that outlives any executor."""
+    """Compute the frame once, into a checkpoint that outlives executors but not the application."""
     spark = frame.sparkSession
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    file_system, path = locate(spark, written)
+    file_system.deleteOnExit(path)
+    return saved
+
+
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 @contextmanager
@@ -59,6 +73,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a step of few bytes but much work, which Spark would wrongly merge."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def collect_small(frame: DataFrame, limit: int) -> list[Row] | None:
     """All rows of the frame if it has at most ``limit``, otherwise ``None``."""
     rows = frame.limit(limit + 1).collect()

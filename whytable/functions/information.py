@@ -9,6 +9,9 @@ INFINITE_BITS = 9.0
 # Gains and misfits that agree to this many decimals are ties.
 TIE_DECIMALS = 6
 
+# Gains closer than this might be ties.
+TIE_MARGIN = 1e-5
+
 _CAP = f"{INFINITE_BITS}D"
 
 

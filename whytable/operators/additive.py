@@ -2,45 +2,63 @@
 
 This is ridge logistic regression. The objective is the log loss in bits plus half the squared
 weights, the intercept's apart.
+
+It is minimised by vector-free L-BFGS (Chen, Wang and Zhou, 2014). The weights, the gradient and the
+recent steps are columns of a table with one row per code, which is joined to the fixed cells and
+written anew at each step. Only the few inner products between those columns are ever collected.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-from whytable.cluster import cut_lineage, small_frame
-from whytable.columns import COUNTS, MEASURES
-from whytable.functions import vectors
-from whytable.functions.information import group_loss, logistic2, rescale
-from whytable.functions.sql_text import combine, number
-from whytable.operators.blocks import Blocks, positions_in, with_columns
+from pyspark.sql.types import DoubleType
+
+from whytable.columns import COUNTS
+from whytable.functions.information import group_loss, logistic2
+from whytable.functions.sql_text import array_literal, combine, computed_once
+from whytable.operators.blocks import persisted_for_passes
 from whytable.operators.relational import (
     add_up,
+    aggregate,
     count_outcomes,
     feature_name,
     join_on_values,
-    unpivot,
     value_array,
 )
+from whytable.sources.workspace import Workspace, stored
+
+# A feature's weights are broadcast to the cells if there are at most this many, else shuffled.
+MAX_BROADCAST_CODES = 200_000
+
+# How many steps the curvature is estimated from.
+_MEMORY = 8
+
+_KEY = ["_feature", "_code"]
+_PENALISED = "int(_code IS NOT NULL)"
+
+# The gradient, the recent moves and the changes of gradient that they caused. They are scaled by
+# the Hessian's diagonal, so that rare and common codes converge alike.
+_BASIS = (
+    "array(_gradient / _scale) || transform(_moves, move -> move * _scale)"
+    " || transform(_changes, change -> change / _scale)"
+)
 
-# Up to this many weights travel with every task. More stay in a frame and are joined.
-MAX_SHIPPED_WEIGHTS = 1_000_000
+_log = logging.getLogger(__name__)
 
-# At some weights: the objective, its gradient, and the diagonal of its Hessian.
-_Evaluation = tuple[float, np.ndarray, np.ndarray]
 
-# The step that would be best if all rows of a code shared its mean estimate, found by bisection.
-# Unequal estimates respond less than that, so the step never overshoots.
-_SLOPE = "sum_p - sum_q * support / (sum_q + (support - sum_q) * pow(2, -step)) - _weight - step"
-_STEP = f"aggregate(sequence(3, -24, -1), 0D, (step, i) -> step + signum({_SLOPE}) * pow(2, i))"
+@dataclass(frozen=True)
+class _Point:
+    """A table of weights, with its objective and the inner products of its ``_BASIS``."""
+
+    table: DataFrame
+    objective: float
+    products: np.ndarray
 
 
 def additive_model(rows: DataFrame, features: Sequence[str], tolerance: float = 1e-4) -> DataFrame:
@@ -48,123 +66,103 @@ def additive_model(rows: DataFrame, features: Sequence[str], tolerance: float =
 
     Fitting ends when what is left to gain is well below the share ``tolerance`` of the objective.
     """
-    spark = rows.sparkSession
-    total, positives = rows.selectExpr("count(*)", "coalesce(sum(p), 0)").first()
-    intercept = math.log2((positives + 0.01) / (total - positives + 0.01))
-    values = unpivot(rows, features).where("_code IS NOT NULL")
-    codes = count_outcomes(values, ["_feature", "_code"])
-    listed = codes.limit(MAX_SHIPPED_WEIGHTS + 1).toArrow()
-    if len(listed) <= MAX_SHIPPED_WEIGHTS:
-        intercept, weights = _fit_shipped(rows, features, listed, intercept, tolerance)
-    else:
-        intercept, weights = _fit_joined(rows, features, intercept, tolerance)
-    model = weights.selectExpr(
-        f"{feature_name(features)} AS feature", "_code AS code", "support", "multiplier"
-    )
-    return model.union(small_frame(spark, [("all", None, total, intercept)], model.schema))
-
-
-def _fit_shipped(
-    rows: DataFrame, features: Sequence[str], codes: pa.Table, intercept: float, tolerance: float
-) -> tuple[float, DataFrame]:
-    """Move all weights at once; every evaluation is one aggregation of the cells."""
-    codes = codes.sort_by([("_feature", "ascending"), ("_code", "ascending")])
-    known = [codes.filter(pc.field("_feature") == i)["_code"] for i in range(len(features))]
-    starts = np.cumsum([1, *map(len, known)])
-    cells = Blocks(count_outcomes(rows, features)).stored()
-    sums = ("loss", "gradient", "curvature")
-    schema = reduce(lambda s, name: s.add(name, "double"), sums, StructType().add("slot", "long"))
-    penalised = np.arange(starts[-1]) > 0
-
-    def evaluate(weights: np.ndarray) -> _Evaluation:
-        def partial_sums(block: pa.Table) -> Iterator[pa.Table]:
-            # Slot 0 is the intercept's. Unknown values share a last slot that weighs nothing.
-            slots = [np.zeros(len(block), dtype=int)]
-            for name, values, start in zip(features, known, starts):
-                found = positions_in(block[name], values)
-                slots.append(np.where(found < len(values), start + found, len(weights)))
-            padded = np.append(weights, 0)
-            q = vectors.logistic2(sum(padded[slot] for slot in slots))
-            n, ones = (block[name].to_numpy() for name in COUNTS)
-            loss = ones * vectors.surprise(q) + (n - ones) * vectors.surprise(1 - q)
-            terms = (n, loss, n * q - ones, math.log(2) * n * q * (1 - q))
-            seen, *totals = (
-                sum(np.bincount(slot, term, len(padded)) for slot in slots) for term in terms
+    counted = count_outcomes(rows, features)
+    coded = counted.selectExpr(f"{value_array(rows, features)} AS _codes", *COUNTS)
+    with Workspace(rows.sparkSession) as work, persisted_for_passes(coded) as cells:
+        problem = _Problem(cells, len(features), work)
+        point = problem.start()
+        while point.products[0, 0] > tolerance * (point.objective + 1000) / 30:
+            point = problem.descend(point)
+            _log.info("the objective is %s bits", point.objective)
+        name = f"{feature_name([*features, 'all'])} AS feature"
+        return stored(point.table.selectExpr(name, "_code AS code", "support", "multiplier"))
+
+
+class _Problem:
+    """The objective on some cells. The intercept is a last feature whose one code is null."""
+
+    def __init__(self, cells: DataFrame, n_features: int, work: Workspace):
+        self._cells, self._intercept, self._work = cells, n_features, work
+        no_rows = cells.sparkSession.range(1).selectExpr(str(n_features), "NULL", "0", "0")
+        self._codes = work.store(add_up(self._by_code(cells, *COUNTS).union(no_rows), _KEY, COUNTS))
+        self._sizes = dict(aggregate(self._codes, ["_feature"], "count(*)").collect())
+
+    def start(self) -> _Point:
+        """The overall rate, and no weights."""
+        intercept = "log2((sum_p + 0.01D) / (support - sum_p + 0.01D))"
+        weights = self._codes.selectExpr("*", f"if(_code IS NULL, {intercept}, 0D) AS multiplier")
+        return self._evaluate(weights, "array_repeat(0D, 0)", "array_repeat(0D, 0)")
+
+    def descend(self, point: _Point) -> _Point:
+        """The next point: the L-BFGS step, halved until it lowers the objective enough."""
+        shares = _direction(point.products)
+        while True:
+            terms = f"zip_with({_BASIS}, {array_literal(shares, DoubleType())}, (a, b) -> a * b)"
+            move = f"aggregate({terms}, 0D, (total, term) -> total + term) / _scale AS _move"
+            moved = point.table.selectExpr("*", move, "_gradient AS _before").selectExpr(
+                "* EXCEPT (multiplier, _gradient)", "multiplier + _move AS multiplier"
             )
-            used = np.flatnonzero(seen[:-1])
-            yield pa.table([used, *(total[used] for total in totals)], names=schema.names)
-
-        fetched = add_up(cells.map(partial_sums, schema), ["slot"], sums).toArrow()
-        loss, gradient, curvature = (
-            np.bincount(fetched["slot"].to_numpy(), fetched[name], len(weights)) for name in sums
+            trial = self._evaluate(
+                moved, "array(_move) || _moves", "array(_gradient - _before) || _changes"
+            )
+            if trial.objective <= point.objective + 1e-4 * (point.products[0] @ shares):
+                self._work.release(point.table)
+                return trial
+            self._work.release(trial.table)
+            shares = shares / 2
+
+    def _evaluate(self, weights: DataFrame, moves: str, changes: str) -> _Point:
+        """One aggregation of the cells under the weights' ``multiplier``."""
+        terms = self._scored(weights).selectExpr(
+            "_codes",
+            f"{group_loss(*COUNTS, 'q')} AS _loss",
+            "support * q - sum_p AS _slope",
+            f"{math.log(2)}D * support * q * (1 - q) AS _curvature",
+        )
+        sums = add_up(self._by_code(terms, *terms.columns[1:]), _KEY, terms.columns[1:])
+        table = self._work.store(
+            join_on_values(weights, sums, _KEY, "left").selectExpr(
+                *_KEY,
+                "support",
+                "multiplier",
+                "if(_code IS NULL, coalesce(_loss, 0), multiplier * multiplier / 2) AS _cost",
+                f"coalesce(_slope, 0) + {_PENALISED} * multiplier AS _gradient",
+                f"sqrt(coalesce(_curvature, 0) + greatest({_PENALISED}, 1e-9D)) AS _scale",
+                f"slice({moves}, 1, {_MEMORY}) AS _moves",
+                f"slice({changes}, 1, {_MEMORY}) AS _changes",
+            )
+        )
+        products = "flatten(transform(_basis, a -> transform(_basis, b -> a * b)))"
+        listed = table.selectExpr("_cost", f"{computed_once(_BASIS)} AS _basis").selectExpr(
+            f"posexplode(array(_cost) || {products})"
         )
-        objective = loss[0] + penalised @ weights**2 / 2
-        return objective, gradient + penalised * weights, curvature + np.maximum(penalised, 1e-9)
-
-    weights = _minimise(evaluate, np.where(penalised, 0, intercept), tolerance)
-    fitted = rows.sparkSession.createDataFrame(with_columns(codes, multiplier=weights[1:]))
-    return float(weights[0]), fitted
-
-
-def _minimise(
-    evaluate: Callable[[np.ndarray], _Evaluation], point: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """L-BFGS, scaled by the Hessian's diagonal so that rare and common codes converge alike."""
-    objective, gradient, diagonal = evaluate(point)
-    history: list[tuple[np.ndarray, np.ndarray]] = []
-    while gradient @ (gradient / diagonal) > _allowance(objective, tolerance) / 30:
-        step, shares = -gradient, []
-        for moved, change in reversed(history):
-            shares.append(moved @ step / (moved @ change))
-            step = step - shares[-1] * change
-        step = step / diagonal
-        for moved, change in history:
-            step = step + (shares.pop() - change @ step / (moved @ change)) * moved
-        while (trial := evaluate(point + step))[0] > objective + 1e-4 * (gradient @ step):
-            step = step / 2
-        history = [*history[-9:], (step, trial[1] - gradient)]
-        point, (objective, gradient, diagonal) = point + step, trial
-    return point
-
-
-def _fit_joined(
-    rows: DataFrame, features: Sequence[str], intercept: float, tolerance: float
-) -> tuple[float, DataFrame]:
-    """Backfitting: cells carry their weights, and each feature's are corrected in turn."""
-    positions = range(len(features))
-    values, carried = [f"_code{i}" for i in positions], [f"_weight{i}" for i in positions]
-    coded = rows.selectExpr("p", f"{value_array(rows, features)} AS _codes").selectExpr(
-        "p", *(f"_codes[{i}] AS {value}" for i, value in enumerate(values))
-    )
-    cells = count_outcomes(coded, values).selectExpr("*", *(f"0D AS {name}" for name in carried))
-
-    def scored() -> DataFrame:
-        q = logistic2(combine("+", [number(intercept), *carried]))
-        return cells.selectExpr("*", f"{q} AS q", "support * q AS sum_q")
-
-    objective = progress = math.inf
-    while True:
-        weights = []
-        for i, (value, weight) in enumerate(zip(values, carried)):
-            own = scored().selectExpr(f"{value} AS _code", f"{weight} AS _weight", *MEASURES)
-            totals = add_up(own.where("_code IS NOT NULL"), ["_code", "_weight"], MEASURES)
-            columns = (f"{i} AS _feature", "_code", "support", f"_weight + {_STEP} AS multiplier")
-            weights.append(cut_lineage(totals.selectExpr(*columns)))
-            fresh = weights[-1].selectExpr(f"_code AS {value}", f"multiplier AS {weight}")
-            joined = join_on_values(cells.drop(weight), fresh, [value], "left")
-            cells = cut_lineage(joined.fillna(0.0, [weight]))
-        model = reduce(DataFrame.union, weights)
-        rates = (f"sum({name}) / sum(support)" for name in ("sum_p", "sum_q"))
-        summary = (f"sum({group_loss(*COUNTS, 'q')})", rescale(number(intercept), *rates))
-        loss, intercept = scored().selectExpr(*summary).first()
-        reached = loss + model.selectExpr("sum(multiplier * multiplier) / 2").first()[0]
-        gained, objective = objective - reached, reached
-        # Gains shrink geometrically, which says how much further sweeps would bring.
-        if gained <= _allowance(objective, tolerance) * max(1 - gained / progress, 1e-3):
-            return intercept, model
-        progress = gained
-
-
-def _allowance(objective: float, tolerance: float) -> float:
-    """The bits that may be left on the table, not vanishing with the data."""
-    return tolerance * (objective + 1000)
+        objective, *totals = (s for _, s in sorted(aggregate(listed, ["pos"], "sum(col)").collect()))
+        return _Point(table, objective, np.reshape(totals, (math.isqrt(len(totals)), -1)))
+
+    def _scored(self, weights: DataFrame) -> DataFrame:
+        cells = self._cells
+        for i, size in sorted(self._sizes.items()):
+            own = weights.where(f"_feature = {i}").selectExpr("_code", f"multiplier AS _weight{i}")
+            own = own.hint("broadcast") if size <= MAX_BROADCAST_CODES else own
+            coded = cells.selectExpr("*", f"get(_codes, {i}) AS _code")
+            cells = join_on_values(coded, own, ["_code"], "left").drop("_code")
+        q = logistic2(combine("+", (f"coalesce(_weight{i}, 0)" for i in sorted(self._sizes))))
+        return cells.selectExpr("_codes", *COUNTS, f"{computed_once(q)} AS q")
+
+    def _by_code(self, cells: DataFrame, *measures: str) -> DataFrame:
+        """Each cell's measures, once for each of its known codes and once for the intercept."""
+        each = cells.selectExpr("posexplode(_codes || array(NULL)) AS (_feature, _code)", *measures)
+        return each.where(f"_code IS NOT NULL OR _feature = {self._intercept}")
+
+
+def _direction(products: np.ndarray) -> np.ndarray:
+    """The two-loop recursion, on the coefficients of the basis. Steps are listed newest first."""
+    steps = len(products) // 2
+    pairs = [(1 + i, 1 + steps + i) for i in range(steps)]
+    shares, overlaps = -np.eye(len(products))[0], []
+    for move, change in pairs:
+        overlaps.append(products[move] @ shares / products[move, change])
+        shares[change] -= overlaps[-1]
+    for move, change in reversed(pairs):
+        shares[move] += overlaps.pop() - products[change] @ shares / products[move, change]
+    return shares

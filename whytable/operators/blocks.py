@@ -1,9 +1,9 @@
-"""A frame as bounded Arrow blocks, for the vectorised steps that run inside tasks."""
+"""Running a vectorised function over a frame's rows, a bounded block at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 from typing import Any
 
@@ -13,8 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from whytable.cluster import cut_lineage
-from whytable.functions.vectors import logistic2
+from whytable.cluster import persisted
 
 # A task holds about this many rows at a time, however large its partition is.
 BLOCK_ROWS = 200_000
@@ -22,47 +21,45 @@ BLOCK_ROWS = 200_000
 BlockFunction = Callable[[pa.Table], Iterable[pa.Table]]
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """The rows of a frame, or the ``packed`` blocks in it, with ``steps`` applied on reading."""
+def map_blocks(
+    frame: DataFrame, function: BlockFunction, schema: StructType, together: str | None = None
+) -> DataFrame:
+    """A frame of the schema's columns of what a function yields for each block.
 
-    frame: DataFrame
-    packed: bool = False
-    steps: tuple[BlockFunction, ...] = ()
+    Adjacent rows that agree in the integer column ``together`` stay in one block.
+    """
+    inputs, outputs, size = frame.columns, schema.names, BLOCK_ROWS
 
-    def then(self, step: BlockFunction) -> Blocks:
-        """The blocks that a function makes of these."""
-        return replace(self, steps=(*self.steps, step))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = (batch.rename_columns(inputs) for batch in batches)
+        blocks = _joined(map(pa.table, whole_groups(named, together) if together else named), size)
+        results = (table.select(outputs) for table in chain.from_iterable(map(function, blocks)))
+        return chain.from_iterable(table.to_batches() for table in _joined(results, size))
 
-    def map(self, function: BlockFunction, schema: StructType) -> DataFrame:
-        """A frame of the schema's columns of what a function yields for each block."""
-        steps, packed, size = (*self.steps, function), self.packed, BLOCK_ROWS
-        inputs, outputs = self.frame.columns, schema.names
+    # mapInArrow cannot take names with dots or backticks.
+    return frame.toDF(*(f"_{i}" for i in range(len(inputs)))).mapInArrow(run, schema)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            named = (pa.table(batch.columns, names=inputs) for batch in batches)
-            for block in _unpacked(named) if packed else _joined(named, size):
-                tables = [block]
-                for step in steps:
-                    tables = chain.from_iterable(map(step, filter(len, tables)))
-                for result in _joined((table.select(outputs) for table in tables), size):
-                    yield from result.to_batches()
 
-        # mapInArrow cannot take names with dots or backticks.
-        return self.frame.toDF(*(f"_{i}" for i in range(len(inputs)))).mapInArrow(run, schema)
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by an integer key, so that no key is in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last = int(np.argmax(keys == keys[-1]))
+        if last or (held and held[0][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
 
-    def count(self) -> int:
-        """The number of rows that are read, before any step."""
-        return self.frame.selectExpr("sum(size)" if self.packed else "count(*)").first()[0] or 0
 
-    def stored(self) -> Blocks:
-        """Checkpoint the blocks, each as one value, so that later passes convert no rows."""
-        schema = StructType().add("block", "binary").add("size", "long")
-        frame = cut_lineage(self.map(_packed, schema))
-        # Spark spares an aggregation its shuffle once it is told that there is one partition.
-        if frame.rdd.getNumPartitions() == 1:
-            frame = frame.coalesce(1)
-        return Blocks(frame, packed=True)
+@contextmanager
+def persisted_for_passes(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame, to be read by one task per block, or per core if there are more of those."""
+    with persisted(frame):
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        yield frame.coalesce(max(frame.count() // BLOCK_ROWS, cores))
 
 
 def with_columns(table: pa.Table, **columns: np.ndarray | int) -> pa.Table:
@@ -85,55 +82,6 @@ def arrow_column(values: Iterable[Any], data_type: pa.DataType) -> pa.Array | pa
     return pc.add(column, pa.scalar(0, data_type)) if pa.types.is_floating(data_type) else column
 
 
-def positions_in(column: pa.Array | pa.ChunkedArray, values: pa.Array) -> np.ndarray:
-    """Where each of a column's values stands among ``values``; past their end if it is absent."""
-    return pc.index_in(column, values).fill_null(len(values)).to_numpy()
-
-
-def membership(
-    block: pa.Table,
-    features: Sequence[str],
-    pattern_lists: Sequence[Sequence[Sequence[Any]]],
-    chosen: np.ndarray | int = 0,
-) -> np.ndarray:
-    """Whether each cell matches each pattern of the list ``chosen`` for that cell."""
-    lengths = np.array([len(patterns) for patterns in pattern_lists])
-    width = lengths.max()
-    listed = np.arange(width) < lengths[:, None]
-    matched = np.ones((len(block), width), dtype=bool) & listed[chosen]
-    for i, name in enumerate(features):
-        padded = ([*(p[i] for p in ps), *[None] * (width - len(ps))] for ps in pattern_lists)
-        wanted = arrow_column(chain.from_iterable(padded), block[name].type)
-        constants = wanted.drop_null().unique()
-        if len(constants):
-            needs = positions_in(wanted, constants).reshape(-1, 1, width)
-            accepts = (needs == len(constants)) | (needs == np.arange(len(constants) + 1)[:, None])
-            matched &= accepts[chosen, positions_in(block[name], constants)]
-    return matched
-
-
-def estimator(
-    features: Sequence[str],
-    pattern_lists: Sequence[Sequence[Sequence[Any]]],
-    multiplier_lists: Sequence[Sequence[float]],
-    selector: str | None = None,
-) -> BlockFunction:
-    """The step that adds ``sum_q`` to cells, by the list that their column ``selector`` picks."""
-    multipliers = np.zeros((len(pattern_lists), max(map(len, pattern_lists))))
-    for line, values in zip(multipliers, multiplier_lists):
-        line[: len(values)] = values
-
-    def add_estimates(block: pa.Table) -> Iterator[pa.Table]:
-        chosen = block[selector].to_numpy() if selector else 0
-        matches = membership(block, features, pattern_lists, chosen)
-        log_odds = np.zeros(len(block))
-        for matched, by_list in zip(matches.T, multipliers.T):
-            log_odds += matched * by_list[chosen]
-        yield with_columns(block, sum_q=block["support"].to_numpy() * logistic2(log_odds))
-
-    return add_estimates
-
-
 def _joined(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
     """Consecutive tables joined into ones of about ``rows`` rows."""
     waiting, count = [], 0
@@ -145,18 +93,3 @@ def _joined(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
             waiting, count = [], 0
     if count:
         yield pa.concat_tables(waiting).combine_chunks()
-
-
-def _packed(block: pa.Table) -> Iterator[pa.Table]:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-        writer.write_table(block)
-    yield pa.table({"block": [sink.getvalue().to_pybytes()], "size": [len(block)]})
-
-
-def _unpacked(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for table in tables:
-        for value in table["block"]:
-            yield pa.ipc.open_stream(value.as_py(), options=options).read_all()

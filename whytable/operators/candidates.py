@@ -7,36 +7,51 @@ measure is taken over all the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from whytable.columns import MEASURES
+from whytable.cluster import collect_small, cut_lineage, task_count
+from whytable.columns import MEASURES, fields_of
 from whytable.functions.information import initial_multiplier
-from whytable.functions.patterns import best_first, constants
-from whytable.functions.sql_text import quoted_all
+from whytable.functions.patterns import best_first, lca
+from whytable.functions.sql_text import array_literal, quoted_all, struct_of
 from whytable.operators.cells import Cells
 from whytable.operators.editing import exclude_known
 from whytable.operators.lattice import roll_up
-from whytable.operators.relational import aggregate, join_on_values, top_k
+from whytable.operators.relational import add_up, aggregate, join_on_values, top_k
 from whytable.operators.scoring import DIVERGENCE, ESTIMATE, OBSERVATION
 
 PAIR_MEASURES = ("pairs", "sum_p", "sum_q")
 
+# How many distinct probes the plan of one pass over the cells holds.
+PROBES_PER_PASS = 10_000
+
 
 def lca_patterns(cells: Cells, probes: DataFrame) -> DataFrame:
-    """Total the pairs of a row and a probe by their lowest common ancestor, forming no pair.
+    """Total the pairs of a row and a probe by their lowest common ancestor.
 
-    A pattern matches both sides of ``probes * support`` pairs: those whose common ancestor is the
-    pattern or refines it. Inclusion and exclusion over the refinements leaves the exact ones.
+    Each distinct probe meets each cell inside a task, and the totals are reduced there before the
+    shuffle. No term is negative, so the sums stay precise on any amount of data. A long list of
+    probes is split by a hash into several passes.
     """
-    features = quoted_all(cells.features)
-    sign = f"if({constants(features)} % 2 = 0, 1, -1)"
-    signed = (f"{sign} * probes * {old} AS {new}" for old, new in zip(MEASURES, PAIR_MEASURES))
-    return (
-        rollup_candidates(cells.ancestors_of(probes).selectExpr(*features, *signed), cells.features)
-        .where("pairs != 0")
-        .selectExpr(*features, *(f"abs({name}) AS {name}" for name in PAIR_MEASURES))
-    )
+    features, columns = cells.features, quoted_all(cells.features)
+    distinct = aggregate(probes, features, "count(*) AS probes")
+    ancestor = map("{} AS {}".format, lca(columns, [f"_probe.{c}" for c in columns]), columns)
+    terms = [*ancestor, *map("_probe.probes * {} AS {}".format, MEASURES, PAIR_MEASURES)]
+    # A cell is few bytes but meets every probe, so Spark must not merge the cells' partitions.
+    spread = cells.frame.repartition(task_count(cells.spark), *columns)
+
+    def totals(remainder: int, parts: int) -> DataFrame:
+        own = distinct.where(f"pmod(xxhash64(to_json({struct_of(features)})), {parts}) = {remainder}")
+        listed = collect_small(own, PROBES_PER_PASS)
+        if listed is None:
+            halves = (cut_lineage(totals(remainder + half, 2 * parts)) for half in (0, parts))
+            return add_up(reduce(DataFrame.union, halves), features, PAIR_MEASURES)
+        each = f"explode({array_literal(listed, fields_of(distinct, distinct.columns))}) AS _probe"
+        return add_up(spread.selectExpr("*", each).selectExpr(*terms), features, PAIR_MEASURES)
+
+    return totals(0, 1)
 
 
 def rollup_candidates(ancestors: DataFrame, features: Sequence[str]) -> DataFrame:

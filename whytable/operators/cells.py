@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,22 +14,30 @@ from pyspark.sql.types import StructType
 
 from whytable.cluster import cut_lineage
 from whytable.columns import MEASURES, fields_of
-from whytable.functions.sql_text import quoted_all
+from whytable.functions.patterns import constants, matches
+from whytable.functions.sql_text import array_literal, quoted_all
 from whytable.functions.vectors import gain_ceilings
-from whytable.operators.blocks import BlockFunction, Blocks, arrow_column, membership, with_columns
-from whytable.operators.combiner import partial_cube
+from whytable.operators.blocks import (
+    BlockFunction,
+    arrow_column,
+    map_blocks,
+    persisted_for_passes,
+    with_columns,
+)
+from whytable.operators.combiner import group_codes, partial_cube
 from whytable.operators.lattice import roll_up
 from whytable.operators.relational import add_up, aggregate, join_on_values
 
-# A list is sent to every task only if it has at most this many ancestors; otherwise it is joined.
+# A list is sent to every task only if it is within both of these; otherwise it is joined.
+MAX_SHIPPED_PATTERNS = 60_000
 MAX_SHIPPED_ANCESTORS = 4_000_000
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Blocks of cells, and the ways to sum their ``measures`` per pattern and ``by`` group."""
+    """A frame of cells, and the ways to sum their ``measures`` per pattern and ``by`` group."""
 
-    blocks: Blocks
+    frame: DataFrame
     fields: StructType
     measures: Sequence[str] = MEASURES
     by_fields: StructType = StructType()
@@ -42,11 +51,11 @@ class Cells:
         by: Sequence[str] = (),
     ) -> Cells:
         """The cells that a frame holds."""
-        return cls(Blocks(frame), fields_of(frame, features), measures, fields_of(frame, by))
+        return cls(frame, fields_of(frame, features), measures, fields_of(frame, by))
 
     @property
     def spark(self) -> SparkSession:
-        return self.blocks.frame.sparkSession
+        return self.frame.sparkSession
 
     @property
     def features(self) -> list[str]:
@@ -60,17 +69,21 @@ class Cells:
     def keys(self) -> list[str]:
         return [*self.by, *self.features]
 
-    def stored(self) -> Cells:
-        """The same cells, computed now and kept for several passes."""
-        return replace(self, blocks=self.blocks.stored())
+    @contextmanager
+    def persisted(self) -> Iterator[Cells]:
+        """The same cells, cached within a block for several passes."""
+        with persisted_for_passes(self.frame) as frame:
+            yield replace(self, frame=frame)
 
-    def then(self, function: BlockFunction) -> Cells:
-        """These cells with a function applied to each block as it is read, say to score it."""
-        return replace(self, blocks=self.blocks.then(function))
-
-    def combine(self, function: BlockFunction, tags: Sequence[str] = ()) -> DataFrame:
+    def combine(
+        self, function: BlockFunction, tags: Sequence[str] = (), together: str | None = None
+    ) -> DataFrame:
         """Add up the partial sums that a function yields per block, keeping long ``tags`` apart."""
-        return add_up(self._map(function, tags), [*self.keys, *tags], self.measures)
+        schema = StructType([*self.by_fields, *self.fields])
+        for name in (*self.measures, *tags):
+            schema.add(name, "double" if name == "sum_q" else "long")
+        partial = map_blocks(self.frame, function, schema, together)
+        return add_up(partial, [*self.keys, *tags], self.measures)
 
     def short_patterns(self, max_constants: int | None = None) -> DataFrame:
         """Every pattern that matches a cell and has at most so many constants, the root too."""
@@ -82,16 +95,23 @@ class Cells:
     def refinements(self, parents: Sequence[Sequence[Any]], extra_constants: int) -> DataFrame:
         """Every pattern that adds up to so many constants to one of a few parents, per parent."""
         features, measures, by = self.features, self.measures, self.by
+        columns = quoted_all(features)
+        each_parent = f"posexplode({array_literal(parents, self.fields)}) AS (_number, _parent)"
+        inside = self.frame.selectExpr("*", each_parent).where(
+            matches([f"_parent.{name}" for name in columns], columns)
+        )
 
         def refine(block: pa.Table) -> Iterator[pa.Table]:
-            for number, matched in enumerate(membership(block, features, [parents]).T):
+            numbers = block["_number"].to_numpy()
+            for number in np.unique(numbers).tolist():
                 opened = [name for name, value in zip(features, parents[number]) if value is None]
                 fixed = [*by, *(name for name in features if name not in opened)]
-                inside = block.filter(matched)
-                for table in partial_cube(inside, opened, measures, fixed, None, extra_constants):
-                    yield with_columns(table, _parent=number)
+                own = block.filter(numbers == number)
+                for table in partial_cube(own, opened, measures, fixed, None, extra_constants):
+                    yield with_columns(table, _number=number)
 
-        return self.combine(refine, ["_parent"]).drop("_parent")
+        refined = replace(self, frame=inside.drop("_parent")).combine(refine, ["_number"])
+        return refined.drop("_number")
 
     def can_ship(self, count: int) -> bool:
         """Whether a list of so many probes or patterns may be sent to every task."""
@@ -108,25 +128,14 @@ class Cells:
 
     def ancestors_of_few(self, columns: Sequence[Sequence[Any]]) -> DataFrame:
         """``ancestors_of`` probes that are few enough to ship, given as one column per key."""
-        features, measures, by, keys = self.features, self.measures, self.by, self.keys
-
-        def measure(block: pa.Table) -> Iterator[pa.Table]:
-            # The probes join the block as cells without rows, which keep their ancestors alive.
-            cells = with_columns(block.select([*keys, *measures]), probes=0)
-            values = [arrow_column(column, block[key].type) for key, column in zip(keys, columns)]
-            probes = with_columns(pa.table(values, keys), **dict.fromkeys(measures, 0), probes=1)
-            both = pa.concat_tables([cells, probes.cast(cells.schema)]).combine_chunks()
-            counted = [*measures, "probes"]
-            return partial_cube(both, features, counted, by, lambda sums: sums["probes"] > 0)
-
-        return self.combine(measure, ["probes"]).where("support > 0")
+        return self.combine(self._ancestor_sums(columns, only_listed=False), ["probes"])
 
     def measure(self, patterns: DataFrame) -> DataFrame:
-        """Each of any number of distinct patterns that matches a cell, and maybe its ancestors."""
+        """Each of any number of distinct patterns that matches a cell."""
         listed = self._fetch(patterns)
         if listed is None:
             return self._measure_by_joins(cut_lineage(patterns.select(*quoted_all(self.keys))))
-        return self.ancestors_of_few(listed.columns).drop("probes")
+        return self.combine(self._ancestor_sums(listed.columns, only_listed=True))
 
     def heavy_patterns(self, error: float) -> DataFrame:
         """Patterns with measures that leave out fewer than the share ``error`` of all rows.
@@ -168,17 +177,35 @@ class Cells:
 
         return replace(self, measures=[*measures, "_covered"]).combine(report)
 
-    def _map(self, function: BlockFunction, tags: Sequence[str] = ()) -> DataFrame:
-        schema = StructType([*self.by_fields, *self.fields])
-        for name in (*self.measures, *tags):
-            schema.add(name, "double" if name == "sum_q" else "long")
-        return self.blocks.map(function, schema)
+    def _ancestor_sums(self, columns: Sequence[Sequence[Any]], only_listed: bool) -> BlockFunction:
+        """A block's sums for the listed patterns or all their ancestors, where those match rows."""
+        features, measures, by, keys = self.features, self.measures, self.by, self.keys
+
+        def measure(block: pa.Table) -> Iterator[pa.Table]:
+            # The list joins the block as cells without rows, which keep their ancestors alive.
+            cells = with_columns(block.select([*keys, *measures]), probes=0)
+            values = [arrow_column(column, block[key].type) for key, column in zip(keys, columns)]
+            listed = pa.table(values, keys)
+            probes = with_columns(listed, **dict.fromkeys(measures, 0), probes=1)
+            both = pa.concat_tables([cells, probes], promote_options="permissive").combine_chunks()
+            counted = [*measures, "probes"]
+            for table in partial_cube(both, features, counted, by, lambda sums: sums["probes"] > 0):
+                table = table.filter(table["support"].to_numpy() > 0)
+                if only_listed:
+                    codes = group_codes(pa.concat_tables([table.select(keys), listed]), keys).values
+                    table = table.filter(np.isin(codes[: len(table)], codes[len(table) :]))
+                yield table
+
+        return measure
 
     def _fetch(self, frame: DataFrame) -> pa.Table | None:
-        limit = MAX_SHIPPED_ANCESTORS >> len(self.features)
-        listed = frame.select(*quoted_all(self.keys)).limit(limit + 1).toArrow()
-        return listed if self.can_ship(len(listed)) else None
+        """A list, if it is short and its patterns' own constants give few enough ancestors."""
+        ancestors = f"pow(2, {constants(quoted_all(self.features))}) AS _ancestors"
+        sized = frame.selectExpr(*quoted_all(self.keys), ancestors)
+        listed = sized.limit(MAX_SHIPPED_PATTERNS + 1).toArrow()
+        few = listed["_ancestors"].to_numpy().sum() <= MAX_SHIPPED_ANCESTORS
+        return listed.select(self.keys) if few and len(listed) <= MAX_SHIPPED_PATTERNS else None
 
     def _measure_by_joins(self, patterns: DataFrame) -> DataFrame:
-        cells = self._map(lambda block: [block])
+        cells = self.frame.select(*quoted_all([*self.keys, *self.measures]))
         return roll_up(cells, self.features, self.measures, self.by, only=patterns)

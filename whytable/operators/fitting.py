@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -28,6 +27,10 @@ FITTED = ("support", "observation", "estimate", "multiplier")
 _NEWTON_STEPS = 200
 
 
+class NotConverged(ArithmeticError):
+    """A fit reached its limit of steps."""
+
+
 @dataclass(frozen=True)
 class Fit:
     """A table with current statistics, and the segments that they come from."""
@@ -50,7 +53,7 @@ def scale(
     """Iterative scaling: correct the worst-fitted pattern until none exceeds the threshold.
 
     Patterns that are not ``active`` are left out of the model. Returns the multipliers and the
-    number of updates of each.
+    number of updates of each. Raises ``NotConverged`` if ``max_steps`` are not enough.
     """
     multipliers = np.where(active, start, 0.0)
     updates = np.zeros(len(start), dtype=int)
@@ -65,8 +68,7 @@ def scale(
         if misfit.max() <= threshold:
             return multipliers, updates
         if updates.sum() >= max_steps:
-            warnings.warn(f"the fit did not converge in {max_steps} steps", RuntimeWarning)
-            return multipliers, updates
+            raise NotConverged(f"the fit did not converge in {max_steps} steps")
         worst = np.argmax(np.where(misfit > threshold, misfit.round(TIE_DECIMALS), -1))
         step = _logit(p[worst]) - _logit(q[worst])
         if math.isinf(step):
@@ -107,22 +109,6 @@ def with_statistics(
     )
 
 
-def fit_multipliers(
-    rows: DataFrame,
-    patterns: DataFrame,
-    features: Sequence[str],
-    threshold: float = THRESHOLD,
-    max_steps: int = MAX_STEPS,
-) -> DataFrame:
-    """Refit stored patterns by iterative scaling, in one scan of the rows.
-
-    Returns the patterns with the ``FITTED`` columns and ``updates``.
-    """
-    table = PatternTable.from_frame(patterns, features)
-    fit = fit_table(table, segments_of(rows, table), threshold, max_steps)
-    return fit.table.to_frame(rows.sparkSession, [*FITTED, "updates"])
-
-
 def fit_maximum_likelihood(
     rows: DataFrame, patterns: DataFrame, features: Sequence[str], tolerance: float = 1e-7
 ) -> DataFrame:
@@ -140,7 +126,7 @@ def fit_maximum_likelihood(
             break
         multipliers += _newton_step(segments, multipliers, shortfall)
     else:
-        warnings.warn(f"the fit did not converge in {_NEWTON_STEPS} steps", RuntimeWarning)
+        raise NotConverged(f"the fit did not converge in {_NEWTON_STEPS} steps")
     return with_statistics(table, segments, multipliers).to_frame(rows.sparkSession, FITTED)
 
 

@@ -1,31 +1,67 @@
-"""Fitting the same patterns separately for each of any number of groups."""
+"""Refitting stored patterns, for all rows or separately for each of any number of groups."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DoubleType
 
-from whytable.cluster import cut_lineage
-from whytable.columns import fields_of
-from whytable.functions.sql_text import array_literal, quoted_all, struct_of
+from whytable.cluster import task_count
+from whytable.columns import COUNTS
+from whytable.functions.information import logistic2
+from whytable.functions.sql_text import array_literal, quoted_all
 from whytable.operators import segments as segment_limits
-from whytable.operators.fitting import THRESHOLD, fit_table, scale
-from whytable.operators.relational import aggregate, join_on_values
-from whytable.operators.segments import DistributedSegments, LocalSegments, count_segments
-from whytable.operators.table import PatternTable, stack_tables
+from whytable.operators.editing import apply_update
+from whytable.operators.fitting import FITTED, MAX_STEPS, THRESHOLD, NotConverged, fit_table, scale
+from whytable.operators.matching import matcher_for
+from whytable.operators.relational import add_up, aggregate, join_on_values
+from whytable.operators.scoring import describe_misfit, pattern_totals, scaling_step
+from whytable.operators.segments import LocalSegments, count_segments, segments_of
+from whytable.operators.table import PatternTable, TableTooLong
+from whytable.sources.workspace import Workspace, stored
 
-_RESULT = pa.schema(
+_FIT = pa.struct(
     {
-        "pattern_id": pa.int64(),
-        "support": pa.int64(),
-        "observation": pa.float64(),
-        "multiplier": pa.float64(),
+        "support": pa.list_(pa.int64()),
+        "observation": pa.list_(pa.float64()),
+        "multiplier": pa.list_(pa.float64()),
+        "loss": pa.float64(),
     }
 )
+_REPORTED = ("support", "observation", "multiplier")
+
+
+def fit_multipliers(
+    rows: DataFrame,
+    patterns: DataFrame,
+    features: Sequence[str],
+    threshold: float = THRESHOLD,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
+    """Refit any number of stored patterns by iterative scaling, in one scan of the rows.
+
+    Returns the patterns with the ``FITTED`` columns and ``updates``. Raises ``NotConverged`` if
+    ``max_steps`` are not enough.
+    """
+    reported = [*FITTED, "updates"]
+    try:
+        table = PatternTable.from_frame(patterns, features)
+    except TableTooLong:
+        fitted = fit_by_aggregations(rows, patterns, features, [], threshold, max_steps)
+        given = patterns.selectExpr("pattern_id", *quoted_all(features), "multiplier AS _given")
+        return (
+            given.join(fitted, "pattern_id", "left")
+            .withColumn("multiplier", F.coalesce("multiplier", "_given"))
+            .fillna(0, ["support", "updates"])
+            .select("pattern_id", *quoted_all(features), *reported)
+        )
+    fit = fit_table(table, segments_of(rows, table), threshold, max_steps)
+    return fit.table.to_frame(rows.sparkSession, reported)
 
 
 def fit_multipliers_per_group(
@@ -34,55 +70,89 @@ def fit_multipliers_per_group(
     features: Sequence[str],
     by: Sequence[str],
     threshold: float = THRESHOLD,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Per group and matching pattern: ``support``, ``observation`` and the fitted ``multiplier``.
 
     Rows are first reduced to each group's segments, so the largest group costs a task no more
-    than a small one. Only a long table can give a group too many segments for one task, and such
-    a group is fitted by aggregations instead.
+    than a small one. A table so long that a group's segments might not fit in a task is fitted by
+    aggregations instead. A fit that does not converge fails the job.
     """
+    length = patterns.count()
+    if length << min(length, 64) > segment_limits.MAX_LOCAL_ENTRIES:
+        fitted = fit_by_aggregations(rows, patterns, features, by, threshold, max_steps)
+        return fitted.select(*quoted_all(by), "pattern_id", *_REPORTED)
     table = PatternTable.from_frame(patterns, features)
-    segments = count_segments(rows, table, by)
-    limit = segment_limits.MAX_LOCAL_ENTRIES // max(len(table), 1)
-    if 2 ** len(table) <= limit:
-        return _fit_in_tasks(segments, table, by, threshold)
-
-    segments = cut_lineage(segments)
-    sizes = aggregate(segments, by, "count(*) AS _segments")
-    large = sizes.where(f"_segments > {limit}").select(*quoted_all(by))
-    fitted = _fit_in_tasks(join_on_values(segments, large, by, "anti"), table, by, threshold)
-    key_fields = fields_of(rows, by)
-    for key in large.toLocalIterator():
-        own = segments.where(f"array_contains({array_literal([key], key_fields)}, {struct_of(by)})")
-        fit = fit_table(table, DistributedSegments(cut_lineage(own), len(table)), threshold)
-        lines = stack_tables(rows.sparkSession, [(key, fit.table)], key_fields, _RESULT.names)
-        fitted = fitted.unionByName(lines.where("support > 0"))
-    return fitted
-
-
-def _fit_in_tasks(
-    segments: DataFrame, table: PatternTable, by: Sequence[str], threshold: float
-) -> DataFrame:
-    start, ids = table.multipliers, [pattern.pattern_id for pattern in table.patterns]
-
-    def fit_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [fit_group(listed) for listed in batch["_segments"].to_pylist()]
-            fitted = pa.array(results, pa.list_(pa.struct(_RESULT)))
-            yield batch.select(list(by)).append_column("_fitted", fitted)
-
-    def fit_group(listed: list[dict]) -> list[tuple]:
-        local = LocalSegments((tuple(segment.values()) for segment in listed), len(ids))
-        multipliers, _ = scale(local, start, threshold)
-        lines = zip(ids, local.support, local.positives, multipliers)
-        return [(i, int(n), ones / n, multiplier) for i, n, ones, multiplier in lines if n]
-
-    spark = segments.sparkSession
-    schema = fields_of(segments, by).add("_fitted", ArrayType(from_arrow_schema(_RESULT)))
-    # Segments are few bytes but much work, so Spark must not merge their partitions.
-    spread = segments.repartition(spark.sparkContext.defaultParallelism, *quoted_all(by))
+    ids = array_literal((p.pattern_id for p in table.patterns), patterns.schema["pattern_id"].dataType)
+    start = array_literal(table.multipliers.tolist(), DoubleType())
     return (
-        aggregate(spread, by, "collect_list(struct(_positions, support, sum_p)) AS _segments")
-        .mapInArrow(fit_groups, schema)
-        .selectExpr(*quoted_all(by), "inline(_fitted)")
+        fit_in_tasks(count_segments(rows, table, by), start, by, threshold, max_steps)
+        .selectExpr("*", f"posexplode({ids}) AS (_i, pattern_id)")
+        .selectExpr(*quoted_all(by), "pattern_id", *(f"_fit.{c}[_i] AS {c}" for c in _REPORTED))
+        .where("support > 0")
     )
+
+
+def fit_in_tasks(
+    segments: DataFrame, start: DataFrame | str, by: Sequence[str], threshold: float, max_steps: int
+) -> DataFrame:
+    """Each group's ``_fit``: its ``loss``, and arrays of its patterns' statistics and multipliers.
+
+    ``start`` is an array expression for all groups, or a frame with each one's ``_multipliers``.
+    """
+
+    def fit(listed: list[dict], multipliers: list[float]) -> tuple:
+        local = LocalSegments((tuple(segment.values()) for segment in listed), len(multipliers))
+        fitted, _ = scale(local, np.array(multipliers), threshold, max_steps=max_steps)
+        observed = local.positives / np.maximum(local.support, 1)
+        return local.support.astype(np.int64), observed, fitted, local.loss(fitted)
+
+    @F.arrow_udf(from_arrow_type(_FIT))
+    def fit_groups(listed: pa.Array, multipliers: pa.Array) -> pa.Array:
+        return pa.array(map(fit, listed.to_pylist(), multipliers.to_pylist()), _FIT)
+
+    groups = aggregate(segments, by, "collect_list(struct(_positions, support, sum_p)) AS _segments")
+    if isinstance(start, DataFrame):
+        groups, start = join_on_values(start, groups, by, "inner"), "_multipliers"
+    # Segments are few bytes but much work, so Spark must not merge their partitions.
+    spread = groups.repartition(task_count(segments.sparkSession), *quoted_all(by))
+    return spread.withColumn("_fit", fit_groups("_segments", F.expr(start))).drop("_segments")
+
+
+def fit_by_aggregations(
+    rows: DataFrame,
+    patterns: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    threshold: float,
+    max_steps: int,
+) -> DataFrame:
+    """Iterative scaling with nothing collected, for any number of patterns, segments and groups.
+
+    All groups take a step together. Returns each matching pattern's final ``pattern_stats`` and
+    its number of ``updates``.
+    """
+    keys = [*by, "pattern_id"]
+    matcher = matcher_for(patterns.select("pattern_id", *quoted_all(features)), features)
+    with Workspace(rows.sparkSession) as work:
+        matched = matcher.segments(rows, by).selectExpr("*", "_matches.pattern_id AS _segment")
+        segments = add_up(matched, [*by, "_segment"], COUNTS)
+        members = work.store(segments.selectExpr("*", "explode(_segment) AS pattern_id"))
+        start = patterns.selectExpr("pattern_id", "multiplier", "0 AS updates")
+        model = work.store(members.select(*quoted_all(keys)).distinct().join(start, "pattern_id"))
+        for _ in range(max_steps + 1):
+            scored = aggregate(
+                join_on_values(members, model, keys, "inner"),
+                [*by, "_segment", *COUNTS],
+                "collect_list(struct(pattern_id, multiplier)) AS _matches",
+                f"{logistic2('sum(multiplier)')} AS q",
+            )
+            stats = describe_misfit(pattern_totals(scored, by))
+            stepped = apply_update(model, scaling_step(stats, threshold, by), by)
+            stepped = work.store(stepped.withColumn("updates", F.expr("updates + int(updated)")))
+            if stepped.where("updated").isEmpty():
+                updates = model.select(*quoted_all(keys), "updates")
+                return stored(join_on_values(stats, updates, keys, "inner"))
+            work.release(model)
+            model = stepped
+    raise NotConverged(f"the fit did not converge in {max_steps} steps")

@@ -13,6 +13,7 @@ features, but listing those with the most values first makes the early stages sh
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -30,8 +31,12 @@ def stages(features: Sequence[str]) -> Iterator[tuple[list[str], list[str]]]:
         yield list(features[start:end]), list(features[:end])
 
 
-def generalise(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Repeat each row once for every way to turn its values of a few features into wildcards."""
+def generalise(frame: DataFrame, features: Sequence[str], shapes: str | None = None) -> DataFrame:
+    """Repeat each row once for every way to turn its values of a few features into wildcards.
+
+    ``shapes`` narrows the ways to an array of bit masks of the features that stay.
+    """
+    shapes = shapes or f"sequence(0, {2 ** len(features) - 1})"
     bit = {name: 1 << position for position, name in enumerate(features)}
     absent = combine("+", (f"if({quoted(name)} IS NULL, {bit[name]}, 0)" for name in features))
     columns = (
@@ -39,7 +44,7 @@ def generalise(frame: DataFrame, features: Sequence[str]) -> DataFrame:
         for name, column in zip(frame.columns, quoted_all(frame.columns))
     )
     return (
-        frame.selectExpr("*", f"explode(sequence(0, {2 ** len(features) - 1})) AS _kept")
+        frame.selectExpr("*", f"explode({shapes}) AS _kept")
         .where(f"_kept & {absent} = 0")
         .selectExpr(*columns)
     )
@@ -63,6 +68,20 @@ def expand_ancestors(patterns: DataFrame, features: Sequence[str]) -> DataFrame:
     return patterns.selectExpr("*", f"{constants(quoted_all(features))} AS constants")
 
 
+def short_ancestors(
+    cells: DataFrame,
+    features: Sequence[str],
+    measures: Sequence[str],
+    by: Sequence[str],
+    max_constants: int,
+) -> DataFrame:
+    """The summed measures of the cells' ancestors with at most so many constants, the root too."""
+    bits = [1 << position for position in range(len(features))]
+    shapes = (sum(kept) for size in range(max_constants + 1) for kept in combinations(bits, size))
+    generalised = generalise(cells, features, f"array({', '.join(map(str, shapes))})")
+    return add_up(generalised, [*by, *features], measures)
+
+
 def roll_up(
     cells: DataFrame,
     features: Sequence[str],

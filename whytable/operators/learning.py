@@ -6,26 +6,21 @@ import logging
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from whytable.cluster import cut_lineage
-from whytable.columns import RUN, check_features, fields_of
-from whytable.functions.sql_text import array_literal, quoted, quoted_all, struct_of
+from whytable.columns import check_features
+from whytable.functions.sql_text import quoted, quoted_all
 from whytable.operators.fitting import MAX_STEPS, THRESHOLD, Fit, fit_table
 from whytable.operators.inputs import feature_columns, is_binary, prepare_input
 from whytable.operators.search import SampledSearch, Search
-from whytable.operators.table import PatternTable, stack_tables
+from whytable.operators.table import PatternTable
 from whytable.operators.training import TrainingData
 
 # Patterns added to the root.
 MAX_PATTERNS = 9
 
-# How many groups learn in the same Spark jobs.
-GROUPS_PER_PASS = 256
-
 _log = logging.getLogger(__name__)
 
 
@@ -53,7 +48,8 @@ class Learner:
         self, rows: DataFrame, features: Sequence[str], start: PatternTable | None = None
     ) -> PatternTable:
         """Grow one table from the root or from ``start``. Cache rows that are costly to compute."""
-        return self.learn_all(TrainingData(rows, features), start)[0]
+        with TrainingData(rows, features) as data:
+            return self.learn_all(data, start)[0]
 
     def learn_all(
         self, data: TrainingData, start: PatternTable | None = None
@@ -108,10 +104,15 @@ def explain(
     Raises ``ValueError`` for input without the outcome, without features or without usable rows.
     """
     rows = prepare_input(frame, target, id_col, features, strict=strict)
-    table = learner.learn(rows, features or feature_columns(frame, target, id_col))
+    return explain_prepared(rows, target, learner)
+
+
+def explain_prepared(rows: DataFrame, target: str, learner: Learner) -> Explanation:
+    """``explain`` for the rows that ``prepare_input`` made of an outcome named ``target``."""
+    table = learner.learn(rows, [name for name in rows.columns if name not in ("id", "p")])
     if not table.patterns[0].support:
         raise ValueError(f"no row has an id and a {target!r} of 0 or 1")
-    patterns = table.to_frame(frame.sparkSession)
+    patterns = table.to_frame(rows.sparkSession)
     return Explanation(patterns, patterns.select("pattern_id", "kl"))
 
 
@@ -131,20 +132,5 @@ def explain_outcomes(
         for outcome, name in zip(outcomes, names)
     )
     rows = frame.selectExpr(f"{quoted(id_col)} AS id", *quoted_all(features), *usable)
-    data = TrainingData(rows.where("id IS NOT NULL"), features, names)
-    return dict(zip(outcomes, learner.learn_all(data)))
-
-
-def explain_groups(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str], learner: Learner = Learner()
-) -> DataFrame:
-    """One table for each group of prepared rows, learned ``GROUPS_PER_PASS`` groups at a time."""
-    spark, key_fields = rows.sparkSession, fields_of(rows, by)
-    learned = stack_tables(spark, [((), PatternTable(fields_of(rows, features), ()))], key_fields)
-    groups = rows.select(*quoted_all(by)).distinct().toLocalIterator()
-    while keys := list(islice(groups, GROUPS_PER_PASS)):
-        run = f"int(array_position({array_literal(keys, key_fields)}, {struct_of(by)})) - 1"
-        numbered = rows.selectExpr("*", f"{run} AS {RUN}").where(f"{RUN} >= 0")
-        tables = learner.learn_all(TrainingData(numbered, features, groups=len(keys)))
-        learned = learned.union(cut_lineage(stack_tables(spark, [*zip(keys, tables)], key_fields)))
-    return learned
+    with TrainingData(rows.where("id IS NOT NULL"), features, names) as data:
+        return dict(zip(outcomes, learner.learn_all(data)))

@@ -20,7 +20,6 @@ from whytable.functions.information import logistic2
 from whytable.functions.patterns import constants
 from whytable.functions.sql_text import array_literal, computed_once, quoted_all, struct_of
 from whytable.operators import bitmap
-from whytable.operators.blocks import estimator
 from whytable.operators.cells import Cells
 from whytable.operators.lattice import generalise_towards, stages
 from whytable.operators.relational import aggregate, count_outcomes, join_on_values
@@ -124,11 +123,6 @@ class BitmapMatcher(Matcher):
             .drop("_position", *self.keys)
         )
 
-    def score_cells(self, cells: DataFrame) -> Cells:
-        multipliers = [row["multiplier"] for row in self._patterns]
-        add_estimates = estimator(self.features, [self._values], [multipliers])
-        return Cells.of(cells, self.features).then(add_estimates)
-
     def score(self, frame: DataFrame) -> DataFrame:
         signature = self._signature
         multipliers = [row["multiplier"] for row in self._patterns]

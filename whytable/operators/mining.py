@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from whytable.cluster import cut_lineage
 from whytable.columns import COUNTS, MEASURES
+from whytable.functions.information import TIE_MARGIN
 from whytable.functions.patterns import constants
 from whytable.functions.sql_text import number, quoted, quoted_all, text
 from whytable.functions.vectors import divergence
@@ -21,7 +22,7 @@ from whytable.operators.cells import Cells
 from whytable.operators.combiner import group_codes, partial_cube
 from whytable.operators.relational import aggregate, count_outcomes, join_on_values, top_k
 from whytable.operators.scoring import OBSERVATION
-from whytable.operators.search import TIE_MARGIN, BeamSearch, ranked_frame
+from whytable.operators.search import BeamSearch, ranked_frame
 
 # A group with more cells than this is spread over several tasks.
 CELLS_PER_SLICE = 20_000
@@ -32,10 +33,13 @@ def frequent_patterns(rows: DataFrame, features: Sequence[str], min_share: Fract
 
     A first pass finds the patterns that can be so frequent, and a second counts them.
     """
-    cells, total = Cells.of(count_outcomes(rows, features), features, COUNTS).stored(), rows.count()
-    min_support = max(1, math.ceil(total * min_share))
-    possible = _possibly_frequent(cells, total, min_support, float(min_share) / 2)
-    return cut_lineage(cells.measure(possible).where(f"support >= {min_support}"))
+    with Cells.of(count_outcomes(rows, features), features, COUNTS).persisted() as cells:
+        total = cells.frame.selectExpr("sum(support)").first()[0] or 0
+        min_support, error = max(1, math.ceil(total * min_share)), float(min_share) / 2
+        most = f"support + {number(error)} * ({total}L - _covered)"
+        reachable = f"{most} >= {number(min_support * (1 - 1e-12))}"
+        possible = cells.heavy_patterns(error).where(reachable)
+        return cut_lineage(cells.measure(possible).where(f"support >= {min_support}"))
 
 
 def closed_patterns(frequent: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -53,20 +57,12 @@ def closed_patterns(frequent: DataFrame, features: Sequence[str]) -> DataFrame:
     return join_on_values(frequent, parents, [*features, "support"], "anti")
 
 
-def heavy_combinations(
-    frame: DataFrame, flags: Sequence[str], min_share: float, error: float
-) -> DataFrame:
-    """The sets of 0/1 flags that are all 1 in ``min_share`` of the rows, in one pass.
-
-    None is missed. ``support`` falls short by less than the share ``error`` of all rows, so sets
-    that are this close to the minimum may be listed too.
-    """
-    raised = frame.selectExpr(*(f"if({name} = 1, 1, NULL) AS {name}" for name in quoted_all(flags)))
-    cells = Cells.of(aggregate(raised, flags, "count(*) AS support"), flags, ["support"])
-    total = frame.count()
+def heavy_combinations(frame: DataFrame, flags: Sequence[str], min_share: Fraction) -> DataFrame:
+    """The sets of 0/1 flags that are all 1 in ``min_share`` of the rows, with their ``support``."""
+    raised = (f"if({name} = 1, 1, NULL) AS {name}" for name in quoted_all(flags))
     names = ", ".join(f"if({quoted(name)} IS NULL, NULL, {text(name)})" for name in flags)
     return (
-        _possibly_frequent(cells, total, min_share * total, error)
+        frequent_patterns(frame.selectExpr(*raised, "0 AS p"), flags, min_share)
         .selectExpr(
             f"concat_ws(',', {names}) AS flags",
             f"{constants(quoted_all(flags))} AS constants",
@@ -76,16 +72,11 @@ def heavy_combinations(
     )
 
 
-def approximate_rates(
-    rows: DataFrame, listed: DataFrame, features: Sequence[str], error: float
-) -> DataFrame:
-    """Add to each listed pattern its ``coverage`` of the rows and its ``observation``.
-
-    Both leave out less than the share ``error`` of all rows, so a pattern rarer than that may show
-    as matching nothing. In return the pass over the rows does not depend on the list's length.
-    """
-    heavy = Cells.of(count_outcomes(rows, features), features, COUNTS).heavy_patterns(error)
-    return join_on_values(listed, heavy, features, "left").selectExpr(
+def listed_rates(rows: DataFrame, listed: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add to each listed pattern its ``coverage`` of the rows and its ``observation``, if any."""
+    cells = Cells.of(count_outcomes(rows, features), features, COUNTS)
+    measured = cells.measure(listed.select(*quoted_all(features)).distinct())
+    return join_on_values(listed, measured, features, "left").selectExpr(
         *quoted_all(listed.columns),
         f"coalesce(support / {max(rows.count(), 1)}D, 0D) AS coverage",
         f"{OBSERVATION} AS observation",
@@ -97,7 +88,8 @@ def strongest_pattern(rows: DataFrame, features: Sequence[str], search: BeamSear
     rate = rows.selectExpr("avg(p)").first()[0] or 0
     counted = count_outcomes(rows, features)
     cells = Cells.of(counted.selectExpr("*", f"support * {number(rate)} AS sum_q"), features)
-    best = search.best(cells.stored()) if 0 < rate < 1 else None
+    with cells.persisted() as cached:
+        best = search.best(cached) if 0 < rate < 1 else None
     return ranked_frame(cells, [best] if best else []).drop("multiplier", "position")
 
 

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from whytable.cluster import small_frame
 from whytable.columns import fields_of
 from whytable.functions.information import entropy_bits
-from whytable.functions.patterns import constants
-from whytable.functions.sql_text import combine, quoted_all, text
-from whytable.operators.cells import Cells
+from whytable.functions.sql_text import array_literal, combine, computed_once, quoted_all, text
 from whytable.operators.lattice import roll_up
 from whytable.operators.relational import (
+    add_up,
     aggregate,
     count_outcomes,
     feature_name,
@@ -50,28 +50,30 @@ def feature_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def feature_dependence(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """For each two features, over the rows where both are known: their mutual information."""
-    cells = Cells.of(aggregate(frame, features, "count(*) AS support"), features, ["support"])
-    fixed = f"filter(sequence(0, {len(features) - 1}), i -> _values[i] IS NOT NULL)"
-    joint = (
-        cells.short_patterns(2)
-        .where(f"{constants(quoted_all(features))} = 2")
-        .selectExpr("support", f"{value_array(frame, features)} AS _values", f"{fixed} AS _pair")
-        .selectExpr("_pair", "_values[_pair[0]] AS _a", "_values[_pair[1]] AS _b", "support")
+    pair, pairs = ["_first", "_second"], list(combinations(range(len(features)), 2))
+    listed = array_literal(pairs, StructType.fromDDL("_first int, _second int"))
+    known = (
+        aggregate(frame, features, "count(*) AS support")
+        .selectExpr("support", f"{computed_once(value_array(frame, features))} AS _values")
+        .selectExpr("*", f"inline({listed})")
+        .selectExpr(*pair, "_values[_first] AS _a", "_values[_second] AS _b", "support")
+        .where("_a IS NOT NULL AND _b IS NOT NULL")
     )
-    blanks = [(pair, None, None, 0) for pair in combinations(range(len(features)), 2)]
+    joint = add_up(known, [*pair, "_a", "_b"], ["support"])
+    blanks = [(*positions, None, None, 0) for positions in pairs]
     joint = joint.union(small_frame(frame.sparkSession, blanks, joint.schema))
     # n * I(A;B) is the sum of n*log(n) over the joint counts and the total, less both margins.
     term = "if((_a IS NULL) = (_b IS NULL), 1, -1) * support * log2(support)"
     return aggregate(
-        roll_up(joint, ["_a", "_b"], ["support"], by=["_pair"]),
-        ["_pair"],
+        roll_up(joint, ["_a", "_b"], ["support"], by=pair),
+        pair,
         "max(support) AS compared",
         "sum(if(_a != _b, support, 0)) AS differing",
         f"try_divide(greatest(sum({term}), 0D), max(support)) AS information",
     ).selectExpr(
-        f"{feature_name(features, '_pair[0]')} AS feature_a",
-        f"{feature_name(features, '_pair[1]')} AS feature_b",
-        "* EXCEPT (_pair)",
+        f"{feature_name(features, '_first')} AS feature_a",
+        f"{feature_name(features, '_second')} AS feature_b",
+        "* EXCEPT (_first, _second)",
     )
 
 

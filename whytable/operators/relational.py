@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whytable.cluster import cut_lineage
+from whytable.cluster import cut_lineage, task_count
 from whytable.functions.patterns import same_pattern
 from whytable.functions.sql_text import quoted, quoted_all, struct_of, text
 
+# In a many-to-many join, one task pairs about so many rows of a key with as many others.
+TILE_ROWS = 2_000
+
 
 def aggregate(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Group by the named columns and compute aggregate expressions."""
@@ -62,6 +65,31 @@ def top_k(frame: DataFrame, order: Sequence[str], k: int, by: Sequence[str] = ()
     return listed.selectExpr("posexplode(_rows.row)").selectExpr("col.*", "pos + 1 AS position")
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key with many pairs is cut into tiles that go to different tasks.
+
+    Adaptive execution goes by the size of the input, and so misses a key that only has huge output.
+    """
+    columns, sides = quoted_all(keys), ("_left", "_right")
+    both = left.selectExpr(*columns, "1L", "0L").union(right.selectExpr(*columns, "0L", "1L"))
+    sizes = add_up(both.toDF(*keys, *sides), keys, sides)
+    hot = cut_lineage(sizes.where(f"double(_left) * _right > {TILE_ROWS**2}"))
+    if hot.isEmpty():
+        return left.join(right, list(keys))
+
+    def tiled(frame: DataFrame, own: str, other: str) -> DataFrame:
+        strips = {side: f"coalesce(ceil({side} / {TILE_ROWS}), 1)" for side in sides}
+        placed = frame.join(hot, list(keys), "left").selectExpr(
+            *quoted_all(frame.columns),
+            f"pmod(xxhash64({struct_of(frame.columns)}), {strips[own]}) AS {own}",
+            f"explode(sequence(0L, {strips[other]} - 1)) AS _strip",
+        )
+        placed = placed.withColumnRenamed("_strip", other)
+        return placed.repartition(task_count(frame.sparkSession), *columns, *sides)
+
+    return tiled(left, *sides).join(tiled(right, *sides[::-1]), [*keys, *sides]).drop(*sides)
+
+
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by the ``order`` columns, reduced before the shuffle.
 

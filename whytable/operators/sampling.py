@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from whytable.cluster import cut_lineage, small_frame
+from whytable.cluster import small_frame, spread
 from whytable.columns import RUN, fields_of
 from whytable.functions.information import logistic2
 from whytable.functions.patterns import nulls_last
@@ -31,8 +31,7 @@ from whytable.operators.table import PatternTable, TableTooLong
 SAMPLE_SIZE = 100
 DIRECTIONS = ("low", "high")
 
-# So many rows are slow to hash on one core, yet too few to fill more than a split or two.
-_FEW_SPLITS = range(100_000, 1_000_000)
+_POOL_ROWS_PER_TASK = 500_000
 
 
 def residual_sample(
@@ -54,7 +53,7 @@ def residual_sample(
         key = sample_key("p", "q", uniform(draw_digits(str(seed), "id")))
         keyed = estimate(rows, patterns, features).selectExpr("*", f"{key} AS sample_key")
         samples = (
-            top_k(keyed, _order(side, features), size).selectExpr(
+            top_k(keyed, sample_order(side, features), size).selectExpr(
                 f"{text(side)} AS direction", "position", *quoted_all(columns)
             )
             for side in directions
@@ -66,7 +65,7 @@ def residual_sample(
 
     fits, lines = [Fit(table, segments_of(rows, table))], []
     for side in directions:
-        sampler = ResidualSampler(rows, size, [seed], side, one_run, keep_pool=False)
+        sampler = ResidualSampler(rows, size, [seed], side, one_run)
         for position, row in enumerate(sampler.draw(fits), start=1):
             lines.append((side, position, *(row[name] for name in columns)))
     described = rows.selectExpr("*", "'' AS direction", "0 AS position", "0D AS sample_key")
@@ -82,7 +81,7 @@ class ResidualSampler:
     kept for later samples, as a *pool* that grows with the square root of the data. Whenever the
     pool or the cut-off could miss a row, all rows are read instead, so the sample is always exact.
 
-    ``per_run`` gives rows their ``RUN`` and ``p``.
+    ``per_run`` gives rows their ``RUN`` and ``p``. ``keep`` caches the pool; without it there is none.
     """
 
     def __init__(
@@ -92,13 +91,13 @@ class ResidualSampler:
         seeds: Sequence[int],
         prefer: str,
         per_run: Callable[[DataFrame], DataFrame],
-        keep_pool: bool = True,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._rows, self._size, self._prefer = rows, size, prefer
-        self._per_run, self._keep_pool = per_run, keep_pool
+        self._per_run, self._keep = per_run, keep
         self._low = prefer == "low"
-        # Runs that share both rows and seed need each row hashed only once.
-        self._same_draws = len(set(seeds)) == 1 and RUN not in rows.columns
+        # Runs that share their seed need each row hashed only once.
+        self._same_draws = len(set(seeds)) == 1
         seed = str(seeds[0]) if self._same_draws else f"{array_literal(seeds, LongType())}[{RUN}]"
         self._digits = draw_digits(seed, "id")
         # Five standard deviations above the sample size.
@@ -111,12 +110,13 @@ class ResidualSampler:
         cuts, shares = zip(*map(self._cut_off, fits))
         sizes = [fit.segments.rows for fit in fits]
         pool_shares = [min(1.0, 4 * math.sqrt(self._aim / max(rows, 1))) for rows in sizes]
-        if self._keep_pool and all(need <= held for need, held in zip(shares, pool_shares)):
+        if self._keep and all(need <= held for need, held in zip(shares, pool_shares)):
             if self._pool is None:
-                self._pool = cut_lineage(self._extreme_draws(pool_shares, sizes).hint("rebalance"))
+                tasks = int(np.dot(pool_shares, sizes)) // _POOL_ROWS_PER_TASK + 1
+                self._pool = self._keep(self._extreme_draws(pool_shares).repartition(tasks))
             source = self._pool
         else:
-            source = self._per_run(self._rows) if self._low else self._extreme_draws(shares, sizes)
+            source = self._per_run(self._rows) if self._low else self._extreme_draws(shares)
         sampled = self._take(source, fits, cuts)
         if len(sampled) == sum(min(self._size, rows) for rows in sizes):
             return sampled
@@ -142,7 +142,11 @@ class ResidualSampler:
             share = (residuals[0] + 1e-14) / cut if cut > 0 else 1.0
         return float(cut), min(1.0, 1.01 * share)
 
-    def _extreme_draws(self, shares: Sequence[float], sizes: Sequence[int]) -> DataFrame:
+    @cached_property
+    def _rows_to_hash(self) -> DataFrame:
+        return spread(self._rows, "id")
+
+    def _extreme_draws(self, shares: Sequence[float]) -> DataFrame:
         """The rows whose ``_draw`` lies in each run's most favourable share of the draws."""
 
         def edge(share: float) -> str:
@@ -154,9 +158,7 @@ class ResidualSampler:
             extreme = drawn.where(self._within("_digits", limit))
             return extreme.selectExpr("* EXCEPT (_digits)", f"{uniform('_digits')} AS _draw")
 
-        rows = self._rows
-        if (sum(sizes) if RUN in rows.columns else max(sizes)) in _FEW_SPLITS:
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id")
+        rows = self._rows_to_hash
         if self._same_draws:
             return self._per_run(within(rows, text(edge(max(shares)))))
         edges = array_literal(map(edge, shares), StringType())
@@ -175,7 +177,7 @@ class ResidualSampler:
         key = f"{computed_once(sample_key('p', 'q', draw))} AS sample_key"
         keyed = scored.selectExpr(RUN, "id", *quoted_all(fields.names), key)
         passing = keyed.where(self._within("sample_key", cut))
-        order = _order(self._prefer, fields.names)
+        order = sample_order(self._prefer, fields.names)
         if len(fits) == 1:
             return first_rows(passing, order, self._size).collect()
         return top_k(passing, order, self._size, [RUN]).collect()
@@ -184,7 +186,7 @@ class ResidualSampler:
         return f"{value} {'<=' if self._low else '>='} {edge}"
 
 
-def _order(prefer: str, features: Sequence[str]) -> list[str]:
+def sample_order(prefer: str, features: Sequence[str]) -> list[str]:
     """Ties go to the lowest id; should that be repeated too, the features decide."""
     if prefer not in DIRECTIONS:
         raise ValueError(f"prefer must be one of {DIRECTIONS}, not {prefer!r}")

@@ -12,31 +12,32 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
-from whytable.cluster import small_frame
+from whytable.cluster import persisted, small_frame
 from whytable.columns import COUNTS, RUN
-from whytable.functions.information import TIE_DECIMALS
+from whytable.functions.information import TIE_DECIMALS, TIE_MARGIN
 from whytable.functions.sql_text import number
 from whytable.operators.candidates import gain_order, score_candidates
 from whytable.operators.cells import Cells
 from whytable.operators.editing import exclude_known
 from whytable.operators.fitting import Fit
-from whytable.operators.relational import first_rows, top_k
+from whytable.operators.relational import aggregate, first_rows, top_k
 from whytable.operators.sampling import DIRECTIONS, SAMPLE_SIZE, ResidualSampler, residual_sample
 from whytable.operators.scoring import scored_cells
 from whytable.operators.training import TrainingData
+from whytable.operators.wide_search import leading_ancestors
 
 # Given each run's current fit, its best new pattern as a scored candidate, if there is one.
 Proposer = Callable[[Sequence[Fit]], list[Row | None]]
 
-# Gains closer than this might be ties.
-TIE_MARGIN = 1e-5
-
 # When there can be no more patterns than this, measuring them all is quicker than pruning.
 MAX_UNPRUNED_PATTERNS = 500_000
 
 # Runners-up that are fetched with the leaders, in case they tie with them.
 _RUNNERS_UP = 16
 
+# A sampled search with more candidates than this in each round is slow enough to warn of.
+_MANY_CANDIDATES = 10**9
+
 
 class Search(Protocol):
     """A strategy for choosing each next pattern."""
@@ -64,19 +65,18 @@ class SampledSearch:
         seeds = [self.seed] * data.runs if isinstance(self.seed, int) else self.seed
         if len(seeds) != data.runs:
             raise ValueError(f"{data.runs} runs cannot use {len(seeds)} seeds")
-        sampler = ResidualSampler(data.rows, self.size, seeds, self.prefer, data.per_run)
+        sampler = ResidualSampler(
+            data.rows, self.size, seeds, self.prefer, data.per_run, data.cached
+        )
+        if (candidates := self.size << len(data.fields)) > _MANY_CANDIDATES:
+            warnings.warn(f"a sample can yield {candidates:,} candidates; BeamSearch is quicker")
 
         def propose(fits: Sequence[Fit]) -> list[Row | None]:
             cells = data.scored_cells([fit.table for fit in fits])
             probes = [_values(row, cells.keys) for row in sampler.draw(fits)]
             if cells.can_ship(len(probes)):
                 return _best_per_run(cells.ancestors_of_few([*zip(*probes)]), fits)
-            warnings.warn(
-                f"{len(probes)} rows of {len(data.fields)} features can yield"
-                f" {len(probes) << len(data.fields):,} candidates; BeamSearch is far quicker"
-            )
-            listed = small_frame(cells.spark, probes, StructType([*cells.by_fields, *cells.fields]))
-            return _best_per_run(cells.ancestors_of(listed), fits)
+            return _best_per_run(leading_ancestors(cells, probes, _enough_leaders(fits)), fits)
 
         return propose
 
@@ -157,8 +157,8 @@ def best_patterns(
     rows: DataFrame, patterns: DataFrame, features: Sequence[str], k: int
 ) -> DataFrame:
     """The ``k`` best of all patterns that the stored ones lack, as a ``ranked_frame``."""
-    cells = scored_cells(rows, patterns, features).stored()
-    return ranked_frame(cells, _branch_and_bound(cells, rows.count(), patterns, k))
+    with scored_cells(rows, patterns, features).persisted() as cells:
+        return ranked_frame(cells, _branch_and_bound(cells, rows.count(), patterns, k))
 
 
 def ranked_frame(cells: Cells, leaders: Sequence[Row]) -> DataFrame:
@@ -198,13 +198,18 @@ def _branch_and_bound(
     """The exact ``k`` best unknown patterns, from a guess at the gain of the last of them.
 
     A pass finds every pattern whose gain reaches the guess, so it is final once ``k`` do. A poor
-    guess only costs time: it is lowered, in the end to 0, where nothing is pruned.
+    guess only costs time: it is lowered, in the end to 0, where nothing is pruned. Without one,
+    the best patterns of two constants give a true lower bound, and one pass is enough.
     """
-    guess = rows / 1000 if guess is None else guess
 
     def leaders(scored: DataFrame, gain: str = "gain") -> list[Row]:
         return _leaders(exclude_known(scored, known, cells.features), cells.features, k, gain)
 
+    def reached(best: Sequence[Row]) -> float:
+        return min(row["gain"] for row in best) if len(best) == k else 0
+
+    if guess is None:
+        guess = 0.99 * reached(leaders(score_candidates(cells.short_patterns(2)))) - TIE_MARGIN
     while rows and guess > 0:
         unseen = f"{number(guess / rows)} * ({rows}L - _covered)"
         certain = "estimate = 0 OR estimate > 1 - 1e-9"
@@ -213,15 +218,15 @@ def _branch_and_bound(
             f"CASE WHEN _covered = {rows}L THEN gain WHEN {certain} THEN {number(math.inf)}"
             f" ELSE gain + {unseen} + {number(TIE_MARGIN)} END AS _bound",
         )
-        best = leaders(bounded, "_bound")
-        if any(row["_covered"] < rows and row["_bound"] >= guess for row in best):
-            # Some block left a leader out, so the contenders need exact measures.
-            contenders = bounded.where(f"_bound >= {number(guess)}")
-            best = leaders(score_candidates(cells.measure(contenders)))
-        reached = min(row["gain"] for row in best) if len(best) == k else 0
-        if reached >= guess + TIE_MARGIN:
+        with persisted(bounded):
+            best = leaders(bounded, "_bound")
+            if any(row["_covered"] < rows and row["_bound"] >= guess for row in best):
+                # Some block left a leader out, so the contenders need exact measures.
+                contenders = bounded.where(f"_bound >= {number(guess)}")
+                best = leaders(score_candidates(cells.measure(contenders)))
+        if reached(best) >= guess + TIE_MARGIN:
             return best
-        guess = max(0.9 * reached, guess / 16) - 1
+        guess = max(0.9 * reached(best), guess / 16) - 1
     return leaders(score_candidates(cells.short_patterns()))
 
 
@@ -236,20 +241,49 @@ def _run_by_run(data: TrainingData, best: Callable[[Cells, Fit], Row | None]) ->
 def _best_per_run(measured: DataFrame, fits: Sequence[Fit]) -> list[Row | None]:
     """Each run's best measured pattern that its table lacks."""
     features, scored = fits[0].table.fields.names, score_candidates(measured)
-    k = 1 + max(len(fit.table) for fit in fits)
+    k = _enough_leaders(fits)
     if len(fits) == 1:
         return [_first_unused(_leaders(scored, features, k), features, fits[0].table.values)]
-    leaders: list[list[Row]] = [[] for _ in fits]
+    fetched: list[list[Row]] = [[] for _ in fits]
     for row in top_k(scored, gain_order(features), _with_runners_up(k), [RUN]).collect():
-        leaders[row[RUN]].append(row)
-    return [
-        _first_unused(settle_ties(own, features), features, fit.table.values)
-        for own, fit in zip(leaders, fits)
-    ]
+        fetched[row[RUN]].append(row)
+    leaders = (
+        _settled(own, scored, f"{RUN} = {run}", features, k) for run, own in enumerate(fetched)
+    )
+    return [_first_unused(own, features, fit.table.values) for own, fit in zip(leaders, fits)]
+
+
+def _enough_leaders(fits: Sequence[Fit]) -> int:
+    return 1 + max(len(fit.table) for fit in fits)
 
 
 def _leaders(scored: DataFrame, features: Sequence[str], k: int, gain: str = "gain") -> list[Row]:
     fetched = first_rows(scored, gain_order(features, gain), _with_runners_up(k)).collect()
+    return _settled(fetched, scored, "true", features, k, gain)
+
+
+def _settled(
+    fetched: list[Row],
+    scored: DataFrame,
+    own: str,
+    features: Sequence[str],
+    k: int,
+    gain: str = "gain",
+) -> list[Row]:
+    """The ``k`` leaders among the ``own`` candidates, of which the first few have been fetched.
+
+    If even the last one fetched ties with a leader, the tie may have any size. Spark then evens
+    out the noise within it and ranks it, so that still only a few rows are collected.
+    """
+    limit, gains = _with_runners_up(k), sorted((row[gain] for row in fetched), reverse=True)
+    if len(gains) == limit and gains[k - 1] - gains[-1] < TIE_MARGIN + 1e-9 * gains[-1]:
+        noise = TIE_MARGIN + 1e-9 * gains[-1]
+        low, high = gains[k - 1] - noise, gains[k - 1] + noise
+        tied = scored.where(f"{own} AND {gain} BETWEEN {number(low)} AND {number(high)}")
+        evened = tied.join(aggregate(tied, COUNTS, f"max({gain}) AS _shared"), list(COUNTS))
+        ranked = first_rows(evened, gain_order(features, "_shared"), limit)
+        ranked = ranked.drop(gain).withColumnRenamed("_shared", gain)
+        fetched = [row for row in fetched if row[gain] > high] + ranked.collect()
     return settle_ties(fetched, features, gain)[:k]
 
 

@@ -36,7 +36,8 @@ def cross_validate(
     """
     fold = f"pmod(id, {folds})"
     training = [f"if({fold} = {number}, NULL, p)" for number in range(folds)]
-    history = list(learner.grow(TrainingData(rows, features, training)))
+    with TrainingData(rows, features, training) as data:
+        history = list(learner.grow(data))
     signature = Signature(fields_of(rows, features), [t.values for t in history[-1]], RUN)
     held_out = signature.tag(rows.selectExpr("*", f"int({fold}) AS {RUN}"))
     counted = count_outcomes(held_out, [RUN, *signature.columns])
@@ -67,8 +68,10 @@ def pattern_stability(
 ) -> DataFrame:
     """Learn once per seed; per pattern, how many ``runs`` chose it and its lowest ``first_id``."""
     learner = replace(learner, search=replace(search, seed=tuple(seeds)))
+    with TrainingData(rows, features, ["p"] * len(seeds)) as data:
+        tables = learner.learn_all(data)
     choices = defaultdict(list)
-    for table in learner.learn_all(TrainingData(rows, features, ["p"] * len(seeds))):
+    for table in tables:
         for pattern in table.patterns[1:]:
             choices[pattern.values].append(pattern)
     lines = [

@@ -13,8 +13,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from whytable.cluster import collect_small, small_frame
 from whytable.columns import fields_of
 
-# Tables are fitted one pattern at a time and are meant to be read. Longer lists of patterns can
-# still be matched, scored and measured.
+# The most patterns that are held outside Spark, to be grown or pruned. Longer lists can still be
+# matched, scored, measured and refitted.
 MAX_TABLE_PATTERNS = 2000
 
 REPORTED = ("support", "observation", "multiplier", "gain", "kl")
@@ -51,10 +51,18 @@ class Pattern:
 
 @dataclass(frozen=True)
 class PatternTable:
-    """Patterns over the features ``fields``, in the order of their ids."""
+    """Patterns over the features ``fields``, in the order of their ids.
+
+    ``last_id`` is the greatest id that the table has ever held, so that none is given out twice.
+    """
 
     fields: StructType
     patterns: tuple[Pattern, ...]
+    last_id: int = -1
+
+    def __post_init__(self) -> None:
+        if self.patterns and self.patterns[-1].pattern_id > self.last_id:
+            object.__setattr__(self, "last_id", self.patterns[-1].pattern_id)
 
     @classmethod
     def root(cls, fields: StructType) -> PatternTable:
@@ -66,7 +74,7 @@ class PatternTable:
         """Load a stored table. Of the ``REPORTED`` columns only ``multiplier`` is needed."""
         rows = collect_small(patterns, MAX_TABLE_PATTERNS)
         if rows is None:
-            raise TableTooLong(f"a table to be fitted has at most {MAX_TABLE_PATTERNS} patterns")
+            raise TableTooLong(f"this needs a table of at most {MAX_TABLE_PATTERNS} patterns")
         stored = [name for name in REPORTED if name in patterns.columns]
         loaded = (
             Pattern(
@@ -95,9 +103,8 @@ class PatternTable:
 
     def plus(self, candidate: Row) -> PatternTable:
         """This table and a scored candidate, which takes the next id."""
-        pattern_id = self.patterns[-1].pattern_id + 1 if self.patterns else 0
         values = tuple(candidate[name] for name in self.fields.names)
-        added = Pattern(pattern_id, values, candidate["multiplier"], gain=candidate["gain"])
+        added = Pattern(self.last_id + 1, values, candidate["multiplier"], gain=candidate["gain"])
         return self.with_patterns([*self.patterns, added])
 
     def to_frame(self, spark: SparkSession, attributes: Sequence[str] = REPORTED) -> DataFrame:

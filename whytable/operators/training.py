@@ -1,53 +1,55 @@
-"""The data that learning passes over again and again, reduced to cells and stored once."""
+"""The data that learning passes over again and again, reduced to cells and cached."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, LongType, StructType
 
+from whytable.cluster import persisted
 from whytable.columns import COUNTS, RUN, fields_of
+from whytable.functions.information import logistic2
 from whytable.functions.sql_text import quoted_all
-from whytable.operators.blocks import Blocks, estimator, membership, with_columns
+from whytable.operators.bitmap import Signature
+from whytable.operators.blocks import persisted_for_passes
 from whytable.operators.cells import Cells
 from whytable.operators.relational import add_up, aggregate
-from whytable.operators.segments import Segments, load_segments_per_run
+from whytable.operators.segments import Segments, describe_segments, load_segments_per_run
 from whytable.operators.table import PatternTable
 
 
 class TrainingData:
-    """The rows and cells of one or more independent learning problems, called *runs*.
+    """The rows and cells of one or more learning problems on the same rows, called *runs*.
 
-    All runs advance together, so several tables cost the same number of Spark jobs as one. Either
-    the runs share the rows, and each has an expression in ``outcomes`` that is null for the rows
-    that it leaves out. Or the rows fall into so many ``groups``, numbered by their column ``RUN``.
+    All runs advance together, so several tables cost the same number of Spark jobs as one. Each
+    has an expression in ``outcomes`` that is null for the rows that it leaves out. The cells are
+    cached within the ``with`` block.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        features: Sequence[str],
-        outcomes: Sequence[str] = ("p",),
-        groups: int | None = None,
-    ):
+    def __init__(self, rows: DataFrame, features: Sequence[str], outcomes: Sequence[str] = ("p",)):
         self.rows = rows
         self.fields = fields_of(rows, features)
-        self.runs = groups or len(outcomes)
+        self.runs = len(outcomes)
         self._outcomes = list(outcomes)
-        self._grouped = groups is not None
-        distinct = list(dict.fromkeys(outcomes))
-        self._counted_in = [distinct.index(outcome) for outcome in outcomes]
+        self._caches = ExitStack()
+
+    def __enter__(self) -> TrainingData:
         counts = (
-            f"{function}({outcome}) AS _{name}{i}"
-            for i, outcome in enumerate(distinct)
+            f"{function}({outcome}) AS _{name}{self._outcomes.index(outcome)}"
+            for outcome in dict.fromkeys(self._outcomes)
             for function, name in zip(("count", "sum"), COUNTS)
         )
-        keys = [RUN, *features] if self._grouped else features
-        self._cells = Blocks(aggregate(rows, keys, *counts)).stored()
+        cells = aggregate(self.rows, self.fields.names, *counts)
+        self._cells = self._caches.enter_context(persisted_for_passes(cells))
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._caches.close()
+
+    def cached(self, frame: DataFrame) -> DataFrame:
+        """Cache a further frame for as long as the cells."""
+        return self._caches.enter_context(persisted(frame))
 
     def count_cells(self) -> int:
         """How many distinct combinations of features the rows hold."""
@@ -55,52 +57,36 @@ class TrainingData:
 
     def per_run(self, rows: DataFrame) -> DataFrame:
         """Some of the rows, once for each run that uses them, with that ``RUN`` and its ``p``."""
-        if self._grouped:
-            return rows
         others = quoted_all(name for name in rows.columns if name != "p")
         outcomes = f"posexplode(array({', '.join(self._outcomes)})) AS ({RUN}, p)"
         return rows.selectExpr(*others, outcomes).where("p IS NOT NULL")
 
     def scored_cells(self, tables: Sequence[PatternTable], only: int | None = None) -> Cells:
         """The cells of all runs or ``only`` one, each scored with the table of its own run."""
-        values, multipliers = zip(*((table.values, table.multipliers) for table in tables))
-        add_estimates = estimator(self.fields.names, values, multipliers, RUN)
-        blocks = self._cells_per_run(only).then(add_estimates)
-        return Cells(blocks, self.fields, by_fields=StructType().add(RUN, "integer"))
+        signature, tagged = self._tagged_cells(tables)
+        if only is not None:
+            tagged = tagged.where(f"{RUN} = {only}")
+        q = logistic2(signature.log_odds([table.multipliers for table in tables]))
+        features = self.fields.names
+        scored = tagged.selectExpr(RUN, *quoted_all(features), *COUNTS, f"support * {q} AS sum_q")
+        return Cells.of(scored, features, by=[RUN])
+
+    def count_segments(self, tables: Sequence[PatternTable]) -> DataFrame:
+        """The segments of every run's table, from one aggregation of the cells."""
+        signature, tagged = self._tagged_cells(tables)
+        counted = add_up(tagged, [RUN, *signature.columns], COUNTS)
+        return describe_segments(counted, signature, [RUN])
 
     def segments(self, tables: Sequence[PatternTable]) -> list[Segments]:
-        """The segments of every run's table, from one pass over the cells."""
-        features, values = self.fields.names, [table.values for table in tables]
-
-        def count(block: pa.Table) -> Iterator[pa.Table]:
-            matched = membership(block, features, values, block[RUN].to_numpy())
-            signature = {f"_byte{i}": byte for i, byte in enumerate(np.packbits(matched, axis=1).T)}
-            cells = with_columns(block, _cell=np.arange(len(block)), **signature)
-            sums = cells.group_by([RUN, *signature], use_threads=False).aggregate(
-                [("_cell", "min"), ("support", "sum"), ("sum_p", "sum")]
-            )
-            positions = [np.flatnonzero(line) for line in matched[sums["_cell_min"].to_numpy()]]
-            sums = sums.rename_columns({f"{name}_sum": name for name in COUNTS})
-            yield sums.append_column("_positions", pa.array(positions, pa.list_(pa.int64())))
-
-        schema = StructType().add(RUN, "integer").add("_positions", ArrayType(LongType()))
-        schema.add("support", "long").add("sum_p", "long")
-        partial = self._cells_per_run().map(count, schema)
-        return load_segments_per_run(add_up(partial, [RUN, "_positions"], COUNTS), tables)
-
-    def _cells_per_run(self, only: int | None = None) -> Blocks:
-        """Blocks of ``RUN``, the features, ``support`` and ``sum_p``."""
-        grouped, counted_in = self._grouped, self._counted_in
-        keys = [RUN, *self.fields.names]
-
-        def split(block: pa.Table) -> Iterator[pa.Table]:
-            for run, i in enumerate(counted_in):
-                cells = block if grouped else with_columns(block, **{RUN: np.int32(run)})
-                cells = cells.select([*keys, *(f"_{name}{i}" for name in COUNTS)])
-                cells = cells.rename_columns([*keys, *COUNTS])
-                wanted = pc.greater(cells["support"], 0)
-                if only is not None:
-                    wanted = pc.and_(wanted, pc.equal(cells[RUN], only))
-                yield cells if pc.all(wanted).as_py() else cells.filter(wanted)
-
-        return self._cells.then(split)
+        """``count_segments``, ready for fitting."""
+        return load_segments_per_run(self.count_segments(tables), tables)
+
+    def _tagged_cells(self, tables: Sequence[PatternTable]) -> tuple[Signature, DataFrame]:
+        """Each run's cells, with the set of its table's patterns that match them."""
+        runs = ", ".join(
+            f"struct({run} AS {RUN}, _support{i} AS support, _sum_p{i} AS sum_p)"
+            for run, i in enumerate(map(self._outcomes.index, self._outcomes))
+        )
+        cells = self._cells.selectExpr(*quoted_all(self.fields.names), f"inline(array({runs}))")
+        signature = Signature(self.fields, [table.values for table in tables], RUN)
+        return signature, signature.tag(cells.where("support > 0"))

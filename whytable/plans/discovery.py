@@ -37,7 +37,7 @@ def best_pattern_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of objects that are in at least 2% of the missed photos."""
     missed = Tables(spark, data_dir)["concept_flags"].where("target = 1")
-    heavy = mining.heavy_combinations(missed, feature_columns(missed), min_share=0.02, error=0.004)
+    heavy = mining.heavy_combinations(missed, feature_columns(missed), min_share=Fraction(1, 50))
     return heavy.withColumnRenamed("support", "misses")
 
 

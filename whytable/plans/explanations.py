@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from whytable.cluster import cut_lineage, new_folder
+from whytable.cluster import new_folder, persisted
 from whytable.operators.binning import UNKNOWN, bin_ranges, with_quantile_bins
+from whytable.operators.group_learning import explain_groups
 from whytable.operators.inputs import feature_columns, prepare_input
-from whytable.operators.learning import Learner, explain_groups, explain_outcomes
+from whytable.operators.learning import Learner, explain_outcomes
 from whytable.operators.outcomes import version_disagreements
 from whytable.operators.search import BeamSearch, ExhaustiveSearch, SampledSearch
 from whytable.operators.table import PatternTable, stack_tables
@@ -18,7 +19,7 @@ from whytable.sources.csv_files import restore_exports
 from whytable.sources.folders import scratch_folder
 from whytable.sources.pattern_store import save_named_tables, save_patterns
 from whytable.sources.tables import EXPORT_HEADER, FEATURES, Tables, overwrite_table
-from whytable.workflows import explain_file, learn_resumably, publish
+from whytable.workflows import explain_file, fingerprint, learn_resumably, publish
 
 # Sampling the worst explained rows finds rare errors, so it is used wherever the draw is free.
 _FROM_ERRORS = Learner(SampledSearch(prefer="high"))
@@ -66,9 +67,13 @@ def explain_each_outcome(
 def explain_resume_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Explain false negatives in two sittings; the second resumes from what the first stored."""
+    """Explain false negatives in two sittings; the second resumes from what the first stored.
+
+    Progress is kept in ``out_dir``, so a later call on the same rows also resumes after a crash.
+    """
     out_dir = out_dir or new_folder(spark, "resumed")
-    rows, state_dir = Tables(spark, data_dir).judged_rows("fn"), new_folder(spark, "progress")
+    rows = Tables(spark, data_dir).judged_rows("fn")
+    state_dir = f"{out_dir}/progress/{fingerprint(rows, FEATURES)}"
     learn_resumably(rows, FEATURES, state_dir, Learner(max_patterns=4))
     table = learn_resumably(rows, FEATURES, state_dir)
     return save_patterns(table.to_frame(spark), out_dir, "patterns_fn")
@@ -94,13 +99,30 @@ def explain_wide_concepts(
     return publish(learned, out_dir or new_folder(spark, "concepts"), "target")
 
 
+def explain_wide_sampled(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Explain missed photos by the sampled search, in which patterns of any length compete."""
+    photos = Tables(spark, data_dir).judged_photos()
+    learned = _learn(photos, feature_columns(photos), Learner())
+    return publish(learned, out_dir or new_folder(spark, "wide"), "target")
+
+
+def explain_per_site(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Explain every site's errors on its own rows; save all tables as ``patterns_per_site``."""
+    rows = Tables(spark, data_dir).judged_rows().where("site IS NOT NULL")
+    learned = explain_groups(rows, [name for name in FEATURES if name != "site"], ["site"])
+    rounded = learned.selectExpr("* EXCEPT (gain, kl)", "round(gain, 6) gain", "round(kl, 6) kl")
+    return overwrite_table(rounded, out_dir or new_folder(spark, "sites"), "patterns_per_site")
+
+
 def explain_false_negatives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """From the raw log and people's verdicts, explain which damp photos the classifier misses."""
     damp = Tables(spark, data_dir).labelled_predictions().where("label = 1")
-    rows = cut_lineage(prepare_input(damp, "fn", "prediction_id", FEATURES))
-    learned = _learn(rows, FEATURES, _FROM_ERRORS)
+    with persisted(prepare_input(damp, "fn", "prediction_id", FEATURES)) as rows:
+        learned = _learn(rows, FEATURES, _FROM_ERRORS)
     return publish(learned, out_dir or new_folder(spark, "misses"), "fn")
 
 
@@ -111,14 +133,16 @@ def explain_per_version(
     out_dir, version = out_dir or new_folder(spark, "versions"), "model_version"
     labelled = Tables(spark, data_dir).labelled_predictions(version)
     prepared = prepare_input(labelled, "target", "prediction_id", FEATURES, keep=[version])
-    learned = explain_groups(cut_lineage(prepared), FEATURES, [version], _FROM_ERRORS)
+    with persisted(prepared):
+        learned = explain_groups(prepared, FEATURES, [version], _FROM_ERRORS)
     return save_named_tables(learned, out_dir, version)
 
 
 def explain_version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, without any labels, on which photos versions ``v1`` and ``v2`` disagree."""
     photos = version_disagreements(Tables(spark, data_dir)["prediction_log"], FEATURES, "v1", "v2")
-    return _learn(cut_lineage(prepare_input(photos)), FEATURES, _FROM_ERRORS)
+    with persisted(prepare_input(photos)) as rows:
+        return _learn(rows, FEATURES, _FROM_ERRORS)
 
 
 def explain_binned_measurements(
@@ -129,11 +153,11 @@ def explain_binned_measurements(
     ``bin_ranges`` is saved beside ``patterns_target``, since the bins mean nothing without it.
     """
     out_dir, features = out_dir or new_folder(spark, "binned"), [*FEATURES, *_BINS.values()]
-    labelled = cut_lineage(Tables(spark, data_dir).labelled_predictions(*_BINS))
-    binned = with_quantile_bins(labelled, _BINS, bins=4).fillna(UNKNOWN, list(FEATURES))
-    overwrite_table(bin_ranges(binned, _BINS), out_dir, "bin_ranges")
-    rows = prepare_input(binned, "target", "prediction_id", features)
-    return save_patterns(_learn(rows, features, _FROM_ERRORS), out_dir, "patterns_target")
+    with persisted(Tables(spark, data_dir).labelled_predictions(*_BINS)) as labelled:
+        binned = with_quantile_bins(labelled, _BINS, bins=4).fillna(UNKNOWN, list(FEATURES))
+        overwrite_table(bin_ranges(binned, _BINS), out_dir, "bin_ranges")
+        rows = prepare_input(binned, "target", "prediction_id", features)
+        return save_patterns(_learn(rows, features, _FROM_ERRORS), out_dir, "patterns_target")
 
 
 def explain_late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

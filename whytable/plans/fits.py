@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from whytable.cluster import new_folder
-from whytable.operators import editing, fitting, scoring
-from whytable.operators.group_fitting import fit_multipliers_per_group
+from whytable.operators import editing, fitting, group_fitting, scoring
 from whytable.sources.pattern_store import save_patterns
 from whytable.sources.tables import FEATURES, SET, Tables
 
@@ -28,15 +27,15 @@ def scaling_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the deployed multipliers until no pattern is off by more than one bit."""
     tables = Tables(spark, data_dir)
-    fitted = fitting.fit_multipliers(tables.judged_rows(), tables["deployed_patterns"], FEATURES)
-    return fitted.drop(*FEATURES)
+    rows, deployed = tables.judged_rows(), tables["deployed_patterns"]
+    return group_fitting.fit_multipliers(rows, deployed, FEATURES).drop(*FEATURES)
 
 
 def fit_multipliers_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the deployed multipliers for every site on its own rows."""
     tables = Tables(spark, data_dir)
-    rows = tables.judged_rows().where("site IS NOT NULL")
-    return fit_multipliers_per_group(rows, tables["deployed_patterns"], FEATURES, ["site"])
+    rows, deployed = tables.judged_rows().where("site IS NOT NULL"), tables["deployed_patterns"]
+    return group_fitting.fit_multipliers_per_group(rows, deployed, FEATURES, ["site"])
 
 
 def fit_maximum_likelihood(

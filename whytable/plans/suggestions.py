@@ -29,9 +29,9 @@ def score_suggested_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_suggestion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick estimate of each suggestion's coverage, to within 0.0004, and of its error rate."""
+    """Each suggestion's coverage and error rate, however rare it is, without scoring any row."""
     tables = Tables(spark, data_dir)
-    rates = mining.approximate_rates(tables.judged_rows(), _suggestions(tables), FEATURES, 0.0004)
+    rates = mining.listed_rates(tables.judged_rows(), _suggestions(tables), FEATURES)
     return rates.drop(*FEATURES)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whytable.operators import studies
+from whytable.operators import significance, studies
 from whytable.operators.additive import additive_model
 from whytable.operators.learning import Learner
 from whytable.operators.search import SampledSearch
@@ -24,6 +24,13 @@ def pattern_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.withColumnRenamed("first_id", "first_round")
 
 
+def pattern_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deployed patterns say more than the best that a full search finds in pure noise."""
+    tables = Tables(spark, data_dir)
+    rows, deployed = tables.judged_rows(), tables["deployed_patterns"]
+    return significance.pattern_significance(rows, deployed, FEATURES)
+
+
 def tree_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree of the errors, three splits deep: the usual rival of an explanation table."""
     return decision_tree(Tables(spark, data_dir).judged_rows(), FEATURES)

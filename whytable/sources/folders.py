@@ -7,19 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from whytable.cluster import new_folder
+from whytable.cluster import locate, new_folder
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
     escaped = "".join("\\" + c if c in "\\*?[]{}" else c for c in folder)
-    file_system, path = _locate(spark, f"{escaped}/{pattern}")
+    file_system, path = locate(spark, f"{escaped}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, and the folders above it."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     file_system.createNewFile(path)
 
 
@@ -27,7 +27,7 @@ def touch(spark: SparkSession, file: str) -> None:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared folder, which is removed at the end of the block."""
     folder = new_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     try:
         yield folder
@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def application_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder, which is removed when the Spark application ends."""
     folder = new_folder(spark, label)
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -52,8 +52,3 @@ def as_folder_name(name: str) -> str:
 def from_folder_name(encoded: str) -> str:
     """The expression that undoes ``as_folder_name``."""
     return f"url_decode(replace({encoded}, '~', '%'))"
-
-
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from whytable.cluster import persisted
-from whytable.operators.learning import Explanation, Learner, explain
+from whytable.functions.sql_text import quoted_all
+from whytable.operators.inputs import prepare_input
+from whytable.operators.learning import Explanation, Learner, explain_prepared
 from whytable.operators.table import PatternTable
 from whytable.operators.training import TrainingData
 from whytable.sources.batch_tables import BatchTable
 from whytable.sources.csv_files import scan_csv
+from whytable.sources.folders import find, touch
 from whytable.sources.pattern_store import export_csv, save_patterns
 
 
@@ -29,8 +33,8 @@ def explain_file(
     Raises ``ValueError``, and writes nothing, if the files lack the column, have no features or
     have no usable rows.
     """
-    with persisted(scan_csv(spark, path)) as frame:
-        learned = explain(frame, target, learner=learner, strict=strict)
+    with persisted(prepare_input(scan_csv(spark, path), target, strict=strict)) as rows:
+        learned = explain_prepared(rows, target, learner)
     return learned._replace(patterns=publish(learned.patterns, out_dir, target))
 
 
@@ -41,15 +45,27 @@ def publish(patterns: DataFrame, out_dir: str, outcome: str) -> DataFrame:
     return saved
 
 
+def fingerprint(rows: DataFrame, features: Sequence[str], learner: Learner = Learner()) -> str:
+    """A digest of what decides the learned patterns: the rows in any order, and the settings."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in quoted_all(["id", *features, "p"]))
+    content = tuple(rows.selectExpr("count(*)", f"sum(hash({values}) * 1BD)").first())
+    settings = list(features), replace(learner, max_patterns=0)
+    return sha256(repr((content, settings)).encode()).hexdigest()[:32]
+
+
 def learn_resumably(
     rows: DataFrame, features: Sequence[str], state_dir: str, learner: Learner = Learner()
 ) -> PatternTable:
     """Learn a table, storing it with its loss trace (the column ``kl``) after every fit.
 
     Called again with the same rows and folder, it goes on from the last completely stored table,
-    and ends where an unbroken run would have ended.
+    and ends where an unbroken run would have ended. Raises ``ValueError`` if the folder holds the
+    progress of other rows or settings.
     """
-    spark = rows.sparkSession
+    spark, owner = rows.sparkSession, f"_owner-{fingerprint(rows, features, learner)}"
+    if not all(path.endswith(owner) for path in find(spark, state_dir, "_owner-*")):
+        raise ValueError(f"{state_dir} holds the progress of other rows or another learner")
+    touch(spark, f"{state_dir}/{owner}")
     progress = BatchTable(spark, state_dir)
     stored = progress.newest()
     table = None if stored is None else PatternTable.from_frame(stored, features)
@@ -57,7 +73,8 @@ def learn_resumably(
     if finished > learner.max_patterns:
         return table
     remaining = replace(learner, max_patterns=learner.max_patterns - max(finished - 1, 0))
-    for (table,) in remaining.grow(TrainingData(rows, features), table):
-        if len(table) > finished:
-            progress.write(table.to_frame(spark), batch=len(table) - 1)
+    with TrainingData(rows, features) as data:
+        for (table,) in remaining.grow(data, table):
+            if len(table) > finished:
+                progress.write(table.to_frame(spark), batch=len(table) - 1)
     return table
