@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from whytable.functions.csv_fields import is_data_line, parse_fields
 from whytable.functions.sql_text import text
-from whytable.sources.folders import as_folder_name, from_folder_name
+from whytable.sources.folders import as_folder_name, find, from_folder_name
 
 # A restored export is cut into parts, so that no task writes or reads a huge one alone. Within
 # these limits, parts are sized to give every core a few.
@@ -19,6 +19,12 @@ MAX_LINES_PER_PART = 4_000_000
 
 _EXPORT = "restored_export"
 
+# A byte may take three characters of a folder's name. Longer names are replaced by their hash, and
+# listed in a table that readers of the exports skip.
+_LONG_NAME = "octet_length(file_name) > 64"
+_ALIAS = "'sha256-' || sha2(file_name, 256)"
+_ALIASES = "_aliases/table"
+
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file, or all below a folder, by the header; as text unless a schema is given.
@@ -37,12 +43,15 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``content`` of every line of the exports below a folder."""
-    return _named_lines(spark.read.text(folder, recursiveFileLookup=True))
+    return _named_lines(spark.read.text(folder, recursiveFileLookup=True), folder)
 
 
 def stream_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_export_lines`` as a stream of the files that land in the folder."""
-    return _named_lines(spark.readStream.text(folder, recursiveFileLookup=True))
+    """``read_export_lines`` as a stream of the files that land in the folder.
+
+    It knows the long names of the exports that have been restored so far.
+    """
+    return _named_lines(spark.readStream.text(folder, recursiveFileLookup=True), folder)
 
 
 def split_export_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -51,16 +60,20 @@ def split_export_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return data.selectExpr("*", f"inline(array({parse_fields('content', header)}))")
 
 
-def restore_exports(lines: DataFrame, header: Sequence[str], folder: str) -> None:
+def restore_exports(
+    lines: DataFrame, header: Sequence[str], folder: str, mode: str = "append"
+) -> None:
     """Add archived lines (``file_name``, ``line_no``, ``content``) to a folder as CSV files.
 
     An export is cut into parts, each in line order and opening with the header. A part lies in
-    the subfolder ``restored_export=<part>-<file_name>``.
+    the subfolder ``restored_export=<part>-<file_name>``. Names may have any length and characters.
     """
     header_line = text(",".join(header))
-    share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    count, has_long_names = lines.selectExpr("count(*)", f"any({_LONG_NAME})").first()
+    share = count // (4 * lines.sparkSession.sparkContext.defaultParallelism)
     size = min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
-    part = f"concat(abs(line_no div {size}), '-', {as_folder_name('file_name')})"
+    label = f"if({_LONG_NAME}, {_ALIAS}, {as_folder_name('file_name')})"
+    part = f"concat(abs(line_no div {size}), '-', {label})"
     placed = lines.selectExpr(f"{part} AS {_EXPORT}", "line_no", "content")
     headers = placed.select(_EXPORT).distinct().selectExpr("*", "NULL", header_line)
     (
@@ -70,15 +83,26 @@ def restore_exports(lines: DataFrame, header: Sequence[str], folder: str) -> Non
         .sortWithinPartitions(_EXPORT, "line_no")
         .drop("line_no")
         .write.partitionBy(_EXPORT)
-        .mode("append")
+        .mode(mode)
         .text(folder)
     )
+    if has_long_names:
+        names = lines.where(_LONG_NAME).select("file_name").distinct()
+        aliases = names.selectExpr(f"{_ALIAS} AS alias", "file_name AS full_name")
+        aliases.write.parquet(f"{folder}/{_ALIASES}", "append")
 
 
-def _named_lines(lines: DataFrame) -> DataFrame:
+def _named_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Name each line after its restored export or, for a plain file, after that file."""
     path = "_metadata.file_path"
     restored = from_folder_name(f"regexp_extract({path}, '/{_EXPORT}=[0-9]+-([^/]*)/', 1)")
     plain = f"url_decode(replace(substring_index({path}, '/', -1), '+', '%2B'))"
     name = f"if(contains({path}, '/{_EXPORT}='), {restored}, {plain})"
-    return lines.selectExpr(f"{name} AS file_name", "value AS content")
+    named, spark = lines.selectExpr(f"{name} AS file_name", "value AS content"), lines.sparkSession
+    tables = find(spark, folder, _ALIASES) + find(spark, folder, f"*/{_ALIASES}")
+    if not tables:
+        return named
+    aliases = spark.read.parquet(*tables).distinct().withColumnRenamed("alias", "file_name")
+    return named.join(aliases, "file_name", "left").selectExpr(
+        "coalesce(full_name, file_name) AS file_name", "content"
+    )
