@@ -7,12 +7,13 @@ import pytest
 from tests.support import as_dicts, assert_same_rows
 from whytable import Learner, cluster, explain_file, learn_resumably, load_patterns, save_patterns
 from whytable.__main__ import main
-from whytable.plans import catalog, loading
+from whytable.plans import catalog, explanations, loading, streams
 from whytable.sources.batch_tables import UpsertTable
 from whytable.sources.csv_files import read_export_lines, restore_exports
 from whytable.sources.folders import find, scratch_folder, touch
 from whytable.sources.pattern_store import load_named_table, save_named_tables
 from whytable.sources.tables import FEATURES, Tables
+from whytable.sources.workspace import Workspace
 
 EXPORT = "id,room type,fn,target\n" + "".join(
     f"{i},{code},{int(code == '01')},0\n" for i, code in enumerate(["1", "01", "1", ""] * 5)
@@ -124,3 +125,43 @@ def test_a_cluster_must_name_its_shared_folder():
     assert cluster.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         cluster.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_exports_keep_names_of_any_length(spark, tmp_path):
+    names = ["отчёт о сырости в подвале, ванной и на чердаке дома.csv", "n" * 300, "漢" * 3000, "a.csv"]
+    lines = [
+        (name, number, f"{4 * number + i},{number % 2},0,0,0,0,0,1,{number % 2}")
+        for i, name in enumerate(names)
+        for number in range(2, 8)
+    ]
+    archive = spark.createDataFrame(lines, "file_name string, line_no long, content string")
+    archive.write.parquet(f"{tmp_path}/observation_lines.parquet")
+    read = loading.read_observation_csv(spark, str(tmp_path))
+    assert dict(read.groupBy("file_name").count().collect()) == dict.fromkeys(names, 6)
+    ingested = streams.stream_ingest_csv(spark, str(tmp_path))
+    assert sorted(ingested.collect()) == sorted((name, 6, 0, 3) for name in names)
+    assert explanations.explain_csv_files(spark, str(tmp_path)).first().support == 24
+
+
+def test_derived_outcomes_are_written_as_observations(spark, awkward_dir, tmp_path):
+    loading.derive_outcomes(spark, awkward_dir, str(tmp_path))
+    integers = [(name, "int") for name in (*FEATURES, "pred", "fp", "fn", "target")]
+    assert Tables(spark, str(tmp_path))["observations"].dtypes == [("id", "bigint"), *integers]
+
+
+def test_progress_belongs_to_its_rows_and_learner(spark, awkward_dir, tmp_path):
+    rows, learner = Tables(spark, awkward_dir).judged_rows(), Learner(max_patterns=0)
+    learn_resumably(rows, FEATURES, str(tmp_path), learner)
+    learn_resumably(rows.repartition(3), FEATURES, str(tmp_path), learner)
+    for other_rows, other in [(rows.where("p = 0"), learner), (rows, Learner(threshold=2))]:
+        with pytest.raises(ValueError, match="progress of other"):
+            learn_resumably(other_rows, FEATURES, str(tmp_path), other)
+
+
+def test_a_workspace_removes_its_tables(spark):
+    with Workspace(spark) as work:
+        first = work.store(spark.range(3))
+        second = work.store(first.where("id > 0"), replacing=first)
+        old, new = (table.inputFiles()[0].rsplit("/", 1)[0] for table in (first, second))
+        assert second.count() == 2 and not find(spark, old, "*")
+    assert not find(spark, new, "*")

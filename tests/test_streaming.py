@@ -8,16 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.brute_force import Rows
 from tests.made_up_tables import START
 from tests.support import as_dicts, assert_same_rows, run_sql
 from whytable import prepare_input
 from whytable.plans import streams, streams_sql
+from whytable.plans.loading_sql import USABLE_OBSERVATIONS
 from whytable.sources.csv_files import stream_export_lines
 from whytable.sources.tables import FEATURES, Tables
 from whytable.streaming.backfill import backfill
 from whytable.streaming.evolving import EvolvingExplanation
 from whytable.streaming.ingest import ExportIngestion
-from whytable.streaming.observations import RunningPatternStats
+from whytable.streaming.observations import ContinuousRefit, RunningPatternStats
 from whytable.streaming.predictions import DailyTraffic, PredictionScoring, WeeklyTopPattern
 from whytable.streaming.verdicts import ErrorCounts, VerdictPairing
 
@@ -95,6 +97,43 @@ def test_running_stats(run_roughly, place, deployed, awkward_dir):
     assert job.statistics.batches() == [0, 1]
 
 
+def test_continuous_refit(run_roughly, place, deployed, awkward_dir):
+    job = ContinuousRefit(*place, deployed, FEATURES)
+    result = run_roughly(job, "observations", shape=prepare_input)
+    rows = Rows(run_sql(awkward_dir, USABLE_OBSERVATIONS), FEATURES)
+    q = rows.estimates(rows.model_of(result))
+    for line in result:
+        assert line["support"] == rows.cover(rows.pattern_of(line)).sum()
+        assert rows.misfit(rows.pattern_of(line), q) <= 1
+    assert job.versions.batches() == [0, 1]
+
+
+@pytest.mark.parametrize(
+    "job, kind",
+    [
+        (streams.stream_ingest_csv, ExportIngestion),
+        (streams.stream_join_annotations, VerdictPairing),
+        (streams.stream_upsert_error_counts, ErrorCounts),
+    ],
+)
+def test_a_second_call_resumes_a_crashed_job(spark, awkward_dir, tmp_path, monkeypatch, job, kind):
+    process, started = kind.process, []
+
+    def crash_once(self, batch, batch_id):
+        started.append(batch_id)
+        process(self, batch, batch_id)
+        if started == [0, 1]:
+            raise RuntimeError("a made-up crash")
+
+    monkeypatch.setattr(kind, "process", crash_once)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job(spark, awkward_dir, str(tmp_path))
+    result = as_dicts(job(spark, awkward_dir, str(tmp_path)))
+    assert_same_rows(result, run_sql(awkward_dir, getattr(streams_sql, job.__name__.upper())))
+    # The few exports leave the last delivery empty.
+    assert started == ([0, 1, 1] if kind is ExportIngestion else [0, 1, 1, 2])
+
+
 def test_verdict_pairing(run_roughly, place, awkward_dir):
     result = run_roughly(VerdictPairing(*place), "prediction_log", "annotations")
     assert_same_rows(result, run_sql(awkward_dir, streams_sql.STREAM_JOIN_ANNOTATIONS))
@@ -120,30 +159,79 @@ def test_ingestion(spark, place, tmp_path):
     assert sorted(row.content for row in job.quarantine.read().collect()) == [",1", "2,yes"]
 
 
-def test_an_evolving_table_follows_the_errors(spark, place):
-    """Every 30 days another camera fails. Verdicts come two days after the predictions."""
-    rng, log, verdicts = random.Random(3), [], []
+def camera_events(spark, calls):
+    """A log and its verdicts, from (photo, camera, day made, day judged, label). It never says 1."""
+    log, verdicts = [], []
+    for number, (photo, camera, made, judged, label) in enumerate(calls):
+        made, judged = (START + timedelta(days=days) for days in (made, judged))
+        call = {"prediction_id": photo, "photo_id": photo, "camera": camera, "pred": 0}
+        log.append(call | {"predicted_at": made, "received_at": min(made, judged)})
+        verdicts.append(
+            {"annotation_id": number, "photo_id": photo, "annotated_at": judged, "label": label}
+        )
+    return [spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (log, verdicts)]
+
+
+def first_time(file):
+    return pq.ParquetFile(file).read()["happened_at"][0].as_py()
+
+
+def test_pairing_does_not_open_periods_out_of_reach(spark, place, tmp_path):
+    job = VerdictPairing(*place)
+    old = [(day, 0, day, day + 1, 1) for day in (0, 100, 200)]
+    job.process(job.prepare(*camera_events(spark, old)), 0)
+    files = sorted(tmp_path.glob("job/events/*/*/*.parquet"), key=first_time)
+    # The damage is made up for the test: reading this file would fail.
+    files[len(files) // 2].write_text("torn")
+    log, verdicts = camera_events(spark, [*old, (0, 0, 0, 2, 0), (200, 0, 200, 202, 0)])
+    job.process(job.prepare(log.limit(0), verdicts.where("label = 0")), 1)
+    assert sorted(row.photo_id for row in job.result().collect()) == [0, 0, 100, 200, 200]
+
+
+def test_an_evolving_table_takes_corrections_and_ignores_future_dates(spark, place):
+    start = spark.sql("SELECT 0L AS pattern_id, bigint(NULL) AS camera, 0D AS multiplier")
+    job = EvolvingExplanation(*place, start, ["camera"], size=1, max_swaps=0)
+    calls = [(photo, 0, photo, photo + 1, 1) for photo in range(4)]
+    calls += [(8, 0, 30_000, 2, 1), (9, 0, 30_000, 30_000, 1), (0, 0, 0, 5, 0), (1, 0, 1, 1, 0)]
+    log, verdicts = camera_events(spark, calls)
+    job.process(job.prepare(log, verdicts.where("label = 1")), 0)
+    job.process(job.prepare(log.limit(0), verdicts.where("label = 0")), 1)
+    versions = job.result().select("version", "as_of", "support", "observation").collect()
+    as_of = (START + timedelta(days=3)).replace(tzinfo=None)
+    assert sorted(versions) == [(0, as_of, 4, 1), (1, as_of, 4, 0.75)]
+
+
+def test_an_evolving_table_follows_the_errors(spark, place, monkeypatch):
+    """Every 30 days another camera fails. The highest id retires first, and one batch crashes."""
+    rng, calls = random.Random(3), []
     for number in range(2700):
-        made, camera = START + timedelta(days=number / 30), rng.randrange(5)
+        camera = rng.randrange(5)
         wrong = int(rng.random() < (0.7 if camera == number // 900 else 0.05))
-        photo = {"photo_id": number}
-        log.append(
-            photo | {"prediction_id": number, "predicted_at": made, "camera": camera, "pred": 0}
-        )
-        judged = made + timedelta(days=2)
-        verdicts.append(photo | {"annotation_id": number, "annotated_at": judged, "label": wrong})
-    log, verdicts = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (log, verdicts))
-    start = spark.sql("VALUES (0L, NULL, 0D), (1L, 0L, 0D) AS t(pattern_id, camera, multiplier)")
+        calls.append((number, camera, number / 30, number / 30 + 2, wrong))
+    histories = [*zip(camera_events(spark, calls), ["predicted_at", "annotated_at"])]
+    start = spark.sql(
+        "VALUES (0L, NULL, 0D), (1L, 0L, 0D), (7L, 99L, 0D) AS t(pattern_id, camera, multiplier)"
+    )
+
+    crashing, job = (EvolvingExplanation(*place, start, ["camera"], size=2) for _ in range(2))
 
-    job = EvolvingExplanation(*place, start, ["camera"], size=2)
-    history = backfill(job, (log, "predicted_at"), (verdicts, "annotated_at"))
+    def crash_in_the_second_batch(batch, batch_id):
+        job.process(batch, batch_id)
+        assert batch_id == 0, "a made-up crash"
+
+    monkeypatch.setattr(crashing, "process", crash_in_the_second_batch)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        backfill(crashing, *histories)
+    history = backfill(job, *histories)
     changes = history.select("version", "pattern_id", "camera", "change", "is_current")
+    # Id 8 went to a candidate that was tried in the first batch and not admitted.
     assert sorted(changes.where("pattern_id > 0").collect()) == [
         (0, 1, 0, "kept", False),
+        (0, 7, 99, "retired", False),
         (1, 1, 0, "retired", False),
-        (1, 2, 1, "admitted", False),
-        (2, 2, 1, "retired", False),
-        (2, 3, 2, "admitted", True),
+        (1, 9, 1, "admitted", False),
+        (2, 9, 1, "retired", False),
+        (2, 10, 2, "admitted", True),
     ]
 
 
@@ -155,4 +243,7 @@ def test_an_evolving_tables_log_accounts_for_every_version(spark, data_dir):
         assert {row.pattern_id for row in lines if row.change != "admitted"} == held
         held = {row.pattern_id for row in lines if row.change != "retired"}
     assert {row.pattern_id for row in history if row.is_current} == held
-    assert len(held) == 10 or not run_sql(data_dir, "FROM annotations")
+    if run_sql(data_dir, "FROM annotations"):
+        assert len(held) == 10
+        assert all(row.support > 0 for row in history if row.change == "admitted")
+        assert max(row.support for row in history if row.is_current) > 0

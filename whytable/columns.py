@@ -27,7 +27,8 @@ RUN = "_run"
 # Names that operators put beside the features.
 RESERVED = frozenset(
     "id p q support sum_p sum_q pattern_id observation estimate multiplier gain kl diff pairs"
-    " probes constants direction position sample_key matched main_pattern_id batch_number".split()
+    " probes constants direction position sample_key matched main_pattern_id batch_number"
+    " part_number".split()
 )
 
 

@@ -1,14 +1,15 @@
 """The streaming jobs, backfilled from the stored tables.
 
-Each is fed in three deliveries and is stopped and resumed between them. To run one on a live
-source instead, make the same job with a lasting folder and call its ``start``.
+Each is fed in three deliveries and is stopped and resumed between them. Its tables and state go to
+``out_dir``, from which a later call resumes; without one they last as long as the application. To
+run a job on a live source instead, make the same job and call its ``start``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whytable.cluster import new_folder
+from whytable.sources.folders import application_folder
 from whytable.sources.tables import EXPORT_HEADER, FEATURES, Tables
 from whytable.streaming.backfill import backfill, backfill_exports
 from whytable.streaming.evolving import EvolvingExplanation
@@ -18,63 +19,81 @@ from whytable.streaming.predictions import DailyTraffic, PredictionScoring, Week
 from whytable.streaming.verdicts import ErrorCounts, VerdictPairing
 
 
-def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load CSV exports as they land, each line once, and count each file's good and bad lines."""
-    job = ExportIngestion(spark, new_folder(spark, "ingest"), EXPORT_HEADER)
+    job = ExportIngestion(spark, out_dir or application_folder(spark, "ingest"), EXPORT_HEADER)
     return backfill_exports(job, Tables(spark, data_dir)["observation_lines"], EXPORT_HEADER)
 
 
-def stream_score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Attach to each arriving prediction the deployed table's estimate that it is wrong."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "live-scores")
+    tables, folder = Tables(spark, data_dir), out_dir or application_folder(spark, "live-scores")
     job = PredictionScoring(spark, folder, tables["deployed_patterns"], FEATURES)
     return backfill(job, _log(tables))
 
 
-def stream_daily_pattern_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_pattern_traffic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count each deployed pattern's predictions and expected errors by day, late ones apart."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "traffic")
+    tables, folder = Tables(spark, data_dir), out_dir or application_folder(spark, "traffic")
     job = DailyTraffic(spark, folder, tables["deployed_patterns"], FEATURES)
     return backfill(job, _log(tables))
 
 
-def stream_weekly_top_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_top_pattern(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """For each week of the log, the short pattern that best explains what the classifier flags."""
-    job = WeeklyTopPattern(spark, new_folder(spark, "weekly"), FEATURES)
+    job = WeeklyTopPattern(spark, out_dir or application_folder(spark, "weekly"), FEATURES)
     return backfill(job, _log(Tables(spark, data_dir)))
 
 
-def stream_pattern_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pattern_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each deployed pattern's running statistics, and flag those that need refitting."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "live-stats")
+    tables, folder = Tables(spark, data_dir), out_dir or application_folder(spark, "live-stats")
     job = RunningPatternStats(spark, folder, tables["deployed_patterns"], FEATURES)
     return backfill(job, (tables.judged_rows(), "id"))
 
 
-def stream_refit_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refit_multipliers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the deployed patterns' multipliers fitted to all observations seen so far."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "live-fit")
+    tables, folder = Tables(spark, data_dir), out_dir or application_folder(spark, "live-fit")
     job = ContinuousRefit(spark, folder, tables["deployed_patterns"], FEATURES)
     return backfill(job, (tables.judged_rows(), "id")).drop(*FEATURES)
 
 
-def stream_join_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_join_annotations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Pair predictions with the verdicts given within a week, as errors become known."""
     tables = Tables(spark, data_dir)
-    job = VerdictPairing(spark, new_folder(spark, "pairs"))
+    job = VerdictPairing(spark, out_dir or application_folder(spark, "pairs"))
     return backfill(job, _log(tables), _verdicts(tables))
 
 
-def stream_upsert_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_error_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the error counts per feature combination current as verdicts come and are corrected."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "error-counts")
+    tables, folder = Tables(spark, data_dir), out_dir or application_folder(spark, "error-counts")
     job = ErrorCounts(spark, folder, tables["prediction_log"], FEATURES)
     return backfill(job, _verdicts(tables))
 
 
-def stream_evolving_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_evolving_explanation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep ten patterns that explain the last four weeks' errors; return every version of them."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "evolving")
+    tables, folder = Tables(spark, data_dir), out_dir or application_folder(spark, "evolving")
     job = EvolvingExplanation(spark, folder, tables["deployed_patterns"], FEATURES)
     return backfill(job, _log(tables), _verdicts(tables))
 

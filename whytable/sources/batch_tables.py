@@ -6,7 +6,7 @@ file exists, so one that was cut short is ignored until it is written again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,9 +18,28 @@ from whytable.sources.folders import find, touch
 
 BATCH = "batch_number"
 
+# The folders into which a growing table is divided, so that a batch reads only those it needs.
+PART = "part_number"
+PARTS = 1024
+
 _MARKER = "_COMPLETE"
 
 
+def part_of(number: str) -> str:
+    """The column ``PART`` for a day, period or range of ids. Numbers wrap around."""
+    return f"int(pmod({number}, {PARTS})) AS {PART}"
+
+
+def parts_in(frame: DataFrame) -> list[int]:
+    """The values of ``PART`` that occur, of which there are at most ``PARTS``."""
+    return [part for (part,) in frame.select(PART).distinct().dropna().collect()]
+
+
+def in_parts(frame: DataFrame, parts: Iterable[int]) -> DataFrame:
+    """The rows of some parts. The files of the others are not opened."""
+    return frame.where(f"{PART} IN ({', '.join(map(str, [-1, *parts]))})")
+
+
 class BatchTable:
     """A folder of batches: appended rows, or successive versions of a small table."""
 
@@ -30,12 +49,18 @@ class BatchTable:
         self._schema = schema
 
     def write(self, frame: DataFrame, batch: int) -> DataFrame:
-        """Store one batch, and return it as stored."""
-        frame.write.parquet(self._path(batch), mode="overwrite")
-        touch(self.spark, f"{self._path(batch)}/{_MARKER}")
+        """Store one batch, divided by its ``PART`` if it has one, and return it as stored."""
+        divided = PART in frame.columns
+        writer = frame.hint("rebalance", PART).write.partitionBy(PART) if divided else frame.write
+        self.fill(batch, writer.mode("overwrite").parquet)
         self._schema = frame.schema
         return self.read([batch]).drop(BATCH)
 
+    def fill(self, batch: int, overwrite: Callable[[str], None]) -> None:
+        """Have a function overwrite a batch's folder, and then mark the batch as complete."""
+        overwrite(self._path(batch))
+        touch(self.spark, f"{self._path(batch)}/{_MARKER}")
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
         markers = find(self.spark, self.folder, f"{BATCH}=*/{_MARKER}")
@@ -64,30 +89,70 @@ class BatchTable:
         return f"{self.folder}/{BATCH}={batch}"
 
 
+class EventLog:
+    """Appended rows, filed by ``PART`` first. Reading a part costs the same however old the log is.
+
+    A repeated batch replaces its own files. A job reads only batches before the one that it is
+    working on, or that one once it is appended, so no markers are needed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self._spark, self._folder = spark, folder
+        self._schema = StructType(list(schema)).add(BATCH, "integer")
+
+    def append(self, frame: DataFrame, batch: int) -> None:
+        numbered = frame.selectExpr("*", f"{batch} AS {BATCH}").hint("rebalance", PART)
+        writer = numbered.write.partitionBy(PART, BATCH).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder, mode="overwrite")
+
+    def read(self, parts: Iterable[int]) -> DataFrame:
+        """The rows of some parts, with their ``BATCH``."""
+        paths = find(self._spark, self._folder, f"{PART}={{{','.join(map(str, parts))}}}")
+        if not paths:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).option("basePath", self._folder).parquet(*paths)
+
+
 class UpsertTable:
     """A keyed table whose batches hold only the rows that changed.
 
-    Every ``compact_every``-th batch holds the whole table, which bounds what a reader must merge.
-    Batches before the last such one are no longer read, and their owner may expire them.
+    With ``c`` for ``compact_every``, every ``c``-th batch also takes in the changes of the last
+    ``c``, every ``c^2``-th those of the last ``c^2``, and so on. So a reader merges, and a row is
+    rewritten, only a logarithmic number of times. The owner may expire batches that were taken in.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_every: int = 8,
+        schema: StructType | None = None,
     ):
-        self._parts = BatchTable(spark, folder)
+        self._changes = BatchTable(spark, folder, schema)
         self._keys = list(keys)
         self._compact_every = compact_every
 
     def read(
-        self, before: int | None = None, matching: DataFrame | None = None
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        parts: Iterable[int] | None = None,
+        after: int = -1,
     ) -> DataFrame | None:
-        """The current rows, or only those that agree with a row of ``matching`` on its keys."""
-        batches = self._parts.batches(before)
-        if not batches:
+        """The latest rows of the batches in between; ``None`` if there is no such batch.
+
+        They can be narrowed to some ``parts``, and to the keys of the rows in ``matching``.
+        """
+        live: list[int] = []
+        for batch in reversed(self._changes.batches(before)):
+            if batch > after and (not live or batch <= self._last_not_taken_in(live[-1])):
+                live.append(batch)
+        if not live:
             return None
-        base = max((batch for batch in batches if batch % self._compact_every == 0), default=0)
-        live = [batch for batch in batches if batch >= base]
-        versions = self._parts.read(live)
+        versions = self._changes.read(live)
+        if parts is not None:
+            versions = in_parts(versions, parts)
         if matching is not None:
             shared = [key for key in self._keys if key in matching.columns]
             versions = join_on_values(versions, matching, shared, "semi")
@@ -95,18 +160,24 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch: int) -> DataFrame:
         """Replace or add rows, one per key. Returns them as stored, perhaps with unchanged ones."""
-        earlier = self.read(before=batch) if batch % self._compact_every == 0 else None
+        earlier = self.read(before=batch, after=self._last_not_taken_in(batch))
         if earlier is not None:
             old, new = earlier.selectExpr("*", "0 AS _new"), changed.selectExpr("*", "1 AS _new")
             changed = latest(old.unionByName(new), self._keys, ["_new"]).drop("_new")
-        return self._parts.write(changed, batch)
+        return self._changes.write(changed, batch)
 
     def accumulate(self, increments: DataFrame, batch: int) -> DataFrame:
         """``upsert`` the sums of the stored values and of increments, given once per key."""
-        if not self._parts.batches(before=batch):
+        if not self._changes.batches(before=batch):
             return self.upsert(increments, batch)
         measures = [name for name in increments.columns if name not in self._keys]
         with persisted(increments):
             both = increments.unionByName(self.read(before=batch, matching=increments))
             totals = add_up(both, self._keys, measures).select(*quoted_all(increments.columns))
             return self.upsert(totals, batch)
+
+    def _last_not_taken_in(self, batch: int) -> int:
+        span = 1
+        while batch and batch % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        return batch - span

@@ -2,25 +2,25 @@
 
 The history is handed over in a few deliveries. The job is started for each one, catches up and
 stops, just as under a scheduler, so every delivery after the first resumes from the checkpoint.
+The deliveries are kept in the job's folder. So a backfill that was cut short goes on where it
+stopped when it is called again, and one that has finished just returns its result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from whytable.functions.sql_text import array_literal, number, quoted
+from whytable.sources.batch_tables import BatchTable
 from whytable.sources.csv_files import restore_exports, stream_export_lines
-from whytable.sources.folders import scratch_folder
 from whytable.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-# Every state partition costs file operations in every batch, so a short history gets few.
-_ROWS_PER_STATE_PARTITION = 100_000
-
 
 def backfill(
     job: StreamJob, *histories: tuple[DataFrame, str], deliveries: int = DELIVERIES
@@ -31,17 +31,18 @@ def backfill(
     same points, which divide the first one evenly.
     """
     spark = job.spark
-    cuts = _even_cuts(*histories[0], deliveries)
-    partitions = 2 + sum(table.count() for table, _ in histories) // _ROWS_PER_STATE_PARTITION
-    partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    with scratch_folder(spark) as landing:
-        for after, until in pairwise([None, *cuts, None]):
-            streams = []
-            for position, (table, arrival) in enumerate(histories):
-                folder = f"{landing}/{position}"
-                table.where(_due(quoted(arrival), after, until)).write.parquet(folder, "append")
-                streams.append(spark.readStream.schema(table.schema).parquet(folder))
-            job.start(*streams, state_partitions=partitions).awaitTermination()
+    cuts = _even_cuts(*histories[0], deliveries, BatchTable(spark, f"{job.folder}/cuts"))
+    landings = [BatchTable(spark, f"{job.folder}/landing/{i}") for i in range(len(histories))]
+    first = max(min(len(landing.batches()) for landing in landings) - 1, 0)
+    for delivery, (after, until) in list(enumerate(pairwise([None, *cuts, None])))[first:]:
+        streams = []
+        for (table, arrival), landing in zip(histories, landings):
+            if delivery not in landing.batches():
+                due = table.where(_due(quoted(arrival), after, until))
+                landing.fill(delivery, due.write.mode("overwrite").parquet)
+            reader = spark.readStream.schema(table.schema)
+            streams.append(reader.parquet(landing.folder, recursiveFileLookup=True))
+        job.start(*streams).awaitTermination()
     return job.result()
 
 
@@ -49,19 +50,24 @@ def backfill_exports(
     job: StreamJob, lines: DataFrame, header: Sequence[str], deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Restore archived lines as CSV files, some files at a time, for a job that reads exports."""
-    with scratch_folder(job.spark) as landing:
-        for delivery in range(deliveries):
+    landing = BatchTable(job.spark, f"{job.folder}/landing")
+    for delivery in range(max(len(landing.batches()) - 1, 0), deliveries):
+        if delivery not in landing.batches():
             due = lines.where(f"pmod(xxhash64(file_name), {deliveries}) = {delivery}")
-            restore_exports(due, header, landing)
-            job.start(stream_export_lines(job.spark, landing)).awaitTermination()
+            landing.fill(delivery, partial(restore_exports, due, header, mode="overwrite"))
+        job.start(stream_export_lines(job.spark, landing.folder)).awaitTermination()
     return job.result()
 
 
-def _even_cuts(table: DataFrame, arrival: str, deliveries: int) -> list[str]:
+def _even_cuts(table: DataFrame, arrival: str, deliveries: int, memory: BatchTable) -> list[str]:
+    """Approximate quantiles of the arrivals. They are stored, so that a resumed run cuts alike."""
     if deliveries == 1:
         return []
-    shares = ", ".join(number(cut / deliveries) for cut in range(1, deliveries))
-    (cuts,) = table.selectExpr(f"percentile_approx({quoted(arrival)}, array({shares}), 99)").first()
+    if not memory.batches():
+        shares = ", ".join(number(cut / deliveries) for cut in range(1, deliveries))
+        quantiles = f"percentile_approx({quoted(arrival)}, array({shares}), 99) AS cuts"
+        memory.write(table.selectExpr(quantiles), batch=0)
+    (cuts,) = memory.newest().first()
     return [f"{array_literal([cut], table.schema[arrival].dataType)}[0]" for cut in cuts or ()]
 
 

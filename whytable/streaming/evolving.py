@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date, datetime
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,13 @@ from whytable.operators.outcomes import labelled_predictions
 from whytable.operators.search import SampledSearch
 from whytable.operators.table import PatternTable, stack_tables
 from whytable.operators.training import TrainingData
-from whytable.sources.batch_tables import BATCH, BatchTable
+from whytable.sources.batch_tables import BATCH, PARTS, BatchTable, EventLog, part_of
 from whytable.streaming.job import StreamJob
+from whytable.streaming.verdicts import LatestVerdicts
+
+# No prediction was made after it arrived, or arrives in the future. Wrong dates stop no clock.
+_PLAUSIBLE_TIME = "least(predicted_at, received_at)"
+_HAS_HAPPENED = f"{_PLAUSIBLE_TIME} < now() + INTERVAL 1 DAY"
 
 
 class EvolvingExplanation(StreamJob):
@@ -30,6 +36,9 @@ class EvolvingExplanation(StreamJob):
     is refitted, and up to ``max_swaps`` times its most dispensable pattern is swapped for the best
     new one. A swap must save more than a pattern's price, which keeps noise from churning it.
 
+    The window ends ``as_of`` the latest plausible time of a prediction. Predictions are filed by day
+    and verdicts reduced to each photo's latest, so a batch reads the window and not the history.
+
     Every batch stores the whole table, with each pattern's ``change``: ``kept``, ``admitted`` or
     ``retired``. Together these versions are the log of changes. An id is never used again.
     """
@@ -49,12 +58,12 @@ class EvolvingExplanation(StreamJob):
         self._start = PatternTable.from_frame(patterns, features)
         self._features = features
         self._size, self._days, self._max_swaps, self._learner = size, days, max_swaps, learner
-        self.events = BatchTable(spark, f"{folder}/events")
         self.versions = BatchTable(spark, f"{folder}/versions")
 
     def prepare(self, log: DataFrame, annotations: DataFrame) -> DataFrame:
+        times = ("predicted_at", "received_at")
         predictions = log.where("pred IN (0, 1)").select(
-            "prediction_id", "photo_id", "predicted_at", *quoted_all(self._features), "pred"
+            "prediction_id", "photo_id", *times, *quoted_all(self._features), "pred"
         )
         verdicts = annotations.where("label IN (0, 1)").select(
             "annotation_id", "photo_id", "annotated_at", "label"
@@ -62,26 +71,34 @@ class EvolvingExplanation(StreamJob):
         return predictions.unionByName(verdicts, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.events.write(batch, batch_id)
-        times, table = new.selectExpr("predicted_at AS as_of"), self._start
-        previous = self.versions.newest(before=batch_id)
+        verdicts = LatestVerdicts(f"{self.folder}/verdicts", batch.dropna(subset="label"), batch_id)
+        new = batch.dropna(subset="pred").selectExpr(
+            "* EXCEPT (annotation_id, annotated_at, label)", part_of("unix_date(date(predicted_at))")
+        )
+        log = EventLog(self.spark, f"{self.folder}/predictions", new.schema)
+        log.append(new, batch_id)
+
+        times = new.where(_HAS_HAPPENED).selectExpr(f"{_PLAUSIBLE_TIME} AS as_of", "-1L AS last_id")
+        table, previous = self._start, self.versions.newest(before=batch_id)
         if previous is not None:
-            times = times.union(previous.select("as_of"))
+            times = times.union(previous.select(times.columns))
             table = PatternTable.from_frame(previous.where("change != 'retired'"), self._features)
-        as_of = times.selectExpr("max(as_of)").first()[0]
+        as_of, last_id = times.selectExpr("max(as_of)", "coalesce(max(last_id), -1)").first()
 
-        events = self.events.read(self.events.batches(before=batch_id + 1))
         time_type = times.schema["as_of"].dataType
-        since = f"{array_literal([as_of], time_type)}[0] - INTERVAL {self._days} DAYS"
-        recent = events.where(f"predicted_at > {since}")
-        labelled = labelled_predictions(recent, events, self._features)
+        end = f"{array_literal([as_of], time_type)}[0]"
+        recent = log.read(self._days_before(as_of)).where(
+            f"predicted_at > {end} - INTERVAL {self._days} DAYS AND predicted_at <= {end}"
+        )
+        labelled = labelled_predictions(recent, verdicts.of(recent), self._features)
         rows = prepare_input(labelled, id_col="prediction_id", features=self._features)
-        with persisted(rows):
-            before, after = self._revise(TrainingData(rows, self._features), table)
+        with persisted(rows), TrainingData(rows, self._features) as data:
+            before, after = self._revise(data, replace(table, last_id=last_id))
 
         keys = StructType().add("as_of", time_type).add("change", "string").add("kl", "double")
+        keys.add("last_id", "long")
         changes = _changes(before.table, after.table)
-        parts = [((as_of, change, after.loss), part) for change, part in changes]
+        parts = [((as_of, change, after.loss, after.table.last_id), part) for change, part in changes]
         columns = ["pattern_id", *self._features, "support", "observation", "multiplier", "gain"]
         self.versions.write(stack_tables(self.spark, parts, keys, columns), batch_id)
 
@@ -90,10 +107,17 @@ class EvolvingExplanation(StreamJob):
         batches = self.versions.batches()
         return self.versions.read(batches).selectExpr(
             f"{BATCH} AS version",
-            f"* EXCEPT ({BATCH})",
+            f"* EXCEPT ({BATCH}, last_id)",
             f"{BATCH} = {batches[-1]} AND change != 'retired' AS is_current",
         )
 
+    def _days_before(self, as_of: datetime | None) -> set[int]:
+        """The parts of the log that the window can touch, in any time zone."""
+        if as_of is None:
+            return set()
+        last = (as_of.date() - date(1970, 1, 1)).days
+        return {day % PARTS for day in range(last - self._days - 1, last + 2)}
+
     def _revise(self, data: TrainingData, table: PatternTable) -> tuple[Fit, Fit]:
         """The table refitted as it is, and the table after any admissions and retirements."""
         (refitted,) = self._learner.fit(data, [table])

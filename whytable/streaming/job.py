@@ -28,6 +28,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Set by a job whose state has a fixed size, however long the stream runs.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -49,12 +52,12 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume: at an interval such as ``"1 minute"``, or else just to catch up.
 
-        The first start fixes the number of ``state_partitions``; it defaults to the session's
-        shuffle partitions.
+        The first start fixes the number of ``state_partitions``; it defaults to the job's own, or
+        else to the session's shuffle partitions.
         """
         conf = self.spark.conf
         settings = {key: conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        if state_partitions:
+        if state_partitions := state_partitions or self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

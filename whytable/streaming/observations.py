@@ -23,6 +23,9 @@ from whytable.operators.table import PatternTable
 from whytable.sources.batch_tables import BatchTable
 from whytable.streaming.job import StreamJob
 
+# So many patterns form at most 65,536 segments, which one state partition holds.
+_SHORT_TABLE = 16
+
 
 class RunningPatternStats(StreamJob):
     """Publishes each pattern's misfit over all rows so far, and whether it ``needs_refit``."""
@@ -40,6 +43,7 @@ class RunningPatternStats(StreamJob):
         super().__init__(spark, folder)
         self._matcher = matcher_for(patterns, features)
         self._threshold = threshold
+        self.state_partitions = 1 if patterns.count() <= _SHORT_TABLE else None
         self.statistics = BatchTable(spark, f"{folder}/statistics")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -71,6 +75,7 @@ class ContinuousRefit(StreamJob):
         self._start = PatternTable.from_frame(patterns, features)
         self._signature = Signature(self._start.fields, [self._start.values])
         self._threshold = threshold
+        self.state_partitions = 1 if len(self._start) <= _SHORT_TABLE else None
         self.versions = BatchTable(spark, f"{folder}/patterns")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

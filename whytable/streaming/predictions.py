@@ -11,7 +11,7 @@ from whytable.functions.calendar import week_start
 from whytable.functions.patterns import constants
 from whytable.functions.sql_text import quoted_all
 from whytable.operators.candidates import gain_order, score_candidates
-from whytable.operators.cells import Cells
+from whytable.operators.lattice import short_ancestors
 from whytable.operators.matching import matcher_for, with_estimate
 from whytable.operators.relational import aggregate, count_outcomes, top_k
 from whytable.sources.batch_tables import BATCH, BatchTable, UpsertTable
@@ -108,8 +108,9 @@ class WeeklyTopPattern(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         features, week = self._features, ["week_start"]
-        cells = Cells.of(count_outcomes(batch, [*week, *features]), features, COUNTS, week)
-        changed = self.counts.accumulate(cells.short_patterns(self._max_constants), batch_id)
+        cells = count_outcomes(batch, [*week, *features])
+        increments = short_ancestors(cells, features, COUNTS, week, self._max_constants)
+        changed = self.counts.accumulate(increments, batch_id)
 
         is_root = f"{constants(quoted_all(features))} = 0"
         revised = changed.where(f"{is_root} AND sum_p > 0 AND sum_p < support").selectExpr(

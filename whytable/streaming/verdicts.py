@@ -5,28 +5,66 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from whytable.functions.sql_text import array_literal
+from whytable.cluster import persisted
 from whytable.operators.outcomes import distinct_predictions, latest_verdicts, with_error_kinds
-from whytable.operators.relational import aggregate
-from whytable.sources.batch_tables import BATCH, BatchTable, UpsertTable
+from whytable.operators.relational import aggregate, join_many_to_many
+from whytable.sources.batch_tables import (
+    BATCH,
+    BatchTable,
+    EventLog,
+    UpsertTable,
+    in_parts,
+    part_of,
+    parts_in,
+)
 from whytable.streaming.job import StreamJob
 
+# Photos are filed by ranges of ids. Where ids grow with time, a batch touches few of those.
+PHOTO_PART = part_of("photo_id div 65536")
+
+
+class LatestVerdicts:
+    """Each photo's latest 0/1 verdict, stored by photo, once a batch of annotations is taken in."""
+
+    def __init__(self, folder: str, annotations: DataFrame, batch_id: int):
+        arrived = latest_verdicts(annotations).selectExpr(
+            "*", "if(false, label, NULL) AS replaced", f"{batch_id} AS since", PHOTO_PART
+        )
+        self._table = UpsertTable(arrived.sparkSession, folder, ["photo_id"], schema=arrived.schema)
+        self._batch_id = batch_id
+        photos = annotations.selectExpr("photo_id", PHOTO_PART)
+        self.touched_parts = parts_in(photos)
+        stored = self._table.read(batch_id, photos.distinct(), self.touched_parts)
+        if stored is not None:
+            moment = "struct(annotated_at, annotation_id)"
+            stored = stored.selectExpr("photo_id", "label AS replaced", f"{moment} AS _moment")
+            both = arrived.drop("replaced").join(stored, "photo_id", "left")
+            arrived = both.where(f"_moment IS NULL OR {moment} > _moment").select(arrived.columns)
+        self._written = self._table.upsert(arrived, batch_id)
+
+    def changes(self) -> DataFrame:
+        """The batch's verdicts that took effect, with the label that each ``replaced``."""
+        return self._written.where(f"since = {self._batch_id}")
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The verdicts on the photos of some rows."""
+        photos = rows.selectExpr("photo_id", PHOTO_PART)
+        return self._table.read(self._batch_id + 1, photos.distinct(), parts_in(photos))
+
 
 class VerdictPairing(StreamJob):
     """Pairs each prediction with every verdict on its photo in the following ``hours``.
 
     It takes the log's stream and the annotations' stream. Either side may be late without limit,
-    so no watermark could ever release a join's state. Past events are therefore kept in a table,
-    of which a batch reads only the times that its own events can pair with.
+    so no watermark could ever release a join's state. Past events are therefore filed by period,
+    and a batch reads only the periods that its own events can pair with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 168):
         super().__init__(spark, folder)
-        self._hours = hours
+        self._period = f"floor(unix_date(date(happened_at)) / {hours // 24 + 1})"
         self._span = f"INTERVAL {hours} HOURS"
-        self.events = BatchTable(spark, f"{folder}/events")
         self.pairs = BatchTable(spark, f"{folder}/pairs")
 
     def prepare(self, log: DataFrame, annotations: DataFrame) -> DataFrame:
@@ -39,32 +77,36 @@ class VerdictPairing(StreamJob):
         return events.dropDuplicates(["is_verdict", "event_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.events.write(batch, batch_id)
-        times = new.selectExpr("min(happened_at)", "max(happened_at)").first()
-        reach = array_literal(times, new.schema["happened_at"].dataType)
-        nearby = self.events.read(self.events.batches(before=batch_id + 1)).where(
-            f"happened_at BETWEEN {reach}[0] - {self._span} AND {reach}[1] + {self._span}"
-        )
-        # A pair belongs to the batch that brought its second half.
-        earlier = nearby.where(f"{BATCH} < {batch_id}")
-        self.pairs.write(self._pair(new, nearby).union(self._pair(earlier, new)), batch_id)
+        with persisted(batch.selectExpr("*", part_of(self._period))) as new:
+            events = EventLog(self.spark, f"{self.folder}/events", new.schema)
+            events.append(new, batch_id)
+            partner = f"{self._period} + if(is_verdict, -1, 1)"
+            reach = new.selectExpr(f"explode(array({self._period}, {partner})) AS period")
+            nearby = events.read(parts_in(reach.selectExpr(part_of("period"))))
+        self.pairs.write(self._pair(nearby, is_new=f"{BATCH} = {batch_id}"), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop(BATCH)
 
-    def _pair(self, predicted: DataFrame, judged: DataFrame) -> DataFrame:
-        """Join on photo and period; a verdict's predictions lie in its period or the one before."""
-        period = f"floor(unix_date(date(happened_at)) / {self._hours // 24 + 1})"
-        predictions = predicted.where("NOT is_verdict").selectExpr(
-            "photo_id", f"{period} AS period", "struct(event_id, happened_at, says) AS made"
+    def _pair(self, events: DataFrame, is_new: str) -> DataFrame:
+        """Join on photo and period; a verdict's predictions lie in its period or the one before.
+
+        A pair belongs to the batch that brought its second half. So a new prediction meets every
+        verdict, and an old one only the new verdicts.
+        """
+        period, event = self._period, "struct(event_id, happened_at, says)"
+        predictions = events.where("NOT is_verdict").selectExpr(
+            "photo_id", f"{period} AS period", f"{is_new} AS is_new", f"{event} AS made"
         )
-        verdicts = judged.where("is_verdict").selectExpr(
+        verdicts = events.where("is_verdict").selectExpr(
             "photo_id",
             f"explode(array({period} - 1, {period})) AS period",
-            "struct(event_id, happened_at, says) AS given",
+            f"explode(if({is_new}, array(true, false), array(true))) AS is_new",
+            f"{event} AS given",
         )
         in_time = f"given.happened_at BETWEEN made.happened_at AND made.happened_at + {self._span}"
-        joined = predictions.join(verdicts, ["photo_id", "period"]).where(in_time)
+        keys = ["photo_id", "period", "is_new"]
+        joined = join_many_to_many(predictions, verdicts, keys).where(in_time)
         pairs = joined.selectExpr(
             "made.event_id AS prediction_id",
             "given.event_id AS annotation_id",
@@ -86,18 +128,18 @@ class ErrorCounts(StreamJob):
         super().__init__(spark, folder)
         self._log = log
         self._features = features
-        self._calls = BatchTable(spark, f"{folder}/calls")
-        self.verdicts = UpsertTable(spark, f"{folder}/verdicts", ["photo_id"])
         self.counts = UpsertTable(spark, f"{folder}/counts", features)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        verdicts = LatestVerdicts(f"{self.folder}/verdicts", batch, batch_id)
+        calls = in_parts(self._calls_per_photo(), verdicts.touched_parts)
         # Per label: 1 if the photo gained it, -1 if it lost it. Each call on it moves alike.
-        changes = self._store_verdicts(batch, batch_id).selectExpr(
+        changes = verdicts.changes().selectExpr(
             "photo_id",
             *(f"int(label = {v}) - int(replaced <=> {v}) AS _became{v}" for v in (0, 1)),
         )
         increments = aggregate(
-            self._calls_per_photo().join(changes.where("_became0 != _became1"), "photo_id"),
+            calls.join(changes.where("_became0 != _became1"), "photo_id"),
             self._features,
             "sum((_became0 + _became1) * (_said0 + _said1)) AS labelled",
             "sum(_became0 * _said1) AS fp",
@@ -108,26 +150,11 @@ class ErrorCounts(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _store_verdicts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the verdicts that take effect, with the label each ``replaced``."""
-        arrived = latest_verdicts(batch)
-        stored = self.verdicts.read(before=batch_id, matching=batch.select("photo_id").distinct())
-        if stored is None:
-            effective = arrived.selectExpr("*", "int(NULL) AS replaced")
-        else:
-            moment = "struct(annotated_at, annotation_id)"
-            stored = stored.selectExpr("photo_id", "label AS replaced", f"{moment} AS _moment")
-            effective = arrived.join(stored, "photo_id", "left")
-            effective = effective.where(f"_moment IS NULL OR {moment} > _moment").drop("_moment")
-        written = self.verdicts.upsert(effective.withColumn("since", F.lit(batch_id)), batch_id)
-        return written.where(f"since = {batch_id}")
-
     def _calls_per_photo(self) -> DataFrame:
         """How often the classifier said 0 and 1, per photo and features. It is computed once."""
-        stored = self._calls.newest()
-        if stored is not None:
-            return stored
         keys = ["photo_id", *self._features]
         predictions = distinct_predictions(self._log.where("pred IN (0, 1)"), [*keys, "pred"])
         calls = aggregate(predictions, keys, "sum(1 - pred) AS _said0", "sum(pred) AS _said1")
-        return self._calls.write(calls, batch=0)
+        calls = calls.selectExpr("*", PHOTO_PART)
+        table = BatchTable(self.spark, f"{self.folder}/calls", calls.schema)
+        return table.newest() if table.batches() else table.write(calls, batch=0)
