@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
 from whytable.functions.sql_text import array_literal
-from whytable.llm.arrays import byte_view, whole_groups
+from whytable.llm.arrays import byte_view
 from whytable.llm.corpus import document_texts
-from whytable.llm.tokenizing import ship_vocabulary, text_tokenizer
+from whytable.llm.tokenizing import TextTokenizer, once_per_worker
+from whytable.operators.blocks import whole_groups
 from whytable.operators.relational import aggregate, running_total
 from whytable.sources.workspace import Workspace
 
@@ -46,10 +47,10 @@ def map_token_lanes(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Have ``process`` turn each lane's blocks into rows. Every document ends with ``end_id``."""
-    vocabulary = ship_vocabulary(docs.sparkSession, tokenizer_path)
+    tokenizer = once_per_worker(docs.sparkSession, tokenizer_path, TextTokenizer)
 
     def tokenized(block: pa.RecordBatch) -> TokenBlock:
-        ids, offsets = text_tokenizer(vocabulary.value).encode(block["text"])
+        ids, offsets = tokenizer().encode(block["text"])
         return TokenBlock(
             block["lane"][0].as_py(),
             block["doc_id"].to_numpy(),

@@ -33,11 +33,11 @@ from whytable.llm.arrays import (
     portions,
     ranges,
     run_offsets,
-    whole_groups,
 )
 from whytable.llm.components import LINKS, link_to_smallest
 from whytable.llm.corpus import document_texts, group_totals, with_text_measures
 from whytable.llm.words import Words
+from whytable.operators.blocks import whole_groups
 from whytable.operators.relational import aggregate
 from whytable.sources.workspace import Workspace, stored
 

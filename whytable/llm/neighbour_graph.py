@@ -28,9 +28,9 @@ from whytable.llm.arrays import (
     owners,
     ranges,
     run_offsets,
-    whole_groups,
 )
 from whytable.llm.corpus import group_totals, one_row_per_id
+from whytable.operators.blocks import whole_groups
 from whytable.operators.relational import aggregate, first_rows, top_k
 from whytable.sources.workspace import Workspace, stored
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from whytable.llm.arrays import binary_array, ranges
 from whytable.llm.lanes import BLOCK_BYTES, TokenBlock, map_token_lanes
-from whytable.llm.tokenizing import text_tokenizer
+from whytable.llm.tokenizing import TextTokenizer
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -60,7 +60,7 @@ def pack_sequences(
     needs. Rows without an id are left out, of rows that share one the greatest text counts, and
     other columns are ignored. Ties go to the later cut. No documents give no pieces.
     """
-    sentence_ends = text_tokenizer(Path(tokenizer_path).read_bytes()).tokens_ending_with(".!?")
+    sentence_ends = TextTokenizer(Path(tokenizer_path).read_bytes()).tokens_ending_with(".!?")
 
     def pack_lane(blocks: Iterator[TokenBlock]) -> Iterator[pa.RecordBatch]:
         packed = 0

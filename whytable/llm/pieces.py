@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from whytable.llm.arrays import binary_array, byte_view, text_portions
 from whytable.llm.corpus import with_text_measures
-from whytable.llm.tokenizing import TOKEN, ChunkedEncoder, ship_vocabulary
+from whytable.llm.tokenizing import TOKEN, ChunkedEncoder, once_per_worker
 
 _SPACE_MARK = "▁"
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
@@ -41,12 +41,11 @@ def encode_pieces(
     A null text is empty and has only the begin and end ids. Long texts are encoded whole. Merges
     of equal score apply leftmost first. Other columns and repeated rows pass through.
     """
-    model = ship_vocabulary(docs.sparkSession, model_path)
+    codec = once_per_worker(docs.sparkSession, model_path, PieceCodec)
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        codec = piece_codec(model.value)
-        ids, offsets = codec.encode(texts, begin_and_end)
-        decoded = {"decoded": codec.decode(ids, offsets)} if decode else {}
+        ids, offsets = codec().encode(texts, begin_and_end)
+        decoded = {"decoded": codec().decode(ids, offsets)} if decode else {}
         return {"ids": binary_array(ids, offsets), **decoded}
 
     columns = "ids binary, decoded string" if decode else "ids binary"
@@ -59,14 +58,13 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     Null ids give an empty text, and bytes that form no character give U+FFFD. An id outside the
     vocabulary is an error.
     """
-    model = ship_vocabulary(encoded.sparkSession, model_path)
+    codec = once_per_worker(encoded.sparkSession, model_path, PieceCodec)
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        codec = piece_codec(model.value)
         views = map(byte_view, text_portions(packed.fill_null(b""), _PORTION_BYTES))
         return pa.concat_arrays(
-            [codec.decode(data.view(TOKEN), edges // TOKEN.itemsize) for data, edges in views]
+            [codec().decode(data.view(TOKEN), edges // TOKEN.itemsize) for data, edges in views]
         )
 
     return encoded.withColumn("decoded", decode("ids"))
@@ -196,12 +194,6 @@ class PieceCodec:
             raise ValueError("the SentencePiece model does not encode by merges alone")
 
 
-@lru_cache(maxsize=1)
-def piece_codec(model: bytes) -> PieceCodec:
-    """The worker's codec for a model, whose caches thus serve task after task."""
-    return PieceCodec(model)
-
-
 def _longest_prefix(piece: str, pieces: set[str]) -> str:
     prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
     return next((prefix for prefix in prefixes if prefix in pieces), piece[0])

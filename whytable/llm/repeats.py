@@ -23,18 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whytable.llm.arrays import (
-    byte_view,
-    eight_bytes_at,
-    mix,
-    owners,
-    portions,
-    run_offsets,
-    whole_groups,
-)
+from whytable.llm.arrays import byte_view, eight_bytes_at, mix, owners, portions, run_offsets
 from whytable.llm.corpus import group_totals, one_row_per_id
 from whytable.llm.spans import gaps, let, merged
 from whytable.llm.suffix_array import suffix_arrays
+from whytable.operators.blocks import whole_groups
 from whytable.operators.relational import aggregate
 from whytable.sources.workspace import Workspace, stored
 

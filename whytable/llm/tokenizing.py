@@ -9,19 +9,20 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, whitespace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from whytable.llm.arrays import binary_array, byte_view
 
+T = TypeVar("T")
+
 TOKEN = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -46,11 +47,22 @@ _WORD_SPLITTERS = [
 ]
 
 
-def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """Broadcast a local tokenizer file of a checked size, so that executors need no copy."""
+def once_per_worker(spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
+    """Broadcast a local tokenizer file of a checked size, for tasks to ``build`` something from.
+
+    A Python worker keeps a broadcast value while its tasks use it. What is built stays inside that
+    value, so its caches serve task after task and are freed with the job.
+    """
     if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    shipped = spark.sparkContext.broadcast({"file": Path(path).read_bytes()})
+
+    def built() -> T:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["file"])
+        return shipped.value["built"]
+
+    return built
 
 
 class ChunkedEncoder:
@@ -141,12 +153,6 @@ class TextTokenizer:
         return encoded
 
 
-@lru_cache(maxsize=1)
-def text_tokenizer(definition: bytes) -> TextTokenizer:
-    """The worker's tokenizer for a file, whose cache thus serves task after task."""
-    return TextTokenizer(definition)
-
-
 def _encodes_words_apart(settings: dict) -> bool:
     normalizers = (settings["normalizer"] or {}).get("normalizers")
     return (

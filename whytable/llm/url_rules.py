@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
 from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -16,7 +15,10 @@ ALLOW, BLOCK = "allow", "block"
 
 # Every Python worker holds the trie, at roughly 600 bytes a rule.
 MAX_RULES = 500_000
-MAX_RULE_LENGTH = 2048
+MAX_RULE_LENGTH = 512
+
+# The key of a node's own rules, which can be neither a label nor a segment.
+_OWN = "?"
 
 _LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -30,53 +32,43 @@ class UrlRule(NamedTuple):
     path: str = "/"
 
 
-@dataclass(slots=True)
-class _Node:
-    children: dict[str, _Node] = field(default_factory=dict)
-    # By what the rule's path has after its last slash, which may be the start of a segment.
-    rules: dict[str, UrlRule] = field(default_factory=dict)
-
+def build_trie(rules: Iterable[UrlRule]) -> dict:
+    """Nested dicts with the rules under their host's labels, last first, then their path's segments.
 
-class RuleTrie:
-    """Rules under their host's labels, last first, and then under their path's segments.
-
-    A segment's key ends with its slash, which keeps it apart from the labels.
+    A segment's key ends with its slash, which keeps it apart from the labels. A node's own rules
+    are filed by what their path has after its last slash, which may be the start of a segment.
     """
-
-    def __init__(self, rules: Iterable[UrlRule]):
-        self._root = _Node()
-        rules = list(islice(rules, MAX_RULES + 1))
-        if len(rules) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} URL rules are too many to broadcast")
-        for verdict, host, path in rules:
-            self._add(UrlRule(verdict, host.translate(_LOWER_CASE), path))
-
-    def _add(self, rule: UrlRule) -> None:
-        if rule.verdict not in (ALLOW, BLOCK) or not rule.host or "/" in rule.host:
-            raise ValueError(f"{rule} needs a host without a slash, and '{ALLOW}' or '{BLOCK}'")
-        if len(rule.host + rule.path) > MAX_RULE_LENGTH:
-            raise ValueError(f"a rule for {rule.host[:80]} is over {MAX_RULE_LENGTH} characters")
-        *segments, tail = rule.path.split("/")
-        node = self._root
-        for key in (*reversed(rule.host.split(".")), *(f"{segment}/" for segment in segments)):
-            node = node.children.setdefault(key, _Node())
-        if rule.verdict == BLOCK or tail not in node.rules:
-            node.rules[tail] = rule
-
-    def longest_match(self, host: str, path: str) -> UrlRule | None:
-        """The fitting rule with the most host labels, and among those with the longest path."""
-        best, domain, segments = None, self._root, path.split("/")
-        for label in reversed(host.split(".")):
-            if (domain := domain.children.get(label)) is None:
+    rules, root = list(islice(rules, MAX_RULES + 1)), {}
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} URL rules are too many to broadcast")
+    for verdict, host, path in rules:
+        if len(host + path) > MAX_RULE_LENGTH:
+            raise ValueError(f"a rule for {host[:80]} is over {MAX_RULE_LENGTH} characters")
+        if verdict not in (ALLOW, BLOCK) or not host or "/" in host:
+            raise ValueError(f"{host + path} needs a host without a slash, and {ALLOW} or {BLOCK}")
+        host, node = host.translate(_LOWER_CASE), root
+        *segments, tail = path.split("/")
+        for key in (*reversed(host.split(".")), *(f"{segment}/" for segment in segments), _OWN):
+            node = node.setdefault(key, {})
+        if verdict == BLOCK or tail not in node:
+            node[tail] = host + path, verdict
+    return root
+
+
+def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
+    """The name and verdict of the fitting rule with most host labels, then the longest path."""
+    best, domain, segments = None, trie, path.split("/")
+    for label in reversed(host.split(".")):
+        if (domain := domain.get(label)) is None:
+            break
+        node = domain
+        for segment in segments:
+            if own := node.get(_OWN):
+                tails = (segment[:n] for n in range(min(len(segment), MAX_RULE_LENGTH), -1, -1))
+                best = next((own[tail] for tail in tails if tail in own), best)
+            if (node := node.get(f"{segment}/")) is None:
                 break
-            node = domain
-            for segment in segments:
-                if node.rules:
-                    tails = (segment[:n] for n in range(min(len(segment), MAX_RULE_LENGTH), -1, -1))
-                    best = next((node.rules[tail] for tail in tails if tail in node.rules), best)
-                if (node := node.children.get(f"{segment}/")) is None:
-                    break
-        return best
+    return best
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW) -> DataFrame:
@@ -95,14 +87,13 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be '{ALLOW}' or '{BLOCK}'")
-    trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules))
+    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 
     @F.arrow_udf("rule string, verdict string")
     def match_rules(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = list(map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist()))
-        names = pa.array([rule and rule.host + rule.path for rule in found], pa.string())
-        verdicts = pa.array([rule.verdict if rule else default for rule in found], pa.string())
-        return pa.StructArray.from_arrays([names, verdicts], ["rule", "verdict"])
+        urls = zip(hosts.to_pylist(), paths.to_pylist())
+        found = [longest_match(trie.value, *url) or (None, default) for url in urls]
+        return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
     url = F.expr("coalesce(string(url), '')")
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
