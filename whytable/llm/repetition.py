@@ -25,7 +25,7 @@ class RepetitionRules:
     """The limits of a text that is kept.
 
     The base rules ask for ``min_words``, of which at most ``max_repeat_percent`` lie in repeated
-    windows of ``window`` words. The other limits are shares of the characters in words. Coverage
+    windows of ``window`` words. Shares are of the characters in words. Coverage
     by n-grams counts the first occurrence too, and healthy prose repeats short phrases, so those
     limits fall as n-grams lengthen.
     """
@@ -37,7 +37,7 @@ class RepetitionRules:
         default_factory=lambda: {3: 0.7, 5: 0.5, 8: 0.4, 12: 0.35}
     )
     max_line_share: float = 0.3
-    max_symbol_share: float = 0.2
+    max_symbols_per_word: float = 0.25
 
 
 def judge_repetition(docs: DataFrame, rules: RepetitionRules | None = None) -> DataFrame:
@@ -63,12 +63,13 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules | None = None) -> D
         partial(_measure, window=rules.window, lengths=tuple(rules.max_ngram_shares)),
         ", ".join(f"{name} long" for name in (*_COUNTS, *shares)),
     )
-    shares |= {"dup_line_chars": rules.max_line_share, "n_symbols": rules.max_symbol_share}
+    shares |= {"dup_line_chars": rules.max_line_share}
     base = {
         "n_words": f"n_words < {rules.min_words}",
         "n_repeat_words": f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
     }
     broken = base | {name: f"{name} > {share} * word_chars" for name, share in shares.items()}
+    broken["n_symbols"] = f"n_symbols > {rules.max_symbols_per_word} * n_words"
     cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in broken.items())
     return measured.withColumns(
         {
