@@ -23,7 +23,7 @@ def link_to_smallest(links: DataFrame, work: Workspace, per_task: int = 1_000_00
     a logarithmic number of turns, and never gather a node's neighbours in one place.
     """
     links = work.store(links)
-    dealt = links.repartition(links.count() // per_task + 1, "low")
+    dealt = links.repartition(links.count() // per_task + 1, "high", "low")
     links = work.store(dealt.mapInArrow(partial(_shorten, limit=per_task), LINKS), links)
     while not _are_stars(links):
         links = work.store(_small_star(_large_star(links)), links)
