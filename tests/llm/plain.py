@@ -38,8 +38,8 @@ def smallest_reachable(nodes, links):
 
 def near_duplicate_groups(texts):
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    overlapping = ((a, b) for a, b in combinations(sets, 2) if not sets[a].isdisjoint(sets[b]))
-    links = [(a, b) for a, b in overlapping if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    common = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    links = [(a, b) for a, b, n in common if n and 4 * n >= 3 * len(sets[a] | sets[b])]
     label = smallest_reachable(sets, links)
     return {i: (i, len(sets[i]), label[i], label[i] == i) for i in sets}
 

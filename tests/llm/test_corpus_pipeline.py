@@ -23,7 +23,8 @@ CLEANED = {i: TEXTS[i] for i in (1, 4, 10)} | {5: f" {TAIL}", 6: f"{prose(4, 40)
 
 
 def documents(spark):
-    rows = [(i, text, None, "web", None if i == 1 else len(text or "")) for i, text in TEXTS.items()]
+    lengths = {i: len(text or "") for i, text in TEXTS.items()} | {1: None}
+    rows = [(i, text, None, "web", lengths[i]) for i, text in TEXTS.items()]
     return spark.createDataFrame([*rows, rows[0], (None, prose(6, 50), "en", None, 1)], COLUMNS)
 
 

@@ -1,5 +1,5 @@
 import zlib
-from itertools import combinations, groupby, pairwise
+from itertools import combinations, groupby
 
 import numpy as np
 from hypothesis import given
@@ -26,7 +26,8 @@ def test_cuts_are_as_cheap_as_the_best_of_all_choices(steps):
     penalties = dict(zip(positions, [0, *(penalty for _, penalty in steps)]))
 
     def cost(cuts):
-        return sum(10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts))
+        padding = 10 - np.diff(cuts)
+        return padding.sum() + sum(map(penalties.get, cuts)) if padding.min() >= 0 else np.inf
 
     choices = (inner for n in range(len(steps)) for inner in combinations(positions[1:-1], n))
     cuts = cheapest_cuts(positions, np.array([*penalties.values()]), 10)
@@ -78,4 +79,5 @@ def test_no_documents(spark):
 
 
 def test_job(spark):
-    assert padding_share(jobs.packed_pieces(spark, tables()).collect(), column_by_id(tables())) < 0.02
+    pieces = jobs.packed_pieces(spark, tables()).collect()
+    assert padding_share(pieces, column_by_id(tables())) < 0.02

@@ -62,9 +62,9 @@ def test_no_documents(spark):
 
 
 def test_job(spark):
-    expected = {
-        i: (i, len(ids), *(sha256(x).hexdigest() for x in (packed(ids), library.decode(ids).encode())))
-        for i, text in column_by_id(tables()).items()
-        for ids in [library.encode(text)]
-    }
+    expected = {}
+    for i, text in column_by_id(tables()).items():
+        ids = library.encode(text)
+        contents = packed(ids), library.decode(ids).encode()
+        expected[i] = (i, len(ids), *(sha256(content).hexdigest() for content in contents))
     assert by_id(jobs.piece_round_trip(spark, tables())) == expected

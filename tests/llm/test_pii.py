@@ -93,7 +93,8 @@ def test_redaction_merges_overlaps_and_keeps_the_rest(spark, model):
     texts = [None, "", "a@b.cd", "tel +4222222222222 ok", f"{filler} 10.0.0.1\n{filler} a@b.cd"]
     docs = frame_of(spark, texts, pii="1", line="2", value="3")
     rows = redact_pii(docs.union(docs), model, mask="#").orderBy("doc_id").collect()
-    assert [row.redacted for row in rows[::2]] == [None, "", "#", "tel # ok", f"{filler} #\n{filler} #"]
+    expected = [None, "", "#", "tel # ok", f"{filler} #\n{filler} #"]
+    assert [row.redacted for row in rows[::2]] == expected
     assert rows[::2] == rows[1::2] and (rows[0].line, rows[0].value) == (2, 3)
 
 

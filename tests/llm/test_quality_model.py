@@ -48,7 +48,8 @@ def test_attention_finds_the_one_bad_passage(spark):
 def test_odd_documents_and_labels(spark, monkeypatch):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 64_000)]
     docs = frame_of(spark, texts, score="'x'", label="1", features="2")
-    lines = [(i, i % 2) for i in range(len(texts))] + [(None, 1), (0, None), (1, 7), (2, 1), (99, 0)]
+    lines = [(i, i % 2) for i in range(len(texts))]
+    lines += [(None, 1), (0, None), (1, 7), (2, 1), (99, 0)]
     train, seen = quality_model.train, []
     monkeypatch.setattr(quality_model, "train", lambda *given: seen.extend(given) or train(*given))
     labels = spark.createDataFrame(lines, LABELS)
@@ -76,6 +77,7 @@ def test_job_is_accurate_on_labels_that_it_never_reads(spark, tmp_path):
     assert np.mean([rows[i].predicted == quality[i] for i in held_out]) > 0.97
 
     flipped = [1 - label if i in held_out else label for i, label in quality.items()]
-    pq.write_table(pa.table({"doc_id": [*quality], "quality": flipped}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": [*quality], "quality": flipped})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{tables('sf0.01')}/documents.parquet")
     assert by_id(jobs.quality_scores(spark, str(tmp_path))) == rows

@@ -6,8 +6,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import plain
-from tests.llm.samples import ODD_TEXTS, by_id, column_by_id, edited, frame_of, prose, tables
-from tests.llm.samples import with_bad_ids
+from tests.llm.samples import (
+    ODD_TEXTS,
+    by_id,
+    column_by_id,
+    edited,
+    frame_of,
+    prose,
+    tables,
+    with_bad_ids,
+)
 from whytable.llm import jobs
 from whytable.llm.arrays import offsets_of
 from whytable.llm.repeats import remove_repeats

@@ -32,11 +32,13 @@ def test_odd_urls(spark):
         "HTTP://É.EXAMPLE.com/en/\n#x": ("É.example.com", "/en/\n", "example.com/en/", BLOCK),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/en": ("example.com", "/en", "com/", ALLOW),
-        "://www.example.com/en/?u=x://net/es/": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        "://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        "http://a.org/?u=http://net/es/": ("a.org", "/", None, ALLOW),
         "http://example.net:80/es/": ("example.net:80", "/es/", None, ALLOW),
         f"http://{long_host}{long_path}": (long_host, long_path, "net/fr/", BLOCK),
     }
-    pages = spark.createDataFrame([(url, 1, 2) for url in cases] * 2, "url string, HOST int, rule int")
+    columns = "url string, HOST int, rule int"
+    pages = spark.createDataFrame([(url, 1, 2) for url in cases] * 2, columns)
     rows = judge_urls(pages, jobs.CRAWL_RULES).collect()
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == [*cases.values()] * 2
     assert judge_urls(pages.limit(0), jobs.CRAWL_RULES).collect() == []

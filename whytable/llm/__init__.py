@@ -1 +1,11 @@
-"""Operators that prepare a text corpus for training language models."""
+"""Operators that prepare a text corpus for training language models.
+
+Each has a module of its own, and needs only the packages that this module imports:
+
+- cleaning: ``repetition``, ``quality_model``, ``url_rules``, ``pii``
+- deduplication: ``near_duplicates``, ``repeats``
+- search: ``neighbour_graph``, ``graph_search``
+- tokens: ``pieces``, ``packing``, ``token_store``
+
+``corpus`` states what all of them assume about their input, and ``jobs`` applies them to tables.
+"""

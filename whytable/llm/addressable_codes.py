@@ -61,7 +61,8 @@ def encode(numbers: np.ndarray, widths: Sequence[int] | None = None) -> list[Lev
         chunks = _packed(numbers & (1 << width) - 1, width)
         levels.append(Level(width, len(numbers), chunks, bitmap, ranks))
         numbers = rest.compress(continues)
-    return [*levels, Level(widths[-1], len(numbers), _packed(numbers, widths[-1]), nothing, nothing)]
+    last = Level(widths[-1], len(numbers), _packed(numbers, widths[-1]), nothing, nothing)
+    return [*levels, last]
 
 
 def best_widths(numbers: np.ndarray) -> list[int]:

@@ -67,7 +67,8 @@ class GatedAttention:
         d_gated = np.outer(d_relevance, w["relevance"])
         d_content = d_gated * gate * (1 - content**2)
         d_gate = d_gated * content * gate * (1 - gate)
-        d_encoded = attention[:, None] * d_pooled + d_content @ w["content"].T + d_gate @ w["gate"].T
+        d_encoded = attention[:, None] * d_pooled
+        d_encoded += d_content @ w["content"].T + d_gate @ w["gate"].T
         d_encoder = d_encoded * (1 - encoded**2)
         return {
             "encoder": inputs.T @ d_encoder,

@@ -65,7 +65,8 @@ def _visit(
     """Score the nodes that the frontier's ``links`` lead to, and keep those above its ``floor``."""
     shard = f"pmod(xxhash64(node), {n_shards}) AS shard"
     by_query = frontier.select("query_id", "floor", "links").repartition("query_id")
-    wanted = by_query.selectExpr("query_id", "floor", "explode(links) AS node").selectExpr("*", shard)
+    wanted = by_query.selectExpr("query_id", "floor", "explode(links) AS node")
+    wanted = wanted.selectExpr("*", shard)
     requests = aggregate(wanted, ["query_id", "shard", "floor"], "collect_set(node) AS candidates")
     addressed = requests.join(asked.select("query_id", "unit"), "query_id")
     return (
@@ -84,12 +85,13 @@ def _serve_shards(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
         shards = batch["shard"].to_numpy()
         is_request = batch["query_id"].is_valid().to_numpy(zero_copy_only=False)
         for start, stop in pairwise(run_offsets(shards, is_request)):
-            rows, is_held = batch[start:stop], shards[start] == held_shard
+            rows, shard = batch[start:stop], shards[start]
             if is_request[start]:
                 parts = portions(list_view(rows["candidates"])[1], _CANDIDATES_AT_ONCE)
                 yield from (_score(rows[part], held, width) for part in parts)
             else:
-                held, held_shard = pa.concat_batches([held, rows]) if is_held else rows, shards[start]
+                held = pa.concat_batches([held, rows]) if shard == held_shard else rows
+                held_shard = shard
 
 
 def _score(requests: pa.RecordBatch, shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -134,5 +136,6 @@ def _ranked(found: DataFrame, asked: DataFrame, graph: NeighbourGraph, k: int) -
     )
     norms = " * ".join(f"sqrt({dot_product(name, name)})" for name in ("query", "embedding"))
     cosine = f"{dot_product('query', 'embedding')} / ({norms}) AS score"
-    best = top_k(pairs.selectExpr("query_id", "vec_id", cosine), ["-score", "vec_id"], k, ["query_id"])
+    scored = pairs.selectExpr("query_id", "vec_id", cosine)
+    best = top_k(scored, ["-score", "vec_id"], k, ["query_id"])
     return best.selectExpr("query_id", "position AS rank", "vec_id", "score")

@@ -6,7 +6,8 @@ _COVERAGE = ", ".join(
 
 REPETITION_VERDICTS = rf"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -68,6 +69,7 @@ WITH rules(verdict, rule_host, rule_path) AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
-FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host)
+    AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """

@@ -115,7 +115,8 @@ def build_neighbour_graph(embeddings: DataFrame, descent: Descent = Descent()) -
     lengths = aggregate(usable.selectExpr("size(embedding) AS size"), ["size"], "count(*) AS n")
     dimension, _ = first_rows(lengths, ["-n", "size"], 1).first() or (0, 0)
     usable = usable.where(f"size(embedding) = {dimension}")
-    rows = stored(usable.join(group_totals(usable, "embedding", "min(vec_id) AS node"), "embedding"))
+    first_ids = group_totals(usable, "embedding", "min(vec_id) AS node")
+    rows = stored(usable.join(first_ids, "embedding"))
     distinct = rows.where("vec_id = node")
     n_nodes, width = distinct.count(), 2 * descent.degree
     cells = Cells(dimension, max(n_nodes // descent.degree, 1), descent.seed)

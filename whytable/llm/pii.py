@@ -45,10 +45,10 @@ def train_pii_model(docs: DataFrame) -> PiiModel:
     evidence = np.reshape([row["evidence"] for row in rows], (-1, len(LABELERS) + len(TRAITS)))
     cast, traits = np.hsplit(evidence, [len(LABELERS)])
     accuracies = estimate_accuracies(cast, counts)
+    own_counts = {kind.name: counts * (kinds == kind.name) for kind in KINDS if not kind.base}
     weights = {
-        kind.name: train_classifier(cast, traits, counts * (kinds == kind.name), accuracies).tolist()
-        for kind in KINDS
-        if not kind.base
+        name: train_classifier(cast, traits, own, accuracies).tolist()
+        for name, own in own_counts.items()
     }
     return PiiModel(dict(zip(LABELERS, accuracies.tolist())), weights)
 
@@ -73,7 +73,8 @@ def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.6) -> DataFr
     names = ", ".join(text(kind.name) for kind in KINDS)
     in_order = f"flatten(transform(array({names}), name -> filter(spans, s -> s.kind = name)))"
     plain = "named_struct('kind', s.kind, 'start', s.start, 'end', s.end)"
-    return docs.withColumn("pii", F.expr(let(f"transform({in_order}, s -> {plain})", spans=accepted)))
+    found = let(f"transform({in_order}, s -> {plain})", spans=accepted)
+    return docs.withColumn("pii", F.expr(found))
 
 
 def redact_pii(

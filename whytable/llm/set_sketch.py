@@ -54,8 +54,8 @@ class JointLikelihood:
         for _ in range(_BISECTIONS):
             ratios = self._counts / self._probabilities(similarity)
             falls = self._shares[::-1] / self._unclaimed(similarity)
-            step = step / 2
-            similarity = similarity + step * np.sign(np.sum(falls * (ratios[2] - ratios[:2]), axis=0))
+            slope, step = np.sum(falls * (ratios[2] - ratios[:2]), axis=0), step / 2
+            similarity = similarity + step * np.sign(slope)
         return similarity
 
     def _unclaimed(self, similarity: np.ndarray | float) -> np.ndarray:

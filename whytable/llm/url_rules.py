@@ -33,7 +33,7 @@ class UrlRule(NamedTuple):
 
 
 def build_trie(rules: Iterable[UrlRule]) -> dict:
-    """Nested dicts with the rules under their host's labels, last first, then their path's segments.
+    """Nested dicts with the rules under their host's labels, last first, then their path segments.
 
     A segment's key ends with its slash, which keeps it apart from the labels. A node's own rules
     are filed by what their path has after its last slash, which may be the start of a segment.
