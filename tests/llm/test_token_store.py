@@ -21,7 +21,12 @@ from tests.llm.samples import (
 )
 from whytable.llm import addressable_codes as codes
 from whytable.llm import jobs, lanes, tokenizing
-from whytable.llm.token_store import TokenShard, look_up_tokens, read_token_store, write_token_store
+from whytable.llm.token_store import (
+    TokenSection,
+    look_up_tokens,
+    read_token_store,
+    write_token_store,
+)
 
 TOKENIZER = jobs.vocabulary_path(jobs.WORD_TOKENIZER)
 
@@ -74,8 +79,8 @@ def test_odd_documents_come_back(spark, tmp_path, monkeypatch):
     texts = [*ODD_TEXTS, *(prose(i, 90) for i in range(20)), prose(0, 20_000), *ODD_TEXTS]
     texts = {(7 - i) * 10**15: text for i, text in enumerate(texts)}
     docs, folder = with_bad_ids(frame_of(spark, texts, lane="'x'", ids="1")), f"{tmp_path}/a store"
-    manifest = write_token_store(docs, TOKENIZER, 2, folder, shard_bytes=1000).collect()
-    assert len(manifest) > 8
+    manifest = write_token_store(docs, TOKENIZER, 2, folder, section_bytes=1000).collect()
+    assert len(manifest) > len({section.file for section in manifest}) > 3
 
     ids = [library_ids(texts[i]) + [2] for i in sorted(texts)]
     starts, stream = accumulate(map(len, ids), initial=0), [i for own in ids for i in own]
@@ -89,9 +94,10 @@ def test_odd_documents_come_back(spark, tmp_path, monkeypatch):
         write_token_store(docs, TOKENIZER, 2, folder)
 
     # The damage is made up for the test.
-    (tmp_path / "torn").write_bytes(Path(folder, manifest[0].file).read_bytes()[:-8])
+    last = max(manifest, key=lambda section: section.start)
+    (tmp_path / "torn").write_bytes(Path(folder, last.file).read_bytes()[:-8])
     with pytest.raises(ValueError, match="length"):
-        TokenShard(str(tmp_path / "torn"))
+        TokenSection(str(tmp_path / "torn"), last.at, last.n_bytes)
 
 
 def test_no_documents(spark, tmp_path):

@@ -1,7 +1,8 @@
 """Token ids on disk as directly addressable codes, so that a trainer can read any token at once.
 
-A store is a folder of shard files and a Parquet ``manifest``, which is written last and lists the
-shards with the position of each in the whole stream. A shard is made of little-endian 64-bit words:
+A store is a folder of shard files, one per lane, and a Parquet ``manifest``. A file is a sequence
+of self-contained *sections*. The manifest is written last, and lists where each section lies in its
+file and in the whole stream of tokens. A section is made of little-endian 64-bit words:
 
     magic, number of documents, number of levels
     per level: width, size, words of chunks, words of bitmap, words of rank directory
@@ -14,12 +15,15 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from whytable.cluster import locate
 from whytable.llm import addressable_codes as codes
 from whytable.llm.arrays import binary_array, offsets_of, portions, run_offsets
 from whytable.llm.lanes import BLOCK_BYTES, TokenBlock, map_token_lanes
@@ -29,87 +33,94 @@ from whytable.sources.folders import find
 from whytable.sources.workspace import Workspace
 
 _MAGIC = int.from_bytes(b"TOKDAC01", "little")
-_SHARDS = "file string, first_doc_id long, n_docs long, n_tokens long, n_bytes long"
+_SECTIONS = "file string, at long, n_bytes long, first_doc_id long, n_docs long, n_tokens long"
 _TOKENS_AT_ONCE = 1 << 17
-_SHARDS_PER_TASK = 32
+_SECTIONS_PER_TASK = 32
 
-# Positions meet their shards by an equi-join on stretches of this many tokens.
+# Positions meet their sections by an equi-join on stretches of this many tokens.
 _STRETCH = 1 << 18
 
 
 def write_token_store(
-    docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, shard_bytes: int = BLOCK_BYTES
+    docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, section_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Tokenize the documents into a new store, in ``doc_id`` order, and return its manifest.
 
-    ``folder`` is a path or URL that all executors can reach with PyArrow; a store that is already
-    there is an error. Each shard holds about ``shard_bytes`` of text. Its name and content depend
-    only on the input and it appears by a rename, so a task may be lost or run twice.
+    ``folder`` must be on a shared mount, HDFS or an object store that PyArrow supports; a store
+    that is already there is an error. A section holds about ``section_bytes`` of text. A file's
+    name and content depend only on the input and it appears by a rename, so a task may be lost or
+    run twice.
 
     Every document ends with ``end_id``, which is all that a null or empty text has. A long text
-    stays whole in one shard. Rows without an id are left out, of rows that share one the greatest
-    text counts, and other columns are ignored. No documents give a store without shards.
+    stays whole in one section. Rows without an id are left out, of rows that share one the
+    greatest text counts, and other columns are ignored. No documents give a store without files.
     """
-    spark = docs.sparkSession
+    spark, shared = docs.sparkSession, _qualified(docs.sparkSession, folder)
     if find(spark, folder, "manifest"):
         raise FileExistsError(f"{folder} already holds a token store")
 
     def write_lane(blocks: Iterator[TokenBlock]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(blocks):
-            name, words = f"shard-{block.lane:06d}-{number:05d}.dac", _shard_words(block)
-            _publish(words, folder, name)
-            sizes = {"n_docs": len(block.doc_ids), "n_tokens": len(block.ids)}
-            entry = {"file": name, "first_doc_id": block.doc_ids[0], **sizes}
-            yield pa.RecordBatch.from_pylist([entry | {"n_bytes": words.nbytes}])
+        for lane, own in groupby(blocks, lambda block: block.lane):
+            name, entries = f"shard-{lane:06d}.dac", []
+            with _published(shared, name) as file:
+                for block in own:
+                    words = _section_words(block)
+                    place = {"file": name, "at": file.tell(), "n_bytes": words.nbytes}
+                    sizes = {"n_docs": len(block.doc_ids), "n_tokens": len(block.ids)}
+                    entries.append(place | {"first_doc_id": block.doc_ids[0]} | sizes)
+                    file.write(pa.py_buffer(words))
+            yield pa.RecordBatch.from_pylist(entries)
 
     with Workspace(spark) as work:
-        shards = map_token_lanes(docs, tokenizer_path, end_id, write_lane, _SHARDS, shard_bytes)
-        listed = work.store(shards.selectExpr("*", "0 AS store"))
-        placed = running_total(listed, ["store"], "first_doc_id", "n_tokens")
-        placed.selectExpr(*shards.columns, "before AS start").write.parquet(f"{folder}/manifest")
+        listed = map_token_lanes(docs, tokenizer_path, end_id, write_lane, _SECTIONS, section_bytes)
+        written = work.store(listed.selectExpr("*", "0 AS store"))
+        placed = running_total(written, ["store"], "first_doc_id", "n_tokens")
+        placed.selectExpr(*listed.columns, "before AS start").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A store's shards: ``file``, ``first_doc_id``, sizes, and ``start`` in the token stream."""
-    return spark.read.schema(f"{_SHARDS}, start long").parquet(f"{folder}/manifest")
+    """A store's sections: ``file``, the byte that each is ``at``, its sizes and its ``start``."""
+    return spark.read.schema(f"{_SECTIONS}, start long").parquet(f"{folder}/manifest")
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: ``doc_id``, ``start`` in the stream, ``n_tokens``, packed ``ids``."""
+    shared = _qualified(spark, folder)
 
-    def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_sections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            shard = TokenShard(f"{folder}/{entry['file']}")
-            for part in portions(np.diff(shard.offsets), _TOKENS_AT_ONCE):
-                offsets = shard.offsets[part.start : part.stop + 1]
-                ids = shard.take_range(offsets[0], offsets[-1])
+            section = TokenSection(f"{shared}/{entry['file']}", entry["at"], entry["n_bytes"])
+            for part in portions(np.diff(section.offsets), _TOKENS_AT_ONCE):
+                offsets = section.offsets[part.start : part.stop + 1]
+                ids = section.take_range(offsets[0], offsets[-1])
                 yield pa.record_batch(
                     {
-                        "doc_id": shard.doc_ids[part],
+                        "doc_id": section.doc_ids[part],
                         "start": entry["start"] + offsets[:-1],
                         "n_tokens": np.diff(offsets),
                         "ids": binary_array(ids, offsets - offsets[0]),
                     }
                 )
 
-    manifest = read_manifest(spark, folder).select("file", "start")
-    tasks = max(manifest.count() // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    manifest = read_manifest(spark, folder)
+    tasks = max(manifest.count() // _SECTIONS_PER_TASK, spark.sparkContext.defaultParallelism)
     columns = "doc_id long, start long, n_tokens long, ids binary"
-    return manifest.repartition(tasks, "file").mapInArrow(read_shards, columns)
+    return manifest.repartition(tasks, "start").mapInArrow(read_sections, columns)
 
 
 def look_up_tokens(positions: DataFrame, folder: str) -> DataFrame:
     """The ``token_id`` at each distinct ``position`` of a store's stream; others give no row."""
+    shared = _qualified(positions.sparkSession, folder)
 
     def read_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted, starts = batch["position"].to_numpy(), batch["start"].to_numpy()
-            edges = run_offsets(starts)
-            for first, past in zip(edges, edges[1:]):
-                shard = TokenShard(f"{folder}/{batch['file'][first]}")
-                ids = shard.take(wanted[first:past] - starts[first]).astype(np.int64)
-                yield pa.record_batch({"position": wanted[first:past], "token_id": ids})
+            for first, past in pairwise(run_offsets(batch["start"].to_numpy())):
+                (entry,) = batch.slice(first, 1).to_pylist()
+                section = TokenSection(f"{shared}/{entry['file']}", entry["at"], entry["n_bytes"])
+                wanted = batch["position"][first:past].to_numpy()
+                ids = section.take(wanted - entry["start"]).astype(np.int64)
+                yield pa.record_batch({"position": wanted, "token_id": ids})
 
     stretches = f"sequence(start div {_STRETCH}, (start + n_tokens - 1) div {_STRETCH})"
     manifest = read_manifest(positions.sparkSession, folder)
@@ -118,30 +129,31 @@ def look_up_tokens(positions: DataFrame, folder: str) -> DataFrame:
         wanted.selectExpr("position", f"position div {_STRETCH} AS stretch")
         .join(manifest.selectExpr("*", f"explode({stretches}) AS stretch"), "stretch")
         .where("position >= start AND position < start + n_tokens")
-        .select("position", "file", "start")
+        .select("position", "file", "at", "n_bytes", "start")
         .sortWithinPartitions("position")
         .mapInArrow(read_positions, "position long, token_id long")
     )
 
 
-class TokenShard:
-    """One shard file. A local one is mapped, so that reading a token touches only a few pages."""
+class TokenSection:
+    """One section of a file. A local file is mapped, so that a token costs only a few pages."""
 
-    def __init__(self, location: str):
-        file_system, path = _locate(location)
+    def __init__(self, location: str, at: int, n_bytes: int):
+        file_system, path = _open(location)
         with file_system.open_input_file(path) as file:
-            words = np.frombuffer(file.read_buffer(), codes.WORD)
+            file.seek(at)
+            words = np.frombuffer(file.read_buffer(n_bytes), codes.WORD)
         if len(words) < 3 or words[0] != _MAGIC:
-            raise ValueError(f"{location} is not a token shard")
+            raise ValueError(f"{location} has no section of tokens at byte {at}")
         n_docs, n_levels = words[1:3].tolist()
         table = words[3 : 3 + 5 * n_levels].reshape(-1, 5).astype(np.int64)
         edges = offsets_of([3 + 5 * n_levels, n_docs, n_docs + 1, *table[:, 2:].ravel()])
         if edges[-1] != len(words):
-            raise ValueError(f"{location} does not have the length that its header states")
-        _, doc_ids, offsets, *sections = np.split(words, edges[1:-1])
+            raise ValueError(f"a section of {location} lacks the length that its header states")
+        _, doc_ids, offsets, *arrays = np.split(words, edges[1:-1])
         self.doc_ids, self.offsets = doc_ids.view("<i8"), offsets.view("<i8")
         self.levels = [
-            codes.Level(width, size, *sections[3 * i : 3 * i + 3])
+            codes.Level(width, size, *arrays[3 * i : 3 * i + 3])
             for i, (width, size) in enumerate(table[:, :2].tolist())
         ]
 
@@ -149,40 +161,47 @@ class TokenShard:
         return self.levels[0].size
 
     def take(self, places: np.ndarray) -> np.ndarray:
-        """The ids at any places of the shard."""
+        """The ids at any places of the section."""
         places = np.asarray(places, np.int64)
         if np.any((places < 0) | (places >= len(self))):
-            raise IndexError(f"the shard has {len(self)} tokens")
+            raise IndexError(f"the section has {len(self)} tokens")
         return codes.take(self.levels, places).astype(TOKEN)
 
     def take_range(self, start: int, stop: int) -> np.ndarray:
         """The ids from place ``start`` up to ``stop``."""
         if not 0 <= start <= stop <= len(self):
-            raise IndexError(f"the shard has {len(self)} tokens")
+            raise IndexError(f"the section has {len(self)} tokens")
         return codes.take_range(self.levels, start, stop - start).astype(TOKEN)
 
 
-def _shard_words(block: TokenBlock) -> np.ndarray:
+def _section_words(block: TokenBlock) -> np.ndarray:
     levels = codes.encode(block.ids)
     header = [_MAGIC, len(block.doc_ids), len(levels)]
-    sections = [block.doc_ids.astype(codes.WORD), block.offsets.astype(codes.WORD)]
+    body = [block.doc_ids.astype(codes.WORD), block.offsets.astype(codes.WORD)]
     for width, size, *arrays in levels:
         header += [width, size, *map(len, arrays)]
-        sections += arrays
-    return np.concatenate([np.array(header, codes.WORD), *sections])
+        body += arrays
+    return np.concatenate([np.array(header, codes.WORD), *body])
 
 
-def _publish(words: np.ndarray, folder: str, name: str) -> None:
-    file_system, path = _locate(folder)
+@contextmanager
+def _published(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file to write, which gets its name only once it is complete."""
+    file_system, path = _open(folder)
     file_system.create_dir(path)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft) as file:
-        file.write(pa.py_buffer(words))
+        yield file
     file_system.move(draft, f"{path}/{name}")
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    if "://" in location and not location.startswith("file:"):
-        return fs.FileSystem.from_uri(location)
-    path = location.removeprefix("file://").removeprefix("file:")
-    return fs.LocalFileSystem(use_mmap=True), os.path.abspath(path)
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The URL that Spark means by a path; a bare one must not turn into each executor's disk."""
+    file_system, path = locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
+def _open(location: str) -> tuple[fs.FileSystem, str]:
+    if ":/" in location and not location.startswith("file:"):
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    return fs.LocalFileSystem(use_mmap=True), os.path.abspath(location.removeprefix("file:"))
