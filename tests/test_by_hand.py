@@ -27,8 +27,8 @@ def rows(spark):
 @pytest.fixture(scope="module")
 def model(spark):
     return spark.sql(
-        "VALUES ('m', 0L, NULL, NULL, 0D), ('m', 1L, 1, NULL, log2(3)), ('m', 2L, NULL, 1, -log2(3))"
-        " AS t(name, pattern_id, a, b, multiplier)"
+        "VALUES ('m', 0L, NULL, NULL, 0D), ('m', 1L, 1, NULL, log2(3)),"
+        " ('m', 2L, NULL, 1, -log2(3)) AS t(name, pattern_id, a, b, multiplier)"
     )
 
 

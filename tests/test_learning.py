@@ -171,7 +171,8 @@ def test_the_sampled_search_on_sixteen_features(spark, monkeypatch):
     monkeypatch.setattr(wide_search, "DENSE_FEATURES", 14)
     rng = random.Random(4)
     flags = {f"f{i:02}": rng.choices([0, 1, None], [1, 1, 3], k=150) for i in range(16)}
-    target = [int(rng.random() < (0.9 if a == b else 0.2)) for a, b in zip(flags["f00"], flags["f15"])]
+    rates = (0.9 if a == b else 0.2 for a, b in zip(flags["f00"], flags["f15"]))
+    target = [int(rng.random() < rate) for rate in rates]
     frame = table(spark, **flags, target=target)
     learned = explain(frame, learner=Learner(max_patterns=2)).patterns
     assert_same_rows(as_dicts(learned), Rows(as_dicts(prepare_input(frame)), flags).learn(2))

@@ -128,7 +128,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_exports_keep_names_of_any_length(spark, tmp_path):
-    names = ["отчёт о сырости в подвале, ванной и на чердаке дома.csv", "n" * 300, "漢" * 3000, "a.csv"]
+    cyrillic = "отчёт о сырости в подвале, ванной и на чердаке дома.csv"
+    names = [cyrillic, "n" * 300, "漢" * 3000, "a.csv"]
     lines = [
         (name, number, f"{4 * number + i},{number % 2},0,0,0,0,0,1,{number % 2}")
         for i, name in enumerate(names)

@@ -160,7 +160,7 @@ def test_ingestion(spark, place, tmp_path):
 
 
 def camera_events(spark, calls):
-    """A log and its verdicts, from (photo, camera, day made, day judged, label). It never says 1."""
+    """A log of calls of 0 and its verdicts, from (photo, camera, day made, day judged, label)."""
     log, verdicts = [], []
     for number, (photo, camera, made, judged, label) in enumerate(calls):
         made, judged = (START + timedelta(days=days) for days in (made, judged))

@@ -136,7 +136,8 @@ class _Problem:
         listed = table.selectExpr("_cost", f"{computed_once(_BASIS)} AS _basis").selectExpr(
             f"posexplode(array(_cost) || {products})"
         )
-        objective, *totals = (s for _, s in sorted(aggregate(listed, ["pos"], "sum(col)").collect()))
+        summed = sorted(aggregate(listed, ["pos"], "sum(col)").collect())
+        objective, *totals = (total for _, total in summed)
         return _Point(table, objective, np.reshape(totals, (math.isqrt(len(totals)), -1)))
 
     def _scored(self, weights: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def lca_patterns(cells: Cells, probes: DataFrame) -> DataFrame:
     spread = cells.frame.repartition(task_count(cells.spark), *columns)
 
     def totals(remainder: int, parts: int) -> DataFrame:
-        own = distinct.where(f"pmod(xxhash64(to_json({struct_of(features)})), {parts}) = {remainder}")
-        listed = collect_small(own, PROBES_PER_PASS)
+        part = f"pmod(xxhash64(to_json({struct_of(features)})), {parts})"
+        listed = collect_small(distinct.where(f"{part} = {remainder}"), PROBES_PER_PASS)
         if listed is None:
             halves = (cut_lineage(totals(remainder + half, 2 * parts)) for half in (0, parts))
             return add_up(reduce(DataFrame.union, halves), features, PAIR_MEASURES)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType
 
 from whytable.cluster import task_count
 from whytable.columns import COUNTS
@@ -83,7 +83,7 @@ def fit_multipliers_per_group(
         fitted = fit_by_aggregations(rows, patterns, features, by, threshold, max_steps)
         return fitted.select(*quoted_all(by), "pattern_id", *_REPORTED)
     table = PatternTable.from_frame(patterns, features)
-    ids = array_literal((p.pattern_id for p in table.patterns), patterns.schema["pattern_id"].dataType)
+    ids = array_literal((pattern.pattern_id for pattern in table.patterns), LongType())
     start = array_literal(table.multipliers.tolist(), DoubleType())
     return (
         fit_in_tasks(count_segments(rows, table, by), start, by, threshold, max_steps)
@@ -111,7 +111,8 @@ def fit_in_tasks(
     def fit_groups(listed: pa.Array, multipliers: pa.Array) -> pa.Array:
         return pa.array(map(fit, listed.to_pylist(), multipliers.to_pylist()), _FIT)
 
-    groups = aggregate(segments, by, "collect_list(struct(_positions, support, sum_p)) AS _segments")
+    own_segments = "collect_list(struct(_positions, support, sum_p)) AS _segments"
+    groups = aggregate(segments, by, own_segments)
     if isinstance(start, DataFrame):
         groups, start = join_on_values(start, groups, by, "inner"), "_multipliers"
     # Segments are few bytes but much work, so Spark must not merge their partitions.

@@ -40,6 +40,8 @@ MAX_GROUP_PATTERNS = 15
 # Summation noise grows with a gain, so a huge one is compared to this many digits only.
 _GAIN_DIGITS = 11
 
+_EACH_SLICE = "explode(sequence(0L, _slices - 1)) AS _slice"
+
 
 def explain_groups(
     rows: DataFrame, features: Sequence[str], by: Sequence[str], learner: Learner = Learner()
@@ -54,12 +56,13 @@ def explain_groups(
             longer = work.store(groups.extended(tables), replacing=tables)
             tables = work.store(groups.fitted(longer), replacing=longer)
         lines = tables.selectExpr("*", "posexplode(_patterns) AS (_i, _pattern)")
+        statistics = ("support", "observation", "multiplier")
         return stored(
             lines.selectExpr(
                 *quoted_all(by),
                 "bigint(_i) AS pattern_id",
                 "_pattern.*",
-                *(f"_fit.{name}[_i] AS {name}" for name in ("support", "observation", "multiplier")),
+                *(f"_fit.{name}[_i] AS {name}" for name in statistics),
                 "_gains[_i] AS gain",
                 "_losses[_i] AS kl",
             )
@@ -101,11 +104,7 @@ class _SlicedGroups:
             "array(0D) AS _gains",
             "array() AS _losses",
         )
-        columns = quoted_all(features)
-        slots = ([f"get(_patterns, {i}).{c}" for c in columns] for i in range(learner.max_patterns + 1))
-        self._matched = [
-            f"{i} < size(_patterns) AND {matches(pattern, columns)}" for i, pattern in enumerate(slots)
-        ]
+        self._matched = [_matches_slot(i, features) for i in range(learner.max_patterns + 1)]
 
     def fitted(self, tables: DataFrame) -> DataFrame:
         """The tables with their ``_fit``, and with the loss noted for a pattern that is new."""
@@ -170,13 +169,18 @@ class _SlicedGroups:
         return join_on_values(frame, copies, [*self._by, "_slice"], "inner")
 
 
-_EACH_SLICE = "explode(sequence(0L, _slices - 1)) AS _slice"
+def _matches_slot(position: int, features: Sequence[str]) -> str:
+    """Whether a row's table has a pattern at this position that matches the row."""
+    columns = quoted_all(features)
+    pattern = [f"get(_patterns, {position}).{column}" for column in columns]
+    return f"{position} < size(_patterns) AND {matches(pattern, columns)}"
 
 
 def _without_losers(measured: pa.Table, k: int) -> pa.Table:
     """Where a slice is its whole group, only the ``k`` best patterns and their ties."""
     support, sum_p, sum_q = (measured[name].to_numpy() for name in MEASURES)
-    gains, parts = divergence(support, sum_p / support, sum_q / support), measured["_part"].to_numpy()
+    gains = divergence(support, sum_p / support, sum_q / support)
+    parts = measured["_part"].to_numpy()
     order = np.lexsort((-gains, parts))
     first, past = (np.searchsorted(parts[order], parts, side) for side in ("left", "right"))
     floors = gains[order[np.minimum(first + k, past) - 1]] - TIE_MARGIN

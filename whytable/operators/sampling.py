@@ -81,7 +81,7 @@ class ResidualSampler:
     kept for later samples, as a *pool* that grows with the square root of the data. Whenever the
     pool or the cut-off could miss a row, all rows are read instead, so the sample is always exact.
 
-    ``per_run`` gives rows their ``RUN`` and ``p``. ``keep`` caches the pool; without it there is none.
+    ``per_run`` gives rows their ``RUN`` and ``p``. ``keep``, if given, caches the pool.
     """
 
     def __init__(

@@ -51,13 +51,14 @@ def pattern_significance(
 
 def _rivals(rows: DataFrame, features: Sequence[str], rate: str, draws: int) -> np.ndarray:
     """The best gain by greatest number of constants and by draw. All draws share one search."""
-    flips = {f"_ones{s}": f"{uniform(draw_digits(str(s), 'id'))} < {rate}" for s in range(1, draws + 1)}
-    counts = (f"count_if({flip}) AS {name}" for name, flip in flips.items())
+    flips = {f"_ones{seed}": uniform(draw_digits(str(seed), "id")) for seed in range(1, draws + 1)}
+    counts = (f"count_if({flip} < {rate}) AS {name}" for name, flip in flips.items())
     counted = aggregate(spread(rows, "id"), features, "count(*) AS support", *counts)
     best = np.zeros((len(features) + 1, draws))
     with Cells.of(counted, features, ["support", *flips]).persisted() as cells:
         rates = cells.frame.selectExpr(*(f"sum({name}) / sum(support)" for name in flips)).first()
-        gain = divergence("support", "_ones / support", f"{array_literal(rates, DoubleType())}[_draw]")
+        own_rate = f"{array_literal(rates, DoubleType())}[_draw]"
+        gain = divergence("support", "_ones / support", own_rate)
         measured = cells.short_patterns().selectExpr(
             f"{constants(quoted_all(features))} AS constants",
             "support",

@@ -110,7 +110,8 @@ class EventLog:
         paths = find(self._spark, self._folder, f"{PART}={{{','.join(map(str, parts))}}}")
         if not paths:
             return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).option("basePath", self._folder).parquet(*paths)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
+        return reader.parquet(*paths)
 
 
 class UpsertTable:

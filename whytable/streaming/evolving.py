@@ -36,8 +36,8 @@ class EvolvingExplanation(StreamJob):
     is refitted, and up to ``max_swaps`` times its most dispensable pattern is swapped for the best
     new one. A swap must save more than a pattern's price, which keeps noise from churning it.
 
-    The window ends ``as_of`` the latest plausible time of a prediction. Predictions are filed by day
-    and verdicts reduced to each photo's latest, so a batch reads the window and not the history.
+    The window ends ``as_of`` the latest plausible time of a prediction. Predictions are filed by
+    day and verdicts reduced to each photo's latest, so a batch reads the window, not the history.
 
     Every batch stores the whole table, with each pattern's ``change``: ``kept``, ``admitted`` or
     ``retired``. Together these versions are the log of changes. An id is never used again.
@@ -72,9 +72,8 @@ class EvolvingExplanation(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         verdicts = LatestVerdicts(f"{self.folder}/verdicts", batch.dropna(subset="label"), batch_id)
-        new = batch.dropna(subset="pred").selectExpr(
-            "* EXCEPT (annotation_id, annotated_at, label)", part_of("unix_date(date(predicted_at))")
-        )
+        predictions = batch.dropna(subset="pred").drop("annotation_id", "annotated_at", "label")
+        new = predictions.selectExpr("*", part_of("unix_date(date(predicted_at))"))
         log = EventLog(self.spark, f"{self.folder}/predictions", new.schema)
         log.append(new, batch_id)
 
@@ -98,7 +97,8 @@ class EvolvingExplanation(StreamJob):
         keys = StructType().add("as_of", time_type).add("change", "string").add("kl", "double")
         keys.add("last_id", "long")
         changes = _changes(before.table, after.table)
-        parts = [((as_of, change, after.loss, after.table.last_id), part) for change, part in changes]
+        summary = after.loss, after.table.last_id
+        parts = [((as_of, change, *summary), part) for change, part in changes]
         columns = ["pattern_id", *self._features, "support", "observation", "multiplier", "gain"]
         self.versions.write(stack_tables(self.spark, parts, keys, columns), batch_id)
 
