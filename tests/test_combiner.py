@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 from pytest import approx
 
 from tests.brute_force import Rows, ancestors
+from whytable.cluster import small_frame
 from whytable.operators import combiner
-from whytable.operators.blocks import membership
+from whytable.operators.bitmap import Signature
 from whytable.operators.fitting import scale
 from whytable.operators.segments import LocalSegments
 
@@ -52,14 +54,17 @@ def test_partial_cube_is_the_pruned_cube(cells, min_support, max_constants, bulk
     assert Counter(found) == Counter((*key, n) for key, n in expected.items() if n >= min_support)
 
 
-@settings(deadline=None)
-@given(st.lists(patterns, min_size=1), st.lists(st.lists(patterns, max_size=4), min_size=1))
-def test_membership_uses_each_cells_own_list(cells, lists):
-    chosen = np.arange(len(cells)) % len(lists)
-    matched = membership(as_block(cells), FEATURES, lists, chosen)
-    for cell, choice, line in zip(cells, chosen, matched):
-        expected = [i for i, pattern in enumerate(lists[choice]) if pattern in set(ancestors(cell))]
-        assert np.flatnonzero(line).tolist() == expected
+@settings(deadline=None, max_examples=25)
+@given(st.lists(patterns, min_size=1), st.lists(st.lists(patterns, max_size=5), min_size=1))
+def test_each_cell_is_matched_against_its_own_list(spark, cells, lists):
+    fields = StructType.fromDDL(", ".join(f"{name} long" for name in FEATURES))
+    numbered = [(*cell, i % len(lists)) for i, cell in enumerate(cells)]
+    signature = Signature(fields, lists, "chosen")
+    frame = small_frame(spark, numbered, StructType([*fields]).add("chosen", "integer"))
+    tagged = signature.tag(frame).selectExpr(*frame.columns, signature.positions())
+    for *cell, chosen, found in tagged.collect():
+        matching = set(ancestors(cell))
+        assert found == [i for i, pattern in enumerate(lists[chosen]) if pattern in matching]
 
 
 @settings(deadline=None)
