@@ -94,7 +94,7 @@ class PieceCodec:
         for pair in {pair for piece in reachable for pair in pairwise(piece.encode())}:
             may_cut[pair] = False
         self._automaton.make_automaton()
-        self._encoder = ChunkedEncoder(may_cut, lambda chunks: list(map(self._pack, chunks)))
+        self._encoder = ChunkedEncoder(may_cut, self._pack)
         self._require_merge_type([*self._scores][::97] + sorted(self._scores.keys() - reachable))
 
     def encode(self, texts: pa.Array, begin_and_end: bool) -> tuple[np.ndarray, np.ndarray]:

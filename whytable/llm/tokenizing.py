@@ -6,12 +6,14 @@ reads them.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
-from string import ascii_letters, whitespace
+from string import ascii_letters, punctuation, whitespace
 from typing import TypeVar
 
 import numpy as np
@@ -28,7 +30,10 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 _CACHED_CHUNKS = 400_000
 _LONGEST_CACHED = 48
-_CHUNKS_PER_CALL = 256
+_BYTES_SCANNED_AT_ONCE = 1 << 15
+
+# Latin, Greek and Cyrillic letters, which are normalised one by one whatever letter stands nearby.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 # Settings of a tokenizer file under which words and sentence marks are encoded independently.
 _WORD_NORMALIZERS = (
@@ -59,6 +64,8 @@ def once_per_worker(spark: SparkSession, path: str, build: Callable[[bytes], T])
 
     def built() -> T:
         if "built" not in shipped.value:
+            # The caches of an earlier job may still be waiting to be freed.
+            gc.collect()
             shipped.value["built"] = build(shipped.value["file"])
         return shipped.value["built"]
 
@@ -69,18 +76,20 @@ class ChunkedEncoder:
     """Cuts texts where that cannot change their ids, and encodes only chunks not seen before.
 
     ``may_cut[a, b]`` tells whether a text can be cut between the bytes ``a`` and ``b``.
-    ``encode_chunks`` gives the packed ids of each chunk. The cache has a fixed capacity.
+    ``encode_chunk`` gives a chunk's packed ids. The cache has a fixed capacity.
     """
 
-    def __init__(self, may_cut: np.ndarray, encode_chunks: Callable[[list[str]], list[bytes]]):
-        self._may_cut, self._encode_chunks = may_cut.ravel(), encode_chunks
+    def __init__(self, may_cut: np.ndarray, encode_chunk: Callable[[str], bytes]):
+        self._may_cut, self._encode_chunk = may_cut.ravel(), encode_chunk
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that delimit each text's."""
         data, offsets = byte_view(texts)
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        for start in range(0, len(data), _BYTES_SCANNED_AT_ONCE):
+            part = data[start : start + _BYTES_SCANNED_AT_ONCE + 1].astype(np.uint16)
+            cuts[start + 1 : start + len(part)] = self._may_cut.take(part[:-1] << 8 | part[1:])
         cuts[offsets] = True
         edges = np.flatnonzero(cuts)
         chunks = binary_array(data, edges).view(pa.string()).dictionary_encode()
@@ -95,11 +104,10 @@ class ChunkedEncoder:
             for _ in range(_CACHED_CHUNKS // 8):
                 cache.popitem()
         encoded = list(map(cache.get, chunks))
-        missing = [i for i, ids in enumerate(encoded) if ids is None]
-        for i, ids in zip(missing, self._encode_chunks([chunks[i] for i in missing])):
-            encoded[i] = ids
-        admitted = missing[: _CACHED_CHUNKS - len(cache)]
-        cache.update((chunks[i], encoded[i]) for i in admitted if len(chunks[i]) <= _LONGEST_CACHED)
+        for i in [i for i, ids in enumerate(encoded) if ids is None]:
+            encoded[i] = self._encode_chunk(chunks[i])
+            if len(cache) < _CACHED_CHUNKS and len(chunks[i]) <= _LONGEST_CACHED:
+                cache[chunks[i]] = encoded[i]
         return encoded
 
 
@@ -109,21 +117,22 @@ class TextTokenizer:
     Texts are cut into words only for settings known to allow it; otherwise they are encoded whole.
     """
 
-    # A word of one token, which marks where chunks end when many are encoded in one call.
-    _SEPARATOR = " \x01 "
-
     def __init__(self, definition: bytes):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_padding()
         self._library.no_truncation()
-        may_cut = np.zeros((256, 256), bool)
-        by_word = _encodes_words_apart(json.loads(definition))
-        if by_word:
+        settings, may_cut = json.loads(definition), np.zeros((256, 256), bool)
+        encode_chunk = self._encode_whole
+        if _encodes_words_apart(settings):
             may_cut[:, list(whitespace.encode())] = True
-            may_cut[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = True
-        self.encode = ChunkedEncoder(may_cut, self._together if by_word else self._apart).encode
+            may_cut[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
+            for token in settings["added_tokens"]:
+                for pair in pairwise(token["content"].encode()):
+                    may_cut[pair] = False
+            encode_chunk = self._word_encoder()
+        self.encode = ChunkedEncoder(may_cut, encode_chunk).encode
 
     def tokens_ending_with(self, marks: str) -> np.ndarray:
         """The ids of the tokens whose last character is one of ``marks``."""
@@ -132,25 +141,30 @@ class TextTokenizer:
         vocabulary = self._library.get_vocab()
         return np.array([i for token, i in vocabulary.items() if token.endswith(endings)], TOKEN)
 
-    def _ids(self, text: str) -> np.ndarray:
+    def _encode_whole(self, text: str) -> bytes:
         (encoding,) = self._library.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN)
-
-    def _apart(self, chunks: list[str]) -> list[bytes]:
-        return [self._ids(chunk).tobytes() for chunk in chunks]
-
-    def _together(self, chunks: list[str]) -> list[bytes]:
-        separator, encoded = self._ids(self._SEPARATOR), []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = [chunk.lstrip(" ") for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
-            ids = self._ids(self._SEPARATOR.join(some))
-            marks = np.flatnonzero(np.isin(ids, separator)).tolist()
-            if len(marks) == len(some) - 1:
-                packed, edges = ids.tobytes(), pairwise([-1, *marks, len(ids)])
-                encoded += [packed[4 * mark + 4 : 4 * end] for mark, end in edges]
-            else:
-                encoded += self._apart(some)
-        return encoded
+        return np.array(encoding.ids, TOKEN).tobytes()
+
+    def _word_encoder(self) -> Callable[[str], bytes]:
+        """Hands a plain word straight to the library's model, spelled as the library would."""
+        library, spellings = self._library, {}
+        for letter in _LETTERS:
+            parts = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(letter))
+            if len(parts) == 1:
+                spellings[ord(letter)] = parts[0][0]
+        plain_word = re.compile(f"[{whitespace}]?([{''.join(map(chr, spellings))}]+)").fullmatch
+        # Only words that our own cache lacks arrive here, so the model's would just cost time.
+        library.model._resize_cache(0)
+        tokenize = library.model.tokenize
+        packed = {i: i.to_bytes(TOKEN.itemsize, "little") for i in library.get_vocab().values()}
+
+        def encode_word(chunk: str) -> bytes:
+            if word := plain_word(chunk):
+                tokens = tokenize(word[1].translate(spellings))
+                return b"".join([packed[token.id] for token in tokens])
+            return self._encode_whole(chunk)
+
+        return encode_word
 
 
 def _encodes_words_apart(settings: dict) -> bool:
@@ -160,8 +174,8 @@ def _encodes_words_apart(settings: dict) -> bool:
         and all(step in _WORD_NORMALIZERS for step in normalizers)
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and not settings["model"].get("dropout")
-        and not any(
-            token["single_word"] or set(token["content"]) & set(whitespace + ".,;:!?")
+        and all(
+            token["content"].startswith("<") and not (token["single_word"] or token["normalized"])
             for token in settings["added_tokens"]
         )
     )
