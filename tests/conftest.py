@@ -43,6 +43,31 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            previous.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def eager_skew_splitting(configure):
+    """Have a few thousand rows of one key count as skew in a join."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"})
+
+
 @pytest.fixture(scope="session")
 def made_up_dirs(tmp_path_factory):
     return {name: write(tmp_path_factory.mktemp(name)) for name, write in MADE_UP.items()}

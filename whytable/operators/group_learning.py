@@ -1,9 +1,9 @@
 """Learning a separate table for each of any number of groups, all in the same Spark jobs.
 
 The tables are a frame with one row per group, so neither keys nor fits pass through one machine.
-A group is cut into *slices* of bounded size, and its table is joined to each. Every round samples
-rows per group, measures the samples' ancestors per slice, picks a winner per group, and refits in
-tasks from the groups' segments.
+A group is cut into *slices* of bounded size, and its table is joined to each. Adding a pattern
+samples rows per group, measures the samples' ancestors per slice, picks a winner per group, and
+refits in tasks from the groups' segments.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def explain_groups(
 
 
 class _SlicedGroups:
-    """The groups' rows and cells, and the two steps of a round on a frame of tables.
+    """The groups' rows and cells, and the two steps that add a pattern to a frame of tables.
 
     A table has its group's keys, ``_slices``, and the arrays ``_patterns``, ``_multipliers``,
     ``_gains`` and ``_losses``.

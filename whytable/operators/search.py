@@ -35,7 +35,7 @@ MAX_UNPRUNED_PATTERNS = 500_000
 # Runners-up that are fetched with the leaders, in case they tie with them.
 _RUNNERS_UP = 16
 
-# A sampled search with more candidates than this in each round is slow enough to warn of.
+# A sampled search with more candidates than this for each pattern is slow enough to warn of.
 _MANY_CANDIDATES = 10**9
 
 
