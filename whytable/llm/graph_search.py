@@ -7,9 +7,8 @@ distributed: a query's vector travels to the shards that hold its candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from whytable.llm.neighbour_graph import (
     NO_FLOOR,
     NeighbourGraph,
     dot_product,
+    in_few_files,
     unit_matrix,
     usable_vectors,
 )
@@ -50,12 +50,13 @@ def nearest_neighbours(
     with Workspace(queries.sparkSession) as work:
         asked = work.store(graph.cells.place(asked.withColumnRenamed("vec_id", "query_id")))
         visit = partial(_visit, asked=asked, graph=graph, n_shards=n_shards, width=width)
+        compact = partial(in_few_files, values=asked.count() * width)
         entering = asked.selectExpr("query_id", "explode(cells) AS cell", f"{NO_FLOOR}F AS floor")
-        beam = work.store(_narrowed(visit(entering.join(graph.entries, "cell")), width))
+        beam = work.store(compact(_narrowed(visit(entering.join(graph.entries, "cell")), width)))
         while not beam.where("is_open").isEmpty():
             frontier = beam.where("is_open").join(graph.nodes.select("node", "links"), "node")
             followed = beam.selectExpr("query_id", "node", "similarity", "false AS is_open")
-            beam = work.store(_narrowed(visit(frontier).union(followed), width), beam)
+            beam = work.store(compact(_narrowed(visit(frontier).union(followed), width)), beam)
         return stored(_ranked(beam.where(f"position <= {shortlist}"), asked, graph, k))
 
 
@@ -69,31 +70,26 @@ def _visit(
     wanted = wanted.selectExpr("*", shard)
     requests = aggregate(wanted, ["query_id", "shard", "floor"], "collect_set(node) AS candidates")
     addressed = requests.join(asked.select("query_id", "unit"), "query_id")
+
+    def serve_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold the shard's nodes, which come first, while its requests stream by."""
+        held = None
+        for batch in batches:
+            if n_nodes := batch["query_id"].null_count:
+                held = pa.concat_batches([held, batch[:n_nodes]]) if held else batch[:n_nodes]
+            for part in portions(list_view(batch["candidates"])[1][n_nodes:], _CANDIDATES_AT_ONCE):
+                yield _score(batch[n_nodes:][part], held, width)
+
     return (
         graph.nodes.selectExpr(shard, "node", "unit")
         .unionByName(addressed, allowMissingColumns=True)
-        .repartition(n_shards, "shard")
+        .repartition("shard")
         .sortWithinPartitions("shard", "query_id", "node")
-        .mapInArrow(partial(_serve_shards, width=width), _BEAM)
+        .groupBy("shard")
+        .applyInArrow(serve_shard, _BEAM)
     )
 
 
-def _serve_shards(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Hold one shard's nodes, which come first, while its requests stream by."""
-    held, held_shard = None, None
-    for batch in batches:
-        shards = batch["shard"].to_numpy()
-        is_request = batch["query_id"].is_valid().to_numpy(zero_copy_only=False)
-        for start, stop in pairwise(run_offsets(shards, is_request)):
-            rows, shard = batch[start:stop], shards[start]
-            if is_request[start]:
-                parts = portions(list_view(rows["candidates"])[1], _CANDIDATES_AT_ONCE)
-                yield from (_score(rows[part], held, width) for part in parts)
-            else:
-                held = pa.concat_batches([held, rows]) if shard == held_shard else rows
-                held_shard = shard
-
-
 def _score(requests: pa.RecordBatch, shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
     nodes, counts = list_view(requests["candidates"])
     request = owners(counts)

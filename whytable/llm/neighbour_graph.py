@@ -36,6 +36,7 @@ from whytable.sources.workspace import Workspace, stored
 
 _LISTS = "node long, near array<long>, similarity array<float>, is_new array<boolean>, unit binary"
 _PROJECTIONS = 2
+_VALUES_PER_FILE = 1 << 22
 
 # Less than any cosine: what a node or a query settles for while its list has room.
 NO_FLOOR = -2.0
@@ -122,21 +123,29 @@ def build_neighbour_graph(embeddings: DataFrame, descent: Descent = Descent()) -
     cells = Cells(dimension, max(n_nodes // descent.degree, 1), descent.seed)
 
     with Workspace(embeddings.sparkSession) as work:
+        compact = partial(in_few_files, values=n_nodes * (dimension + width))
         nodes = work.store(cells.place(distinct).select("node", "unit", "cells"))
         in_cells = nodes.selectExpr("explode(cells) AS hub", "node", "true AS is_new")
-        seeds = work.store(top_k(in_cells, ["xxhash64(hub, node)"], width, by=["hub"]))
+        seeds = work.store(compact(top_k(in_cells, ["xxhash64(hub, node)"], width, by=["hub"])))
         empty_lists = (f"array() AS {name}" for name in ("near", "similarity", "is_new"))
         lists = nodes.selectExpr("node", *empty_lists, "unit")
-        lists = work.store(_improved(lists, seeds, descent.degree, descent.degree))
+        lists = work.store(compact(_improved(lists, seeds, descent.degree, descent.degree)))
         for _ in range(descent.max_turns):
-            around = _neighbourhoods(lists, width)
-            lists = work.store(_improved(lists, around, descent.degree, descent.offers), lists)
+            better = _improved(lists, _neighbourhoods(lists, width), descent.degree, descent.offers)
+            lists = work.store(compact(better), replacing=lists)
             (new,) = lists.selectExpr("sum(size(array_remove(is_new, false)))").first()
             if (new or 0) <= descent.settled * descent.degree * n_nodes:
                 break
         links = _members(_neighbourhoods(lists, width), "node")
         linked = nodes.select("node", "unit").join(links, "node", "left")
-        return NeighbourGraph(cells, rows, stored(linked), stored(_members(seeds, "cell")))
+        entries = _members(seeds, "cell")
+        return NeighbourGraph(cells, rows, stored(compact(linked)), stored(compact(entries)))
+
+
+def in_few_files(frame: DataFrame, values: int) -> DataFrame:
+    """Even out a table that a loop will scan again and again, by how many numbers it holds."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, values // _VALUES_PER_FILE))
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
