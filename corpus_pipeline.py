@@ -31,7 +31,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each group of near duplicates."""
-    copies = group_near_duplicates(docs).where("NOT kept")
+    # The copies grow with the corpus, so they are never broadcast; hashing them spares a sort.
+    copies = group_near_duplicates(docs).where("NOT kept").hint("shuffle_hash")
     return one_row_per_id(docs).join(copies, "doc_id", "anti").select(quoted_all(docs.columns))
 
 

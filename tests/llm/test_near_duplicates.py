@@ -4,8 +4,16 @@ import numpy as np
 import pytest
 
 from tests.llm import plain
-from tests.llm.samples import ODD_TEXTS, by_id, column_by_id, edited, frame_of, prose, tables
-from tests.llm.samples import with_bad_ids
+from tests.llm.samples import (
+    ODD_TEXTS,
+    by_id,
+    column_by_id,
+    edited,
+    frame_of,
+    prose,
+    tables,
+    with_bad_ids,
+)
 from whytable.llm import jobs
 from whytable.llm.components import LINKS, link_to_smallest
 from whytable.llm.near_duplicates import Similarity, group_near_duplicates
@@ -66,15 +74,31 @@ def test_odd_documents(spark):
     assert by_id(group_near_duplicates(docs)) == plain.near_duplicate_groups(texts)
 
 
-def test_a_large_loose_group_keeps_every_link_across_tiles(spark):
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_a_large_loose_group_keeps_every_link_across_tiles(spark, crowd):
     base, rng = prose(0, 120), random.Random(1)
     parents = [edited(base, seed, rng.randint(1, 7)) for seed in range(120)]
     texts = parents + [edited(text, 500 + i, 3) for i, text in enumerate(parents)] + [base] * 100
+    texts += [text[: rng.randint(550, 750)] for text in parents[:40]]
     rng.shuffle(texts)
     expected = plain.near_duplicate_groups(dict(enumerate(texts)))
-    assert 20 < sum(row[3] for row in expected.values()) < 120
-    result = group_near_duplicates(frame_of(spark, texts), Similarity(block_shingles=2000))
-    assert by_id(result) == expected
+    assert 20 < sum(row[3] for row in expected.values()) < 160
+    similarity = Similarity(block_shingles=2000, crowd=crowd)
+    assert by_id(group_near_duplicates(frame_of(spark, texts), similarity)) == expected
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, likelihood = spark.sparkContext.accumulator(0), JointLikelihood
+
+    def counting(a, *others):
+        compared.add(len(a))
+        return likelihood(a, *others)
+
+    monkeypatch.setattr("whytable.llm.set_sketch.JointLikelihood", counting)
+    template = prose(0, 164)
+    pages = frame_of(spark, [f"{template} {prose(i, 35)}" for i in range(1, 1501)])
+    assert group_near_duplicates(pages).where("kept").count() == 1500
+    assert 1500 < compared.value < 20 * 1500
 
 
 def test_no_documents(spark):

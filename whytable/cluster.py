@@ -67,6 +67,22 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings within a block. A streaming query that starts in it keeps a copy of them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out by ``key`` a table that has fewer input splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

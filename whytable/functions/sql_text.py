@@ -6,10 +6,11 @@ import base64
 import datetime
 import decimal
 import json
+import math
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType, TimestampType
 
 
 def quoted(name: str) -> str:
@@ -29,7 +30,8 @@ def text(value: str) -> str:
 
 def number(value: float) -> str:
     """A double constant that keeps every bit, infinities included."""
-    return f"double('{float(value)!r}')"
+    value = float(value)
+    return f"({value!r}D)" if math.isfinite(value) else f"double('{value!r}')"
 
 
 def array_literal(values: Iterable[Any], element_type: DataType) -> str:
@@ -38,8 +40,11 @@ def array_literal(values: Iterable[Any], element_type: DataType) -> str:
     Catalyst folds it into one object that generated code only points to. Plans that differ just
     in such arrays therefore share their compiled code.
     """
-    array_type = ArrayType(element_type)
-    encoded = json.dumps(_json_value(list(values), array_type), separators=(",", ":"))
+    array_type, values = ArrayType(element_type), list(values)
+    if isinstance(element_type, DoubleType) and 0 < len(values) <= 8 and None not in values:
+        # A few plain constants are planned much sooner than a JSON parser is set up.
+        return f"array({', '.join(map(number, values))})"
+    encoded = json.dumps(_json_value(values, array_type), separators=(",", ":"))
     return f"from_json({text(encoded)}, {text(type_name(array_type))})"
 
 

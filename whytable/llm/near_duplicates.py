@@ -6,7 +6,8 @@
    near copies however large it is.
 4. Where a bucket still spans several components, the members outside its main component are
    compared with all the others, in *tiles* of bounded size. So no bucket is capped, and no link
-   within one is lost.
+   within one is lost. A crowded bucket, as a page template causes, is first rid of the members
+   that provably link with none of its others.
 
 A comparison estimates the similarity from the two sketches, and intersects the shingles themselves
 unless the threshold is out of the question. Tasks emit only links that join two components.
@@ -29,6 +30,8 @@ from whytable.llm.arrays import (
     GOLDEN,
     binary_array,
     byte_view,
+    list_array,
+    offsets_of,
     owners,
     portions,
     ranges,
@@ -52,7 +55,8 @@ class Similarity:
 
     By default a pair exactly at the threshold shares no band with probability 2.5e-7, and fails
     the likelihood test with less than that. Closer pairs are missed far more rarely still.
-    ``block_shingles`` is the weight of one side of a tile, and changes only the cost.
+    ``block_shingles``, the weight of one side of a tile, and ``crowd``, the number of members
+    above which a bucket is thinned, change only the cost.
     """
 
     percent: int = 75
@@ -61,6 +65,7 @@ class Similarity:
     band_registers: int = 4
     max_log_likelihood_ratio: float = 15.0
     block_shingles: int = 200_000
+    crowd: int = 64
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -84,12 +89,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         originals = work.store(aggregate(sketches.where("n_shingles > 0"), ["digest"], *alike))
         roots = _link_originals(originals.drop("digest"), texts, similarity, work)
         classes = _with_component(originals, roots).select("digest", "component")
-        component = "coalesce(component, doc_id)"
-        return stored(
-            sketches.join(classes, "digest", "left").selectExpr(
-                "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id = {component} AS kept"
-            )
+        grouped = sketches.join(classes, "digest", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
         )
+        return stored(grouped.selectExpr("*", "doc_id = component_id AS kept"))
 
 
 def _link_originals(
@@ -101,13 +104,16 @@ def _link_originals(
     bucket = f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket"
     banded = bands.selectExpr(bucket, "band", "doc_id", "n")
     shared = group_totals(banded, "bucket", "min(doc_id) AS leader", "count(*) AS size")
-    members = work.store(banded.join(shared.where("size > 1").drop("size"), "bucket"))
+    members = work.store(banded.join(shared.where("size > 1"), "bucket"))
     suspects = originals.join(members.select("doc_id").distinct(), "doc_id")
     details = work.store(texts.join(suspects, "doc_id"))
 
     compare = partial(_compare_tiles, similarity=similarity)
     roots = link_to_smallest(_leader_tiles(members, details).mapInArrow(compare, LINKS), work)
-    placed = _remaining_tiles(work.store(_with_component(members, roots)), similarity)
+    labelled = work.store(_with_component(members, roots), replacing=members)
+    mixed = group_totals(labelled, "bucket", "min(component) < max(component) AS mixed")
+    unsettled = work.store(labelled.join(mixed.where("mixed"), "bucket", "semi"), labelled)
+    placed = _remaining_tiles(_thinned(unsettled, details, similarity, work), similarity)
     tiles = placed.join(details, "doc_id").repartition("tile").sortWithinPartitions("tile")
     return link_to_smallest(roots.union(tiles.mapInArrow(compare, LINKS)), work)
 
@@ -123,11 +129,47 @@ def _leader_tiles(members: DataFrame, details: DataFrame) -> DataFrame:
     described = details.selectExpr("doc_id", "struct(*) AS row")
     both = pairs.join(described, "doc_id").join(described.toDF("leader", "leading"), "leader")
     sides = "stack(2, true, row, false, leading) AS (is_left, row)"
-    return both.selectExpr("xxhash64(doc_id, leader) AS tile", sides).selectExpr(
-        "tile", "is_left", "NOT is_left AS is_right", "0 AS band", "row.doc_id AS component", "row.*"
+    return both.selectExpr("xxhash64(doc_id, leader) AS tile", "0 AS band", sides).selectExpr(
+        "tile", "is_left", "NOT is_left AS is_right", "band", "row.doc_id AS component", "row.*"
     )
 
 
+def _thinned(
+    members: DataFrame, details: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """The members, without those of crowded buckets that have too many shingles of their own.
+
+    A link at threshold ``t`` needs ``t / (1 + t)`` times the two sizes in common. So its smaller
+    document shares enough for a partner of its own size, and the other shares enough for a partner
+    as small as the bucket's smallest such document. Counting shingles settles both in linear time.
+    """
+    crowded, percent = members.where(f"size > {similarity.crowd}"), similarity.percent
+    if crowded.isEmpty():
+        return members
+
+    def shingle_lists(texts: pa.Array) -> dict[str, pa.Array]:
+        shingles, counts = _shingle_hashes(texts, similarity.shingle_words)
+        return {"shingles": list_array(shingles.view(np.int64), offsets_of(counts))}
+
+    texts = details.join(crowded, "doc_id", "semi")
+    hashed = with_text_measures(texts, shingle_lists, "shingles array<long>")
+    holders = aggregate(
+        hashed.selectExpr("doc_id", "explode_outer(shingles) AS shingle"),
+        ["shingle"],
+        "min(doc_id) AS doc_id",
+        "count(*) AS holders",
+    )
+    own = aggregate(holders.where("holders = 1"), ["doc_id"], "count(*) AS own")
+    room = f"(n - coalesce(own, 0)) * {100 + percent} div {percent} - n AS largest_partner"
+    judged = work.store(crowded.join(own, "doc_id", "left").selectExpr(*members.columns, room))
+    smallest = group_totals(judged.where("largest_partner >= n"), "bucket", "min(n) AS smallest")
+    hopeful = judged.join(smallest, "bucket").where(
+        f"largest_partner >= smallest AND 100 * largest_partner >= {percent} * n"
+    )
+    uncrowded = members.where(f"size <= {similarity.crowd}")
+    return work.store(uncrowded.union(hopeful.select(members.columns)))
+
+
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Place members in tiles, which pair each block outside the main component with every block."""
     parts = aggregate(members, ["bucket", "component"], f"sum(n + {_ROW_WEIGHT}) AS weight")
@@ -155,20 +197,25 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _sketch_texts(texts: pa.Array, similarity: Similarity) -> dict[str, np.ndarray | pa.Array]:
+def _shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes of each text's shingles, and how many each text has."""
     words = Words.of(pc.ascii_lower(texts))
-    counts = np.maximum(words.counts - similarity.shingle_words + 1, words.counts > 0)
+    counts = np.maximum(words.counts - length + 1, words.counts > 0)
     starts, ends = ranges(words.first[:-1], counts), words.first[1:].repeat(counts)
     shingles = np.zeros(len(starts), np.uint64)
-    for step in range(similarity.shingle_words):
+    for step in range(length):
         at = starts + step
         shingles = shingles * GOLDEN + words.hashes.take(at, mode="clip") * (at < ends)
     again = pd.Series(shingles + ends.view(np.uint64)).duplicated().to_numpy()
-    registers = set_sketch.sketch(shingles, counts, similarity.bands * similarity.band_registers)
-    return {
-        "n_shingles": counts - words.per_text(starts[again]),
-        "registers": binary_array(registers.ravel(), np.arange(len(texts) + 1) * registers.shape[1]),
-    }
+    return shingles[~again], counts - words.per_text(starts[again])
+
+
+def _sketch_texts(texts: pa.Array, similarity: Similarity) -> dict[str, np.ndarray | pa.Array]:
+    shingles, counts = _shingle_hashes(texts, similarity.shingle_words)
+    width = similarity.bands * similarity.band_registers
+    registers = set_sketch.sketch(shingles, counts, width).ravel()
+    packed = binary_array(registers, np.arange(len(texts) + 1) * width)
+    return {"n_shingles": counts, "registers": packed}
 
 
 def _compare_tiles(

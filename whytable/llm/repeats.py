@@ -64,7 +64,8 @@ def remove_repeats(
         raise ValueError("length and anchor_length must be positive")
     docs = one_row_per_id(docs)
     runs = _removed_runs(docs, length, min(anchor_length, length), crowd)
-    marked = docs.drop("removed").join(runs, "doc_id", "left")
+    # The runs grow with the corpus, so they are never broadcast; hashing them spares a sort.
+    marked = docs.drop("removed").join(runs.hint("shuffle_hash"), "doc_id", "left")
     results = {
         "n_bytes": f"bigint(length({_BYTES}))",
         "n_removed": "aggregate(removed, 0L, (n, run) -> n + run.end - run.start)",
@@ -115,11 +116,13 @@ def _fold_segments(
         .selectExpr("doc_id", "origin", "bytes", "inline(wanted)")
         .withColumn("bytes", F.expr("substring(bytes, start - origin + 1, end - start)"))
     )
+    # Overlapping segments compress well, and storing them frees the texts' shuffle before theirs.
+    filled = work.store(filled, replacing=shared)
     earliest = "min(struct(doc_id, start, occurrences)) AS earliest"
     distinct = work.store(
         aggregate(filled, ["anchor", "bytes"], earliest).select("anchor", "bytes", "earliest.*")
     )
-    copies = shared.join(distinct, ["doc_id", "start"], "anti").select("doc_id", "start", "end")
+    copies = filled.join(distinct, ["doc_id", "start"], "anti").select("doc_id", "start", "end")
     return copies, work.store(distinct.join(_contested(distinct), "anchor"))
 
 

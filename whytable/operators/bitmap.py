@@ -83,7 +83,8 @@ class Signature:
         terms = []
         for slot in range(self._slots):
             values = (float(ms[slot]) if slot < len(ms) else 0.0 for ms in multiplier_lists)
-            multiplier = f"{array_literal(values, DoubleType())}[{self._selector}]"
+            # Equal arrays would share code, which would then change as the table fills its slots.
+            multiplier = f"{array_literal([*values, slot], DoubleType())}[{self._selector}]"
             terms.append(f"{self.bit(slot)} * {multiplier}")
         return combine("+", terms)
 

@@ -13,11 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from whytable.cluster import persisted
+from whytable.cluster import persisted, temporary_settings
 
 # A task holds about this many rows at a time, however large its partition is.
 BLOCK_ROWS = 200_000
 
+# Cells are narrow, so counting them bounds a batch. With this, Spark does not also weigh each one.
+_UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 BlockFunction = Callable[[pa.Table], Iterable[pa.Table]]
 
 
@@ -56,8 +59,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 @contextmanager
 def persisted_for_passes(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame, to be read by one task per block, or per core if there are more of those."""
-    with persisted(frame):
+    """Cache cells, to be read by one task per block, or per core if there are more of those."""
+    with persisted(frame), temporary_settings(frame.sparkSession, _UNWEIGHED_BATCHES):
         cores = frame.sparkSession.sparkContext.defaultParallelism
         yield frame.coalesce(max(frame.count() // BLOCK_ROWS, cores))
 

@@ -10,6 +10,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from whytable.cluster import temporary_settings
 from whytable.sources.folders import application_folder, scratch_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -51,10 +52,6 @@ class Workspace:
 def _written(frame: DataFrame, folder: str) -> DataFrame:
     """Write a table and free its shuffle files, which would else wait for garbage collection."""
     spark, path = frame.sparkSession, f"{folder}/rows"
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with temporary_settings(spark, {_DROP_SHUFFLE_FILES: "true"}):
         frame.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(frame.schema).parquet(path)

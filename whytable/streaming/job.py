@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from whytable.cluster import small_frame
+from whytable.cluster import small_frame, temporary_settings
 
 # A row may be redelivered however late, so the ids seen are kept for good, and off the heap.
 _STATE_SETTINGS = {
@@ -67,26 +65,10 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process_adaptively)
         )
-        with _temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful query's own session plans without adaptive execution, which joins need for
         # hot keys. A union takes the session of its left side.
         self.process(small_frame(self.spark, [], batch.schema).limit(0).union(batch), batch_id)
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings within a block. A query that starts in it keeps a copy of them."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
