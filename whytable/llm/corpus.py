@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -23,6 +23,9 @@ from whytable.operators.relational import aggregate
 # A document's text for operators that read characters: null is empty, a broken byte is U+FFFD.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
+# The most text that travels to Python at once, unless one document alone is longer.
+BATCH_BYTES = 2 << 20
+
 Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
 
@@ -54,6 +57,16 @@ def group_totals(frame: DataFrame, key: str, *aggregates: str) -> DataFrame:
     return totals.drop(key).withColumnRenamed("_key", key)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch to ``BATCH_BYTES``.
+
+    A batch is held several times outside the heap, where Spark can neither count nor spill it. The
+    setting stays, because a lazy result reads it only when it is computed. It changes no result.
+    """
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def with_text_measures(
     docs: DataFrame, measure: Measure, columns: str, portion_bytes: int = 1 << 20
 ) -> DataFrame:
@@ -61,6 +74,7 @@ def with_text_measures(
 
     Only the texts travel to Python, and nothing is shuffled.
     """
+    limit_text_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whytable.llm.arrays import byte_view, eight_bytes_at, mix, owners, portions, run_offsets
-from whytable.llm.corpus import group_totals, one_row_per_id
+from whytable.llm.corpus import group_totals, limit_text_batches, one_row_per_id
 from whytable.llm.spans import gaps, let, merged
 from whytable.llm.suffix_array import suffix_arrays
 from whytable.operators.blocks import whole_groups
@@ -62,6 +62,7 @@ def remove_repeats(
     """
     if min(length, anchor_length) < 1:
         raise ValueError("length and anchor_length must be positive")
+    limit_text_batches(docs.sparkSession)
     docs = one_row_per_id(docs)
     runs = _removed_runs(docs, length, min(anchor_length, length), crowd)
     # The runs grow with the corpus, so they are never broadcast; hashing them spares a sort.
