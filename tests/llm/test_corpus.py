@@ -1,9 +1,9 @@
-"""What the corpus operators share: one row per id, and joins in which a hot key is split."""
+"""What the corpus operators share: one row per id, split hot keys and small batches of text."""
 
 import pytest
 
 from tests.support import final_plan
-from whytable.llm.corpus import group_totals, one_row_per_id
+from whytable.llm.corpus import BATCH_BYTES, group_totals, one_row_per_id, with_text_measures
 
 
 def test_the_row_kept_for_an_id_does_not_depend_on_order(spark):
@@ -19,3 +19,16 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, how):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS anchor", "xxhash64(id) AS id")
     totals = group_totals(rows, "anchor", "count(*) AS size").where("size > 1")
     assert "skew=true" in final_plan(rows.join(totals, "anchor", how))
+
+
+@pytest.mark.parametrize("configured, limit", [("64m", BATCH_BYTES), ("512k", 512 << 10)])
+def test_texts_reach_python_whole_and_in_small_batches(spark, configure, configured, limit):
+    def measure(texts):
+        sizes = [len(text) for text in texts.to_pylist()]
+        return {"size": sizes, "batch": [sum(sizes)] * len(sizes)}
+
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": configured})
+    docs = spark.range(0, 100, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    measured = with_text_measures(docs, measure, "size long, batch long", portion_bytes=1 << 30)
+    total, largest = measured.selectExpr("sum(size)", "max(batch)").first()
+    assert total == 100 * 100_000 and largest <= limit + 100_000
