@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -65,6 +66,32 @@ def test_copies_clusters_and_outside_queries(spark, monkeypatch):
     assert np.mean(outside) > 0.9
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """Vectors without structure, and a graph too sparse for a narrow beam."""
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(1000, 64)).tolist()))
+    frame = spark.createDataFrame(list(vectors.items()), VECTORS)
+    return vectors, frame, build_neighbour_graph(frame, Descent(degree=8))
+
+
+@pytest.mark.filterwarnings("error:recall stays")
+def test_a_narrow_beam_is_widened_for_all_queries(scattered, monkeypatch):
+    monkeypatch.setattr(graph_search, "_SHARD_BYTES", 100_000)
+    monkeypatch.setattr(graph_search, "_PROBES", 50)
+    vectors, frame, graph = scattered
+    rows = nearest_neighbours(graph, frame.where("vec_id % 10 = 0"), beam_width=24).collect()
+    assert recall(rows, vectors, range(0, 1000, 10)) >= 0.9
+
+
+def test_neighbours_that_no_link_leads_to_are_found(scattered, monkeypatch):
+    monkeypatch.setattr(graph_search, "_SHARD_BYTES", 100_000)
+    vectors, frame, graph = scattered
+    unlinked = graph.nodes.selectExpr("node", "unit", "slice(links, 1, 0) AS links")
+    with pytest.warns(UserWarning, match="recall stays"):
+        found = nearest_neighbours(replace(graph, nodes=unlinked), frame.where("vec_id < 20"))
+    assert recall(found.collect(), vectors, range(20)) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates(spark, rows):
     frame = spark.createDataFrame(rows, VECTORS).coalesce(1)

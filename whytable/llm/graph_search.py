@@ -3,11 +3,15 @@
 Each query keeps a *beam* of the best nodes that it has seen. A step follows the links of the nodes
 that have just entered the beam, and the search ends when no beam changes. The graph stays
 distributed: a query's vector travels to the shards that hold its candidates.
+
+The width that a beam needs depends on the vectors and grows with their number. So some queries, the
+*probes*, are also compared with every node, and all beams are widened until the probes find enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,65 +27,170 @@ from whytable.llm.neighbour_graph import (
     unit_matrix,
     usable_vectors,
 )
-from whytable.operators.relational import aggregate, top_k
+from whytable.operators.relational import aggregate, first_rows, top_k
 from whytable.sources.workspace import Workspace, stored
 
 _BEAM = "query_id long, node long, similarity float, is_open boolean"
 _SHARD_BYTES = 1 << 20
 _CANDIDATES_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1 << 20
+_PROBES = 512
+_STANDARD_ERRORS = 3
+
+# The search compares in single precision, where cosines this close are a tie.
+_TIE = 1e-6
+
+_Serve = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam_width: int = 256
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 5,
+    beam_width: int = 256,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """The ``k`` nearest indexed rows found for each ``vec_id`` and ``embedding`` of ``queries``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: the cosine of the original
     vectors in double precision. Ties go to the smaller id, and the row with the query's own id is
-    no answer. A wider beam finds more of the true neighbours.
+    no answer.
+
+    Beams start at ``beam_width`` and double until the share of the true neighbours that the probes
+    find clears ``min_recall`` by three standard errors. If doubling finds no more of them, the
+    graph does not lead there: every query is then compared with every node, with a warning.
 
     Queries are cleaned as indexed vectors are, and one that is unusable or has another length gets
     no rows. With fewer than ``k`` candidates, all of them are returned.
     """
+    if not 0 <= min_recall <= 1:
+        raise ValueError("min_recall must be between 0 and 1")
     shortlist = 4 * (k + 1)
     width = max(beam_width, shortlist)
     asked = usable_vectors(queries).where(f"size(embedding) = {graph.cells.dimension}")
     n_shards = graph.nodes.count() * graph.cells.dimension * 4 // _SHARD_BYTES + 1
     with Workspace(queries.sparkSession) as work:
         asked = work.store(graph.cells.place(asked.withColumnRenamed("vec_id", "query_id")))
-        visit = partial(_visit, asked=asked, graph=graph, n_shards=n_shards, width=width)
-        compact = partial(in_few_files, values=asked.count() * width)
-        entering = asked.selectExpr("query_id", "explode(cells) AS cell", f"{NO_FLOOR}F AS floor")
-        beam = work.store(compact(_narrowed(visit(entering.join(graph.entries, "cell")), width)))
-        while not beam.where("is_open").isEmpty():
-            frontier = beam.where("is_open").join(graph.nodes.select("node", "links"), "node")
-            followed = beam.selectExpr("query_id", "node", "similarity", "false AS is_open")
-            beam = work.store(compact(_narrowed(visit(frontier).union(followed), width)), beam)
-        return stored(_ranked(beam.where(f"position <= {shortlist}"), asked, graph, k))
+        n_queries = asked.count()
+        rank = partial(_ranked, asked=asked, graph=graph, k=k)
+        scan = partial(_scan, graph=graph, n_shards=n_shards, width=shortlist)
+        probes = first_rows(asked, ["xxhash64(query_id)", "query_id"], _PROBES)
+        exact = work.store(rank(scan(probes)))
+        truth = _scores(exact)
+
+        def search(frontier: DataFrame, beam: DataFrame | None, width: int) -> DataFrame:
+            """Follow the frontier's links, and then those of newcomers until there are none."""
+            while True:
+                seen = _visit(frontier, asked, graph, n_shards, width)
+                if beam is not None:
+                    seen = seen.union(beam.selectExpr("query_id", "node", "similarity", "false"))
+                beam = work.store(in_few_files(_narrowed(seen, width), n_queries * width), beam)
+                if beam.where("is_open").isEmpty():
+                    return beam
+                frontier = _with_links(beam.where("is_open"), graph)
+
+        no_floor = f"{NO_FLOOR}F AS floor"
+        entering = asked.selectExpr("query_id", "explode(cells) AS cell", no_floor)
+        frontier, beam, before = entering.join(graph.entries, "cell"), None, -1.0
+        while True:
+            beam = search(frontier, beam, width)
+            answers = stored(rank(beam.where(f"position <= {shortlist}")))
+            recalls = _recalls(_scores(answers.join(exact, "query_id", "semi")), truth)
+            if not truth or _lower_bound(recalls) >= min_recall:
+                return answers
+            if recalls.mean() <= before:
+                warnings.warn(f"recall stays at {before:.3f}; comparing queries with all vectors")
+                return stored(rank(scan(asked)))
+            before, width = recalls.mean(), 2 * width
+            frontier = _with_links(beam.selectExpr("query_id", "node", no_floor), graph)
+
+
+def _scores(answers: DataFrame) -> dict[int, list[float]]:
+    """The scores of each query's answers, for a few queries."""
+    scores = {}
+    for query_id, score in answers.select("query_id", "score").collect():
+        scores.setdefault(query_id, []).append(score)
+    return scores
+
+
+def _recalls(found: dict[int, list[float]], truth: dict[int, list[float]]) -> np.ndarray:
+    """The share of its true neighbours that each probe has found. An equally near row counts."""
+    return np.array(
+        [
+            sum(score >= min(best) - _TIE for score in found.get(probe, ())) / len(best)
+            for probe, best in truth.items()
+        ]
+    )
+
+
+def _lower_bound(recalls: np.ndarray) -> float:
+    """What the recall of all queries is at least, allowing for chance in the choice of probes."""
+    return recalls.mean() - _STANDARD_ERRORS * recalls.std() / np.sqrt(len(recalls))
+
+
+def _with_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    return nodes.join(graph.nodes.select("node", "links"), "node")
+
+
+def _shard(n_shards: int) -> str:
+    return f"pmod(xxhash64(node), {n_shards}) AS shard"
 
 
 def _visit(
     frontier: DataFrame, asked: DataFrame, graph: NeighbourGraph, n_shards: int, width: int
 ) -> DataFrame:
     """Score the nodes that the frontier's ``links`` lead to, and keep those above its ``floor``."""
-    shard = f"pmod(xxhash64(node), {n_shards}) AS shard"
     by_query = frontier.select("query_id", "floor", "links").repartition("query_id")
     wanted = by_query.selectExpr("query_id", "floor", "explode(links) AS node")
-    wanted = wanted.selectExpr("*", shard)
+    wanted = wanted.selectExpr("*", _shard(n_shards))
     requests = aggregate(wanted, ["query_id", "shard", "floor"], "collect_set(node) AS candidates")
     addressed = requests.join(asked.select("query_id", "unit"), "query_id")
 
+    def serve(requests: pa.RecordBatch, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in portions(list_view(requests["candidates"])[1], _CANDIDATES_AT_ONCE):
+            yield _score(requests[part], shard, width)
+
+    return _at_shards(addressed, graph, n_shards, serve)
+
+
+def _scan(asked: DataFrame, graph: NeighbourGraph, n_shards: int, width: int) -> DataFrame:
+    """Each query's best nodes of all, found shard by shard without following links."""
+    shards = f"explode(sequence(0L, {n_shards - 1}L)) AS shard"
+
+    def serve(requests: pa.RecordBatch, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        nodes, units = shard["node"].to_numpy(), unit_matrix(shard["unit"])
+        for part in portions(np.full(len(requests), len(shard)), _PAIRS_AT_ONCE):
+            cosines = unit_matrix(requests[part]["unit"]) @ units.T
+            best = np.argsort(-cosines, axis=1, kind="stable")[:, :width]
+            yield pa.record_batch(
+                {
+                    "query_id": requests[part]["query_id"].to_numpy().repeat(best.shape[1]),
+                    "node": nodes[best].ravel(),
+                    "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
+                    "is_open": np.zeros(best.size, bool),
+                }
+            )
+
+    scored = _at_shards(asked.selectExpr("query_id", "unit", shards), graph, n_shards, serve)
+    return top_k(scored, ["-similarity", "node"], width, by=["query_id"])
+
+
+def _at_shards(
+    addressed: DataFrame, graph: NeighbourGraph, n_shards: int, serve: _Serve
+) -> DataFrame:
+    """What ``serve`` makes of the requests to each ``shard`` and of that shard's nodes."""
+
     def serve_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hold the shard's nodes, which come first, while its requests stream by."""
         held = None
         for batch in batches:
             if n_nodes := batch["query_id"].null_count:
                 held = pa.concat_batches([held, batch[:n_nodes]]) if held else batch[:n_nodes]
-            for part in portions(list_view(batch["candidates"])[1][n_nodes:], _CANDIDATES_AT_ONCE):
-                yield _score(batch[n_nodes:][part], held, width)
+            if held:
+                yield from serve(batch[n_nodes:], held)
 
     return (
-        graph.nodes.selectExpr(shard, "node", "unit")
+        graph.nodes.selectExpr(_shard(n_shards), "node", "unit")
         .unionByName(addressed, allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", "query_id", "node")
