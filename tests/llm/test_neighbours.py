@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import column_by_id, tables
-from whytable.llm import graph_search, jobs
+from whytable.llm import graph_search, jobs, neighbour_graph
 from whytable.llm.graph_search import nearest_neighbours
 from whytable.llm.neighbour_graph import Descent, build_neighbour_graph
+from whytable.operators.fitting import NotConverged
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -92,6 +93,25 @@ def test_neighbours_that_no_link_leads_to_are_found(scattered, monkeypatch):
     assert recall(found.collect(), vectors, range(20)) == 1
 
 
+def test_descent_goes_on_until_it_has_settled(scattered, monkeypatch):
+    new_links, neighbourhoods = [], neighbour_graph._neighbourhoods
+
+    def counting(lists, width):
+        new_links.append(sum(sum(row.is_new) for row in lists.select("is_new").collect()))
+        return neighbourhoods(lists, width)
+
+    monkeypatch.setattr(neighbour_graph, "_neighbourhoods", counting)
+    vectors, frame, _ = scattered
+    build_neighbour_graph(frame, Descent(degree=8, settled=0.01))
+    assert new_links[-1] <= 0.01 * 8 * len(vectors) < new_links[5]
+
+
+def test_an_unsettled_graph_is_an_error(scattered):
+    _, frame, _ = scattered
+    with pytest.raises(NotConverged, match="did not settle"):
+        build_neighbour_graph(frame, Descent(degree=8, max_turns=1))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates(spark, rows):
     frame = spark.createDataFrame(rows, VECTORS).coalesce(1)

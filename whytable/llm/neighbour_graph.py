@@ -31,11 +31,13 @@ from whytable.llm.arrays import (
 )
 from whytable.llm.corpus import group_totals, one_row_per_id
 from whytable.operators.blocks import whole_groups
+from whytable.operators.fitting import NotConverged
 from whytable.operators.relational import aggregate, first_rows, top_k
 from whytable.sources.workspace import Workspace, stored
 
 _LISTS = "node long, near array<long>, similarity array<float>, is_new array<boolean>, unit binary"
 _PROJECTIONS = 2
+_TURNS_PER_DOUBLING = 4
 _VALUES_PER_FILE = 1 << 22
 
 # Less than any cosine: what a node or a query settles for while its list has room.
@@ -47,12 +49,13 @@ class Descent:
     """How the graph is built.
 
     Each node keeps ``degree`` neighbours, and one neighbourhood may offer it ``offers`` new ones.
-    Building ends when at most the share ``settled`` of the links is new, or after ``max_turns``.
+    Building ends when at most the share ``settled`` of the links is new. If that takes more than
+    ``max_turns``, by default four for each doubling of the nodes, it raises ``NotConverged``.
     """
 
     degree: int = 24
     offers: int = 6
-    max_turns: int = 5
+    max_turns: int | None = None
     settled: float = 0.1
     seed: int = 0
 
@@ -121,6 +124,9 @@ def build_neighbour_graph(embeddings: DataFrame, descent: Descent = Descent()) -
     distinct = rows.where("vec_id = node")
     n_nodes, width = distinct.count(), 2 * descent.degree
     cells = Cells(dimension, max(n_nodes // descent.degree, 1), descent.seed)
+    max_turns = descent.max_turns
+    if max_turns is None:
+        max_turns = _TURNS_PER_DOUBLING * max(n_nodes.bit_length(), 1)
 
     with Workspace(embeddings.sparkSession) as work:
         compact = partial(in_few_files, values=n_nodes * (dimension + width))
@@ -130,12 +136,14 @@ def build_neighbour_graph(embeddings: DataFrame, descent: Descent = Descent()) -
         empty_lists = (f"array() AS {name}" for name in ("near", "similarity", "is_new"))
         lists = nodes.selectExpr("node", *empty_lists, "unit")
         lists = work.store(compact(_improved(lists, seeds, descent.degree, descent.degree)))
-        for _ in range(descent.max_turns):
+        for _ in range(max_turns):
             better = _improved(lists, _neighbourhoods(lists, width), descent.degree, descent.offers)
             lists = work.store(compact(better), replacing=lists)
             (new,) = lists.selectExpr("sum(size(array_remove(is_new, false)))").first()
             if (new or 0) <= descent.settled * descent.degree * n_nodes:
                 break
+        else:
+            raise NotConverged(f"the neighbour graph did not settle in {max_turns} turns")
         links = _members(_neighbourhoods(lists, width), "node")
         linked = nodes.select("node", "unit").join(links, "node", "left")
         entries = _members(seeds, "cell")
