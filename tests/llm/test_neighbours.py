@@ -112,6 +112,15 @@ def test_an_unsettled_graph_is_an_error(scattered):
         build_neighbour_graph(frame, Descent(degree=8, max_turns=1))
 
 
+@pytest.mark.parametrize("spread, degree", [(0.02, 3), (100.0, 1)], ids=["crowded", "lonely"])
+def test_every_node_has_links(spark, spread, degree):
+    points = 1 + spread * np.random.default_rng(2).normal(size=(1024, 16))
+    frame = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
+    graph = build_neighbour_graph(frame, Descent(degree=degree))
+    assert graph.nodes.where("size(links) > 0").count() == len(points)
+    assert graph.entries.where(f"size(links) > {2 * degree}").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates(spark, rows):
     frame = spark.createDataFrame(rows, VECTORS).coalesce(1)

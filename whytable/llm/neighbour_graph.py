@@ -132,10 +132,16 @@ def build_neighbour_graph(embeddings: DataFrame, descent: Descent = Descent()) -
         compact = partial(in_few_files, values=n_nodes * (dimension + width))
         nodes = work.store(cells.place(distinct).select("node", "unit", "cells"))
         in_cells = nodes.selectExpr("explode(cells) AS hub", "node", "true AS is_new")
-        seeds = work.store(compact(top_k(in_cells, ["xxhash64(hub, node)"], width, by=["hub"])))
+        seeds = _split_cells(in_cells, width)
         empty_lists = (f"array() AS {name}" for name in ("near", "similarity", "is_new"))
         lists = nodes.selectExpr("node", *empty_lists, "unit")
         lists = work.store(compact(_improved(lists, seeds, descent.degree, descent.degree)))
+        alone = lists.where("size(near) = 0")
+        if not alone.isEmpty():
+            seeds = _with_company(alone, nodes, descent.degree)
+            joined = _improved(lists, seeds, descent.degree, descent.degree)
+            joined = joined.withColumn("is_new", F.expr("array_repeat(true, size(near))"))
+            lists = work.store(compact(joined), replacing=lists)
         for _ in range(max_turns):
             better = _improved(lists, _neighbourhoods(lists, width), descent.degree, descent.offers)
             lists = work.store(compact(better), replacing=lists)
@@ -146,7 +152,7 @@ def build_neighbour_graph(embeddings: DataFrame, descent: Descent = Descent()) -
             raise NotConverged(f"the neighbour graph did not settle in {max_turns} turns")
         links = _members(_neighbourhoods(lists, width), "node")
         linked = nodes.select("node", "unit").join(links, "node", "left")
-        entries = _members(seeds, "cell")
+        entries = _members(top_k(in_cells, ["xxhash64(hub, node)"], width, by=["hub"]), "cell")
         return NeighbourGraph(cells, rows, stored(compact(linked)), stored(compact(entries)))
 
 
@@ -177,6 +183,22 @@ def _members(neighbourhoods: DataFrame, name: str) -> DataFrame:
     return aggregate(neighbourhoods, ["hub"], "collect_list(node)").toDF(name, "links")
 
 
+def _split_cells(in_cells: DataFrame, width: int) -> DataFrame:
+    """Deal each cell of over ``width`` nodes by a hash into parts of about half that size."""
+    overfull = group_totals(in_cells, "hub", "count(*) AS n").where(f"n > {width}")
+    salt = f"pmod(xxhash64(hub, node), coalesce(ceil(2 * n / {width}), 1))"
+    sized = in_cells.join(overfull, "hub", "left")
+    return sized.selectExpr(f"xxhash64(hub, {salt}) AS hub", "node", "is_new")
+
+
+def _with_company(alone: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+    """A first neighbourhood for each node that has shared none of its cells."""
+    others = first_rows(nodes.select("node"), ["xxhash64(node)"], degree + 1)
+    company = F.broadcast(others.selectExpr("collect_list(node) AS others"))
+    members = "explode(array_union(others, array(node))) AS node"
+    return alone.crossJoin(company).selectExpr("node AS hub", members, "true AS is_new")
+
+
 def _neighbourhoods(lists: DataFrame, width: int) -> DataFrame:
     """Each ``hub``'s nearest links in either direction. A popular hub is cut before the shuffle."""
     links = lists.selectExpr("node", "inline(arrays_zip(near, similarity, is_new))")
