@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up_tables import write_awkward, write_bare, write_empty
+from tests.support import rows_shuffled_by
+from whytable.sources import workspace
 
 MADE_UP = {"awkward": write_awkward, "empty": write_empty, "bare": write_bare}
 
@@ -68,6 +70,27 @@ def eager_skew_splitting(configure):
     configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"})
 
 
+@pytest.fixture
+def shuffled_rows(spark, configure, monkeypatch):
+    """How many rows each frame that is collected or stored shuffles, if none looks small."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frames = type(spark.range(0))
+    counts, collect, write = [], frames.collect, workspace._written
+
+    def collected(frame):
+        rows = collect(frame)
+        counts.append(rows_shuffled_by(frame._jdf.queryExecution().executedPlan()))
+        return rows
+
+    def written(frame, folder):
+        frame.select("*").collect()
+        return write(frame, folder)
+
+    monkeypatch.setattr(frames, "collect", collected)
+    monkeypatch.setattr(workspace, "_written", written)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def made_up_dirs(tmp_path_factory):
     return {name: write(tmp_path_factory.mktemp(name)) for name, write in MADE_UP.items()}

@@ -34,6 +34,18 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled_by(plan):
+    """How many rows the exchanges of a plan wrote when it ran."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return rows_shuffled_by(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return rows_shuffled_by(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    children = plan.children()
+    return own + sum(rows_shuffled_by(children.apply(i)) for i in range(children.size()))
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]

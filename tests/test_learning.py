@@ -200,6 +200,29 @@ def test_groups_that_are_cut_into_slices(spark, monkeypatch):
     assert_same_rows(as_dicts(learned), expected)
 
 
+@pytest.mark.parametrize("prefer", ["low", "high"])
+def test_groups_are_not_shuffled_again_for_each_pattern(spark, monkeypatch, shuffled_rows, prefer):
+    monkeypatch.setattr(group_learning, "ROWS_PER_SLICE", 1000)
+    frame = spark.range(0, 6000, 1, 2).selectExpr(
+        "id",
+        "if(id < 4000, NULL, id % 40) AS team",
+        "nullif(string(pmod(hash(id), 4)), '3') AS a",
+        "pmod(hash(id, 1), 5) AS b",
+        "int(pmod(hash(id, 2), 9) < pmod(hash(id, 1), 5)) AS p",
+    )
+    teams = {}
+    for row in as_dicts(frame):
+        teams.setdefault(row["team"], []).append(row)
+    expected = [
+        {"team": team} | line
+        for team, rows in teams.items()
+        for line in Rows(rows, "ab").learn(2, size=5, seed=3, prefer=prefer)
+    ]
+    learned = explain_groups(frame, ["a", "b"], ["team"], Learner(SampledSearch(5, 3, prefer), 2))
+    assert_same_rows(as_dicts(learned), expected)
+    assert 2000 <= sum(shuffled_rows) < 3000
+
+
 def test_a_wrongly_certain_table_is_brought_back(spark):
     # Just below certainty 1-q has only a few bits, so the path is not unique; the end is checked.
     rows = table(spark, a=[1] * 40, p=[1] * 10 + [0] * 30)

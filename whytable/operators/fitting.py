@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from whytable.cluster import small_frame
 from whytable.functions.information import INFINITE_BITS, TIE_DECIMALS
-from whytable.functions.vectors import divergence
+from whytable.functions.vectors import divergence, logistic2
 from whytable.operators.segments import Segments, segments_of
 from whytable.operators.table import PatternTable
 
@@ -77,6 +77,41 @@ def scale(
         updates[fitted[worst]] += 1
 
 
+def scale_groups(
+    owners: np.ndarray,
+    membership: np.ndarray,
+    counts: np.ndarray,
+    ones: np.ndarray,
+    start: np.ndarray,
+    threshold: float = THRESHOLD,
+    max_steps: int = MAX_STEPS,
+) -> np.ndarray:
+    """``scale`` for many tables side by side. ``start`` and the result have a line for each.
+
+    The other arrays have a line per segment, in the order of the tables that are their ``owners``.
+    """
+    multipliers = start.copy()
+    for _ in range(max_steps + 1):
+        groups, firsts, sizes = np.unique(owners, return_index=True, return_counts=True)
+        expected = counts * logistic2((membership * multipliers[owners]).sum(axis=1))
+        measures = np.array([counts, ones, expected])[:, :, None] * membership
+        sums = np.add.reduceat(measures, firsts, axis=1)
+        rates = sums[1:] / np.maximum(sums[0], 1)
+        misfit = divergence(sums[0], *rates)
+        unfit = misfit.max(axis=1) > threshold
+        if not unfit.any():
+            return multipliers
+        worst = np.where(misfit > threshold, misfit.round(TIE_DECIMALS), -1)[unfit].argmax(axis=1)
+        rates = rates[:, unfit, worst]
+        with np.errstate(divide="ignore"):
+            observed, estimated = np.log2(rates) - np.log2(1 - rates)
+        steps = np.nan_to_num(observed - estimated, posinf=INFINITE_BITS, neginf=-INFINITE_BITS)
+        multipliers[groups[unfit], worst] += steps
+        kept = np.repeat(unfit, sizes)
+        owners, membership, counts, ones = owners[kept], membership[kept], counts[kept], ones[kept]
+    raise NotConverged(f"the fit did not converge in {max_steps} steps")
+
+
 def fit_table(
     table: PatternTable,
     segments: Segments,

@@ -1,9 +1,9 @@
 """Learning a separate table for each of any number of groups, all in the same Spark jobs.
 
-The tables are a frame with one row per group, so neither keys nor fits pass through one machine.
-A group is cut into *slices* of bounded size, and its table is joined to each. Adding a pattern
-samples rows per group, measures the samples' ancestors per slice, picks a winner per group, and
-refits in tasks from the groups' segments.
+Small groups are shuffled once and learned whole, by ``small_groups``. The tables of the large ones
+are a frame with one row per group, which is joined to their stored rows and cells. Adding a pattern
+samples rows per group, measures the samples' ancestors in *slices* of a bounded number of cells,
+picks a winner per group, and refits in tasks from the groups' segments.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whytable.cluster import task_count
 from whytable.columns import COUNTS, MEASURES, fields_of
 from whytable.functions.information import TIE_DECIMALS, TIE_MARGIN, logistic2
 from whytable.functions.patterns import matches
 from whytable.functions.sampling import draw_digits, sample_key, uniform
-from whytable.functions.sql_text import array_literal, combine, quoted_all, struct_of
+from whytable.functions.sql_text import array_literal, combine, computed_once, quoted_all, struct_of
 from whytable.functions.vectors import divergence
+from whytable.operators.blocks import PART, gather_groups
 from whytable.operators.candidates import gain_order, score_candidates
 from whytable.operators.cells import Cells
 from whytable.operators.combiner import partial_cube
@@ -30,10 +30,15 @@ from whytable.operators.learning import Learner
 from whytable.operators.relational import add_up, aggregate, count_outcomes, join_on_values, top_k
 from whytable.operators.sampling import sample_order
 from whytable.operators.search import SampledSearch
+from whytable.operators.small_groups import MAX_GROUP_ANCESTORS, explain_small_groups
 from whytable.sources.workspace import Workspace, stored
 
+# A group of so many rows is large, and a slice has about so many of its cells.
 ROWS_PER_SLICE = 20_000
 
+# The large groups' tables are broadcast if there are at most this many, else shuffled.
+MAX_BROADCAST_GROUPS = 50_000
+
 # With the root, so many patterns form at most 65,536 segments, which one task fits.
 MAX_GROUP_PATTERNS = 15
 
@@ -50,27 +55,19 @@ def explain_groups(
     if not isinstance(learner.search, SampledSearch) or learner.max_patterns > MAX_GROUP_PATTERNS:
         raise ValueError(f"groups learn up to {MAX_GROUP_PATTERNS} patterns by a SampledSearch")
     with Workspace(rows.sparkSession) as work:
-        groups = _SlicedGroups(rows, features, by, learner, work)
-        tables = work.store(groups.fitted(groups.roots))
-        for _ in range(learner.max_patterns):
-            longer = work.store(groups.extended(tables), replacing=tables)
-            tables = work.store(groups.fitted(longer), replacing=longer)
-        lines = tables.selectExpr("*", "posexplode(_patterns) AS (_i, _pattern)")
-        statistics = ("support", "observation", "multiplier")
-        return stored(
-            lines.selectExpr(
-                *quoted_all(by),
-                "bigint(_i) AS pattern_id",
-                "_pattern.*",
-                *(f"_fit.{name}[_i] AS {name}" for name in statistics),
-                "_gains[_i] AS gain",
-                "_losses[_i] AS kl",
-            )
-        )
+        limit = min(ROWS_PER_SLICE, MAX_GROUP_ANCESTORS >> len(features))
+        large = work.store(aggregate(rows, by, "count(*) AS _rows").where(f"_rows >= {limit}"))
+        count = large.count()
+        small = join_on_values(rows, _shipped(large, count), by, "anti")
+        learned = explain_small_groups(small, features, by, learner)
+        if count:
+            groups = _SlicedGroups(rows, large, count, features, by, learner, work)
+            learned = learned.union(groups.learned())
+        return stored(learned)
 
 
 class _SlicedGroups:
-    """The groups' rows and cells, and the two steps that add a pattern to a frame of tables.
+    """The large groups' rows and cells, and the two steps that add a pattern to a frame of tables.
 
     A table has its group's keys, ``_slices``, and the arrays ``_patterns``, ``_multipliers``,
     ``_gains`` and ``_losses``.
@@ -79,25 +76,25 @@ class _SlicedGroups:
     def __init__(
         self,
         rows: DataFrame,
+        sizes: DataFrame,
+        count: int,
         features: Sequence[str],
         by: Sequence[str],
         learner: Learner,
         work: Workspace,
     ):
         self._features, self._by, self._learner = features, by, learner
-        sizes = work.store(aggregate(rows, by, f"count(*) div {ROWS_PER_SLICE} + 1 AS _slices"))
-
-        def sliced(frame: DataFrame, *columns: str) -> DataFrame:
-            number = f"pmod(xxhash64({', '.join(quoted_all(columns))}), _slices) AS _slice"
-            sized = join_on_values(frame, sizes, by, "inner")
-            return work.store(sized.selectExpr(*quoted_all(frame.columns), number))
-
-        draw = f"{uniform(draw_digits(str(learner.search.seed), 'id'))} AS _draw"
-        drawn = rows.selectExpr(*quoted_all([*by, "id", *features, "p"]), draw)
-        self.rows = sliced(drawn, "id", *features)
-        self.cells = sliced(count_outcomes(rows, [*by, *features]), *features)
+        self._count, self._work = count, work
+        search = learner.search
+        draw = f"{uniform(draw_digits(str(search.seed), 'id'))} AS _draw"
+        own = self._beside(rows.select(*quoted_all([*by, "id", *features, "p"])), sizes)
+        self.rows = work.store(own.selectExpr("*", draw))
+        distance = "_draw" if search.prefer == "low" else "1 - _draw"
+        self.pool = work.store(self.rows.where(f"{distance} <= sqrt({search.size} / _rows)"))
+        self.cells = work.store(count_outcomes(self.rows, [*by, *features]))
+        slices = aggregate(self.cells, by, f"count(*) div {ROWS_PER_SLICE} + 1 AS _slices")
         root = array_literal([[None] * len(features)], fields_of(rows, features))
-        self.roots = sizes.selectExpr(
+        self.roots = slices.selectExpr(
             "*",
             f"{root} AS _patterns",
             "array(0D) AS _multipliers",
@@ -105,11 +102,30 @@ class _SlicedGroups:
             "array() AS _losses",
         )
         self._matched = [_matches_slot(i, features) for i in range(learner.max_patterns + 1)]
+        terms = (f"if({test}, _multiplier{i}, 0D)" for i, test in enumerate(self._matched))
+        self._q = logistic2(combine("+", terms))
+
+    def learned(self) -> DataFrame:
+        """The lines of every group's finished table."""
+        tables = self._work.store(self.fitted(self.roots))
+        for _ in range(self._learner.max_patterns):
+            longer = self._work.store(self.extended(tables), replacing=tables)
+            tables = self._work.store(self.fitted(longer), replacing=longer)
+        lines = tables.selectExpr("*", "posexplode(_patterns) AS (_i, _pattern)")
+        statistics = ("support", "observation", "multiplier")
+        return lines.selectExpr(
+            *quoted_all(self._by),
+            "bigint(_i) AS pattern_id",
+            "_pattern.*",
+            *(f"_fit.{name}[_i] AS {name}" for name in statistics),
+            "_gains[_i] AS gain",
+            "_losses[_i] AS kl",
+        )
 
     def fitted(self, tables: DataFrame) -> DataFrame:
         """The tables with their ``_fit``, and with the loss noted for a pattern that is new."""
         bits = combine("+", (f"if({test}, {1 << i}, 0)" for i, test in enumerate(self._matched)))
-        tagged = self._beside(self.cells, tables).selectExpr("*", f"{bits} AS _signature")
+        tagged = self._modelled(self.cells, tables).selectExpr("*", f"{bits} AS _signature")
         positions = f"filter(sequence(0, {len(self._matched)}), _i -> getbit(_signature, _i) = 1)"
         segments = add_up(tagged, [*self._by, "_signature"], COUNTS)
         segments = segments.selectExpr("*", f"{positions} AS _positions")
@@ -137,51 +153,77 @@ class _SlicedGroups:
 
     def _candidates(self, tables: DataFrame) -> DataFrame:
         """The measures of the samples' ancestors, without those that a task can see will lose."""
-        features, by, search = self._features, self._by, self._learner.search
-        terms = (f"if({test}, get(_multipliers, {i}), 0D)" for i, test in enumerate(self._matched))
-        q = logistic2(combine("+", terms))
+        features, by = self._features, self._by
         keys = quoted_all([*by, *features, "_slices"])
-        keyed = self._beside(self.rows, tables).selectExpr(
-            *keys, "id", f"{sample_key('p', q, '_draw')} AS sample_key"
-        )
-        sample = top_k(keyed, sample_order(search.prefer, features), search.size, by)
-        cells = self._beside(self.cells, tables).selectExpr(
-            *keys, "_slice", *COUNTS, f"support * {q} AS sum_q", "0L AS probes"
-        )
-        arranged = (
-            cells.union(sample.selectExpr(*keys, _EACH_SLICE, "0", "0", "0", "1"))
-            .selectExpr("*", f"xxhash64({', '.join(quoted_all(by))}, _slice) AS _part")
-            .repartition(task_count(tables.sparkSession), "_part")
-            .sortWithinPartitions("_part")
-        )
+        scored = self._modelled(self.cells, tables).selectExpr(*keys, *COUNTS, f"{self._q} AS q")
+        number = f"pmod(xxhash64({', '.join(quoted_all(features))}), _slices) AS _slice"
+        cells = scored.selectExpr(*keys, number, *COUNTS, "support * q AS sum_q", "0L AS probes")
+        probes = self._sample(tables, scored).selectExpr(*keys, _EACH_SLICE, "0", "0", "0", "1")
+        arranged = gather_groups(cells.union(probes), [*by, "_slice"])
         contenders = len(self._matched)
 
         def measure(block: pa.Table) -> Iterator[pa.Table]:
-            sums, owners = [*MEASURES, "probes"], [*by, "_part", "_slices"]
+            sums, owners = [*MEASURES, "probes"], [*by, PART, "_slices"]
             for table in partial_cube(block, features, sums, owners, lambda s: s["probes"] > 0):
                 yield _without_losers(table.filter(table["support"].to_numpy() > 0), contenders)
 
-        return Cells.of(arranged, features, by=by).combine(measure, together="_part")
+        return Cells.of(arranged, features, by=by).combine(measure, together=PART)
+
+    def _sample(self, tables: DataFrame, scored: DataFrame) -> DataFrame:
+        """Every group's exact residual sample, for which only a few of its rows are sorted.
+
+        No sampled row comes after the last one that the pool alone would give. Most rows are
+        beyond that cutoff even with the group's most favoured residual, and are not scored.
+        """
+        features, by, search = self._features, self._by, self._learner.search
+        order, sign = sample_order(search.prefer, features), 1 if search.prefer == "low" else -1
+
+        def keyed(rows: DataFrame) -> DataFrame:
+            key = f"{computed_once(sample_key('p', self._q, '_draw'))} AS sample_key"
+            kept = quoted_all([*rows.columns, "_slices"])
+            return self._modelled(rows, tables).selectExpr(*kept, key)
+
+        last = top_k(keyed(self.pool), order, search.size, by).where(f"position = {search.size}")
+        cutoffs = last.selectExpr(*quoted_all(by), f"{order[0]} AS _cutoff")
+        residuals = f"if(sum_p > 0, 1 - q, NULL) * {sign}, if(sum_p < support, q, NULL) * {sign}"
+        favoured = aggregate(scored, by, f"min(least({residuals})) AS _residual")
+        limited = self._beside(self.rows, join_on_values(favoured, cutoffs, by, "left"))
+        near = limited.where("(_residual / (1 - _draw) > _cutoff) IS NOT TRUE")
+        within = keyed(near).where(f"({order[0]} > _cutoff) IS NOT TRUE")
+        return top_k(within, order, search.size, by)
+
+    def _modelled(self, frame: DataFrame, tables: DataFrame) -> DataFrame:
+        """Each row with its table as plain columns, which are far quicker to read than arrays."""
+        model = quoted_all([*self._by, "_slices"])
+        for i in range(len(self._matched)):
+            columns = enumerate(quoted_all(self._features))
+            model += [f"get(_patterns, {i}).{column} AS _value{i}_{j}" for j, column in columns]
+            model.append(f"get(_multipliers, {i}) AS _multiplier{i}")
+        return self._beside(frame, tables.selectExpr(*model))
+
+    def _beside(self, frame: DataFrame, groups: DataFrame) -> DataFrame:
+        return join_on_values(frame, _shipped(groups, self._count), self._by, "inner")
+
 
-    def _beside(self, frame: DataFrame, tables: DataFrame) -> DataFrame:
-        model = quoted_all([*self._by, "_slices", "_patterns", "_multipliers"])
-        copies = tables.selectExpr(*model, _EACH_SLICE)
-        return join_on_values(frame, copies, [*self._by, "_slice"], "inner")
+def _shipped(groups: DataFrame, count: int) -> DataFrame:
+    """A frame with a row for each of so many groups, to be broadcast if they are few enough."""
+    return groups.hint("broadcast") if count <= MAX_BROADCAST_GROUPS else groups
 
 
 def _matches_slot(position: int, features: Sequence[str]) -> str:
     """Whether a row's table has a pattern at this position that matches the row."""
     columns = quoted_all(features)
-    pattern = [f"get(_patterns, {position}).{column}" for column in columns]
-    return f"{position} < size(_patterns) AND {matches(pattern, columns)}"
+    pattern = [f"_value{position}_{j}" for j in range(len(columns))]
+    return f"_multiplier{position} IS NOT NULL AND {matches(pattern, columns)}"
 
 
 def _without_losers(measured: pa.Table, k: int) -> pa.Table:
     """Where a slice is its whole group, only the ``k`` best patterns and their ties."""
     support, sum_p, sum_q = (measured[name].to_numpy() for name in MEASURES)
     gains = divergence(support, sum_p / support, sum_q / support)
-    parts = measured["_part"].to_numpy()
+    parts = measured[PART].to_numpy()
     order = np.lexsort((-gains, parts))
     first, past = (np.searchsorted(parts[order], parts, side) for side in ("left", "right"))
     floors = gains[order[np.minimum(first + k, past) - 1]] - TIE_MARGIN
+    floors -= np.abs(floors) * 10.0 ** (1 - _GAIN_DIGITS)
     return measured.filter((gains >= floors) | (measured["_slices"].to_numpy() > 1))
