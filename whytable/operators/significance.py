@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from whytable.cluster import spread
+from whytable.functions import vectors
 from whytable.functions.information import TIE_DECIMALS, divergence
 from whytable.functions.patterns import constants
-from whytable.functions.sampling import draw_digits, uniform
-from whytable.functions.sql_text import array_literal, number, quoted_all
-from whytable.operators.cells import Cells
-from whytable.operators.relational import aggregate
+from whytable.functions.sampling import DRAW_DIGITS, DRAW_RANGE, draw_digits
+from whytable.functions.sql_text import array_literal, number, quoted, quoted_all
+from whytable.operators.blocks import PART, gather_groups, map_blocks, pieces
+from whytable.operators.combiner import partial_cube
+from whytable.operators.relational import add_up, aggregate, join_on_values, most_varied_first
 from whytable.operators.scoring import with_support
+from whytable.sources.workspace import Workspace
+
+# One task searches the refinements of a pattern that has at most so many cells.
+MAX_BRANCH_CELLS = 50_000
+
+# The patterns with more cells are broadcast if there are at most this many.
+_MAX_BROADCAST_BRANCHES = 100_000
+
+# Small branches are searched together, about so many cells at a time.
+_CELLS_AT_ONCE = 20_000
 
 
 def pattern_significance(
@@ -28,9 +42,10 @@ def pattern_significance(
     most as many constants. So the test allows for the search that found the pattern.
     ``chance_gain`` is the mean rival, and ``p_value`` counts the rivals that do as well.
     """
-    rate = number(rows.selectExpr("avg(p)").first()[0] or 0)
+    rate = rows.selectExpr("avg(p)").first()[0] or 0
     rivals = array_literal(_rivals(rows, features, rate, draws).tolist(), ArrayType(DoubleType()))
     length = constants(quoted_all(features))
+    gain = divergence("support", "observation", number(rate))
     return (
         with_support(rows, patterns, features)
         .where(f"support > 0 AND {length} > 0")
@@ -38,7 +53,7 @@ def pattern_significance(
             "pattern_id",
             "support",
             "observation",
-            f"round({divergence('support', 'observation', rate)}, {TIE_DECIMALS}) AS gain",
+            f"round({gain}, {TIE_DECIMALS}) AS gain",
             f"{rivals}[{length}] AS _rivals",
         )
         .selectExpr(
@@ -49,22 +64,85 @@ def pattern_significance(
     )
 
 
-def _rivals(rows: DataFrame, features: Sequence[str], rate: str, draws: int) -> np.ndarray:
-    """The best gain by greatest number of constants and by draw. All draws share one search."""
-    flips = {f"_ones{seed}": uniform(draw_digits(str(seed), "id")) for seed in range(1, draws + 1)}
-    counts = (f"count_if({flip} < {rate}) AS {name}" for name, flip in flips.items())
+def _rivals(rows: DataFrame, features: Sequence[str], rate: float, draws: int) -> np.ndarray:
+    """The best gain by greatest number of constants and by draw. All draws share one search.
+
+    Fixing a feature or leaving it open splits the patterns into *branches*, each with its own
+    cells. A task measures a small branch completely and reports only its best gains, so no
+    pattern is shuffled. Large branches are split again by the next feature.
+    """
+    flips = [f"_ones{seed}" for seed in range(1, draws + 1)]
+    counts = (f"count_if({_flip(seed, rate)}) AS {name}" for seed, name in enumerate(flips, 1))
     counted = aggregate(spread(rows, "id"), features, "count(*) AS support", *counts)
     best = np.zeros((len(features) + 1, draws))
-    with Cells.of(counted, features, ["support", *flips]).persisted() as cells:
-        rates = cells.frame.selectExpr(*(f"sum({name}) / sum(support)" for name in flips)).first()
-        own_rate = f"{array_literal(rates, DoubleType())}[_draw]"
-        gain = divergence("support", "_ones / support", own_rate)
-        measured = cells.short_patterns().selectExpr(
-            f"{constants(quoted_all(features))} AS constants",
-            "support",
-            f"posexplode(array({', '.join(flips)})) AS (_draw, _ones)",
-        )
-        leaders = aggregate(measured, ["constants", "_draw"], f"round(max({gain}), {TIE_DECIMALS})")
-        for length, draw, value in leaders.collect():
-            best[length, draw] = value
+    with Workspace(rows.sparkSession) as work:
+        cells = work.store(counted)
+        means = cells.selectExpr(*(f"sum({name}) / sum(support)" for name in flips)).first()
+        rates = {name: mean or 0.0 for name, mean in zip(flips, means)}
+        ordered = most_varied_first(cells, features)
+        for depth, feature in enumerate(ordered, start=1):
+            decided, column = ordered[:depth], quoted(feature)
+            opened = add_up(cells, [f for f in features if f != feature], ["support", *flips])
+            opened = work.store(opened.where("support > 0"))
+            wildcard = ("NULL" if name == column else name for name in quoted_all(cells.columns))
+            cells = cells.where(f"{column} IS NOT NULL").union(opened.selectExpr(*wildcard))
+            sizes = aggregate(cells, decided, "count(*) AS _cells")
+            large = work.store(sizes.where(f"_cells > {MAX_BRANCH_CELLS}"))
+            count = large.count()
+            large = large.hint("broadcast") if count <= _MAX_BROADCAST_BRANCHES else large
+            small = join_on_values(cells, large, decided, "anti")
+            for length, draw, gain in _leaders(small, decided, ordered[depth:], rates).collect():
+                best[length, draw] = max(best[length, draw], gain)
+            if not count:
+                break
+            cells = work.store(join_on_values(cells, large, decided, "semi"))
     return np.maximum.accumulate(best)
+
+
+def _flip(seed: int, rate: float) -> str:
+    """Whether a row's draw is below the rate. Comparing its digits spares parsing them."""
+    highest = math.ceil(rate * DRAW_RANGE) - 1
+    return f"{draw_digits(str(seed), 'id')} <= '{highest:0{DRAW_DIGITS}x}'" if rate else "false"
+
+
+def _leaders(
+    cells: DataFrame, decided: Sequence[str], others: Sequence[str], rates: Mapping[str, float]
+) -> DataFrame:
+    """The best ``gain`` per number of ``constants`` and ``draw``, in branches of bounded size.
+
+    Patterns that cannot beat one of a single constant are no rivals, and are left out.
+    """
+    measures = ["support", *rates]
+
+    def search(block: pa.Table) -> Iterator[pa.Table]:
+        best = np.zeros((len(rates), len(decided) + len(others) + 1))
+
+        def note(patterns: pa.Table) -> None:
+            values = patterns.drop_columns(measures).columns
+            lengths = sum(column.is_valid().to_numpy() for column in values)
+            support = patterns["support"].to_numpy()
+            for own, (name, rate) in zip(best, rates.items()):
+                p = patterns[name].to_numpy() / support
+                np.maximum.at(own, lengths, vectors.divergence(support, p, np.full_like(p, rate)))
+
+        def might_lead(sums: Mapping[str, np.ndarray]) -> np.ndarray:
+            # No part of some rows gains more than all their ones alone, or all their zeros.
+            hopeful = np.zeros(len(sums["support"]), dtype=bool)
+            for own, (name, rate) in zip(best, rates.items()):
+                one, zero = vectors.surprise(np.array([rate, 1 - rate]))
+                ones, zeros = sums[name], sums["support"] - sums[name]
+                hopeful |= np.maximum(one * ones, zero * zeros) > own[1]
+            return hopeful
+
+        for piece in pieces(block, _CELLS_AT_ONCE):
+            for patterns in partial_cube(piece, [], measures, decided):
+                note(patterns)
+        for piece in pieces(block, _CELLS_AT_ONCE):
+            for patterns in partial_cube(piece, others, measures, decided, might_lead):
+                note(patterns)
+        draws, lengths = np.nonzero(best)
+        yield pa.table({"constants": lengths, "draw": draws, "gain": best[draws, lengths]})
+
+    schema = StructType.fromDDL("constants long, draw long, gain double")
+    found = map_blocks(gather_groups(cells, decided), search, schema, together=PART)
+    return aggregate(found, ["constants", "draw"], f"round(max(gain), {TIE_DECIMALS}) AS gain")
