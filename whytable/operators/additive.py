@@ -4,42 +4,49 @@ This is ridge logistic regression. The objective is the log loss in bits plus ha
 weights, the intercept's apart.
 
 It is minimised by vector-free L-BFGS (Chen, Wang and Zhou, 2014). The weights, the gradient and the
-recent steps are columns of a table with one row per code, which is joined to the fixed cells and
-written anew at each step. Only the few inner products between those columns are ever collected.
+recent steps are columns of a table with one row per code, which is written anew at each step. Only
+the few inner products between those columns are ever collected.
+
+The cells are packed once into *tiles* of bounded size, which stay cached where they are. A step
+sends each tile the weights of its own codes, and gets back one line of sums for each.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from whytable.columns import COUNTS
-from whytable.functions.information import group_loss, logistic2
-from whytable.functions.sql_text import array_literal, combine, computed_once
-from whytable.operators.blocks import persisted_for_passes
+from whytable.cluster import persisted
+from whytable.columns import COUNTS, fields_of
+from whytable.functions.sql_text import array_literal
+from whytable.functions.vectors import logistic2, surprise
+from whytable.operators import blocks
 from whytable.operators.relational import (
     add_up,
     aggregate,
     count_outcomes,
     feature_name,
     join_on_values,
+    most_varied_first,
     value_array,
 )
 from whytable.sources.workspace import Workspace, stored
 
-# A feature's weights are broadcast to the cells if there are at most this many, else shuffled.
+# The weights are broadcast to the tiles' codes if there are at most this many, else shuffled.
 MAX_BROADCAST_CODES = 200_000
 
 # How many steps the curvature is estimated from.
 _MEMORY = 8
 
 _KEY = ["_feature", "_code"]
+_SUMS = ["_loss", "_slope", "_curvature"]
 _PENALISED = "int(_code IS NOT NULL)"
 
 # The gradient, the recent moves and the changes of gradient that they caused. They are scaled by
@@ -66,26 +73,34 @@ def additive_model(rows: DataFrame, features: Sequence[str], tolerance: float =
 
     Fitting ends when what is left to gain is well below the share ``tolerance`` of the objective.
     """
-    counted = count_outcomes(rows, features)
-    coded = counted.selectExpr(f"{value_array(rows, features)} AS _codes", *COUNTS)
-    with Workspace(rows.sparkSession) as work, persisted_for_passes(coded) as cells:
-        problem = _Problem(cells, len(features), work)
-        point = problem.start()
-        while point.products[0, 0] > tolerance * (point.objective + 1000) / 30:
-            point = problem.descend(point)
-            _log.info("the objective is %s bits", point.objective)
+    with Workspace(rows.sparkSession) as work:
+        tiles = _tiles(rows, features, work)
+        members = work.store(
+            tiles.selectExpr("_tile", "posexplode(_keys) AS (_slot, _key)")
+            .select("_tile", "_slot", "_key.*")
+            .where(f"_code IS NOT NULL OR _feature = {len(features)}")
+        )
+        with persisted(tiles.drop("_keys").repartition(max(tiles.count(), 1), "_tile")) as cached:
+            problem = _Problem(cached, members, len(features), work)
+            point = problem.start()
+            while point.products[0, 0] > tolerance * (point.objective + 1000) / 30:
+                point = problem.descend(point)
+                _log.info("the objective is %s bits", point.objective)
         name = f"{feature_name([*features, 'all'])} AS feature"
         return stored(point.table.selectExpr(name, "_code AS code", "support", "multiplier"))
 
 
 class _Problem:
-    """The objective on some cells. The intercept is a last feature whose one code is null."""
+    """The objective on some tiles. The intercept is a last feature whose one code is null."""
 
-    def __init__(self, cells: DataFrame, n_features: int, work: Workspace):
-        self._cells, self._intercept, self._work = cells, n_features, work
-        no_rows = cells.sparkSession.range(1).selectExpr(str(n_features), "NULL", "0", "0")
-        self._codes = work.store(add_up(self._by_code(cells, *COUNTS).union(no_rows), _KEY, COUNTS))
-        self._sizes = dict(aggregate(self._codes, ["_feature"], "count(*)").collect())
+    def __init__(self, tiles: DataFrame, members: DataFrame, n_features: int, work: Workspace):
+        self._tiles, self._members, self._work = tiles, members, work
+        # Counting fills the cache, and only then does Spark know how the tiles are partitioned.
+        self._partitions = max(tiles.count(), 1)
+        no_rows = tiles.sparkSession.range(1).selectExpr(str(n_features), "NULL", "0", "0")
+        counts = members.select(*_KEY, *COUNTS).union(no_rows)
+        self._codes = work.store(add_up(counts, _KEY, COUNTS))
+        self._few_codes = self._codes.count() <= MAX_BROADCAST_CODES
 
     def start(self) -> _Point:
         """The overall rate, and no weights."""
@@ -112,14 +127,8 @@ class _Problem:
             shares = shares / 2
 
     def _evaluate(self, weights: DataFrame, moves: str, changes: str) -> _Point:
-        """One aggregation of the cells under the weights' ``multiplier``."""
-        terms = self._scored(weights).selectExpr(
-            "_codes",
-            f"{group_loss(*COUNTS, 'q')} AS _loss",
-            "support * q - sum_p AS _slope",
-            f"{math.log(2)}D * support * q * (1 - q) AS _curvature",
-        )
-        sums = add_up(self._by_code(terms, *terms.columns[1:]), _KEY, terms.columns[1:])
+        """One pass over the tiles under the weights' ``multiplier``."""
+        sums = add_up(self._sums_per_tile(weights.select(*_KEY, "multiplier")), _KEY, _SUMS)
         table = self._work.store(
             join_on_values(weights, sums, _KEY, "left").selectExpr(
                 *_KEY,
@@ -132,28 +141,83 @@ class _Problem:
                 f"slice({changes}, 1, {_MEMORY}) AS _changes",
             )
         )
-        products = "flatten(transform(_basis, a -> transform(_basis, b -> a * b)))"
-        listed = table.selectExpr("_cost", f"{computed_once(_BASIS)} AS _basis").selectExpr(
-            f"posexplode(array(_cost) || {products})"
-        )
+        basis = table.selectExpr("_cost", f"{_BASIS} AS _basis")
+        listed = basis.mapInArrow(_inner_products, "pos long, col double")
         summed = sorted(aggregate(listed, ["pos"], "sum(col)").collect())
         objective, *totals = (total for _, total in summed)
         return _Point(table, objective, np.reshape(totals, (math.isqrt(len(totals)), -1)))
 
-    def _scored(self, weights: DataFrame) -> DataFrame:
-        cells = self._cells
-        for i, size in sorted(self._sizes.items()):
-            own = weights.where(f"_feature = {i}").selectExpr("_code", f"multiplier AS _weight{i}")
-            own = own.hint("broadcast") if size <= MAX_BROADCAST_CODES else own
-            coded = cells.selectExpr("*", f"get(_codes, {i}) AS _code")
-            cells = join_on_values(coded, own, ["_code"], "left").drop("_code")
-        q = logistic2(combine("+", (f"coalesce(_weight{i}, 0)" for i in sorted(self._sizes))))
-        return cells.selectExpr("_codes", *COUNTS, f"{computed_once(q)} AS q")
-
-    def _by_code(self, cells: DataFrame, *measures: str) -> DataFrame:
-        """Each cell's measures, once for each of its known codes and once for the intercept."""
-        each = cells.selectExpr("posexplode(_codes || array(NULL)) AS (_feature, _code)", *measures)
-        return each.where(f"_code IS NOT NULL OR _feature = {self._intercept}")
+    def _sums_per_tile(self, weights: DataFrame) -> DataFrame:
+        weights = weights.hint("broadcast") if self._few_codes else weights
+        placed = join_on_values(self._members.drop(*COUNTS), weights, _KEY, "inner")
+        listed = aggregate(
+            placed.repartition(self._partitions, "_tile"),
+            ["_tile"],
+            "collect_list(struct(_slot, _feature, _code, multiplier)) AS _weights",
+        )
+        schema = fields_of(weights, _KEY)
+        for name in _SUMS:
+            schema.add(name, "double")
+        return self._tiles.join(listed.hint("shuffle_hash"), "_tile").mapInArrow(_sums, schema)
+
+
+def _tiles(rows: DataFrame, features: Sequence[str], work: Workspace) -> DataFrame:
+    """The cells as one row per ``_tile``. They are cut by ranges, so that tiles share few codes."""
+    names = [f"_code{i}" for i in range(len(features) + 1)]
+    counted = count_outcomes(rows, features)
+    coded = counted.selectExpr(f"{value_array(rows, features)} AS _codes", *COUNTS)
+    codes = (f"get(_codes, {i}) AS {name}" for i, name in enumerate(names))
+    cells = work.store(coded.selectExpr(*codes, *COUNTS))
+    ranges = cells.count() // blocks.BLOCK_ROWS + 1
+    dealt = cells.repartitionByRange(ranges, *most_varied_first(cells, names))
+    key = StructType().add("_feature", "integer").add("_code", cells.schema[0].dataType)
+    schema = StructType().add("_keys", ArrayType(key.add("support", "long").add("sum_p", "long")))
+    schema.add("_slots", "binary").add("_counts", "binary")
+    packed = blocks.map_blocks(dealt, _pack, schema)
+    numbered = packed.selectExpr("*", "monotonically_increasing_id() AS _tile")
+    return work.store(numbered, replacing=cells)
+
+
+def _pack(cells: pa.Table) -> Iterator[pa.Table]:
+    """A tile: its codes as ``_keys``, and each cell's ``_slots`` among them and its ``_counts``."""
+    counts = np.array([cells[name].to_numpy() for name in COUNTS], dtype=np.int64)
+    keys, slots = [], []
+    for feature, column in enumerate(cells.columns[: -len(COUNTS)]):
+        encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers, codes = encoded.indices.to_numpy(), encoded.dictionary
+        totals = (np.bincount(numbers, line).astype(np.int64) for line in counts)
+        slots.append(numbers + sum(map(len, keys)))
+        fields = [np.full(len(codes), feature, dtype=np.int32), codes, *totals]
+        keys.append(pa.StructArray.from_arrays(fields, [*_KEY, *COUNTS]))
+    listed = pa.ListArray.from_arrays([0, sum(map(len, keys))], pa.concat_arrays(keys))
+    packed = np.array(slots, dtype=np.int32).tobytes()
+    yield pa.table({"_keys": listed, "_slots": [packed], "_counts": [counts.tobytes()]})
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tile and each of its ``_weights``, the ``_SUMS`` over the cells with that code."""
+    for batch in batches:
+        for packed, counts, listed in zip(batch["_slots"], batch["_counts"], batch["_weights"]):
+            support, ones = np.frombuffer(counts.as_py(), np.int64).reshape(len(COUNTS), -1)
+            slots = np.frombuffer(packed.as_py(), np.int32).reshape(-1, len(support)).astype(int)
+            places, features, codes, multipliers = listed.values.flatten()
+            places, weights = places.to_numpy(), np.zeros(slots.max() + 1)
+            weights[places] = multipliers.to_numpy()
+            q = logistic2(sum(weights[line] for line in slots))
+            loss = ones * surprise(q) + (support - ones) * surprise(1 - q)
+            sums = (
+                sum(np.bincount(line, term, len(weights)) for line in slots)[places]
+                for term in (loss, support * q - ones, math.log(2) * support * q * (1 - q))
+            )
+            yield pa.record_batch([features, codes, *sums], [*_KEY, *_SUMS])
+
+
+def _inner_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's share of the objective, followed by that of the basis's inner products."""
+    for batch in filter(len, batches):
+        basis = batch["_basis"].flatten().to_numpy().reshape(len(batch), -1)
+        totals = np.append(batch["_cost"].to_numpy().sum(), basis.T @ basis)
+        yield pa.record_batch({"pos": np.arange(len(totals)), "col": totals})
 
 
 def _direction(products: np.ndarray) -> np.ndarray:
